@@ -81,6 +81,21 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(frame.collect(), rows)
 
 
+def edit_distance(left: str, right: str) -> int:
+    """The least number of insertions, deletions and substitutions between two texts."""
+    costs = list(range(len(right) + 1))
+    for done, letter in enumerate(left, 1):
+        above, costs = costs, [done]
+        for place, other in enumerate(right):
+            costs.append(min(above[place] + (letter != other), above[place + 1] + 1, costs[-1] + 1))
+    return costs[-1]
+
+
+def data_files(folder) -> set[Path]:
+    """The data files below a folder, at any depth."""
+    return {path for path in Path(folder).rglob("part-*") if path.is_file()}
+
+
 def _sort_key(value) -> tuple:
     if value is None:
         return (0,)

@@ -1,6 +1,7 @@
 """Folder listings and marker files on whichever file system Spark reads and writes."""
 
 from collections.abc import Iterator
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -11,21 +12,24 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
 
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
     def names(self) -> Iterator[str]:
         """Yield the names directly inside the folder, fetching the listing as it is consumed."""
-        system, path = self._locate()
-        if not system.exists(path) or system.getFileStatus(path).isFile():
-            return
-        entries = system.listStatusIterator(path)
-        while entries.hasNext():
-            yield entries.next().getPath().getName()
+        path = self._hadoop_path(self.path)
+        if self._system.isDirectory(path):
+            entries = self._system.listStatusIterator(path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def first_data_file(self) -> str | None:
         """Name one file that Spark would read from the folder, if there is any."""
@@ -33,14 +37,8 @@ class Folder:
 
     def holds(self, name: str) -> bool:
         """Tell whether the folder has an entry of that name."""
-        system, path = (self / name)._locate()
-        return system.exists(path)
+        return self._system.exists(self._hadoop_path(f"{self.path}/{name}"))
 
     def mark(self, name: str) -> None:
         """Leave an empty marker file, creating the folder if necessary."""
-        system, path = (self / name)._locate()
-        system.create(path).close()
-
-    def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        self._system.create(self._hadoop_path(f"{self.path}/{name}")).close()

@@ -34,6 +34,19 @@ def exact_money(price: Column) -> Column:
     )
 
 
+def comparable_money(price: Column) -> Column:
+    """A double that equals and orders like ``exact_money(price)``, and converts to the same PRICE.
+
+    Minima and sorts on it cost a fraction of those on 27-digit decimals.
+    """
+    return F.when(_is_whole_cents(price), price).otherwise(exact_money(price).cast("double"))
+
+
+def is_positive_money(price: Column) -> Column:
+    """Whether ``exact_money(price) > 0``, as a comparison that Parquet can apply while reading."""
+    return (price >= 5e-10) & (price < 1e18)
+
+
 def parse_list_price(text: Column) -> Column:
     """Read catalogue text such as ``R$ 41,90`` straight into a PRICE; null without a number."""
     return first_number(text).try_cast(PRICE)

@@ -50,7 +50,8 @@ def split_trailing_label(text: Column) -> tuple[Column, Column]:
 
 def name_key(name: Column) -> Column:
     """A product name without differences of case and spacing. Accents stay."""
-    return F.regexp_replace(F.trim(F.lower(name)), " {2,}", " ")
+    collapsed = F.when(name.contains("  "), F.regexp_replace(name, "  +", " ")).otherwise(name)
+    return F.lower(F.trim(collapsed))
 
 
 def digit_shape(text: Column) -> Column:

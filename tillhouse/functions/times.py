@@ -8,12 +8,13 @@ the cast. Instants are ``timestamp_ntz`` values meaning UTC, so the session's zo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted shapes of text. There is no year zero.
-_YEAR = r"(?!0000)[0-9]{4}"
-_DAY = _YEAR + r"-[0-9]{1,2}-[0-9]{1,2}"
-_DAY_FIRST = r"[0-9]{1,2}/[0-9]{1,2}/" + _YEAR
-_TIME = r"[ T][0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(?:\.[0-9]{1,6})?"
-_OFFSET = r"[-+][0-9]{2}:[0-9]{2}"
+# The accepted shapes of text; there is no year zero. In Java, \d is an ASCII digit, and digits
+# written out match about twice as fast as counted ones.
+_YEAR = r"(?!0000)\d\d\d\d"
+_DAY = _YEAR + r"-\d\d?-\d\d?"
+_DAY_FIRST = r"\d\d?/\d\d?/" + _YEAR
+_TIME = r"[ T]\d\d?:\d\d?:\d\d?(?:\.\d{1,6})?"
+_OFFSET = r"[-+]\d\d:\d\d"
 
 
 def safe_date(text: Column) -> Column:

@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.runtime import stack
@@ -11,6 +13,8 @@ from tillhouse.runtime import stack
 ERROR = "error"
 WARN = "warn"
 
+_RUN = "_run_date"
+
 
 def repeated_values(table: DataFrame, column: str) -> DataFrame:
     """The non-null values that occur more than once, with their ``row_count``."""
@@ -29,33 +33,40 @@ def rows_with_nulls(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.where(lacks_any).withColumn("missing_columns", missing)
 
 
-def unaccepted_values(table: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
+def unaccepted_values(
+    table: DataFrame, column: str, accepted: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """The values outside ``accepted``, with their ``row_count``. Null passes."""
     offenders = table.where(~F.col(column).isin(*accepted))
-    return offenders.groupBy(column).agg(F.count("*").alias("row_count"))
+    return offenders.groupBy(*by, column).agg(F.count("*").alias("row_count"))
 
 
-def count_failures(offenders: DataFrame) -> DataFrame:
-    """One row with the number of offending rows as ``failures``."""
-    return offenders.agg(F.count("*").alias("failures"))
+class Verdict(NamedTuple):
+    """The result of one test on the ``row_count`` rows that a model had on the run date ``dt``."""
 
+    model: str
+    check_name: str
+    severity: str
+    failures: int
+    row_count: int
+    dt: date
 
-def verdict(check_name: str, failures: Column, severity: str = ERROR) -> Column:
-    """One test's result as a struct of check_name, severity, failures and passed."""
-    return F.struct(
-        F.lit(check_name).alias("check_name"),
-        F.lit(severity).alias("severity"),
-        failures.cast("bigint").alias("failures"),
-        (failures == 0).alias("passed"),
-    )
+    @property
+    def blocks(self) -> bool:
+        """Whether this is a failure of more than a warning."""
+        return self.failures > 0 and self.severity == ERROR
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A custom test. ``measure`` turns a table into one row with a column ``failures``."""
+    """A custom test.
+
+    ``offenders`` takes a table and the name of a column by which it must keep results apart. It
+    returns that column once per failure, or once per several if it adds their number, ``failures``.
+    """
 
     name: str
-    measure: Callable[[DataFrame], DataFrame]
+    offenders: Callable[[DataFrame, str], DataFrame]
     severity: str = ERROR
 
 
@@ -68,29 +79,33 @@ class TableChecks:
     not_null: tuple[str, ...] = ()
     rules: tuple[Rule, ...] = ()
 
-    @property
-    def is_empty(self) -> bool:
-        """Whether the model has no test at all."""
-        return not (self.unique or self.not_null or self.rules)
-
-    def evaluate(self, table: DataFrame) -> DataFrame:
-        """One row per test: model, check_name, severity, failures, passed."""
-        results = [
-            rule.measure(table).select(
-                F.inline(F.array(verdict(rule.name, F.col("failures"), rule.severity)))
-            )
-            for rule in self.rules
+    def run(self, versions: Mapping[date, DataFrame]) -> list[Verdict]:
+        """Run all tests on the model as it stood on each run date, in one Spark query."""
+        if not versions or not (self.unique or self.not_null or self.rules):
+            return []
+        table = stack(rows.withColumn(_RUN, F.lit(day)) for day, rows in versions.items())
+        counts = stack([self._key_failures(table), *(_failures(rule, table) for rule in self.rules)])
+        names = [name for name in counts.columns if name not in (_RUN, "row_count")]
+        sums = counts.groupBy(_RUN).agg(*(F.sum(name) for name in ["row_count", *names])).fillna(0)
+        totals = dict.fromkeys(versions, (0,) * (len(names) + 1))
+        totals.update({row[0]: row[1:] for row in sums.collect()})
+        severities = {rule.name: rule.severity for rule in self.rules}
+        return [
+            Verdict(self.model, name, severities.get(name, ERROR), found, row_count, day)
+            for day, (row_count, *failures) in totals.items()
+            for name, found in zip(names, failures)
         ]
-        if self.unique or self.not_null:
-            results.append(self._key_verdicts(table))
-        return stack(results).select(F.lit(self.model).alias("model"), "*")
 
-    def _key_verdicts(self, table: DataFrame) -> DataFrame:
-        """The uniqueness test and all not-null tests, from a single scan."""
-        counts = {f"not_null_{name}": F.count_if(F.col(name).isNull()) for name in self.not_null}
+    def _key_failures(self, table: DataFrame) -> DataFrame:
+        """The uniqueness test, all not-null tests and the number of rows, from a single scan."""
+        counts = [F.count_if(F.isnull(name)).alias(f"not_null_{name}") for name in self.not_null]
         if self.unique:
-            counts[f"unique_{self.unique}"] = (F.count(self.unique) > 1).cast("bigint")
-            table = table.groupBy(self.unique).agg(*(n.alias(name) for name, n in counts.items()))
-            counts = {name: F.coalesce(F.sum(name), F.lit(0)) for name in counts}
-        verdicts = F.array(*(verdict(name, failures) for name, failures in counts.items()))
-        return table.agg(verdicts.alias("verdicts")).select(F.inline_outer("verdicts"))
+            counts.append((F.count(self.unique) > 1).cast("int").alias(f"unique_{self.unique}"))
+        groups = table.groupBy(_RUN, self.unique) if self.unique else table.groupBy(_RUN)
+        return groups.agg(F.count("*").alias("row_count"), *counts)
+
+
+def _failures(rule: Rule, table: DataFrame) -> DataFrame:
+    offenders = rule.offenders(table, _RUN)
+    weight = F.col("failures") if "failures" in offenders.columns else F.lit(1)
+    return offenders.select(_RUN, weight.alias(rule.name))

@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(shortened).distinct()
         unsolved = _unsolved_parents(edges)
         if unsolved.isEmpty():
-            return stack([*solved, edges])
+            return stack([edges, *solved])
         solved.append(edges.join(unsolved, "parent", "left_anti"))
         edges = _small_star(_large_star(materialize(edges.join(unsolved, "parent", "left_semi"))))
 

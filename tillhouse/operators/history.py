@@ -85,35 +85,38 @@ def overlapping_versions(history: DataFrame, key: str) -> DataFrame:
     return pairs.select(key, "a_from", "a_to", "b_from", "b_to")
 
 
-def count_overlaps(history: DataFrame, key: str) -> DataFrame:
-    """One row with the number of ``overlapping_versions`` as ``failures``, without listing them.
+def count_overlaps(
+    history: DataFrame, key: str, by: Sequence[str] = (), few_versions: bool = False
+) -> DataFrame:
+    """The number of ``overlapping_versions`` per ``by`` group, as ``failures``, without the pairs.
 
     Sweeps each key's borders in order: a version that starts overlaps all those then under way.
+    ``few_versions`` promises that no key has more than one per load, so that a window will do.
     """
-    start, end = F.col("from"), F.col("to")
-    lasts = (start < end).cast("int")
-
-    def border(at: Column, starts: Column, opens: Column, closes: Column) -> Column:
-        counts = starts.alias("starts"), opens.alias("opens"), closes.alias("closes")
-        return F.struct(at.alias("at"), *counts)
-
-    both = F.array(border(start, F.lit(1), lasts, F.lit(0)), border(end, F.lit(0), F.lit(0), lasts))
+    keys = [*by, key]
     borders = (
-        _spans(history, key)
-        .select(key, F.inline(both))
-        .groupBy(key, "at")
-        .agg(*(F.sum(name).alias(name) for name in ("starts", "opens", "closes")))
+        _spans(history, key, by)
+        .selectExpr("*", "stack(2, `from`, 1, `to`, -1) AS (at, step)", "`from` < `to` AS lasts")
+        .groupBy(*keys, "at")
+        .agg(
+            F.count_if(F.expr("step = 1")).alias("starts"),
+            F.count_if(F.expr("step = 1 AND lasts")).alias("opens"),
+            F.sum(F.expr("if(lasts, step, 0)")).alias("change"),
+        )
     )
-    swept = running_sum(borders, [key], ["at"], F.col("opens") - F.col("closes"), "under_way")
-    overlaps = F.sum(F.col("starts") * (F.col("under_way") - F.col("opens")))
-    return swept.agg(F.coalesce(overlaps, F.lit(0)).alias("failures"))
+    if few_versions:
+        so_far = Window.partitionBy(*keys).orderBy("at")
+        swept = borders.withColumn("under_way", F.sum("change").over(so_far))
+    else:
+        swept = running_sum(borders, keys, ["at"], F.col("change"), "under_way")
+    return swept.groupBy(*by).agg(F.expr("sum(starts * (under_way - opens)) AS failures"))
 
 
 def _closed_versions(history: DataFrame) -> DataFrame:
     return history.where(F.col("valid_to").isNotNull())
 
 
-def _spans(history: DataFrame, key: str) -> DataFrame:
+def _spans(history: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     end = F.coalesce("valid_to", F.lit(END_OF_TIME).cast("timestamp_ntz"))
     keyed = history.where(F.col(key).isNotNull())
-    return keyed.select(key, F.col("valid_from").alias("from"), end.alias("to"))
+    return keyed.select(*by, key, F.col("valid_from").alias("from"), end.alias("to"))

@@ -123,6 +123,11 @@ class Layout:
         """The names of the values in a record."""
         return [*self.cells, *self.attributes]
 
+    def may_fit(self, html: str) -> bool:
+        """False if the container is not even named in the page, which then needs no parsing."""
+        marker = "".join(re.split("[.#]", self.container)[1:2])
+        return marker in html or marker in unescape(html)
+
     def records(self, page: Page) -> list[dict]:
         """One record per row. A missing cell means that the layout changed, and voids them all."""
         found = page.find(page.document, self.container)
@@ -158,6 +163,10 @@ class NumberGuess:
         """The names of the values in a record."""
         return [self.number, *self.context]
 
+    def may_fit(self, html: str) -> bool:
+        """Any page may."""
+        return True
+
     def records(self, page: Page) -> list[dict]:
         """The guesses, in document order."""
         contexts, records = {}, []
@@ -182,8 +191,9 @@ def extract_records(pages: DataFrame, layouts: Sequence[Layout | NumberGuess]) -
     added = pa.schema([("row_pos", pa.int32()), *((name, pa.string()) for name in texts)])
 
     def read(html: str, known_tags: dict) -> list[dict]:
-        page = Page(html or "", known_tags)
-        for layout in layouts:
+        possible = [layout for layout in layouts if html and layout.may_fit(html)]
+        page = Page(html, known_tags) if possible else None
+        for layout in possible:
             if records := layout.records(page):
                 for position, record in enumerate(records, 1):
                     record.update(layout=layout.name, row_pos=position)

@@ -20,24 +20,24 @@ def screen_keys(rows: DataFrame, key: str, within: Sequence[str] = ()) -> Screen
     """Accept one row per key in each ``within`` group, and set aside what cannot be decided.
 
     Identical rows count once. Rows without a key, and rows that share a key but disagree, are
-    quarantined with a ``reason`` and their number of ``copies``. Only the rows of repeated keys,
-    normally few, are compared value by value.
+    quarantined with a ``reason`` and their number of ``copies``.
+
+    Only the key column of the whole source is shuffled. The repeated keys, normally few, are then
+    stored, so that Spark can see their size and pick out their rows with a broadcast if it fits.
     """
     keys = [*within, key]
-    keyed = rows.where(F.col(key).isNotNull())
-    repeated = keyed.groupBy(*keys).count().where("count > 1")
-    doubtful = keyed.join(repeated, keys, "left_semi").unionByName(rows.where(F.col(key).isNull()))
-    variants = materialize(doubtful.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
-
-    keyed_variants = variants.where(F.col(key).isNotNull())
-    conflicts = keyed_variants.groupBy(*keys).count().where("count > 1")
-    agreeing = keyed_variants.join(conflicts, keys, "left_anti").drop("copies")
-    accepted = keyed.join(variants.select(*keys).distinct(), keys, "left_anti").unionByName(agreeing)
-    quarantined = variants.where(F.col(key).isNull()).unionByName(
-        keyed_variants.join(conflicts, keys, "left_semi")
+    has_key = F.col(key).isNotNull()
+    repeated = materialize(rows.where(has_key).groupBy(*keys).count().where("count > 1").drop("count"))
+    doubtful = rows.join(repeated, keys, "left_semi").unionByName(rows.where(~has_key))
+    variants = doubtful.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    conflicts = variants.groupBy(*keys).agg((F.sum("copies") > F.max("copies")).alias("_conflict"))
+    reason = F.when(~has_key, "null_key").when(F.col("_conflict"), "conflicting_key")
+    judged = materialize(
+        variants.join(conflicts, keys, "left").select(*rows.columns, "copies", reason.alias("reason"))
     )
-    reason = F.when(F.col(key).isNull(), "null_key").otherwise("conflicting_key")
-    return Screened(accepted.select(*rows.columns), quarantined.withColumn("reason", reason))
+    single = rows.where(has_key).join(repeated, keys, "left_anti").select(*rows.columns)
+    agreeing = judged.where("reason IS NULL").select(*rows.columns)
+    return Screened(single.union(agreeing), judged.where("reason IS NOT NULL"))
 
 
 def upsert(

@@ -2,20 +2,26 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_values import json_kind
-from tillhouse.operators.checks import WARN, verdict
-from tillhouse.plans.ingestion.raw_layer import land_and_load
+from tillhouse.operators.checks import WARN
+from tillhouse.plans.ingestion.raw_layer import LoadCheck, land_and_load
 from tillhouse.runtime import concurrently, materialize, spread, stack
 from tillhouse.schemas import API_ORDERS, API_REQUESTS
 from tillhouse.sources import sales_api
-from tillhouse.sources.loads import read_loads, read_table
+from tillhouse.sources.loads import on_other_dates, read_loads, read_table
 from tillhouse.sources.sales_api import PAGE, PULL
 from tillhouse.sources.warehouse import Warehouse
 
+_CHECKS = (
+    LoadCheck("check_aborted_pulls", lambda load: load.aborted_pulls),
+    LoadCheck("check_lost_pages", lambda load: load.lost_pages, WARN),
+)
+
 
 def load_api_orders(
     warehouse: Warehouse,
@@ -31,33 +37,25 @@ def load_api_orders(
     requests = requests.where(F.col("dt").isin(list(dates)))
     outcomes = materialize(sales_api.page_outcomes(requests))
     aborted = materialize(sales_api.breaker_verdicts(outcomes).where("aborted"))
-    kept_pages = outcomes.join(aborted, list(PULL), "left_anti")
-    good_pages, lost_pages = kept_pages.where("ok"), kept_pages.where("NOT ok")
-    orders = sales_api.flatten_orders(spread(requests)).join(good_pages.select("request_id"), "request_id")
-
-    counts = [
-        good_pages.select("dt", F.col("orders").alias("reported_rows")),
-        aborted.select("dt", F.lit(1).alias("aborted_pulls")),
-        lost_pages.select("dt", F.lit(1).alias("lost_pages")),
-    ]
+    pages = outcomes.join(aborted.select(*PULL, "aborted"), list(PULL), "left").fillna(False)
+    is_good, is_lost = F.expr("ok AND NOT aborted AND orders > 0"), F.expr("NOT (ok OR aborted)")
+    orders = sales_api.flatten_orders(spread(requests))
+    orders = orders.join(pages.where(is_good).select("request_id"), "request_id")
     if otherwise is not None:
-        served = [row.dt for row in good_pages.where("orders > 0").select("dt").distinct().collect()]
-        standing_in = otherwise.where(F.col("dt").isin([day for day in dates if day not in served]))
-        orders = stack([orders, standing_in])
-        counts.append(standing_in.select("dt", F.lit(1).alias("reported_rows")))
-    totals = (F.sum(name).alias(name) for name in ("reported_rows", "aborted_pulls", "lost_pages"))
-    report = stack(counts).groupBy("dt").agg(*totals).fillna(0)
-    report = report.join(sales_api.fetch_stats(outcomes, "dt"), "dt", "left")
-    warnings = [
-        verdict(f"check_{name}", F.coalesce(name, F.lit(0)), WARN)
-        for name in ("aborted_pulls", "lost_pages")
-    ]
+        orders = stack([orders, on_other_dates(otherwise, pages.where(is_good))])
+
+    report = pages.groupBy("dt").agg(
+        F.sum(F.when(is_good, F.col("orders"))).alias("reported_rows"),
+        F.count_distinct(F.when(F.col("aborted"), F.col("pull_id"))).alias("aborted_pulls"),
+        F.count_if(is_lost).alias("lost_pages"),
+        *sales_api.fetch_stats(),
+    )
     metrics, *_ = concurrently(
         warehouse.spark,
         [
-            lambda: land_and_load(warehouse, API_ORDERS, orders, dates, report=report, verdicts=warnings),
-            lambda: warehouse.quarantine("aborted_pulls").replace(aborted, dates),
-            lambda: warehouse.quarantine("lost_pages").replace(lost_pages, dates),
+            partial(land_and_load, warehouse, API_ORDERS, orders, dates, report=report, checks=_CHECKS),
+            partial(warehouse.quarantine("aborted_pulls").replace, aborted, dates),
+            partial(warehouse.quarantine("lost_pages").replace, pages.where(is_lost), dates),
         ],
     )
     return metrics
@@ -87,7 +85,7 @@ def api_page_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_fetch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pull's attempts, retryable errors, error rate and seconds spent rate-limited."""
     outcomes = sales_api.page_outcomes(read_table(spark, data_dir, API_REQUESTS))
-    return sales_api.fetch_stats(outcomes, *PULL)
+    return outcomes.groupBy(*PULL).agg(*sales_api.fetch_stats())
 
 
 def api_circuit_breaker(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,21 +2,26 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.checks import WARN, verdict
+from tillhouse.operators.checks import WARN
 from tillhouse.operators.markup import Layout, NumberGuess
-from tillhouse.plans.ingestion.raw_layer import land_and_load
+from tillhouse.plans.ingestion.raw_layer import LoadCheck, land_and_load
 from tillhouse.plans.models.staging import is_fallback
 from tillhouse.runtime import concurrently, materialize, spread, stack
 from tillhouse.schemas import PAGE_DOWNLOADS, SCRAPED_QUOTES
 from tillhouse.sources import price_pages
-from tillhouse.sources.loads import read_loads, read_table
+from tillhouse.sources.loads import on_other_dates, read_loads, read_table
 from tillhouse.sources.warehouse import Warehouse
 
 _REJECTED_COLUMNS = ("fetch_id", "url", "parser_strategy", "html", "dt")
+_CHECKS = (
+    LoadCheck("check_fallback_quotes", lambda load: load.fallback_rows, WARN),
+    LoadCheck("check_rejected_pages", lambda load: load.rejected_pages),
+)
 
 
 def load_competitor_prices(
@@ -30,13 +35,13 @@ def load_competitor_prices(
     A page that yields nothing is quarantined with its HTML and fails a check, but does not stop
     the others. A date that gets no quote takes its rows from ``otherwise``.
     """
-    pages = price_pages.daily_pages(downloads.where(F.col("dt").isin(list(dates))))
+    in_dates = F.col("dt").isin(list(dates))
+    pages = price_pages.daily_pages(downloads.where(in_dates))
     parsed = materialize(price_pages.extract_quotes(pages))
     rows = parsed.withColumn("rejected", F.col("row_pos").isNull())
     rejected = rows.where("rejected").select(*_REJECTED_COLUMNS)
     if otherwise is not None:
-        served = [row.dt for row in rows.where("NOT rejected").select("dt").distinct().collect()]
-        standing_in = otherwise.where(F.col("dt").isin([day for day in dates if day not in served]))
+        standing_in = on_other_dates(otherwise.where(in_dates), rows.where("NOT rejected"))
         rows = stack([rows, spread(standing_in, "dt").withColumn("rejected", F.lit(False))])
 
     report = rows.groupBy("dt").agg(
@@ -45,18 +50,13 @@ def load_competitor_prices(
         F.count_if(is_fallback()).alias("fallback_rows"),
         F.count_if("rejected").alias("rejected_pages"),
     )
-    verdicts = [
-        verdict("check_fallback_quotes", F.coalesce("fallback_rows", F.lit(0)), WARN),
-        verdict("check_rejected_pages", F.coalesce("rejected_pages", F.lit(0))),
-    ]
     quotes = rows.where("NOT rejected")
+    load = partial(land_and_load, warehouse, SCRAPED_QUOTES, report=report, checks=_CHECKS)
     metrics, _ = concurrently(
         warehouse.spark,
         [
-            lambda: land_and_load(
-                warehouse, SCRAPED_QUOTES, quotes, dates, report=report, verdicts=verdicts
-            ),
-            lambda: warehouse.quarantine("rejected_pages").replace(rejected, dates),
+            partial(load, quotes, dates),
+            partial(warehouse.quarantine("rejected_pages").replace, rejected, dates),
         ],
     )
     return metrics

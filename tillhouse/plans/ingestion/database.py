@@ -6,8 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.checks import verdict
-from tillhouse.plans.ingestion.raw_layer import land_and_load
+from tillhouse.plans.ingestion.raw_layer import LoadCheck, land_and_load
 from tillhouse.schemas import CUSTOMERS, ORDER_LINES, PRODUCTS, InputTable
 from tillhouse.sources.loads import Loads, latest_date, read_loads
 from tillhouse.sources.sqlite import CHUNK_ROWS, read_sqlite
@@ -40,8 +39,8 @@ def load_order_lines(
     expected_rows: int = EXPECTED_ORDER_LINES,
 ) -> DataFrame:
     """Land order lines in bounded files, load them and check their number; return the metrics."""
-    size = verdict("check_row_count", F.abs(F.col("loaded_rows") - expected_rows))
-    return land_and_load(warehouse, ORDER_LINES, lines, dates, chunk_rows, verdicts=[size])
+    size = LoadCheck("check_row_count", lambda load: load.loaded_rows - expected_rows)
+    return land_and_load(warehouse, ORDER_LINES, lines, dates, chunk_rows, checks=[size])
 
 
 def ingest_order_lines(

@@ -7,19 +7,32 @@ same folders and reports from one Spark job per step.
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from operator import itemgetter
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.operators.checks import verdict
+from tillhouse.operators.checks import ERROR, Verdict
 from tillhouse.plans.publishing import record_verdicts, store_report
-from tillhouse.runtime import concurrently, small_frame, stack
+from tillhouse.runtime import concurrently, labelled, small_frame, stack
 from tillhouse.schemas import InputTable
 from tillhouse.sources.warehouse import Warehouse
 
 LOAD_METRICS = "load_metrics"
 
 
+class LoadCheck(NamedTuple):
+    """A test that counts its failures from the metrics of one load."""
+
+    name: str
+    failures: Callable[[Row], int | None]
+    severity: str = ERROR
+
+
+RECONCILES = LoadCheck("check_load_reconciles", lambda load: load.loaded_rows - load.reported_rows)
+
+
 def land_and_load(
     warehouse: Warehouse,
     table: InputTable,
@@ -27,14 +40,14 @@ def land_and_load(
     dates: Sequence[date],
     chunk_rows: int = 0,
     report: DataFrame | None = None,
-    verdicts: Sequence[Column] = (),
+    checks: Sequence[LoadCheck] = (),
 ) -> DataFrame:
     """Replace ``dates`` in a table's landing folder and raw table, and return the load metrics.
 
     ``chunk_rows`` bounds the rows per landing file. ``report`` is the extractor's own account,
-    one row per ``dt`` with ``reported_rows`` and any other figures; without one, the landed rows
-    count as reported. ``verdicts`` are tests on the metrics, added to the standard ones. Metrics
-    and verdicts are stored, and a failure stops nothing.
+    one row per ``dt`` with ``reported_rows`` and any other figures; where it gives none, the
+    landed rows count as reported. ``checks`` are added to the standard ones. Metrics and verdicts
+    are stored, and a failure stops nothing.
     """
     landing, raw = warehouse.landing(table), warehouse.raw(table)
     landing.replace(rows.select(*table.columns), dates, chunk_rows)
@@ -42,19 +55,20 @@ def land_and_load(
     raw.replace(landed, dates)
 
     measured = _measure(table, dates, landed, landing.files(dates), raw.read(dates), report)
-    metrics = small_frame(warehouse.spark, measured.collect(), measured.schema)
-    standard = [
-        verdict("check_load_reconciles", F.abs(F.col("loaded_rows") - F.col("reported_rows"))),
-        *(verdict(f"not_null_{name}", F.col(f"null_{name}")) for name in table.required),
+    loads = sorted(measured.collect(), key=itemgetter("dt"))
+    filled = (LoadCheck(f"not_null_{name}", itemgetter(f"null_{name}")) for name in table.required)
+    checks = [RECONCILES, *filled, *checks]
+    verdicts = [
+        Verdict(table.name, name, severity, abs(failures(load) or 0), load.loaded_rows, load.dt)
+        for load in loads
+        for name, failures, severity in checks
     ]
-    results = metrics.select(
-        F.col("tabela").alias("model"), F.inline(F.array(*standard, *verdicts)), "dt"
-    )
+    metrics = small_frame(warehouse.spark, loads, measured.schema)
     concurrently(
         warehouse.spark,
         [
-            lambda: store_report(warehouse.audit(LOAD_METRICS, table.name), metrics, dates),
-            lambda: record_verdicts(warehouse, table.name, results, dates),
+            partial(store_report, warehouse.audit(LOAD_METRICS, table.name), metrics, dates),
+            partial(record_verdicts, warehouse, table.name, verdicts),
         ],
     )
     return metrics
@@ -107,6 +121,6 @@ def _measure(
     if report is None:
         metrics = metrics.withColumn("reported_rows", F.col("landed_rows"))
     else:
-        reported = F.coalesce("reported_rows", F.lit(0))
+        reported = F.coalesce("reported_rows", "landed_rows")
         metrics = metrics.join(report, "dt", "left").withColumn("reported_rows", reported)
-    return metrics.select(F.lit(table.name).alias("tabela"), "*")
+    return labelled(metrics, tabela=table.name)

@@ -7,7 +7,7 @@ previous version instead of being copied.
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,6 +91,9 @@ class DailyRun:
         self.full_refresh = full_refresh
         label = f"{self.dates[0]}_{self.dates[-1]}_{len(self.dates)}"
         self._progress = Progress(warehouse.root / "progress" / label, start_over)
+        # A table is opened only after the step that writes it, so opening it once is enough.
+        self._raw = cache(lambda table: warehouse.raw(table).loads())
+        self._model = cache(lambda checks, day: warehouse.model(checks.model).read(day))
 
     def run(self) -> DataFrame:
         """Do every step that is still to be done, and return the last date's revenue mart.
@@ -226,20 +229,16 @@ class DailyRun:
         """
         versions = self.warehouse.model(checks.model).versions()
         settled = max((day for day in versions if day < self.dates[0]), default=None)
-        changes = {*versions, *(day for table in sources for day in self.warehouse.raw(table).dates())}
+        changes = {*versions, *(day for table in sources for day in self._raw(table).dates)}
         if settled is None:
-            return sorted({self.dates[0], *changes})
+            # Every model starts with the first sales load, so that each finds its inputs.
+            loads = (day for table in SALES_TABLES for day in self._raw(table).dates)
+            return sorted({min([self.dates[-1], *loads]), *changes})
         return sorted(day for day in changes if day > settled)
 
     def _new_versions(self, checks: TableChecks) -> dict[date, DataFrame]:
-        table = self.warehouse.model(checks.model)
-        return {day: table.read(day) for day in table.versions() if day >= self.dates[0]}
-
-    def _model(self, checks: TableChecks, day: date) -> DataFrame:
-        return self.warehouse.model(checks.model).read(day)
-
-    def _raw(self, table: InputTable) -> Loads:
-        return self.warehouse.raw(table).loads()
+        versions = self.warehouse.model(checks.model).versions()
+        return {day: self._model(checks, day) for day in versions if day >= self.dates[0]}
 
     def _together(self, *actions: Callable[[], object]) -> None:
         concurrently(self.warehouse.spark, actions)

@@ -97,8 +97,9 @@ class GatedBuild:
             self._outcomes.append((self.run_date, checks.model, "skipped", None))
             return None
         rows = publish()
-        test = partial(record_checks, self.warehouse, checks, {self.run_date: rows})
-        passed, row_count = concurrently(self.warehouse.spark, [test, rows.count])
+        verdicts = record_checks(self.warehouse, checks, {self.run_date: rows})
+        passed = not any(verdict.blocks for verdict in verdicts)
+        row_count = verdicts[0].row_count if verdicts else rows.count()
         self._outcomes.append((self.run_date, checks.model, "ok" if passed else "failed", row_count))
         return rows if passed else None
 

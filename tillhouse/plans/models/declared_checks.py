@@ -6,15 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import percent
-from tillhouse.operators.checks import (
-    WARN,
-    Rule,
-    TableChecks,
-    broken_grain,
-    count_failures,
-    unaccepted_values,
-)
+from tillhouse.operators.checks import WARN, Rule, TableChecks, broken_grain, unaccepted_values
 from tillhouse.operators.history import count_overlaps
+from tillhouse.schemas import STORED_HISTORY
 
 # The statuses that the sales API is known to use: paid, pending, cancelled, refunded.
 ORDER_STATUSES = ("pago", "pendente", "cancelado", "reembolsado")
@@ -23,21 +17,28 @@ MAX_ORPHAN_PERCENT = 5.0
 ORPHAN_METRICS = {"cliente_id": "fk_cliente_invalido", "produto_id": "fk_produto_invalido"}
 
 
-def _excessive_orphan_rates(lines: DataFrame) -> DataFrame:
-    excessive = [
-        F.when(percent(F.count_if(~F.col(flag)), F.count("*")) > MAX_ORPHAN_PERCENT, 1).otherwise(0)
+def _excessive_orphan_rates(lines: DataFrame, run: str) -> DataFrame:
+    rates = (
+        percent(F.count_if(~F.col(flag)), F.count("*")).alias(flag)
         for flag in ("fk_cliente_valido", "fk_produto_valido")
-    ]
-    return lines.agg(sum(excessive).alias("failures"))
+    )
+    stacked = lines.groupBy(run).agg(*rates).unpivot(run, None, "metrica", "taxa_pct")
+    return stacked.where(F.col("taxa_pct") > MAX_ORPHAN_PERCENT)
 
 
 ORPHAN_RATE = Rule("check_orphan_rate", _excessive_orphan_rates, WARN)
 ORDER_STATUS = Rule(
     "check_order_status",
-    lambda orders: count_failures(unaccepted_values(orders, "status", ORDER_STATUSES)),
+    lambda orders, run: unaccepted_values(orders, "status", ORDER_STATUSES, [run]),
+)
+MART_GRAIN = Rule("check_mart_grain", lambda mart, run: broken_grain(mart, [run, "data"]))
+OWN_HISTORY_OVERLAPS = Rule(
+    "check_history_overlaps",
+    lambda history, run: count_overlaps(history, "cpf", [run], few_versions=True),
+)
+ANY_HISTORY_OVERLAPS = Rule(
+    "check_history_overlaps", lambda history, run: count_overlaps(history, "cpf", [run])
 )
-MART_GRAIN = Rule("check_mart_grain", lambda mart: count_failures(broken_grain(mart, ["data"])))
-HISTORY_OVERLAPS = Rule("check_history_overlaps", lambda history: count_overlaps(history, "cpf"))
 
 
 def keyed(model: str, key: str, *rules: Rule) -> TableChecks:
@@ -53,8 +54,11 @@ STG_COMPETITOR_PRICES = TableChecks(
 )
 STG_ORDER_LINES = keyed("stg_order_lines", "item_id")
 STG_API_ORDERS = keyed("stg_api_orders", "pedido_id", ORDER_STATUS)
-CUSTOMER_HISTORY = TableChecks("customer_history", not_null=("cpf",), rules=(HISTORY_OVERLAPS,))
+CUSTOMER_HISTORY = TableChecks("customer_history", not_null=("cpf",), rules=(OWN_HISTORY_OVERLAPS,))
 HISTORY_BACKFILL = replace(CUSTOMER_HISTORY, model="customer_history_backfill")
+INHERITED_HISTORY = TableChecks(
+    STORED_HISTORY.name, unique="scd_id", not_null=("scd_id", "cpf"), rules=(ANY_HISTORY_OVERLAPS,)
+)
 DIM_CUSTOMER = keyed("dim_customer", "cpf")
 DIM_PRODUCT = keyed("dim_product", "produto_id")
 FCT_ORDER_LINES = keyed("fct_order_lines", "item_id", ORPHAN_RATE)

@@ -3,18 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import ratio
+from tillhouse.functions.money import comparable_money, exact_money, is_positive_money, ratio
 from tillhouse.functions.text import name_key
-from tillhouse.plans.models.staging import staged_quotes, typed
+from tillhouse.plans.models.staging import is_fallback, typed
 from tillhouse.schemas import PRODUCTS, QUOTES
 from tillhouse.sources.loads import latest_date, read_loads
 from tillhouse.sources.warehouse import Warehouse
 
 
-def reliable_quotes(quotes: DataFrame) -> DataFrame:
-    """Staged quotes from a known layout that name a product, a competitor and a positive price."""
-    named = staged_quotes(quotes).where("produto_nome IS NOT NULL AND concorrente IS NOT NULL")
-    return named.where("NOT linha_via_fallback AND preco > 0")
+def daily_offers(quotes: DataFrame) -> DataFrame:
+    """The ``lowest`` and ``highest`` price per product name, competitor and collection day.
+
+    Quotes from the fallback, without either name or without a positive price are left out. The
+    prices are still doubles, in the form of ``comparable_money``.
+    """
+    named = quotes.dropna(subset=["produto_nome", "concorrente"])
+    return (
+        named.where(~is_fallback() & is_positive_money(F.col("preco")))
+        .groupBy("produto_nome", "concorrente", F.col("dt").alias("data_coleta"))
+        .agg(F.min("preco").alias("lowest"), F.max("preco").alias("highest"))
+        .withColumns({name: comparable_money(F.col(name)) for name in ("lowest", "highest")})
+    )
 
 
 def price_comparison(products: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -32,20 +41,18 @@ def price_comparison(products: DataFrame, quotes: DataFrame) -> DataFrame:
         )
     )
     market = (
-        reliable_quotes(quotes)
-        .groupBy(name_key(F.col("produto_nome")).alias("name"), "data_coleta", "concorrente")
-        .agg(F.min("preco").alias("lowest"), F.max("preco").alias("highest"))
-        .groupBy("name", "data_coleta")
+        daily_offers(quotes.withColumn("produto_nome", name_key(F.col("produto_nome"))))
+        .groupBy(F.col("produto_nome").alias("name"), "data_coleta")
         .agg(
             F.count("*").alias("competitors"),
             F.min(F.struct("lowest", "concorrente")).alias("cheapest"),
-            F.max("highest").alias("max_preco"),
+            F.max("highest").alias("highest"),
         )
     )
     return market.join(catalogue, "name").select(
         *("data_coleta", "produto_id", "preco_tabela", "competitors"),
-        F.col("cheapest.lowest").alias("min_preco"),
-        "max_preco",
+        exact_money(F.col("cheapest.lowest")).alias("min_preco"),
+        exact_money(F.col("highest")).alias("max_preco"),
         F.col("cheapest.concorrente").alias("cheapest_concorrente"),
         ratio(F.col("preco_tabela"), F.col("cheapest.lowest")).alias("price_index"),
     )

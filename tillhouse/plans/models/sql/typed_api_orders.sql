@@ -18,7 +18,7 @@ SELECT orders.*,
     CASE WHEN regexp_full_match(data_pedido, '\d\d?/\d\d?/\d{4}') AND data_pedido NOT LIKE '%0000'
         THEN try_strptime(data_pedido, '%d/%m/%Y') ELSE placed.instant END AS placed_at,
     changed.instant AS changed_at,
-    TRY_CAST(valor_unitario::VARCHAR AS DECIMAL(27, 9)) AS price,
+    CASE WHEN abs(valor_unitario) < 1e18 THEN valor_unitario::VARCHAR::DECIMAL(27, 9) END AS price,
     (coalesce(quantidade, 0) * price)::DECIMAL(38, 9) AS receita
 FROM raw_pedidos_api AS orders
 LEFT JOIN instants AS placed ON placed.written = data_pedido

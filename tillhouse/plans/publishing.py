@@ -5,54 +5,53 @@ import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.checks import ERROR, TableChecks
-from tillhouse.runtime import small_frame, stack
+from tillhouse.operators.checks import TableChecks, Verdict
+from tillhouse.runtime import small_frame
 from tillhouse.sources.tables import DatedTable
 from tillhouse.sources.warehouse import Warehouse
 
 CHECK_RESULTS = "check_results"
 
+_VERDICT_SCHEMA = (
+    "model string, check_name string, severity string, failures bigint, row_count bigint, dt date"
+)
 _DATES_PER_TASK = 8
 _log = logging.getLogger(__name__)
 
 
-def publish(warehouse: Warehouse, checks: TableChecks, rows: DataFrame, run_date: date) -> DataFrame:
-    """Rebuild a model's table in full, test what was stored, and return it."""
-    stored = warehouse.model(checks.model).write(rows, run_date)
-    record_checks(warehouse, checks, {run_date: stored})
+def publish(warehouse: Warehouse, checks: TableChecks, rows: DataFrame, day: date) -> DataFrame:
+    """Rebuild a model's table in full for a run date, test what was stored, and return it."""
+    stored = warehouse.model(checks.model).write(rows, day)
+    record_checks(warehouse, checks, {day: stored})
     return stored
 
 
 def record_checks(
     warehouse: Warehouse, checks: TableChecks, versions: Mapping[date, DataFrame]
-) -> bool:
-    """Test a model as it stood on each run date, and tell whether no error-level test failed."""
-    if checks.is_empty or not versions:
-        return True
-    verdicts = stack(
-        checks.evaluate(rows).withColumn("dt", F.lit(run_date)) for run_date, rows in versions.items()
-    )
-    return record_verdicts(warehouse, checks.model, verdicts, list(versions))
-
-
-def record_verdicts(
-    warehouse: Warehouse, subject: str, verdicts: DataFrame, dates: Sequence[date]
-) -> bool:
-    """Store dated verdicts and log the failures. Tell whether none of them was an error."""
-    results = store_report(warehouse.audit(CHECK_RESULTS, subject), verdicts, dates)
-    failed = [result for result in results if not result.passed]
-    for result in failed:
-        level = logging.ERROR if result.severity == ERROR else logging.WARNING
-        _log.log(level, "%s %s: %s found %s", result.dt, result.model, result.check_name, result.failures)
-    return all(result.severity != ERROR for result in failed)
-
-
-def store_report(table: DatedTable, report: DataFrame, dates: Sequence[date]) -> list[Row]:
-    """Store a report of a fixed, small number of rows per date, and return those rows."""
-    rows = sorted(report.collect(), key=lambda row: row.dt)
-    tasks = math.ceil(len(dates) / _DATES_PER_TASK)
-    table.replace(small_frame(report.sparkSession, rows, report.schema).coalesce(tasks), dates)
-    return rows
+) -> list[Verdict]:
+    """Test a model as it stood on each run date; store, log and return the verdicts."""
+    verdicts = checks.run(versions)
+    record_verdicts(warehouse, checks.model, verdicts)
+    return verdicts
+
+
+def record_verdicts(warehouse: Warehouse, subject: str, verdicts: Sequence[Verdict]) -> None:
+    """Store verdicts under their run dates, and log each failure at the level of its severity."""
+    for found in verdicts:
+        if found.failures:
+            level = logging.ERROR if found.blocks else logging.WARNING
+            details = found.dt, found.model, found.check_name, found.failures
+            _log.log(level, "%s %s: %s found %d", *details)
+    results = small_frame(warehouse.spark, verdicts, _VERDICT_SCHEMA)
+    results = results.withColumn("passed", F.col("failures") == 0)
+    dates = sorted({found.dt for found in verdicts})
+    store_report(warehouse.audit(CHECK_RESULTS, subject), results, dates)
+
+
+def store_report(table: DatedTable, report: DataFrame, dates: Sequence[date]) -> None:
+    """Store a report of a few rows per date without scattering it over a file per core."""
+    if dates:
+        table.replace(report.coalesce(math.ceil(len(dates) / _DATES_PER_TASK)), dates)

@@ -3,25 +3,19 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.operators.checks import TableChecks, broken_grain
+from tillhouse.operators.checks import TableChecks, Verdict, broken_grain
 from tillhouse.operators.history import overlapping_versions
 from tillhouse.plans.models import declared_checks, marts, staging
 from tillhouse.plans.models.customer_history import history_after
-from tillhouse.plans.models.declared_checks import HISTORY_OVERLAPS, ORPHAN_RATE, keyed
+from tillhouse.plans.models.declared_checks import ORPHAN_RATE, keyed
 from tillhouse.plans.models.incremental import merged_rows
 from tillhouse.plans.publishing import CHECK_RESULTS, record_verdicts
-from tillhouse.runtime import concurrently, small_frame
+from tillhouse.runtime import concurrently
 from tillhouse.schemas import API_ORDERS, PRODUCTS, RAW_TABLES, SALES_TABLES, STORED_HISTORY
 from tillhouse.sources.loads import latest_date, newest_loads, read_loads, read_table
 from tillhouse.sources.warehouse import Warehouse
 
-_INHERITED_HISTORY = TableChecks(
-    STORED_HISTORY.name, unique="scd_id", not_null=("scd_id", "cpf"), rules=(HISTORY_OVERLAPS,)
-)
-_VERDICTS = "model string, check_name string, severity string, failures bigint, passed boolean"
-
 
 def check_mart_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days, null included, that have more than one row in the daily revenue mart."""
@@ -53,7 +47,7 @@ def check_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
         keyed("stg_api_orders_merge", "pedido_id"): lambda: merged_rows(
             orders.rows.drop("source_page"), "pedido_id"
         ),
-        _INHERITED_HISTORY: lambda: read_table(spark, data_dir, STORED_HISTORY),
+        declared_checks.INHERITED_HISTORY: lambda: read_table(spark, data_dir, STORED_HISTORY),
         keyed("fct_order_lines", "item_id"): lambda: marts.order_line_fact(
             staging.staged_order_lines(lines.newest(), *masters)
         ),
@@ -69,12 +63,12 @@ def check_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
         declared_checks.STG_PRODUCTS: lambda: catalogue,
         declared_checks.STG_COMPETITOR_PRICES: lambda: staging.staged_quotes(quotes.rows),
     }
+    warehouse, run_date = Warehouse(spark, warehouse_dir), latest_date(*inputs)
 
-    def test(checks: TableChecks) -> list:
-        return checks.evaluate(models[checks]()).collect()
+    def test(checks: TableChecks) -> list[Verdict]:
+        return checks.run({run_date: models[checks]()})
 
     tested = concurrently(spark, [partial(test, checks) for checks in models])
-    warehouse, run_date = Warehouse(spark, warehouse_dir), latest_date(*inputs)
-    verdicts = small_frame(spark, [row for rows in tested for row in rows], _VERDICTS)
-    record_verdicts(warehouse, "suite", verdicts.withColumn("dt", F.lit(run_date)), [run_date])
-    return warehouse.audit(CHECK_RESULTS, "suite").read([run_date]).drop("dt")
+    record_verdicts(warehouse, "suite", [verdict for verdicts in tested for verdict in verdicts])
+    stored = warehouse.audit(CHECK_RESULTS, "suite").read([run_date])
+    return stored.select("model", "check_name", "severity", "failures", "passed")

@@ -6,12 +6,12 @@ Quotes are reduced to one row per offer and day first, so the calendar bounds ev
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import TOTAL, ratio
+from tillhouse.functions.money import TOTAL, exact_money, ratio
 from tillhouse.functions.text import name_key
 from tillhouse.functions.times import day_of
 from tillhouse.operators.fuzzy import edit_distance_join
 from tillhouse.operators.periods import daily_timeline, look_up_at
-from tillhouse.plans.models.price_mart import price_comparison, reliable_quotes
+from tillhouse.plans.models.price_mart import daily_offers, price_comparison
 from tillhouse.plans.models.staging import is_fallback, typed
 from tillhouse.runtime import materialize, stack
 from tillhouse.schemas import API_ORDERS, PRODUCTS, QUOTES
@@ -24,15 +24,20 @@ MAX_TYPOS = 2
 
 def competitor_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day on which an offer's lowest price differed from that of its previous quoted day."""
-    quotes = reliable_quotes(read_table(spark, data_dir, QUOTES))
     by_day = Window.partitionBy(*OFFER).orderBy("data_coleta")
-    return (
-        quotes.groupBy(*OFFER, "data_coleta")
-        .agg(F.min("preco").alias("preco"))
+    changes = (
+        daily_offers(read_table(spark, data_dir, QUOTES))
         .withColumn("previous_date", F.lag("data_coleta").over(by_day))
-        .withColumn("previous_preco", F.lag("preco").over(by_day))
-        .where("preco != previous_preco")
-        .withColumn("change_ratio", ratio(F.col("preco"), F.col("previous_preco")))
+        .withColumn("previous", F.lag("lowest").over(by_day))
+        .where("lowest != previous")
+    )
+    return changes.select(
+        *OFFER,
+        "data_coleta",
+        exact_money(F.col("lowest")).alias("preco"),
+        "previous_date",
+        exact_money(F.col("previous")).alias("previous_preco"),
+        ratio(F.col("lowest"), F.col("previous")).alias("change_ratio"),
     )
 
 

@@ -34,6 +34,8 @@ def build_session(app_name: str = "tillhouse", settings: dict | None = None) ->
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every column expression triples plan-building time.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A daily run generates several hundred classes; the default cache would recompile them.
+        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
     return configure(builder.getOrCreate())

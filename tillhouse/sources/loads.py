@@ -95,6 +95,12 @@ def newest_loads(spark: SparkSession, data_dir: str, *tables: InputTable) -> lis
     return [loads.newest() for loads in read_loads(spark, data_dir, *tables)]
 
 
+def on_other_dates(rows: DataFrame, preferred: DataFrame) -> DataFrame:
+    """The ``rows`` of those dates on which ``preferred`` has none."""
+    taken = [row.dt for row in preferred.select("dt").distinct().collect()]
+    return rows.where(~F.col("dt").isin(taken))
+
+
 def latest_date(*tables: Loads) -> date:
     """The date that a result built from these tables is current as of; today if they are empty."""
     return max((day for loads in tables for day in loads.dates), default=date.today())

@@ -66,7 +66,8 @@ def download_pages(
 ) -> DataFrame:
     """Download each (dt, url) and return every attempt, as in ``schemas.PAGE_DOWNLOADS``."""
     tasks = addresses.sparkSession.sparkContext.defaultParallelism
-    requests = addresses.select("dt", "url").distinct().repartition(tasks, "dt", "url")
+    # Addresses are tiny but slow to fetch; left to itself, Spark would put them in one task.
+    requests = addresses.select("dt", "url").distinct().repartitionById(tasks, F.hash("dt", "url"))
     log = http.fetch(requests, policy, transport or http.Transport())
     return log.selectExpr(
         "log_id AS fetch_id", "dt", "url", "finished_at AS fetched_at", "http_status", "body AS html"

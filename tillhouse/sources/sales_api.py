@@ -110,16 +110,16 @@ def page_outcomes(requests: DataFrame, policy: http.RetryPolicy = RETRY_POLICY)
     )
 
 
-def fetch_stats(outcomes: DataFrame, *by: str) -> DataFrame:
-    """Pages, attempts, errors and waiting per group of page outcomes."""
-    return outcomes.groupBy(*by).agg(
+def fetch_stats() -> list[Column]:
+    """Aggregates over page outcomes: pages, attempts, errors and seconds spent rate-limited."""
+    return [
         F.count("*").alias("pages"),
         F.count_if(~F.col("ok")).alias("failed_pages"),
         F.sum("attempts").alias("attempts"),
         F.sum("retryable_errors").alias("retryable_errors"),
         (F.sum("retryable_errors") / F.sum("attempts")).alias("error_rate"),
         F.sum("cooldown_seconds").alias("cooldown_seconds"),
-    )
+    ]
 
 
 def breaker_verdicts(outcomes: DataFrame) -> DataFrame:

@@ -1,19 +1,27 @@
 """Loads the DuckDB statements that say, independently of Spark, what the queries must return."""
 
 import re
+from functools import cache
 from pathlib import Path
 
 _PLACEHOLDER = re.compile(r"\$\{(\w+)\}")
 
 
+def statement_names() -> list[str]:
+    """The names of all statements."""
+    return sorted(_files())
+
+
 def statement(name: str) -> str:
     """Return the statement kept in ``sql/<name>.sql`` beside a query's code, ready to run."""
-    path = next(Path(__file__).parent.rglob(f"sql/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"no SQL statement is named {name}")
-    return expand(path.read_text(encoding="utf-8"))
+    return expand(_files()[name].read_text(encoding="utf-8"))
 
 
 def expand(text: str) -> str:
     """Replace each ``${name}`` in ``text`` with that statement as a subquery."""
     return _PLACEHOLDER.sub(lambda found: f"(\n{statement(found[1])})", text)
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("sql/*.sql")}

@@ -44,9 +44,9 @@ class StreamJob:
         writer = self.writer(stream).option("checkpointLocation", (self.folder / "progress").path)
         return writer.trigger(**trigger).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process everything that has landed, stop, and return the stored result."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """Start the job, wait until it ends, and return the stored result."""
+        self.start(stream, every).awaitTermination()
         return self.result()
 
     def result(self) -> DataFrame:
