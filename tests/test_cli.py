@@ -9,8 +9,9 @@ from tests.fake_web import TOKEN, ScriptedTransport, api_page
 from tests.odd_rows import PAGES
 from tests.support import tuples, write_inputs
 from tillhouse import cli
+from tillhouse.plans.ingestion import live
 from tillhouse.plans.ingestion.database import DATABASE_TABLES
-from tillhouse.schemas import SCRAPED_QUOTES
+from tillhouse.schemas import PAGE_DOWNLOADS, SCRAPED_QUOTES
 from tillhouse.sources.http import Response
 
 
@@ -30,10 +31,10 @@ def test_daily_run_from_live_sources(warehouse, tmp_path, monkeypatch):
         "https://shop.example/orders?page=1&page_size=500": [api_page(1, order)],
         "https://rival.example/": [Response(200, None, PAGES[0])],
     }
-    pull_pages, download_pages = cli.pull_pages, cli.download_pages
+    pull_pages, download_pages = live.pull_pages, live.download_pages
     api, web = ScriptedTransport(script, token=TOKEN), ScriptedTransport(script)
-    monkeypatch.setattr(cli, "pull_pages", lambda shops, token: pull_pages(shops, token, api))
-    monkeypatch.setattr(cli, "download_pages", lambda addresses: download_pages(addresses, web))
+    monkeypatch.setattr(live, "pull_pages", lambda shops, token: pull_pages(shops, token, api))
+    monkeypatch.setattr(live, "download_pages", lambda addresses: download_pages(addresses, web))
     monkeypatch.setenv(cli.TOKEN_VARIABLE, TOKEN)
 
     sources = ["--api", "https://shop.example/orders", "--page", "https://rival.example/"]
@@ -43,6 +44,7 @@ def test_daily_run_from_live_sources(warehouse, tmp_path, monkeypatch):
         (date(2026, 3, 1), 1, Decimal("4.5"), 0.0, 0.0, 1, Decimal("21"), 100.0, 0.0)
     ]
     assert tuples(warehouse.raw(SCRAPED_QUOTES).read(), "parser_strategy") == [("A",), ("A",)]
+    assert tuples(warehouse.raw(PAGE_DOWNLOADS).read(), "html") == [(PAGES[0],)]
 
 
 def test_query_writes_its_result(spark, odd_dir, tmp_path):

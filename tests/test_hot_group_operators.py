@@ -40,7 +40,7 @@ def test_streaks_that_span_ranges(frame):
     rows = [(key, at, mark == "+") for key, marks in patterns.items() for at, mark in enumerate(marks)]
     streaks = failure_streaks(frame(rows, "key string, at int, ok boolean"), ["key"], ["at"], "ok", 3)
     found = tuples(streaks, "key", "longest_streak", "tripped_at.at")
-    assert found == [("calm", 2, None), ("hot", 70, 80)]
+    assert found == [("calm", 2, None), ("hot", 70, patterns["hot"].index("---") + 2)]
 
 
 @pytest.fixture

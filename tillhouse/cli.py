@@ -12,15 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import plans, schemas
+from tillhouse.plans.ingestion import live
 from tillhouse.plans.ingestion.competitor_prices import load_competitor_prices
 from tillhouse.plans.ingestion.database import DATABASE_TABLES, EXPECTED_ORDER_LINES, extract_table
 from tillhouse.plans.ingestion.raw_layer import rebuild_raw
 from tillhouse.plans.jobs.daily import DailyRun, open_sources, source_dates
 from tillhouse.plans.models.marts import headline
-from tillhouse.runtime import build_session, small_frame
-from tillhouse.sources.loads import Loads
-from tillhouse.sources.price_pages import download_pages
-from tillhouse.sources.sales_api import pull_pages
+from tillhouse.runtime import build_session
 from tillhouse.sources.sqlite import CHUNK_ROWS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.api import ApiErrorWindows, OrderStatusUpsert
@@ -69,18 +67,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    run_date = options.date or date.today()
+    warehouse, run_date = Warehouse(spark, options.warehouse), options.date or date.today()
     sources = open_sources(spark, options.data) if options.data else {}
     for table in DATABASE_TABLES if options.database else ():
         sources[table] = extract_table(spark, options.database, table, run_date)
     if options.api:
-        shops = [(run_date, number, url) for number, url in enumerate(options.api, 1)]
-        endpoints = small_frame(spark, shops, "dt date, pull_id bigint, endpoint string")
-        sources[schemas.API_REQUESTS] = Loads(pull_pages(endpoints, _api_token()), (run_date,))
+        sources[schemas.API_REQUESTS] = live.pulls(warehouse, options.api, _api_token(), run_date)
     if options.page:
-        sources[schemas.PAGE_DOWNLOADS] = Loads(_download(spark, options.page, run_date), (run_date,))
+        sources[schemas.PAGE_DOWNLOADS] = live.downloads(warehouse, options.page, run_date)
     run = DailyRun(
-        Warehouse(spark, options.warehouse),
+        warehouse,
         sources,
         source_dates(sources) if options.backfill else [run_date],
         chunk_rows=options.chunk_rows,
@@ -92,9 +88,9 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _scrape(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    run_date = options.date or date.today()
-    downloads = _download(spark, options.page, run_date)
-    return load_competitor_prices(Warehouse(spark, options.warehouse), downloads, [run_date])
+    warehouse, run_date = Warehouse(spark, options.warehouse), options.date or date.today()
+    downloads = live.downloads(warehouse, options.page, run_date)
+    return load_competitor_prices(warehouse, downloads.rows, [run_date])
 
 
 def _rebuild_raw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -120,11 +116,6 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(options.output)
 
 
-def _download(spark: SparkSession, urls: Sequence[str], run_date: date) -> DataFrame:
-    addresses = [(run_date, url) for url in urls]
-    return download_pages(small_frame(spark, addresses, "dt date, url string"))
-
-
 def _api_token() -> str:
     if not os.environ.get(TOKEN_VARIABLE):
         raise SystemExit(f"set {TOKEN_VARIABLE} to the sales API's bearer token")

@@ -1,6 +1,6 @@
 """Data tests: the offending rows of each, and a table's verdicts from as few scans as possible."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -101,8 +101,8 @@ class TableChecks:
         counts = [F.count_if(F.isnull(name)).alias(f"not_null_{name}") for name in self.not_null]
         if self.unique:
             counts.append((F.count(self.unique) > 1).cast("int").alias(f"unique_{self.unique}"))
-        groups = table.groupBy(_RUN, self.unique) if self.unique else table.groupBy(_RUN)
-        return groups.agg(F.count("*").alias("row_count"), *counts)
+        key = [self.unique] if self.unique else []
+        return table.groupBy(_RUN, *key).agg(F.count("*").alias("row_count"), *counts).drop(*key)
 
 
 def _failures(rule: Rule, table: DataFrame) -> DataFrame:

@@ -76,13 +76,10 @@ def overlapping_versions(history: DataFrame, key: str) -> DataFrame:
     Columns: the key, a_from, a_to, b_from, b_to. Versions that only touch or that start together
     are no pair, and repeated rows give repeated pairs.
     """
-    versions = _spans(history, key).groupBy(key, "from", "to").agg(F.count("*").alias("copies"))
-    a, b = (versions.toDF(key, f"{side}_from", f"{side}_to", f"{side}_copies") for side in "ab")
-    interiors = with_period(a, epoch_micros(F.col("a_from")) + 1, epoch_micros(F.col("a_to")))
-    pairs = join_periods(b, interiors, key, epoch_micros(F.col("b_from")))
-    for copies in ("a_copies", "b_copies"):
-        pairs = pairs.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(copies))))
-    return pairs.select(key, "a_from", "a_to", "b_from", "b_to")
+    a, b = (_spans(history, key).toDF(key, f"{side}_from", f"{side}_to") for side in "ab")
+    # Copies of a version are searched for once, and restored only in the pairs that were found.
+    inside = with_period(a.distinct(), epoch_micros(F.col("a_from")) + 1, epoch_micros(F.col("a_to")))
+    return join_periods(b, inside, key, epoch_micros(F.col("b_from"))).join(a, a.columns)
 
 
 def count_overlaps(

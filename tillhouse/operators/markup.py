@@ -5,6 +5,7 @@ Python, on Arrow batches. It yields only the raw text of each field; typing is l
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from html import unescape
@@ -32,35 +33,52 @@ _DIGIT = re.compile("[0-9]")
 _CHARACTERS_PER_BATCH = 16_000_000
 
 
+@dataclass(slots=True, eq=False)
 class Element:
     """An element's markers (``td``, ``#id``, ``.class``) and its extent within the page."""
 
-    __slots__ = ("tag", "markers", "attributes", "parent", "first", "end", "text_from", "text_to")
+    tag: str
+    markers: frozenset[str]
+    attributes: dict[str, str]
+    parent: "Element | None"
+    first: int
+    text_from: int
+    end: int = 0
+    text_to: int = 0
 
 
 class Page:
-    """A page's elements and non-blank text nodes, each in document order."""
+    """A page's elements and non-blank text nodes, each in document order.
+
+    An end tag closes the nearest open element of its name and all that is open inside it. One
+    that matches nothing is ignored. ``known_tags`` is a cache to share between pages.
+    """
 
     def __init__(self, html: str, known_tags: dict):
-        self.elements: list[Element] = []
-        self.texts: list[str] = []
-        self.owners: list[Element] = []
-        self.document = current = self._open(None, "", frozenset(), {})
+        self.elements, self.texts, self.owners = elements, texts, owners = [], [], []
+        self.document = current = Element("", frozenset(), {}, None, 0, 0)
+        open_tags = defaultdict(int)
         pieces = _MARKUP.split(html) + [None, None]
         for text, source in zip(pieces[::3], pieces[2::3]):
             if text and (text := unescape(text).strip()):
-                self.texts.append(text)
-                self.owners.append(current)
+                texts.append(text)
+                owners.append(current)
             if source is None:
                 continue
             if source not in known_tags:
                 known_tags[source] = _read_tag(source)
-            tag, markers, attributes, is_empty = known_tags[source]
+            tag, markers, attributes, closes = known_tags[source]
             if source[0] != "/":
-                current = self._open(current, tag, markers, attributes)
-            if source[0] == "/" or is_empty:
-                current = self._close(current, tag)
-        self._close(current, "")
+                current = Element(tag, markers, attributes, current, len(elements) + 1, len(texts))
+                elements.append(current)
+                open_tags[tag] += 1
+            while closes and open_tags[tag]:
+                current.end, current.text_to = len(elements), len(texts)
+                open_tags[current.tag] -= 1
+                closes, current = current.tag != tag, current.parent
+        while current:
+            current.end, current.text_to = len(elements), len(texts)
+            current = current.parent
 
     def find(self, within: Element, selector: str) -> Iterator[Element]:
         """The descendants that match a simple selector such as ``tr.row``, ``#grid`` or ``td``."""
@@ -75,32 +93,17 @@ class Page:
         """An element's text nodes, each stripped, joined without a separator."""
         return "".join(self.texts[element.text_from : element.text_to])
 
-    def _open(self, parent: Element | None, tag: str, markers: frozenset, attributes: dict):
-        element = Element()
-        element.tag, element.markers, element.attributes = tag, markers, attributes
-        self.elements.append(element)
-        element.parent, element.first, element.text_from = parent, len(self.elements), len(self.texts)
-        return element
-
-    def _close(self, current: Element, tag: str) -> Element | None:
-        """End the nearest open ``tag`` and all that is open inside it; ignore a stray end tag."""
-        inner = current
-        while inner is not None:
-            inner.end, inner.text_to = len(self.elements), len(self.texts)
-            if inner.tag == tag:
-                return inner.parent
-            inner = inner.parent
-        return current
-
 
 def _read_tag(source: str) -> tuple[str, frozenset, dict, bool]:
+    """A tag's name, markers and attributes, and whether it ends an element."""
     (tag, _), *named = [
         (name.lower(), unescape("".join(values))) for name, *values in _ATTRIBUTE.findall(source)
     ]
     attributes = dict(named)
     classes = [f".{name}" for name in attributes.get("class", "").split()]
     markers = frozenset([tag, f"#{attributes.get('id', '')}", *classes])
-    return tag, markers, attributes, tag in VOID_TAGS or _ATTRIBUTE.sub("_", source).endswith("/")
+    is_empty = tag in VOID_TAGS or _ATTRIBUTE.sub("_", source).endswith("/")
+    return tag, markers, attributes, is_empty or source[0] == "/"
 
 
 @dataclass(frozen=True)

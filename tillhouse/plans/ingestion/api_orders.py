@@ -17,6 +17,8 @@ from tillhouse.sources.loads import on_other_dates, read_loads, read_table
 from tillhouse.sources.sales_api import PAGE, PULL
 from tillhouse.sources.warehouse import Warehouse
 
+# Each day's log numbers its requests afresh.
+_REQUEST = ("dt", "request_id")
 _CHECKS = (
     LoadCheck("check_aborted_pulls", lambda load: load.aborted_pulls),
     LoadCheck("check_lost_pages", lambda load: load.lost_pages, WARN),
@@ -29,18 +31,17 @@ def load_api_orders(
     dates: Sequence[date],
     otherwise: DataFrame | None = None,
 ) -> DataFrame:
-    """Load the orders that the requests of ``dates`` brought, and return the load metrics.
+    """Load the orders that ``requests``, those of ``dates``, brought; return the load metrics.
 
     An aborted pull contributes nothing; an isolated failed page costs only its own orders. Both
     are listed in the quarantine. A date that gets no order takes its rows from ``otherwise``.
     """
-    requests = requests.where(F.col("dt").isin(list(dates)))
     outcomes = materialize(sales_api.page_outcomes(requests))
     aborted = materialize(sales_api.breaker_verdicts(outcomes).where("aborted"))
     pages = outcomes.join(aborted.select(*PULL, "aborted"), list(PULL), "left").fillna(False)
     is_good, is_lost = F.expr("ok AND NOT aborted AND orders > 0"), F.expr("NOT (ok OR aborted)")
     orders = sales_api.flatten_orders(spread(requests))
-    orders = orders.join(pages.where(is_good).select("request_id"), "request_id")
+    orders = orders.join(pages.where(is_good).select(*_REQUEST), list(_REQUEST))
     if otherwise is not None:
         orders = stack([orders, on_other_dates(otherwise, pages.where(is_good))])
 
@@ -50,10 +51,11 @@ def load_api_orders(
         F.count_if(is_lost).alias("lost_pages"),
         *sales_api.fetch_stats(),
     )
+    load = partial(land_and_load, warehouse, API_ORDERS, report=report, checks=_CHECKS)
     metrics, *_ = concurrently(
         warehouse.spark,
         [
-            partial(land_and_load, warehouse, API_ORDERS, orders, dates, report=report, checks=_CHECKS),
+            partial(load, orders, dates),
             partial(warehouse.quarantine("aborted_pulls").replace, aborted, dates),
             partial(warehouse.quarantine("lost_pages").replace, pages.where(is_lost), dates),
         ],
@@ -67,7 +69,8 @@ def ingest_api_orders(
     """Ingest the pulls of ``run_date``, or of all dates, and return the raw order table."""
     (requests,) = read_loads(spark, data_dir, API_REQUESTS)
     warehouse = Warehouse(spark, warehouse_dir)
-    load_api_orders(warehouse, requests.rows, [run_date] if run_date else requests.run_dates)
+    dates = [run_date] if run_date else requests.run_dates
+    load_api_orders(warehouse, requests.among(dates), dates)
     return warehouse.raw(API_ORDERS).read()
 
 
@@ -110,8 +113,8 @@ def api_pull_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     distinct = (
         sales_api.flatten_orders(requests)
-        .select("request_id", "pedido_id")
-        .join(pages, "request_id")
+        .select(*_REQUEST, "pedido_id")
+        .join(pages, list(_REQUEST))
         .groupBy(*PULL)
         .agg(F.count_distinct("pedido_id").alias("distinct_orders"))
     )

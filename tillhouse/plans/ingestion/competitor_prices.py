@@ -12,7 +12,7 @@ from tillhouse.operators.markup import Layout, NumberGuess
 from tillhouse.plans.ingestion.raw_layer import LoadCheck, land_and_load
 from tillhouse.plans.models.staging import is_fallback
 from tillhouse.runtime import concurrently, materialize, spread, stack
-from tillhouse.schemas import PAGE_DOWNLOADS, SCRAPED_QUOTES
+from tillhouse.schemas import PAGE_DOWNLOADS, QUOTES, SCRAPED_QUOTES
 from tillhouse.sources import price_pages
 from tillhouse.sources.loads import on_other_dates, read_loads, read_table
 from tillhouse.sources.warehouse import Warehouse
@@ -30,45 +30,58 @@ def load_competitor_prices(
     dates: Sequence[date],
     otherwise: DataFrame | None = None,
 ) -> DataFrame:
-    """Load the quotes on the pages of ``dates``, and return the load metrics.
+    """Load the quotes in ``downloads``, those of ``dates``, and return the load metrics.
 
     A page that yields nothing is quarantined with its HTML and fails a check, but does not stop
     the others. A date that gets no quote takes its rows from ``otherwise``.
     """
-    in_dates = F.col("dt").isin(list(dates))
-    pages = price_pages.daily_pages(downloads.where(in_dates))
-    parsed = materialize(price_pages.extract_quotes(pages))
-    rows = parsed.withColumn("rejected", F.col("row_pos").isNull())
-    rejected = rows.where("rejected").select(*_REJECTED_COLUMNS)
+    parsed = materialize(price_pages.extract_quotes(price_pages.daily_pages(downloads)))
+    quotes = parsed.where("row_pos IS NOT NULL")
+    rejected = parsed.where("row_pos IS NULL").select(*_REJECTED_COLUMNS)
     if otherwise is not None:
-        standing_in = on_other_dates(otherwise.where(in_dates), rows.where("NOT rejected"))
-        rows = stack([rows, spread(standing_in, "dt").withColumn("rejected", F.lit(False))])
-
-    report = rows.groupBy("dt").agg(
-        F.count_if(~F.col("rejected")).alias("reported_rows"),
-        F.array_join(F.array_sort(F.collect_set("parser_strategy")), ",").alias("strategies"),
-        F.count_if(is_fallback()).alias("fallback_rows"),
-        F.count_if("rejected").alias("rejected_pages"),
-    )
-    quotes = rows.where("NOT rejected")
-    load = partial(land_and_load, warehouse, SCRAPED_QUOTES, report=report, checks=_CHECKS)
+        quotes = stack([quotes, spread(on_other_dates(otherwise, quotes), "dt")])
     metrics, _ = concurrently(
         warehouse.spark,
         [
-            partial(load, quotes, dates),
+            partial(load_quotes, warehouse, quotes, dates, rejected),
             partial(warehouse.quarantine("rejected_pages").replace, rejected, dates),
         ],
     )
     return metrics
 
 
+def load_quotes(
+    warehouse: Warehouse,
+    quotes: DataFrame,
+    dates: Sequence[date],
+    rejected_pages: DataFrame | None = None,
+) -> DataFrame:
+    """Land and load extracted quotes, reporting which parsers made them; return the metrics."""
+    outcomes = [quotes.withColumn("rejected", F.lit(False))]
+    if rejected_pages is not None:
+        outcomes.append(rejected_pages.withColumn("rejected", F.lit(True)))
+    report = (
+        stack(outcomes)
+        .groupBy("dt")
+        .agg(
+            F.count_if(~F.col("rejected")).alias("reported_rows"),
+            F.array_join(F.sort_array(F.collect_set("parser_strategy")), ",").alias("strategies"),
+            F.count_if(is_fallback()).alias("fallback_rows"),
+            F.count_if("rejected").alias("rejected_pages"),
+        )
+    )
+    table = SCRAPED_QUOTES if "fetch_id" in quotes.columns else QUOTES
+    return land_and_load(warehouse, table, quotes, dates, report=report, checks=_CHECKS)
+
+
 def ingest_competitor_prices(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Scrape the pages of ``run_date``, or of all dates, and return the raw quote table."""
     (downloads,) = read_loads(spark, data_dir, PAGE_DOWNLOADS)
-    warehouse, dates = Warehouse(spark, warehouse_dir), [run_date] if run_date else downloads.run_dates
-    load_competitor_prices(warehouse, downloads.rows, dates)
+    warehouse = Warehouse(spark, warehouse_dir)
+    dates = [run_date] if run_date else downloads.run_dates
+    load_competitor_prices(warehouse, downloads.among(dates), dates)
     return warehouse.raw(SCRAPED_QUOTES).read()
 
 

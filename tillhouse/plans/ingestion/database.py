@@ -28,7 +28,7 @@ def extract_table(
     """One of ``DATABASE_TABLES`` as it is now in the SQLite files, as the load of ``run_date``."""
     schema = table.schema.removesuffix(", dt date")
     rows = read_sqlite(spark, database_files, DATABASE_TABLES[table], schema, chunk_rows)
-    return Loads(rows.withColumn("dt", F.lit(run_date)), (run_date,))
+    return Loads.of_frame(rows.withColumn("dt", F.lit(run_date)), [run_date])
 
 
 def load_order_lines(
@@ -54,7 +54,7 @@ def ingest_order_lines(
     """Ingest the order lines of ``run_date``, by default the newest, and return that partition."""
     (lines,) = read_loads(spark, data_dir, ORDER_LINES)
     warehouse, dates = Warehouse(spark, warehouse_dir), [run_date or latest_date(lines)]
-    load_order_lines(warehouse, lines.rows, dates, chunk_rows, expected_rows)
+    load_order_lines(warehouse, lines.among(dates), dates, chunk_rows, expected_rows)
     return warehouse.raw(ORDER_LINES).read(dates)
 
 
@@ -84,5 +84,6 @@ def _ingest_master(
     warehouse = Warehouse(spark, warehouse_dir)
     if run_date is None and source.dates:
         land_and_load(warehouse, table, source.rows, source.dates)
-    land_and_load(warehouse, table, source.rows, [run_date or latest_date(source)])
+    dates = [run_date or latest_date(source)]
+    land_and_load(warehouse, table, source.among(dates), dates)
     return warehouse.raw(table).read()

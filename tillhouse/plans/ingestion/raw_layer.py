@@ -4,7 +4,7 @@ Each function takes a list of dates. A daily run passes one; a backfill passes m
 same folders and reports from one Spark job per step.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 from operator import itemgetter
@@ -17,6 +17,7 @@ from tillhouse.operators.checks import ERROR, Verdict
 from tillhouse.plans.publishing import record_verdicts, store_report
 from tillhouse.runtime import concurrently, labelled, small_frame, stack
 from tillhouse.schemas import InputTable
+from tillhouse.sources.loads import Loads
 from tillhouse.sources.warehouse import Warehouse
 
 LOAD_METRICS = "load_metrics"
@@ -82,7 +83,7 @@ def rebuild_raw(warehouse: Warehouse, tables: Sequence[InputTable]) -> DataFrame
     """
 
     def rebuild(table: InputTable) -> DataFrame:
-        landed = warehouse.landing(table).loads()
+        landed = Loads.of_table(warehouse.landing(table))
         warehouse.raw(table).replace(landed.rows, landed.dates)
         rows = warehouse.raw(table).read(landed.dates)
         nulls = sum(F.col(name).isNull().cast("bigint") for name in rows.columns)

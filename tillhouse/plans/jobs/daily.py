@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tillhouse.filesystem import Folder
 from tillhouse.operators.checks import TableChecks
 from tillhouse.plans.ingestion.api_orders import load_api_orders
-from tillhouse.plans.ingestion.competitor_prices import load_competitor_prices
+from tillhouse.plans.ingestion.competitor_prices import load_competitor_prices, load_quotes
 from tillhouse.plans.ingestion.database import EXPECTED_ORDER_LINES, load_order_lines
-from tillhouse.plans.ingestion.raw_layer import land_and_load
+from tillhouse.plans.ingestion.raw_layer import LOAD_METRICS, land_and_load
 from tillhouse.plans.models import declared_checks, incremental, marts, staging
 from tillhouse.plans.models.customer_history import advance_history
 from tillhouse.plans.publishing import record_checks, store_report
@@ -40,6 +40,12 @@ from tillhouse.sources.warehouse import Warehouse
 
 SOURCES = (*RAW_TABLES, API_REQUESTS, PAGE_DOWNLOADS)
 
+_VIEWS = {
+    declared_checks.STG_CUSTOMERS: (CUSTOMERS, staging.people),
+    declared_checks.CUSTOMER_ID_BRIDGE: (CUSTOMERS, staging.id_bridge),
+    declared_checks.STG_PRODUCTS: (PRODUCTS, partial(staging.typed, table=PRODUCTS)),
+}
+
 
 class Progress:
     """Marker files for the finished steps of a run.
@@ -92,7 +98,7 @@ class DailyRun:
         label = f"{self.dates[0]}_{self.dates[-1]}_{len(self.dates)}"
         self._progress = Progress(warehouse.root / "progress" / label, start_over)
         # A table is opened only after the step that writes it, so opening it once is enough.
-        self._raw = cache(lambda table: warehouse.raw(table).loads())
+        self._raw = cache(lambda table: Loads.of_table(warehouse.raw(table)))
         self._model = cache(lambda checks, day: warehouse.model(checks.model).read(day))
 
     def run(self) -> DataFrame:
@@ -177,13 +183,9 @@ class DailyRun:
     def run_checks(self) -> None:
         """Test every model as of each date on which it changed, and report the mart's headline."""
         tested = {checks: self._new_versions(checks) for checks in declared_checks.STORED_MODELS}
-        customers, products = self._raw(CUSTOMERS), self._raw(PRODUCTS)
-        tested[declared_checks.STG_CUSTOMERS] = {
-            day: staging.people(customers.on(day)) for day in customers.dates if day in self.dates
-        }
-        tested[declared_checks.STG_PRODUCTS] = {
-            day: staging.typed(products.on(day), PRODUCTS) for day in products.dates if day in self.dates
-        }
+        for checks, (table, view) in _VIEWS.items():
+            loads = self._raw(table)
+            tested[checks] = {day: view(loads.on(day)) for day in loads.dates if day in self.dates}
         self._together(
             *(partial(record_checks, self.warehouse, *model) for model in tested.items()),
             partial(self._report_headlines, tested[declared_checks.DAILY_REVENUE_MART]),
@@ -198,14 +200,17 @@ class DailyRun:
         dates = [day for day in self.dates if day >= first]
         if not dates or not (ready_made or log):
             return
+        rows = ready_made.among(dates) if ready_made else None
         if log:
             load = load_api_orders if table == API_ORDERS else load_competitor_prices
-            load(self.warehouse, log.rows, dates, otherwise=ready_made and ready_made.rows)
+            load(self.warehouse, log.among(dates), dates, otherwise=rows)
         elif table == ORDER_LINES:
             sizes = self.chunk_rows, self.expected_order_lines
-            load_order_lines(self.warehouse, ready_made.rows, dates, *sizes)
+            load_order_lines(self.warehouse, rows, dates, *sizes)
+        elif table == QUOTES:
+            load_quotes(self.warehouse, rows, dates)
         else:
-            land_and_load(self.warehouse, table, ready_made.rows, dates)
+            land_and_load(self.warehouse, table, rows, dates)
 
     def _rebuild(
         self, checks: TableChecks, build: Callable[[date], DataFrame], *sources: InputTable
@@ -266,3 +271,18 @@ def daily_run(
     sources = open_sources(spark, data_dir)
     dates = [run_date] if run_date else source_dates(sources)
     return DailyRun(Warehouse(spark, warehouse_dir), sources, dates).run()
+
+
+def load_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the five raw tables, without building on them, and return what each load reported.
+
+    A table is reported on every run date from its first load on, so a missed day shows as 0 rows.
+    """
+    sources = open_sources(spark, data_dir, RAW_TABLES)
+    warehouse = Warehouse(spark, warehouse_dir)
+    DailyRun(warehouse, sources, source_dates(sources), start_over=True).load_sources()
+    columns = (
+        "tabela string, reported_rows bigint, loaded_rows bigint, strategies string,"
+        " fallback_rows bigint, dt date"
+    )
+    return stack(warehouse.audit(LOAD_METRICS, table.name, columns).read() for table in RAW_TABLES)

@@ -31,6 +31,11 @@ ORDER_STATUS = Rule(
     "check_order_status",
     lambda orders, run: unaccepted_values(orders, "status", ORDER_STATUSES, [run]),
 )
+AMBIGUOUS_IDS = Rule(
+    "check_ambiguous_customer_ids",
+    lambda bridge, run: broken_grain(bridge.dropna(), [run, "cliente_id"]),
+    WARN,
+)
 MART_GRAIN = Rule("check_mart_grain", lambda mart, run: broken_grain(mart, [run, "data"]))
 OWN_HISTORY_OVERLAPS = Rule(
     "check_history_overlaps",
@@ -48,7 +53,7 @@ def keyed(model: str, key: str, *rules: Rule) -> TableChecks:
 
 STG_CUSTOMERS = TableChecks("stg_customers", unique="cpf", not_null=("cpf", "cliente_id"))
 STG_PRODUCTS = keyed("stg_products", "produto_id")
-CUSTOMER_ID_BRIDGE = TableChecks("customer_id_bridge")
+CUSTOMER_ID_BRIDGE = TableChecks("customer_id_bridge", rules=(AMBIGUOUS_IDS,))
 STG_COMPETITOR_PRICES = TableChecks(
     "stg_competitor_prices", not_null=("produto_nome", "concorrente")
 )

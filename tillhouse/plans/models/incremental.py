@@ -19,20 +19,20 @@ from tillhouse.sources.warehouse import Warehouse
 def merge_loads(
     warehouse: Warehouse,
     model: str,
-    loads: Loads,
+    loads: DataFrame,
     key: str,
     stage: Callable[[DataFrame, date], DataFrame],
     dates: Sequence[date],
     full_refresh: bool = False,
 ) -> dict[date, DataFrame]:
-    """Upsert the loads of ``dates`` into a model, oldest first; return its table after each.
+    """Upsert ``loads``, those of ``dates``, into a model, oldest first; return each version.
 
     Rows with a null or conflicting ``key`` go to the model's quarantine and change nothing.
     ``stage`` turns the rest of one date's load into the model's rows. With ``full_refresh``, the
     first of the dates starts from an empty table.
     """
-    accepted, quarantined = screen_keys(loads.among(dates), key, within=["dt"])
-    mergeable = Loads(accepted, loads.dates)
+    accepted, quarantined = screen_keys(loads, key, within=["dt"])
+    mergeable = Loads.of_frame(accepted, dates)
 
     def merge(stored: DataFrame | None, day: date) -> DataFrame:
         return upsert(stored, stage(mergeable.on(day), day), [key], full_refresh and day == min(dates))
@@ -65,7 +65,8 @@ def merge_order_lines(
     def stage(load: DataFrame, day: date) -> DataFrame:
         return staged_order_lines(load, customers.as_of(day), products.as_of(day))
 
-    return merge_loads(warehouse, STG_ORDER_LINES.model, lines, "item_id", stage, dates, full_refresh)
+    model = STG_ORDER_LINES.model
+    return merge_loads(warehouse, model, lines.among(dates), "item_id", stage, dates, full_refresh)
 
 
 def merge_api_orders(
@@ -76,7 +77,7 @@ def merge_api_orders(
     def stage(load: DataFrame, day: date) -> DataFrame:
         return typed(load, API_ORDERS)
 
-    unpaged = Loads(orders.rows.drop("source_page"), orders.dates)
+    unpaged = orders.among(dates).drop("source_page")
     model = STG_API_ORDERS.model
     return merge_loads(warehouse, model, unpaged, "pedido_id", stage, dates, full_refresh)
 

@@ -31,6 +31,14 @@ from tillhouse.schemas import (
 from tillhouse.sources.loads import Loads, newest_loads, read_loads, read_table
 from tillhouse.sources.warehouse import Warehouse
 
+# The columns that ought to identify a row, although no source enforces it.
+SOURCE_KEYS = {
+    CUSTOMERS: ("cliente_id", "cpf"),
+    PRODUCTS: ("produto_id",),
+    ORDER_LINES: ("item_id",),
+    API_ORDERS: ("pedido_id",),
+}
+
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that occur more than once in the newest load of each source."""
@@ -39,7 +47,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             "tabela", "coluna", F.col(key).cast("string").alias("key_value"), "row_count"
         )
         for table, load in zip(SALES_TABLES, newest_loads(spark, data_dir, *SALES_TABLES))
-        for key in table.required
+        for key in SOURCE_KEYS[table]
     )
 
 

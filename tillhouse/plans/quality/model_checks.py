@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.checks import TableChecks, Verdict, broken_grain
 from tillhouse.operators.history import overlapping_versions
@@ -29,6 +30,18 @@ def check_history_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.toDF("cpf", "versao_a_inicio", "versao_a_fim", "versao_b_inicio", "versao_b_fim")
 
 
+def check_open_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People whose stored history has no open version or several, with their number of versions.
+
+    A dimension built on that history would lose or repeat them. The overlap test sees neither,
+    unless the open versions start at different times.
+    """
+    history = read_table(spark, data_dir, STORED_HISTORY).where(F.col("cpf").isNotNull())
+    still_open = F.count_if(F.isnull("valid_to")).alias("open_versions")
+    people = history.groupBy("cpf").agg(F.count("*").alias("versions"), still_open)
+    return people.where("open_versions != 1")
+
+
 def check_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run every declared test, whatever the others find, and store one verdict for each.
 

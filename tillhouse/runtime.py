@@ -19,6 +19,9 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+_SPLITS_PER_CORE = 3
+
 SESSION_SETTINGS = {
     # A JSON member named twice keeps its last value instead of voiding the whole document.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -45,6 +48,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs depend on to a session that somebody else started."""
     for name, value in SESSION_SETTINGS.items():
         spark.conf.set(name, value)
+    # Of a file that holds several loads, only some splits have the one that a query wants.
+    if spark.conf.get(_MIN_SPLITS, None) is None:
+        spark.conf.set(_MIN_SPLITS, _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)
     return spark
 
 
@@ -57,7 +63,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         root = context.getCheckpointDir()
-    return Folder(spark, root) / f"tillhouse-{purpose}-{uuid.uuid4().hex}"
+    return Folder(spark, root) / f"tillhouse-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,27 +1,50 @@
 """Reading tables that consist of dated loads."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.filesystem import Folder
-from tillhouse.runtime import configure, small_frame, stack
+from tillhouse.runtime import configure, labelled, small_frame, stack
 from tillhouse.schemas import InputTable
+from tillhouse.sources.tables import DatedTable
 
 
 @dataclass(frozen=True)
 class Loads:
-    """A table's rows, and the dates (``dt``) on which it has any, oldest first.
+    """The dates (``dt``) on which a table has rows, oldest first, and a way to read some of them.
 
-    Knowing the dates up front turns every choice of load into a literal filter, so Spark prunes
-    partitions and row groups before it plans a join.
+    ``among`` returns the rows of the given dates. As the dates are known up front, every choice of
+    load is a literal one, and Spark prunes folders and row groups before it plans a join.
     """
 
-    rows: DataFrame
     dates: tuple[date, ...]
+    among: Callable[[Sequence[date]], DataFrame]
+
+    @classmethod
+    def of_frame(cls, rows: DataFrame, dates: Iterable[date]) -> "Loads":
+        """Loads that are picked out of one frame by a filter. It must hold no other dates."""
+        dates = tuple(sorted(dates))
+
+        def among(days: Sequence[date]) -> DataFrame:
+            is_all = bool(days) and set(days) >= set(dates)
+            return rows if is_all else rows.where(F.col("dt").isin(list(days)))
+
+        return cls(dates, among)
+
+    @classmethod
+    def of_table(cls, table: DatedTable) -> "Loads":
+        """Loads in dated folders. Reading one never lists the files of the others."""
+        return cls(tuple(table.dates()), table.read)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """All loads, with ``dt``."""
+        return self.among(self.dates)
 
     @property
     def newest_date(self) -> date | None:
@@ -39,12 +62,7 @@ class Loads:
 
     def on(self, day: date | None) -> DataFrame:
         """The load of exactly that date, without ``dt``. It is empty if there is none."""
-        wanted = F.col("dt") == F.lit(day) if day in self.dates else F.lit(False)
-        return self.rows.where(wanted).drop("dt")
-
-    def among(self, days: Iterable[date]) -> DataFrame:
-        """The loads of several dates, with ``dt``."""
-        return self.rows.where(F.col("dt").isin(list(days)))
+        return self.among([day] if day in self.dates else []).drop("dt")
 
     def newest(self) -> DataFrame:
         """The newest load, without ``dt``."""
@@ -56,8 +74,7 @@ class Loads:
 
     def until(self, day: date) -> "Loads":
         """The table as it stood on ``day``."""
-        dates = tuple(loaded for loaded in self.dates if loaded <= day)
-        return Loads(self.rows.where(F.col("dt") <= F.lit(day)), dates)
+        return Loads(tuple(loaded for loaded in self.dates if loaded <= day), self.among)
 
     def successions(self) -> DataFrame:
         """One row (previous_dt, dt) for each load but the oldest; small enough to broadcast."""
@@ -77,17 +94,18 @@ def read_loads(spark: SparkSession, data_dir: str, *tables: InputTable) -> list[
     The dates of a partitioned table come from its folder names. Those of all other tables come
     from one shared scan of their ``dt`` columns, which returns one row per table and day.
     """
-    rows = [read_table(spark, data_dir, table) for table in tables]
-    dates = [partition_dates(table_folder(Folder(spark, data_dir), table)) for table in tables]
-    unlisted = [
-        frame.select(F.lit(place).alias("place"), "dt")
-        for place, frame in enumerate(rows)
-        if not dates[place]
-    ]
-    if unlisted:
-        for place, day in stack(unlisted).distinct().collect():
-            dates[place].append(day)
-    return [Loads(frame, tuple(sorted(days))) for frame, days in zip(rows, dates)]
+    parent = Folder(configure(spark), data_dir)
+    opened = {
+        table: Loads.of_table(DatedTable(table_folder(parent, table), table.schema))
+        for table in tables
+    }
+    flat = {table: read_table(spark, data_dir, table) for table in tables if not opened[table].dates}
+    if flat:
+        found = stack(labelled(rows.select("dt"), name=table.name) for table, rows in flat.items())
+        found = found.distinct().collect()
+        for table, rows in flat.items():
+            opened[table] = Loads.of_frame(rows, (day for name, day in found if name == table.name))
+    return [opened[table] for table in tables]
 
 
 def newest_loads(spark: SparkSession, data_dir: str, *tables: InputTable) -> list[DataFrame]:
@@ -109,12 +127,3 @@ def latest_date(*tables: Loads) -> date:
 def table_folder(parent: Folder, table: InputTable) -> Folder:
     """Where a table lies inside a folder of inputs."""
     return parent / f"{table.name}.parquet"
-
-
-def partition_dates(folder: Folder) -> list[date]:
-    """The dates of the ``dt=YYYY-MM-DD`` folders that hold data, oldest first."""
-    return sorted(
-        date.fromisoformat(name.removeprefix("dt="))
-        for name in folder.names()
-        if name.startswith("dt=") and (folder / name).first_data_file()
-    )

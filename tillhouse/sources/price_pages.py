@@ -95,9 +95,9 @@ def deciding_downloads(downloads: DataFrame, attempts: int = RETRY_POLICY.attemp
 
 def daily_pages(downloads: DataFrame) -> DataFrame:
     """The one page (fetch_id, dt, url, html) that counts for each address and day."""
-    chosen = deciding_downloads(downloads).where("ok").select("fetch_id")
-    pages = spread(downloads.where(succeeded()).select("fetch_id", "dt", "url", "html"), "fetch_id")
-    return pages.join(chosen, "fetch_id", "left_semi")
+    download = ["fetch_id", "dt"]  # Each day's log numbers its downloads afresh.
+    pages = spread(downloads.where(succeeded()).select(*download, "url", "html"), *download)
+    return pages.join(deciding_downloads(downloads).where("ok"), download, "left_semi")
 
 
 def extract_quotes(

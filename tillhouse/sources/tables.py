@@ -4,15 +4,16 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillhouse.filesystem import Folder
 from tillhouse.runtime import small_frame
-from tillhouse.sources.loads import Loads, partition_dates
 
 Version = date | int
 
+_COMPLETE = "_SUCCESS"
+
 
 @dataclass(frozen=True)
 class DatedTable:
@@ -24,7 +25,8 @@ class DatedTable:
 
     def dates(self) -> list[date]:
         """The dates that hold rows, from the folder names."""
-        return partition_dates(self.folder)
+        names = (name for name in self.folder.names() if name.startswith("dt="))
+        return sorted(self._sample_files(date.fromisoformat(name[3:]) for name in names))
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """All rows, or only those of ``dates``, in which case no other folder is even listed."""
@@ -42,11 +44,6 @@ class DatedTable:
         listing = "path string, modificationTime timestamp, length bigint, content binary, dt date"
         return DatedTable(self.folder, listing, "binaryFile").read(dates).select("path", "dt")
 
-    def loads(self) -> Loads:
-        """The table as a series of loads."""
-        dates = self.dates()
-        return Loads(self.read(dates), tuple(dates))
-
     def replace(self, rows: DataFrame, dates: Iterable[date], rows_per_file: int = 0) -> None:
         """Make each of ``dates`` hold exactly its share of ``rows``, and touch no other date.
 
@@ -55,22 +52,14 @@ class DatedTable:
         """
         dates = list(dates)
         old_files = self._sample_files(dates)
-        (
-            rows.where(F.col("dt").isin(dates))
-            .write.format(self.file_format)
-            .mode("overwrite")
-            .partitionBy("dt")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("maxRecordsPerFile", rows_per_file)
-            .option("ignoreNullFields", False)
-            .save(self.folder.path)
-        )
+        writer = _partition_writer(rows.where(F.col("dt").isin(dates)), "dt", "dynamic")
+        options = {"maxRecordsPerFile": rows_per_file, "ignoreNullFields": False}
+        writer.save(self.folder.path, self.file_format, **options)
         # Spark replaces only the dates that received rows. Where an old file survived, the new
         # load was empty; a partitioned write of no rows leaves that date without data files.
         for day, name in old_files.items():
             if self._day(day).holds(name):
-                nothing = rows.limit(0).write.mode("overwrite").partitionBy("dt")
-                nothing.option("partitionOverwriteMode", "static").parquet(self._day(day).path)
+                _partition_writer(rows.limit(0), "dt", "static").parquet(self._day(day).path)
 
     def _day(self, day: date) -> Folder:
         return self.folder / f"dt={day}"
@@ -86,7 +75,7 @@ class VersionedTable:
 
     Parquet cannot be updated in place, nor overwritten while it is read. A step therefore reads
     the version before its own and writes its own, which also makes it safe to repeat. A version
-    counts only once Spark has marked its write as successful, so readers never see half of one.
+    counts only once it is marked as complete, so readers never see half of one.
     """
 
     folder: Folder
@@ -97,11 +86,21 @@ class VersionedTable:
         return [version for version in self._started() if self._is_complete(version)]
 
     def write(self, rows: DataFrame, version: Version) -> DataFrame:
-        """Store ``rows`` as that version, replacing any earlier try, and read them back."""
-        path = self._version(version).path
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(path)
-        return self.folder.spark.read.schema(rows.schema).parquet(path)
+        """Store ``rows`` as that version and read them back.
+
+        If the version exists, its old files stay readable until the new ones are complete.
+        """
+        target = self._version(version)
+        if old_file := self._is_complete(version) and target.first_data_file():
+            versioned = rows.withColumn("version", F.lit(version))
+            _partition_writer(versioned, "version", "dynamic").parquet(self.folder.path)
+            if target.holds(old_file):
+                rows.limit(0).write.parquet(target.path, "overwrite")
+        else:
+            rows.write.parquet(target.path, "overwrite")
+        if not self._is_complete(version):
+            target.mark(_COMPLETE)
+        return self.folder.spark.read.schema(rows.schema).parquet(target.path)
 
     def advance(
         self, versions: Iterable[Version], step: Callable[[DataFrame | None, Version], DataFrame]
@@ -134,7 +133,12 @@ class VersionedTable:
         return sorted(self.parse_version(name.removeprefix("version=")) for name in names)
 
     def _is_complete(self, version: Version) -> bool:
-        return self._version(version).holds("_SUCCESS")
+        return self._version(version).holds(_COMPLETE)
 
     def _version(self, version: Version) -> Folder:
         return self.folder / f"version={version}"
+
+
+def _partition_writer(rows: DataFrame, column: str, overwrite_mode: str) -> DataFrameWriter:
+    writer = rows.write.mode("overwrite").partitionBy(column)
+    return writer.option("partitionOverwriteMode", overwrite_mode)

@@ -37,9 +37,9 @@ class Warehouse:
         """The rows that a job set aside."""
         return DatedTable(self.root / "quarantine" / subject)
 
-    def audit(self, kind: str, subject: str) -> DatedTable:
+    def audit(self, kind: str, subject: str, schema: str | None = None) -> DatedTable:
         """What runs reported about one table, such as its load metrics or check results."""
-        return DatedTable(self.root / "audit" / kind / subject)
+        return DatedTable(self.root / "audit" / kind / subject, schema)
 
     def stream_folder(self, job: str) -> Folder:
         """The saved progress of a streaming job and its tables, which are only valid together."""
