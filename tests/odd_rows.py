@@ -57,45 +57,34 @@ def odd_tables(seed: int = 1) -> dict[schemas.InputTable, list[tuple]]:
     moments = [datetime(2025, 1, 2), datetime(2025, 1, 2, 10), datetime(2026, 1, 6, 1, 2, 3, 500000)]
     moments += [datetime(2024, 1, 1), datetime(2025, 6, 1), datetime(2026, 2, 1)]
     sale = IDS, IDS, TIMES
+    person = IDS, TEXTS, CPFS, EMAILS, TEXTS, TEXTS
+    twins = [20, 21], ["Ana"], ["tie"], [None], [""], ["SP"], DATES[3:5], [None]
+    flags = [None, "1", "0", "S", "N", "s", " 1"]
+    shops = [None, "Loja A", "loja a", "Loja B"]
+    stock = [None, "Esgotado", " ESGOTADO ", "Pronta entrega"]
+    strategies = ["A", "B", "C", "fallback"]
+    quoted = [date(2026, 1, day) for day in (1, 2, 6, 7, 9)] + days(6)
+    validity = moments, [None, None, *moments]
+    request = range(6), days(6, 7), [1, 1, *range(1, 8)], seconds, seconds
+    answer = HTTP_STATUSES, [None, 0, 7], [_body(draw) for _ in range(60)]
+    hopeless = [9], days(7), [1], seconds, seconds, [None, 429, 500], [None, 3], [None]
+    urls = [f"https://loja.example/{number}" for number in range(8)]
+    download = days(5, 6, 7), urls, seconds, HTTP_STATUSES, [None, *PAGES]
+    each_page = [(march(7), f"p{n}", seconds[0], 200, page) for n, page in enumerate(PAGES)]
+    batch = ["raw_clientes", "raw_produtos", "RAW_CLIENTES", "outra"], days(2, 3, 9), range(3)
+    customers = rows(60, *person, DATES, SEGMENTS, days(3, 4, 6, 8)) + rows(12, *twins, days(6, 8))
     return {
-        schemas.CUSTOMERS: rows(60, IDS, TEXTS, CPFS, EMAILS, TEXTS, TEXTS, DATES, SEGMENTS, days(3, 4, 6, 8))
-        + rows(12, [20, 21], ["Ana"], ["tie"], [None], [""], ["SP"], DATES[3:5], [None], days(6, 8)),
-        schemas.PRODUCTS: rows(
-            40, IDS, NAMES, TEXTS, LIST_PRICES, [None, "1", "0", "S", "N", "s", " 1"], days(2, 5)
-        ),
+        schemas.CUSTOMERS: customers,
+        schemas.PRODUCTS: rows(40, IDS, NAMES, TEXTS, LIST_PRICES, flags, days(2, 5)),
         schemas.ORDER_LINES: rows(300, keys, IDS, *sale, QUANTITIES, PRICES, days(2, 4, 7)),
         schemas.API_ORDERS: rows(
             250, keys, *sale, TIMES, STATUSES, QUANTITIES, PRICES, [1, 2], days(2, 3, 6)
         ),
-        schemas.QUOTES: rows(
-            250,
-            *(NAMES, TEXTS, PRICES, [None, "Loja A", "loja a", "Loja B"]),
-            *([None, "Esgotado", " ESGOTADO ", "Pronta entrega"], ["A", "B", "C", "fallback"]),
-            [date(2026, 1, day) for day in (1, 2, 6, 7, 9)] + days(6),
-        ),
-        schemas.STORED_HISTORY: rows(
-            70, range(60), IDS, TEXTS, CPFS, EMAILS, TEXTS, TEXTS, [None, march(1)], SEGMENTS,
-            moments, [None, None, *moments],
-        ),
-        schemas.API_REQUESTS: numbered(
-            rows(
-                220, range(6), days(6, 7), [1, 1, *range(1, 8)], seconds, seconds, HTTP_STATUSES,
-                [None, 0, 7], [_body(draw) for _ in range(60)],
-            )
-            + rows(9, [9], days(7), [1], seconds, seconds, [None, 429, 500], [None, 3], [None])
-        ),
-        schemas.PAGE_DOWNLOADS: numbered(
-            rows(
-                70, days(5, 6, 7), [f"https://loja.example/{number}" for number in range(8)], seconds,
-                HTTP_STATUSES, [None, *PAGES],
-            )
-        ),
-        schemas.LOAD_REPORTS: numbered(
-            rows(
-                40, ["raw_clientes", "raw_produtos", "RAW_CLIENTES", "outra"], days(2, 3, 9), range(3),
-                seconds[:2], [None, 0, 5, 12],
-            )
-        ),
+        schemas.QUOTES: rows(250, NAMES, TEXTS, PRICES, shops, stock, strategies, quoted),
+        schemas.STORED_HISTORY: rows(70, range(60), *person, [None, march(1)], SEGMENTS, *validity),
+        schemas.API_REQUESTS: numbered(rows(220, *request, *answer) + rows(9, *hopeless)),
+        schemas.PAGE_DOWNLOADS: numbered(rows(70, *download) + each_page),
+        schemas.LOAD_REPORTS: numbered(rows(40, *batch, seconds[:2], [None, 0, 5, 12])),
     }
 
 

@@ -95,7 +95,7 @@ def test_quotes_match_the_nearest_product(spark, odd_dir, supplied):
     """
     expected = []
     for (name,) in exact(data_dir, quoted):
-        similar = [(key, other) for key, other in catalogue if abs(len(other) - len(plain(name))) <= 2]
-        distance, key = min([(3, None), *((edit_distance(plain(name), o), k) for k, o in similar)], key=lambda m: (m[0], m[1] or 0))
-        expected.append((name, key, distance) if distance <= 2 else (name, None, None))
+        distances = ((edit_distance(plain(name), other), key) for key, other in catalogue)
+        distance, key = min((match for match in distances if match[0] <= 2), default=(None, None))
+        expected.append((name, key, distance))
     assert_same_rows(quote_catalog_match(spark, data_dir).collect(), expected)

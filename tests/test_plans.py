@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import flag_key
+from tillhouse.operators.lookup import flag_key, resolve_key
 from tillhouse.plans.ingestion.api_orders import api_page_flatten, api_page_outcomes
 from tillhouse.plans.ingestion.competitor_prices import html_layout_drift
 from tillhouse.plans.models.marts import mart_from_loads
@@ -56,13 +56,20 @@ def test_inexact_joins_need_no_broadcast_or_product(spark, odd_dir, plan, settin
     assert "Broadcast" not in text and "Cartesian" not in text
 
 
-def test_a_hot_foreign_key_is_split_when_the_master_is_too_large_to_broadcast(spark, plan, setting):
+@pytest.mark.parametrize(
+    "look_up",
+    [
+        lambda facts, master: flag_key(facts, master, "key", "known"),
+        lambda facts, master: resolve_key(facts, master, "key", "known", "id", "person"),
+    ],
+)
+def test_a_hot_key_is_split_if_the_master_is_too_large_to_broadcast(spark, plan, setting, look_up):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.shuffle.partitions", 32)
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
-    facts = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 3 = 0, 1, id) key", "md5(string(id)) v")
-    flagged = flag_key(facts, spark.range(1000).toDF("key"), "key", "known")
-    result = flagged.groupBy("known").agg(F.max("v"))
+    facts = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 3 = 0, 1, id) key", "md5(hex(id)) v")
+    master = spark.range(0, 1000, 1, 8).selectExpr("id % 900 key", "id")
+    result = look_up(facts, master).groupBy("known").agg(F.max("v"))
     result.collect()
     assert "skew=true" in plan(result)

@@ -33,8 +33,9 @@ def feed(spark, frame, warehouse, tmp_path):
             return job
 
         # Without its commit record, the first batch looks as if the job died just after writing.
-        (Path(deliver(first).folder.path) / "progress" / "commits" / "0").unlink()
-        (Path(job_type(warehouse).folder.path) / "progress" / "commits" / ".0.crc").unlink(missing_ok=True)
+        commits = Path(deliver(first).folder.path) / "progress" / "commits"
+        for record in list(commits.iterdir()):
+            record.unlink()
         return deliver(second)
 
     return run

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import skew_join
 from tillhouse.runtime import materialize, stack
 
 EDGES_PER_SHORTCUT = 1_000_000
@@ -20,7 +21,7 @@ EDGES_PER_SHORTCUT = 1_000_000
 def link_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
     """Edges (child, parent) joining all nodes that share a ``value``: a star, not every pair."""
     shared = rows.groupBy(value).agg(F.min(node).alias("parent"), F.max(node).alias("_greatest"))
-    linked = rows.join(shared.where("parent < _greatest"), value)
+    linked = skew_join(rows, shared.where("parent < _greatest"), value)
     return linked.select(F.col(node).alias("child"), "parent").where("child != parent").distinct()
 
 
@@ -35,11 +36,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         shortened = edges.mapInArrow(_shortcut_batches, "child bigint, parent bigint")
         # Which edges share a batch can differ between task attempts, so the result is stored.
         edges = materialize(shortened).distinct()
-        unsolved = _unsolved_parents(edges)
+        unsolved = materialize(_unsolved_parents(edges))
         if unsolved.isEmpty():
             return stack([edges, *solved])
-        solved.append(edges.join(unsolved, "parent", "left_anti"))
-        edges = _small_star(_large_star(materialize(edges.join(unsolved, "parent", "left_semi"))))
+        solved.append(skew_join(edges, unsolved, "parent", "left_anti"))
+        remaining = materialize(skew_join(edges, unsolved, "parent", "left_semi"))
+        edges = _small_star(_large_star(remaining))
 
 
 def _unsolved_parents(edges: DataFrame) -> DataFrame:
@@ -52,22 +54,22 @@ def _unsolved_parents(edges: DataFrame) -> DataFrame:
         .agg((F.bool_or("is_child") & (F.count("*") > 1)).alias("is_inner"))
         .where("is_inner")
     )
-    above = edges.join(inner, F.col("child") == F.col("node"), "left_semi").select("parent")
+    above = skew_join(edges, inner, F.col("child") == F.col("node"), "left_semi").select("parent")
     return above.union(inner.select("node")).distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every child up to the smallest parent of its parent."""
     above = edges.groupBy("child").agg(F.min("parent").alias("smallest")).toDF("parent", "smallest")
-    moved = edges.join(above, "parent", "left")
+    moved = skew_join(edges, above, "parent", "left")
     return moved.select("child", F.coalesce("smallest", "parent").alias("parent")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every child and all its parents to the smallest of those parents."""
     smallest = edges.groupBy("child").agg(F.min("parent").alias("smallest"))
-    siblings = edges.join(smallest, "child").where("parent != smallest").select("parent", "smallest")
-    return smallest.union(siblings).toDF("child", "parent").distinct()
+    siblings = skew_join(edges, smallest, "child").where("parent != smallest")
+    return smallest.union(siblings.drop("child")).toDF("child", "parent").distinct()
 
 
 def _shortcut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

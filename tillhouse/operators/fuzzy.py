@@ -10,6 +10,7 @@ every block is small or nothing is left to cut.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import skew_join
 from tillhouse.runtime import materialize, stack
 
 # The most candidates that one text is compared with inside a block that could still be cut.
@@ -34,8 +35,8 @@ def edit_distance_join(
         queries = _cut(queries, "query", _possible_pieces(max_distance), max_distance)
         cuttable = candidates.where(F.length("rest") > max_distance)
         crowded = cuttable.groupBy("block").count().where(F.col("count") > block_limit)
-        crowded = materialize(crowded.join(queries, "block", "left_semi").select("block"))
-        compared = queries.join(candidates.join(crowded, "block", "left_anti"), "block")
+        crowded = materialize(crowded.select("block").join(queries.select("block").distinct(), "block"))
+        compared = skew_join(queries, candidates.join(crowded, "block", "left_anti"), "block")
         matches.append(compared.select("query", "candidate", distance).where("edit_distance >= 0"))
         if crowded.isEmpty():
             return stack(matches).distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import epoch_micros
 from tillhouse.operators.periods import join_periods, with_period
 from tillhouse.operators.running import running_sum
+from tillhouse.operators.skew import skew_join
 
 # What an open version's end is read as when versions are compared.
 END_OF_TIME = "9999-12-31 00:00:00"
@@ -55,7 +56,7 @@ def apply_snapshot(
     versions get distinct values of ``version_id`` above the stored ones.
     """
     states = source.select(key, F.struct(*tracked).alias("_state"))
-    compared = open_versions(history).join(states, key, "left")
+    compared = skew_join(open_versions(history), states, key, "left")
     same = F.struct(*tracked) == F.col("_state")
     updated = compared.withColumn("valid_to", F.when(~same, run_time)).drop("_state")
 

@@ -1,12 +1,14 @@
 """Foreign keys that are flagged and resolved, but never cost or multiply a fact row.
 
-The master side is first reduced to one narrow row per key. Spark broadcasts it if its measured
-size allows; otherwise adaptive execution splits the fact partitions that hold a hot or null key.
+The master side is first reduced to one narrow row per key. A walk-in customer or the null key may
+hold much of the facts, so the join is one that Spark can split.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import skew_join
+
 
 def flag_key(facts: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether ``key`` occurs in ``master``. It is false for a null key."""
@@ -26,5 +28,5 @@ def resolve_key(
 
 def _attach(facts: DataFrame, unique_keys: DataFrame, key: str, flag: str) -> DataFrame:
     known = unique_keys.withColumnRenamed(key, "_known_key")
-    joined = facts.join(known, F.col(key) == F.col("_known_key"), "left")
+    joined = skew_join(facts, known, F.col(key) == F.col("_known_key"), "left")
     return joined.withColumn(flag, F.col("_known_key").isNotNull()).drop("_known_key")

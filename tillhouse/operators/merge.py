@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import skew_join
 from tillhouse.runtime import materialize
 
 
@@ -32,9 +33,8 @@ def screen_keys(rows: DataFrame, key: str, within: Sequence[str] = ()) -> Screen
     variants = doubtful.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     conflicts = variants.groupBy(*keys).agg((F.sum("copies") > F.max("copies")).alias("_conflict"))
     reason = F.when(~has_key, "null_key").when(F.col("_conflict"), "conflicting_key")
-    judged = materialize(
-        variants.join(conflicts, keys, "left").select(*rows.columns, "copies", reason.alias("reason"))
-    )
+    judged = skew_join(variants, conflicts, keys, "left")
+    judged = materialize(judged.select(*rows.columns, "copies", reason.alias("reason")))
     single = rows.where(has_key).join(repeated, keys, "left_anti").select(*rows.columns)
     agreeing = judged.where("reason IS NULL").select(*rows.columns)
     return Screened(single.union(agreeing), judged.where("reason IS NOT NULL"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.running import running_sum
+from tillhouse.operators.skew import skew_join
 from tillhouse.runtime import materialize, stack
 
 # The ends of the axis: 18,000 years either side of 1970 when time is in microseconds.
@@ -35,7 +36,7 @@ def with_period(rows: DataFrame, start: Column, end: Column) -> DataFrame:
 
 def join_periods(points: DataFrame, periods: DataFrame, key: str, at: Column) -> DataFrame:
     """Pair each point with every period of its key that contains the moment ``at``."""
-    return _probe(points, periods, key, at, "inner").drop("_sizes", "period_start", "period_end")
+    return _probe(points, periods, key, at, "inner").drop("_grid", "period_start", "period_end")
 
 
 def look_up_at(points: DataFrame, timeline: DataFrame, key: str, at: Column) -> DataFrame:
@@ -45,8 +46,8 @@ def look_up_at(points: DataFrame, timeline: DataFrame, key: str, at: Column) ->
     by ``daily_timeline`` and ``flatten_periods`` do. Every point is then returned exactly once.
     """
     probed = _probe(points, timeline, key, F.coalesce(at, F.lit(BEGINNING)), "left")
-    found_or_unknown = F.col("period_start").isNotNull() | F.col("_sizes").isNull()
-    return probed.where(found_or_unknown).drop("_sizes", "period_start", "period_end")
+    found_or_unknown = F.col("period_start").isNotNull() | F.col("_grid").isNull()
+    return probed.where(found_or_unknown).drop("_grid", "period_start", "period_end")
 
 
 def daily_timeline(rows: DataFrame, key: str, day: str) -> DataFrame:
@@ -83,7 +84,8 @@ def flatten_periods(periods: DataFrame, key: str, value: str) -> DataFrame:
     )
     openings = borders.select(
         key, "_slot", F.col("_at").alias("_from"), F.explode(_blocks_above("_slot")).alias("_block")
-    ).join(blocks, [key, "_block"], "left")
+    )
+    openings = skew_join(openings, blocks, [key, "_block"], "left")
     closings = borders.select(key, (F.col("_slot") - 1).alias("_slot"), F.col("_at").alias("_to"))
     slots = (
         stack([openings, closings])
@@ -110,24 +112,24 @@ def _probe(points: DataFrame, periods: DataFrame, key: str, at: Column, how: str
     first_cell = _shift(F.col("period_start"), F.col("_bits"))
     last_cell = _shift(F.col("period_end") - 1, F.col("_bits"))
     cells = (
-        periods.join(grids, key)
+        skew_join(periods, grids, key)
         .withColumn("_bits", bits)
         .withColumn("_cell", F.explode(F.sequence(first_cell, last_cell)))
         .withColumnRenamed(key, "_key")
         .drop("_sizes")
     )
     probes = (
-        points.withColumn("_at", at.cast("bigint"))
-        .join(grids, key, how)
-        .withColumn("_probe_bits", F.explode_outer("_sizes"))
+        skew_join(points.withColumn("_at", at.cast("bigint")), grids, key, how)
+        .withColumn("_grid", F.explode_outer("_sizes"))
+        .drop("_sizes")
     )
     contains = (
         (F.col(key) == F.col("_key"))
-        & (F.col("_probe_bits") == F.col("_bits"))
-        & (_shift(F.col("_at"), F.col("_probe_bits")) == F.col("_cell"))
+        & (F.col("_grid") == F.col("_bits"))
+        & (_shift(F.col("_at"), F.col("_grid")) == F.col("_cell"))
         & F.expr("period_start <= _at AND _at < period_end")
     )
-    return probes.join(cells, contains, how).drop("_at", "_key", "_bits", "_probe_bits", "_cell")
+    return probes.join(cells, contains, how).drop("_at", "_key", "_bits", "_cell")
 
 
 def _blocks_between(first: str, beyond: str) -> Column:

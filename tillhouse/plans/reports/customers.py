@@ -8,6 +8,7 @@ from tillhouse.operators.components import connected_components, link_by_shared_
 from tillhouse.operators.dedup import completeness_score, top_rows
 from tillhouse.operators.running import rank_descending
 from tillhouse.operators.sketches import estimate_rolling_distinct
+from tillhouse.operators.skew import skew_join
 from tillhouse.plans.models.sales import channel_sales, line_sales, revenue
 from tillhouse.plans.models.staging import REGISTRATION_DETAILS, registration_order, with_person
 from tillhouse.runtime import materialize
@@ -22,11 +23,11 @@ ROLLING_DAYS = 30
 def daily_unique_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel and day: the people who bought, those new to it, and the sales of nobody known."""
     lines, orders, customers = newest_loads(spark, data_dir, ORDER_LINES, API_ORDERS, CUSTOMERS)
+    per_id = channel_sales(lines, orders).groupBy("channel", "cliente_id", "data")
     visits = (
-        with_person(channel_sales(lines, orders), customers)
+        with_person(per_id.agg(F.count("data").alias("rows")).where("rows > 0"), customers)
         .groupBy("channel", "cliente_cpf", "data")
-        .agg(F.count("data").alias("rows"))
-        .where("rows > 0")
+        .agg(F.sum("rows").alias("rows"))
     )
     first_day = F.min("data").over(Window.partitionBy("channel", "cliente_cpf"))
     known = F.col("cliente_cpf").isNotNull()
@@ -107,11 +108,12 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     evidence = identities.select("cliente_id", F.explode(clues).alias("clue")).dropna()
     members = connected_components(link_by_shared_value(evidence, "cliente_id", "clue"))
     sizes = members.groupBy("parent").agg(F.count("*") + 1).toDF("cluster_id", "size")
-    return (
+    clustered = (
         rows.select("cliente_id")
         .distinct()
         .join(members.toDF("cliente_id", "parent"), "cliente_id", "left")
         .withColumn("cluster_id", F.coalesce("parent", "cliente_id"))
-        .join(sizes, "cluster_id", "left")
-        .select("cliente_id", "cluster_id", F.coalesce("size", F.lit(1)).alias("cluster_size"))
+    )
+    return skew_join(clustered, sizes, "cluster_id", "left").select(
+        "cliente_id", "cluster_id", F.coalesce("size", F.lit(1)).alias("cluster_size")
     )
