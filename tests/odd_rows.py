@@ -15,19 +15,29 @@ IDS = [None, -3, 0, 1, 1, 1, 2, 3, 4, 5, 6, 7, 10, 2**53 + 1, 2**63 - 1]
 CPFS = [None, "", "111.111.111-11", "11111111111", "111.111.111-11 ", "000.000.000-00", "sem cpf"]
 CPFS += [f"222.333.444-0{digit}" for digit in range(5)]
 TEXTS = [None, None, "", " ", "Ana", "ana", "Zé", "Zé", "�", "\U0001f381", "a\nb", '"']
-EMAILS = [None, "", "a@loja.example", " A@LOJA.example", "sem.email@balcao.example", "b@loja.example"]
+EMAILS = [
+    None, "", "a@loja.example", " A@LOJA.example", "sem.email@balcao.example", "b@loja.example"
+]
 SEGMENTS = [None, "", "Consumidor", "Revenda", "Corporativo"]
 DATES = [None, "", "2025", "2025-1-2", "2025-01-02", "2025-12-31", "2025-02-30", " 2025-01-02"]
 DATES += ["2025-01-02\n", "2025-01-02 10:00:00", "02/01/2025", "0000-01-01", "2024-02-29"]
-TIMES = DATES + ["2026-01-05T23:59:59.999999", "2026-1-6 1:2:3.5", "2026-01-06 24:00:00", "08:33:18"]
+TIMES = DATES + [
+    "2026-01-05T23:59:59.999999", "2026-1-6 1:2:3.5", "2026-01-06 24:00:00", "08:33:18"
+]
 TIMES += ["2026-01-06 10:00:60", "2026-01-06 10:00", "2026-01-06 10:00:00.1234567", "31/2/2026"]
-TIMES += ["2026-01-06T23:30:00-03:00", "2026-01-07T01:00:00+05:30", "2026-01-06T12:00:00Z", "7/1/2026"]
+TIMES += [
+    "2026-01-06T23:30:00-03:00", "2026-01-07T01:00:00+05:30", "2026-01-06T12:00:00Z", "7/1/2026"
+]
 TIMES += ["2026-01-06T12:00:00+25:00", "2026-01-06Z", "2026-01-06 10:00:0Z", "2026-01-06 10:00:0 "]
-TIMES += ["2026-01-06 10:00:0.", "2025-03-09 02:30:00", "2026-02-20 12:00:00", "2026-01-09 08:00:00"]
+TIMES += [
+    "2026-01-06 10:00:0.", "2025-03-09 02:30:00", "2026-02-20 12:00:00", "2026-01-09 08:00:00"
+]
 QUANTITIES = [None, 0, -2, 1, 1, 2, 3, 7, 2**31 - 1]
 PRICES = [None, NAN, INF, -INF, 0.0, -1.5, 9.99, 9.99, 10.0, 0.1 + 0.2, 5e-10, 1.0000000005]
 PRICES += [123456.78, 1e15 + 0.5, 8.489357060032714e16, 1e18, 1e300]
-LIST_PRICES = [None, "", "a combinar", "R$ 41,90", "2.345,60", "-8.8", "- 8", "+3", "0", "12.", ".5"]
+LIST_PRICES = [
+    None, "", "a combinar", "R$ 41,90", "2.345,60", "-8.8", "- 8", "+3", "0", "12.", ".5"
+]
 LIST_PRICES += ["0.0000000005", "9" * 18, "9" * 19, "٣", "3x 13.92"]
 NAMES = [None, "", "Trena X", " trena  x ", "Trena Y", "Trêna X", "Kit (2 peças)", "Pá"]
 STATUSES = [None, "", "pago", "pago", "PAGO", "pago ", "pendente", "cancelado", "reembolsado"]
@@ -54,7 +64,9 @@ def odd_tables(seed: int = 1) -> dict[schemas.InputTable, list[tuple]]:
 
     keys = [None, *range(150)]
     seconds = [datetime(2026, 3, 6, 9) + timedelta(seconds=20 * step) for step in range(12)]
-    moments = [datetime(2025, 1, 2), datetime(2025, 1, 2, 10), datetime(2026, 1, 6, 1, 2, 3, 500000)]
+    moments = [
+        datetime(2025, 1, 2), datetime(2025, 1, 2, 10), datetime(2026, 1, 6, 1, 2, 3, 500000)
+    ]
     moments += [datetime(2024, 1, 1), datetime(2025, 6, 1), datetime(2026, 2, 1)]
     sale = IDS, IDS, TIMES
     person = IDS, TEXTS, CPFS, EMAILS, TEXTS, TEXTS
@@ -138,11 +150,14 @@ def _composite_row(item: str) -> str:
     )
 
 
-_TABLE = _table_row("Trena <b> X</b>", "R$ 1.234,56") + _table_row("P&aacute; &#49;", "sob consulta")
+_TABLE = _table_row("Trena <b> X</b>", "R$ 1.234,56") + _table_row(
+    "P&aacute; &#49;", "sob consulta"
+)
 _CARDS = _card('data-product=" Pá &amp; cia " DATA-STORE=Loja', "3") + _card("data-product", "4.5")
 _ITEMS = ["Trena (refil) (Jardim)", "Trena(Jardim)", "Pá ( Casa )", "Pá ()", "a\nb (c)", "(só)"]
 _COMPOSITE = "".join(map(_composite_row, _ITEMS))
-_HEAD = "<!DOCTYPE html><head><style>a{top:1px}</style><script>x='<tr class=produto-row>1'</script></head>"
+_SCRIPT = "<script>x='<tr class=produto-row>1'</script>"
+_HEAD = f"<!DOCTYPE html><head><style>a{{top:1px}}</style>{_SCRIPT}</head>"
 PAGES = [
     f'{_HEAD}<table id="tabela-precos">{_TABLE}<!-- {_TABLE} --></table>',
     f'<table id="tabela-precos"></table><table id="tabela-precos">{_TABLE}</table>',

@@ -55,7 +55,9 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         if self.current.tag not in ("script", "style"):
-            self.current.children.append((self.current.children.pop() if self.in_text else "") + data)
+            self.current.children.append(
+                (self.current.children.pop() if self.in_text else "") + data
+            )
             self.in_text = True
 
 
@@ -88,11 +90,15 @@ def card_quotes(root):
 
 
 def composite_quotes(root):
-    bodies = [body for table in root.below(css_class="comparativo")[:1] for body in table.below("tbody")]
+    bodies = [
+        body for table in root.below(css_class="comparativo")[:1] for body in table.below("tbody")
+    ]
     inside = {row for body in bodies for row in body.below("tr")}
     rows = [row for row in root.below("tr") if row in inside]
     quotes = []
-    for item, price, shop, stock in cell_texts(rows, "col-item", "col-valor", "col-loja", "col-disp"):
+    for item, price, shop, stock in cell_texts(
+        rows, "col-item", "col-valor", "col-loja", "col-disp"
+    ):
         name, _, label = item[:-1].rpartition("(")
         splits = item.endswith(")") and label and ")" not in label
         splits = splits and name[-1:].isspace() and "\n" not in name[:-1]

@@ -26,7 +26,9 @@ def test_daily_run_from_live_sources(warehouse, tmp_path, monkeypatch):
             database.execute(f"CREATE TABLE {name} ({', '.join(table.columns[:-1])})")
         database.execute("INSERT INTO clientes (cliente_id, cpf) VALUES (1, '111')")
         database.execute("INSERT INTO itens_pedido VALUES (1, 1, 1, 7, '2026-03-01', 2, 10.5)")
-    order = {"pedido_id": 1, "data_pedido": "1/3/2026", "quantidade": 1, "valor_unitario": "4,50 BRL"}
+    order = {
+        "pedido_id": 1, "data_pedido": "1/3/2026", "quantidade": 1, "valor_unitario": "4,50 BRL"
+    }
     script = {
         "https://shop.example/orders?page=1&page_size=500": [api_page(1, order)],
         "https://rival.example/": [Response(200, None, PAGES[0])],

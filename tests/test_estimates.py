@@ -28,7 +28,8 @@ def test_key_cardinalities(spark, data_dir):
         (day, name): (filled, distinct)
         for name in ("item_id", "pedido_id", "cliente_id", "produto_id")
         for day, filled, distinct in exact(
-            data_dir, f"SELECT dt, count({name}), count(DISTINCT {name}) FROM raw_itens_pedido GROUP BY dt"
+            data_dir,
+            f"SELECT dt, count({name}), count(DISTINCT {name}) FROM raw_itens_pedido GROUP BY dt",
         )
     }
     result = estimates.approx_key_cardinality(spark, data_dir).collect()
@@ -40,7 +41,9 @@ def test_key_cardinalities(spark, data_dir):
 def test_heavy_keys(spark, data_dir):
     result = estimates.approx_heavy_keys(spark, data_dir).collect()
     for name in ("cliente_id", "produto_id"):
-        counts = dict(exact(data_dir, f"SELECT {name}, count(*) FROM ${{newest_order_lines}} GROUP BY 1"))
+        counts = dict(
+            exact(data_dir, f"SELECT {name}, count(*) FROM ${{newest_order_lines}} GROUP BY 1")
+        )
         counts.pop(None, None)
         total = sum(counts.values())
         reported = {row.key_id: row.row_estimate for row in result if row.coluna == name}
@@ -58,7 +61,9 @@ def test_price_quantiles(spark, data_dir):
     """
     months = dict(exact(data_dir, sql))
     result = estimates.approx_price_quantiles(spark, data_dir).collect()
-    assert {row.month_start: row.row_count for row in result} == {m: len(p) for m, p in months.items()}
+    assert {row.month_start: row.row_count for row in result} == {
+        m: len(p) for m, p in months.items()
+    }
     for row in result:
         assert row.p01 <= row.p50 <= row.p99
         for name, quantile in estimates.QUANTILES.items():

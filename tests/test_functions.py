@@ -127,7 +127,9 @@ def test_money_is_the_shortest_decimal_form_of_a_double(apply):
     values = awkward_doubles()
     expected = [shortest_money(value) for value in values]
     assert apply(money.exact_money, values, "double") == expected
-    through_double = apply(lambda value: money.exact_money(money.comparable_money(value)), values, "double")
+    through_double = apply(
+        lambda value: money.exact_money(money.comparable_money(value)), values, "double"
+    )
     assert through_double == expected
     positive = apply(money.is_positive_money, values, "double")
     assert list(map(bool, positive)) == [amount is not None and amount > 0 for amount in expected]
@@ -137,7 +139,9 @@ def test_fast_revenue_sum_is_exact(frame):
     draw = random.Random(3)
     quantities = [None, 0, 1, -3, 17, 99_999]
     rows = [(draw.randrange(40), draw.choice(quantities), price) for price in awkward_doubles()]
-    rows += [(100, 2, None), (100, 2, NAN), (101, None, 9.99), (102, 2**31 - 1, 9e17), (103, 3, 0.1)]
+    rows += [
+        (100, 2, None), (100, 2, NAN), (101, None, 9.99), (102, 2**31 - 1, 9e17), (103, 3, 0.1)
+    ]
     expected = dict.fromkeys(group for group, _, _ in rows)
     for group, quantity, price in rows:
         if (amount := shortest_money(price)) is not None:

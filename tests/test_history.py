@@ -32,7 +32,9 @@ def test_changes_and_reversals_open_versions_however_loads_are_batched(frame):
 
 def test_snapshot_copes_with_two_open_versions_and_is_repeatable(frame):
     rows = [(1, "a", "X", FIRST, None), (7, "a", "Y", SECOND, None), (3, "b", "X", FIRST, SECOND)]
-    stored = frame(rows, "id bigint, key string, city string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    stored = frame(
+        rows, "id bigint, key string, city string, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    )
     source = frame([("a", "Y"), ("b", "X")], "key string, city string")
     arguments = source, "key", ["city"], F.lit(str(THIRD)).cast("timestamp_ntz"), "id"
     once = history.apply_snapshot(stored, *arguments)
@@ -48,11 +50,17 @@ def test_overlaps_are_listed_and_counted_alike(frame, many_partitions):
     rows = []
     for _ in range(200):
         start = FIRST + timedelta(hours=draw.randrange(300))
-        end = start + timedelta(hours=draw.choice([-1, 0, 1, 2, 30]), microseconds=draw.randrange(2))
-        rows.append((draw.choice(["hot"] * 6 + ["a", None]), start, draw.choice([end] * 20 + [None])))
+        end = start + timedelta(
+            hours=draw.choice([-1, 0, 1, 2, 30]), microseconds=draw.randrange(2)
+        )
+        rows.append(
+            (draw.choice(["hot"] * 6 + ["a", None]), start, draw.choice([end] * 20 + [None]))
+        )
     rows += rows[:15]
     closed = [(key, start, end or datetime(9999, 12, 31)) for key, start, end in rows if key]
-    pairs = [(*a, *b[1:]) for a, b in product(closed, closed) if a[0] == b[0] and a[1] < b[1] < a[2]]
+    pairs = [
+        (*a, *b[1:]) for a, b in product(closed, closed) if a[0] == b[0] and a[1] < b[1] < a[2]
+    ]
     table = frame(rows, "key string, valid_from timestamp_ntz, valid_to timestamp_ntz")
     assert tuples(history.overlapping_versions(table, "key")) == ordered(pairs)
     for few_versions in (False, True):
@@ -65,5 +73,7 @@ def test_customer_snapshot_matches_sql_and_quarantines_nobody(spark, odd_dir, wa
     stored_ids = {row[0] for row in expected}
     new_ids = [row.scd_id for row in result if row.scd_id not in stored_ids]
     assert new_ids and len(set(new_ids)) == len(new_ids)
-    assert_same_rows([(None if row[0] in new_ids else row[0], *row[1:]) for row in result], expected)
+    assert_same_rows(
+        [(None if row[0] in new_ids else row[0], *row[1:]) for row in result], expected
+    )
     assert tuples(warehouse.quarantine("customer_history_snapshot").read(), "cpf") == [(None,)]

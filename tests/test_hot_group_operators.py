@@ -37,8 +37,12 @@ def test_ties_share_a_rank(frame):
 
 def test_streaks_that_span_ranges(frame):
     patterns = {"hot": "+--+" * 20 + "-" * 70 + "+---", "calm": "-+--+", "sound": "+++"}
-    rows = [(key, at, mark == "+") for key, marks in patterns.items() for at, mark in enumerate(marks)]
-    streaks = failure_streaks(frame(rows, "key string, at int, ok boolean"), ["key"], ["at"], "ok", 3)
+    rows = [
+        (key, at, mark == "+") for key, marks in patterns.items() for at, mark in enumerate(marks)
+    ]
+    streaks = failure_streaks(
+        frame(rows, "key string, at int, ok boolean"), ["key"], ["at"], "ok", 3
+    )
     found = tuples(streaks, "key", "longest_streak", "tripped_at.at")
     assert found == [("calm", 2, None), ("hot", 70, patterns["hot"].index("---") + 2)]
 
@@ -51,7 +55,9 @@ def periods_and_points(frame):
         start = draw.randrange(-3000, 3000)
         end = start + draw.choice([-5, 0, 1, 2, 15, 16, 17, 40, 256, 700])
         open_ended = start > 2500 and draw.random() < 0.3
-        periods.append((draw.choice([*KEYS, None]), start, None if open_ended else end, draw.randrange(99)))
+        periods.append(
+            (draw.choice([*KEYS, None]), start, None if open_ended else end, draw.randrange(99))
+        )
     periods += periods[:20]
     borders = [at + step for _, *ends, _ in periods for at in ends if at for step in (-1, 0)]
     points = [(draw.choice([*KEYS, "other", None]), at) for at in [*borders, -(10**9), 10**9]]
@@ -71,7 +77,9 @@ def periods_and_points(frame):
 def test_points_meet_exactly_the_periods_that_hold_them(frame, periods_and_points):
     periods, points, covering = periods_and_points
     joined = join_periods(frame(points, "key string, at bigint"), periods, "key", F.col("at"))
-    assert tuples(joined) == ordered((*point, value) for point in points for value in covering(*point))
+    assert tuples(joined) == ordered(
+        (*point, value) for point in points for value in covering(*point)
+    )
 
 
 def test_flattened_timeline_answers_each_point_once(frame, periods_and_points):
@@ -85,7 +93,9 @@ def test_flattened_timeline_answers_each_point_once(frame, periods_and_points):
 def test_components_of_chains_and_hubs(frame):
     draw = random.Random(4)
     shuffled = draw.sample(range(-40, 40), 80)
-    rows = [(node, f"chain{place + side}") for place, node in enumerate(shuffled) for side in (0, 1)]
+    rows = [
+        (node, f"chain{place + side}") for place, node in enumerate(shuffled) for side in (0, 1)
+    ]
     rows += [(node, f"line{node + side}") for node in range(100, 140) for side in (0, 1)]
     rows += [(node, "hub") for node in range(200, 300)] + [(2**62, "hub"), (999, "alone")]
     rows += [(draw.randrange(300, 400), f"random{draw.randrange(90)}") for _ in range(120)]
@@ -105,7 +115,9 @@ def test_edit_distance_join_misses_no_pair(frame, max_distance, block_limit):
 
     def names(count):
         stems = draw.choices(["", "", "trena "], k=count)
-        return sorted({s + "".join(draw.choices("abé\U0001f381", k=draw.randrange(7))) for s in stems})
+        return sorted(
+            {s + "".join(draw.choices("abé\U0001f381", k=draw.randrange(7))) for s in stems}
+        )
 
     queries, candidates = names(150), names(150)
     matches = edit_distance_join(

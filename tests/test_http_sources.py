@@ -118,10 +118,14 @@ def test_transport_turns_answers_and_failures_into_responses(monkeypatch):
 
 def test_only_one_whole_json_object_is_a_good_page(frame):
     good = ["{}", ' \n{"a": 1, "a": 2}\t', '{"data": "]"}']
-    bad = [None, "", "[]", "1", "{", "{} x", "{}{}", "{},0", "{}]", "{},0]", "{'a': 1}", '{"a": NaN}']
+    bad = [
+        None, "", "[]", "1", "{", "{} x", "{}{}", "{},0", "{}]", "{},0]", "{'a': 1}", '{"a": NaN}'
+    ]
     rows = [(n, 1, DAY, n, NOON, NOON, 200, None, body) for n, body in enumerate(good + bad)]
     outcomes = sales_api.page_outcomes(frame(rows, API_REQUESTS.schema))
-    assert [ok for _, ok in tuples(outcomes, "page", "ok")] == [True] * len(good) + [False] * len(bad)
+    assert [
+        ok for _, ok in tuples(outcomes, "page", "ok")
+    ] == [True] * len(good) + [False] * len(bad)
 
 
 def test_members_of_the_wrong_type_are_null_and_the_last_of_two_counts(frame):
@@ -129,7 +133,8 @@ def test_members_of_the_wrong_type_are_null_and_the_last_of_two_counts(frame):
         {"pedido_id": 1, "pedido_id": 2, "status": "p\\u00e1", "valor_unitario": 12345678.5}, null,
         {"pedido_id": "3", "status": 4, "quantidade": 2147483648, "valor_unitario": "1e5 BRL"},
         {"pedido_id": 4.5, "Status": "x", "quantidade": true, "valor_unitario": 1e30},
-        {"valor_unitario": true}, {"valor_unitario": 123456789012345678901234567890123456789012}]}"""
+        {"valor_unitario": true},
+        {"valor_unitario": 123456789012345678901234567890123456789012}]}"""
     requests = frame([(1, 1, DAY, 1, NOON, NOON, 200, None, body)], API_REQUESTS.schema)
     orders = sales_api.flatten_orders(requests)
     assert tuples(orders, "row_pos", "pedido_id", "status", "quantidade", "valor_unitario") == [

@@ -166,7 +166,9 @@ def test_api_ingestion_lists_what_it_lost(spark, odd_dir, warehouse):
     assert metrics.where("loaded_rows != reported_rows").isEmpty()
     sql = "SELECT dt, sum(attempts)::BIGINT AS attempts FROM ${api_fetch_stats} GROUP BY dt"
     assert_matches_sql(metrics.select("dt", "attempts"), odd_dir, expand(sql))
-    assert {path.suffix for path in data_files(warehouse.landing(API_ORDERS).folder.path)} == {".json"}
+    assert {
+        path.suffix for path in data_files(warehouse.landing(API_ORDERS).folder.path)
+    } == {".json"}
 
 
 def test_raw_tables_come_back_from_landing_files(spark, odd_dir, warehouse):

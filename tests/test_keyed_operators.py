@@ -23,7 +23,10 @@ def test_best_row_is_kept_whole_and_null_loses(frame):
 
 def test_lookups_neither_drop_nor_multiply_facts(frame):
     facts = frame([(1,), (1,), (2,), (3,), (4,), (None,)], "id int")
-    master = frame([(1, "x"), (1, "x"), (1, None), (2, "x"), (2, "y"), (3, None), (None, "z")], "id int, v string")
+    master = frame(
+        [(1, "x"), (1, "x"), (1, None), (2, "x"), (2, "y"), (3, None), (None, "z")],
+        "id int, v string",
+    )
     resolved = resolve_key(facts, master, "id", "known", "v", "value")
     assert tuples(resolved, "id", "known", "value") == [
         (None, False, None),
@@ -75,7 +78,9 @@ def test_each_check_passes_and_fails_per_run_date(frame):
 
 
 def test_orphan_rate_warns_only_above_five_percent(spark):
-    lines = spark.range(10_000).selectExpr("id >= 500 fk_cliente_valido", "id >= 501 fk_produto_valido")
+    lines = spark.range(10_000).selectExpr(
+        "id >= 500 fk_cliente_valido", "id >= 501 fk_produto_valido"
+    )
     (verdict,) = TableChecks("lines", rules=(ORPHAN_RATE,)).run({MONDAY: lines})
     assert (verdict.failures, verdict.blocks) == (1, False)
 
@@ -93,7 +98,9 @@ def test_checksum_ignores_order_and_nothing_else(frame):
     ]
     rows = [(number, *row) for number, collection in enumerate(collections) for row in collection]
     table = frame(rows, "number int, x string, y string")
-    checksums = [checksum for _, checksum in tuples(fingerprint(table, ["number"]), "number", "checksum")]
+    checksums = [
+        checksum for _, checksum in tuples(fingerprint(table, ["number"]), "number", "checksum")
+    ]
     assert checksums[0] == checksums[1]
     assert len(set(checksums)) == len(collections) - 1
     assert fingerprint(table.where(F.lit(False))).first().checksum is not None

@@ -41,7 +41,11 @@ def test_deduplication_trims_hot_keys_before_the_shuffle(spark, odd_dir, plan):
 
 @pytest.mark.parametrize(
     ("query", "parser"),
-    [(api_page_outcomes, "parseJson"), (api_page_flatten, "parseJson"), (html_layout_drift, "MapInArrow")],
+    [
+        (api_page_outcomes, "parseJson"),
+        (api_page_flatten, "parseJson"),
+        (html_layout_drift, "MapInArrow"),
+    ],
 )
 def test_bodies_are_parsed_once(spark, odd_dir, plan, query, parser):
     assert plan(query(spark, odd_dir)).count(parser) == 1

@@ -46,13 +46,17 @@ def test_segments_beat_naming_the_commonest(spark):
 
 def test_reversed_orders_score_higher(spark):
     tested = held_out(predict_order_reversal(spark, data_set("sf0.01")).collect())
-    bad, good = ([row.risk for row in tested if row.reversed is outcome] for outcome in (True, False))
+    bad, good = (
+        [row.risk for row in tested if row.reversed is outcome] for outcome in (True, False)
+    )
     wins = sum((high > low) + (high == low) / 2 for high in bad for low in good)
     assert wins / (len(bad) * len(good)) >= 0.65
 
 
 def test_odd_rows_get_valid_answers(spark, odd_dir):
-    for query, target in ((predict_missing_category, "categoria"), (predict_missing_segment, "segmento")):
+    for query, target in (
+        (predict_missing_category, "categoria"), (predict_missing_segment, "segmento")
+    ):
         rows = query(spark, odd_dir).collect()
         learned = {row[target] for row in rows if row.split == "train"} or {None}
         assert rows and {row.predicted for row in rows} <= learned
@@ -83,7 +87,9 @@ def test_forecast_learns_growth_and_weekdays_from_the_past_only(spark, tmp_path)
             level = (1000 - back) * (2 if day.weekday() == 4 else 1) * (20 if back == 60 else 1)
             price = level * draw.uniform(0.97, 1.03) * (recent_factor if back <= 28 else 1)
             rows.append((back, 1, 1, 1, str(day), 1, price, LOADED))
-        return tuples(forecast_daily_revenue(spark, write_inputs(tmp_path / folder, {ORDER_LINES: rows})))
+        return tuples(
+            forecast_daily_revenue(spark, write_inputs(tmp_path / folder, {ORDER_LINES: rows}))
+        )
 
     usual, changed = forecast("usual", 1), forecast("changed", 9)
     assert [row[2] for row in usual] == [row[2] for row in changed]

@@ -9,7 +9,9 @@ from tillhouse.plans.ingestion import competitor_prices
 from tillhouse.sources.price_pages import extract_quotes
 from tillhouse.sql_text import expand
 
-GOOD_DOWNLOADS = "SELECT fetch_id, html FROM paginas_precos WHERE http_status = 200 AND html NOT NULL"
+GOOD_DOWNLOADS = """
+    SELECT fetch_id, html FROM paginas_precos WHERE http_status = 200 AND html IS NOT NULL
+"""
 DAILY_PAGES = expand("""
     SELECT fetch_id, page.url, page.dt, html
     FROM paginas_precos AS page JOIN ${price_page_downloads} USING (fetch_id)
@@ -68,7 +70,9 @@ def test_layout_drift(spark, data_dir):
         quotes[day, strategy] += len(found)
         switches[day, strategy] += last.get(url, strategy) != strategy
         last[url] = strategy
-    expected = [(*key, n, quotes[key], switches[key], n / per_day[key[0]]) for key, n in pages.items()]
+    expected = [
+        (*key, n, quotes[key], switches[key], n / per_day[key[0]]) for key, n in pages.items()
+    ]
     assert_same_rows(competitor_prices.html_layout_drift(spark, data_dir).collect(), expected)
 
 

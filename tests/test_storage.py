@@ -105,7 +105,9 @@ def test_inference_sees_rare_columns_and_types_empty_ones(spark, tmp_path):
 def make_database(path, rows):
     with closing(sqlite3.connect(path)) as database, database:
         database.execute('CREATE TABLE "order lines" (id INTEGER, note TEXT, price REAL)')
-        database.executemany('INSERT INTO "order lines" (rowid, id, note, price) VALUES (?, ?, ?, ?)', rows)
+        database.executemany(
+            'INSERT INTO "order lines" (rowid, id, note, price) VALUES (?, ?, ?, ?)', rows
+        )
     return str(path)
 
 
@@ -113,7 +115,9 @@ def test_database_chunks_lose_and_repeat_nothing(spark, tmp_path):
     values = [(None, None, None), (2**63 - 1, "", 0.1), (7, "a\n\0é ", -1.0), (7, "12", 3.0)] * 6
     values.append((1, "last", float("inf")))
     row_numbers = [-(2**63), *(number**9 for number in range(23)), 2**63 - 1]
-    full = make_database(tmp_path / "shop #1.db", [(n, *row) for n, row in zip(row_numbers, values)])
+    full = make_database(
+        tmp_path / "shop #1.db", [(n, *row) for n, row in zip(row_numbers, values)]
+    )
     empty = make_database(tmp_path / "empty.db", [])
     ranges = chunk_ranges(full, "order lines", 10)
     assert [sum(low <= n <= high for n in row_numbers) for low, high in ranges] == [10, 10, 5]

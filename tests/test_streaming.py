@@ -90,7 +90,9 @@ def test_older_and_unreadable_pages_leave_a_price_standing(feed):
     cards = PAGES[4]
     first = [download(cards, LATE), download(cards.replace(">3<", ">8<"), LATE)]
     second = [download(cards.replace(">3<", ">1<"), EARLY), download("<p><b>2</b></p>", LATE)]
-    assert tuples(feed(LatestCompetitorPrice, first, second).result()) == [(" Pá & cia ", "Loja", 3.0, LATE)]
+    assert tuples(feed(LatestCompetitorPrice, first, second).result()) == [
+        (" Pá & cia ", "Loja", 3.0, LATE)
+    ]
 
 
 def test_streamed_history_equals_the_backfill(feed, odd_dir):

@@ -26,7 +26,9 @@ def exact_money(price: Column) -> Column:
     """
     printed = price.try_cast(PRICE)
     shorter = [F.round(printed, -places) for places in (3, 2, 1)]
-    shortest = F.coalesce(*(F.when(form.cast("double") == price, form) for form in shorter), printed)
+    shortest = F.coalesce(
+        *(F.when(form.cast("double") == price, form) for form in shorter), printed
+    )
     return (
         F.when(_is_whole_cents(price), _from_cents(_cents(price), digits=16).cast(PRICE))
         .when(F.abs(price) < _PRINTS_EXTRA_DIGITS_FROM, printed)

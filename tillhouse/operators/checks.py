@@ -84,7 +84,9 @@ class TableChecks:
         if not versions or not (self.unique or self.not_null or self.rules):
             return []
         table = stack(rows.withColumn(_RUN, F.lit(day)) for day, rows in versions.items())
-        counts = stack([self._key_failures(table), *(_failures(rule, table) for rule in self.rules)])
+        counts = stack(
+            [self._key_failures(table), *(_failures(rule, table) for rule in self.rules)]
+        )
         names = [name for name in counts.columns if name not in (_RUN, "row_count")]
         sums = counts.groupBy(_RUN).agg(*(F.sum(name) for name in ["row_count", *names])).fillna(0)
         totals = dict.fromkeys(versions, (0,) * (len(names) + 1))

@@ -90,7 +90,8 @@ def _as_stars(edges: pa.Table) -> pa.RecordBatch:
     left, right = np.split(places, 2)
     root = np.arange(len(nodes))
     while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        lower, higher = np.minimum(root[left], root[right]), np.maximum(root[left], root[right])
+        np.minimum.at(root, higher, lower)
         while (root[root] != root).any():
             root = root[root]
     children = root != np.arange(len(nodes))

@@ -35,7 +35,9 @@ def edit_distance_join(
         queries = _cut(queries, "query", _possible_pieces(max_distance), max_distance)
         cuttable = candidates.where(F.length("rest") > max_distance)
         crowded = cuttable.groupBy("block").count().where(F.col("count") > block_limit)
-        crowded = materialize(crowded.select("block").join(queries.select("block").distinct(), "block"))
+        crowded = materialize(
+            crowded.select("block").join(queries.select("block").distinct(), "block")
+        )
         compared = skew_join(queries, candidates.join(crowded, "block", "left_anti"), "block")
         matches.append(compared.select("query", "candidate", distance).where("edit_distance >= 0"))
         if crowded.isEmpty():

@@ -79,7 +79,9 @@ def overlapping_versions(history: DataFrame, key: str) -> DataFrame:
     """
     a, b = (_spans(history, key).toDF(key, f"{side}_from", f"{side}_to") for side in "ab")
     # Copies of a version are searched for once, and restored only in the pairs that were found.
-    inside = with_period(a.distinct(), epoch_micros(F.col("a_from")) + 1, epoch_micros(F.col("a_to")))
+    inside = with_period(
+        a.distinct(), epoch_micros(F.col("a_from")) + 1, epoch_micros(F.col("a_to"))
+    )
     return join_periods(b, inside, key, epoch_micros(F.col("b_from"))).join(a, a.columns)
 
 

@@ -28,7 +28,9 @@ def screen_keys(rows: DataFrame, key: str, within: Sequence[str] = ()) -> Screen
     """
     keys = [*within, key]
     has_key = F.col(key).isNotNull()
-    repeated = materialize(rows.where(has_key).groupBy(*keys).count().where("count > 1").drop("count"))
+    repeated = materialize(
+        rows.where(has_key).groupBy(*keys).count().where("count > 1").drop("count")
+    )
     doubtful = rows.join(repeated, keys, "left_semi").unionByName(rows.where(~has_key))
     variants = doubtful.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     conflicts = variants.groupBy(*keys).agg((F.sum("copies") > F.max("copies")).alias("_conflict"))

@@ -148,7 +148,9 @@ def _blocks_between(first: str, beyond: str) -> Column:
 
 def _blocks_above(slot: str) -> Column:
     """The blocks that hold a slot. No period covers slot 0, so blocks from there are skipped."""
-    return F.transform(_levels(F.col(slot)), lambda level: _block(level, _shift(F.col(slot), level)))
+    return F.transform(
+        _levels(F.col(slot)), lambda level: _block(level, _shift(F.col(slot), level))
+    )
 
 
 def _block(level: Column, index: Column) -> Column:

@@ -68,7 +68,7 @@ def profile_formats(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def profile_casts(table: DataFrame, typed: Mapping[str, Column]) -> DataFrame:
-    """Per column (``coluna``): values that were null, that its ``typed`` form loses, and the rest."""
+    """Per column (``coluna``): its nulls, the values its ``typed`` form loses, and the rest."""
     reports = [
         F.struct(
             F.lit(name).alias("coluna"),
@@ -122,6 +122,10 @@ def _frequencies(table: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     for key, text in zip(keys, labels):
         left_out = "".join("0" if name in key else "1" for name in columns)
         label = F.when(F.grouping_id() == int(left_out, 2), text).otherwise(label)
-    counted = table.groupingSets(keys, *columns).agg(label.alias("_key"), F.count("*").alias("_rows"))
-    zeros = small_frame(table.sparkSession, [(text, 0) for text in labels], "_key string, _rows long")
+    counted = table.groupingSets(keys, *columns).agg(
+        label.alias("_key"), F.count("*").alias("_rows")
+    )
+    zeros = small_frame(
+        table.sparkSession, [(text, 0) for text in labels], "_key string, _rows long"
+    )
     return stack([counted, zeros])

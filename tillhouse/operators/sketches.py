@@ -53,7 +53,7 @@ def estimate_rolling_distinct(
 
 
 def estimate_heavy_keys(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """Per column (``coluna``): each ``key_id`` whose ``row_estimate`` reaches ``share`` of its rows.
+    """Per column (``coluna``): each ``key_id`` whose ``row_estimate`` reaches that ``share``.
 
     Nulls are neither reported nor counted.
     """

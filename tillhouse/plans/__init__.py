@@ -1,5 +1,5 @@
 """The sales warehouse itself, composed from the operators.
 
-Its queries take ``(spark, data_dir)``, where ``data_dir`` holds the inputs of ``tillhouse.schemas``.
+Its queries take ``(spark, data_dir)``, where ``data_dir`` holds the tables of ``schemas``.
 Those that write also take a ``warehouse_dir``, and use a fresh scratch folder without one.
 """

@@ -64,7 +64,10 @@ def load_api_orders(
 
 
 def ingest_api_orders(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Ingest the pulls of ``run_date``, or of all dates, and return the raw order table."""
     (requests,) = read_loads(spark, data_dir, API_REQUESTS)
@@ -77,7 +80,8 @@ def ingest_api_orders(
 def api_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page of each pull was fetched under the retry rules, and by which request."""
     details = ("request_id", "http_status", "finished_at", "attempts", "retryable_errors", "ok")
-    return sales_api.page_outcomes(read_table(spark, data_dir, API_REQUESTS)).select(*PAGE, *details)
+    outcomes = sales_api.page_outcomes(read_table(spark, data_dir, API_REQUESTS))
+    return outcomes.select(*PAGE, *details)
 
 
 def api_page_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,10 @@ def load_quotes(
 
 
 def ingest_competitor_prices(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Scrape the pages of ``run_date``, or of all dates, and return the raw quote table."""
     (downloads,) = read_loads(spark, data_dir, PAGE_DOWNLOADS)
@@ -138,7 +141,9 @@ def html_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_day.withColumn("page_share", F.col("pages") / all_pages)
 
 
-def _quotes_in_layout(spark: SparkSession, data_dir: str, layout: Layout | NumberGuess) -> DataFrame:
+def _quotes_in_layout(
+    spark: SparkSession, data_dir: str, layout: Layout | NumberGuess
+) -> DataFrame:
     downloads = read_table(spark, data_dir, PAGE_DOWNLOADS)
     pages = spread(downloads.where(price_pages.succeeded()).select("fetch_id", "html"), "fetch_id")
     quotes = price_pages.extract_quotes(pages, [layout]).where("row_pos IS NOT NULL")

@@ -59,14 +59,20 @@ def ingest_order_lines(
 
 
 def ingest_customers(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Ingest the customers of ``run_date``, or of all dates, and return the raw table."""
     return _ingest_master(spark, data_dir, CUSTOMERS, warehouse_dir, run_date)
 
 
 def ingest_products(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Ingest the catalogue of ``run_date``, or of all dates, and return the raw table."""
     return _ingest_master(spark, data_dir, PRODUCTS, warehouse_dir, run_date)

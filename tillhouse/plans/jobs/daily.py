@@ -134,7 +134,9 @@ class DailyRun:
 
         def merge() -> None:
             dates = self._due_dates(declared_checks.STG_API_ORDERS, API_ORDERS)
-            incremental.merge_api_orders(self.warehouse, self._raw(API_ORDERS), dates, self.full_refresh)
+            incremental.merge_api_orders(
+                self.warehouse, self._raw(API_ORDERS), dates, self.full_refresh
+            )
 
         self._progress.step(declared_checks.STG_API_ORDERS.model, merge)
 
@@ -148,7 +150,7 @@ class DailyRun:
         self._progress.step(declared_checks.CUSTOMER_HISTORY.model, extend)
 
     def rebuild_marts(self) -> None:
-        """Rebuild the dimensions and facts from the stateful tables, then the mart from the facts."""
+        """Rebuild the dimensions and facts from the stateful tables, and then the mart."""
         customers, products = self._raw(CUSTOMERS), self._raw(PRODUCTS)
 
         def customer_dimension(day: date) -> DataFrame:
@@ -175,7 +177,12 @@ class DailyRun:
             partial(self._rebuild, declared_checks.DIM_PRODUCT, product_dimension, PRODUCTS),
             partial(self._rebuild, declared_checks.FCT_ORDER_LINES, line_fact, ORDER_LINES),
             partial(
-                self._rebuild, declared_checks.FCT_API_ORDERS, order_fact, API_ORDERS, CUSTOMERS, PRODUCTS
+                self._rebuild,
+                declared_checks.FCT_API_ORDERS,
+                order_fact,
+                API_ORDERS,
+                CUSTOMERS,
+                PRODUCTS,
             ),
         )
         self._rebuild(declared_checks.DAILY_REVENUE_MART, mart, *SALES_TABLES)
@@ -223,7 +230,9 @@ class DailyRun:
 
     def _report_headlines(self, versions: Mapping[date, DataFrame]) -> None:
         if versions:
-            dated = (marts.headline(mart).withColumn("dt", F.lit(day)) for day, mart in versions.items())
+            dated = (
+                marts.headline(mart).withColumn("dt", F.lit(day)) for day, mart in versions.items()
+            )
             table = self.warehouse.audit("headline", declared_checks.DAILY_REVENUE_MART.model)
             store_report(table, stack(dated), list(versions))
 
@@ -262,7 +271,10 @@ def source_dates(sources: Mapping[InputTable, Loads]) -> list[date]:
 
 
 def daily_run(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Run the whole job for ``run_date``, or for every date in the inputs, and return the mart.
 

@@ -70,10 +70,11 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
 def rerun_idempotency_proof(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Build the five mart-layer tables twice in one place, and compare what was stored each time."""
+    """Build the five mart-layer tables twice in one place, and compare the stored results."""
     warehouse = Warehouse(spark, warehouse_dir)
     inputs = read_loads(spark, data_dir, *SALES_TABLES)
-    first, second = (_build_and_fingerprint(warehouse, latest_date(*inputs), *inputs) for _ in "12")
+    first = _build_and_fingerprint(warehouse, latest_date(*inputs), *inputs)
+    second = _build_and_fingerprint(warehouse, latest_date(*inputs), *inputs)
     return small_frame(
         spark,
         [

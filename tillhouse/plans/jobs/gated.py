@@ -1,122 +1,126 @@
-"""A strict build, in which a model that fails a test keeps everything downstream from being built."""
+"""A strict build, in which a model that fails a test stops everything downstream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.checks import TableChecks
-from tillhouse.plans.models import declared_checks, marts, staging
+from tillhouse.plans.models import marts, staging
 from tillhouse.plans.models.customer_history import history_after
+from tillhouse.plans.models.declared_checks import (
+    CUSTOMER_ID_BRIDGE,
+    DAILY_REVENUE_MART,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    FCT_API_ORDERS,
+    FCT_ORDER_LINES,
+    HISTORY_BACKFILL,
+    STG_API_ORDERS,
+    STG_COMPETITOR_PRICES,
+    STG_CUSTOMERS,
+    STG_ORDER_LINES,
+    STG_PRODUCTS,
+)
 from tillhouse.plans.publishing import record_checks
 from tillhouse.runtime import concurrently, small_frame
-from tillhouse.schemas import API_ORDERS, PRODUCTS, RAW_TABLES
+from tillhouse.schemas import (
+    API_ORDERS,
+    CUSTOMERS,
+    ORDER_LINES,
+    PRODUCTS,
+    QUOTES,
+    RAW_TABLES,
+    InputTable,
+)
 from tillhouse.sources.loads import Loads, read_loads
 from tillhouse.sources.warehouse import Warehouse
 
 
-class GatedBuild:
-    """Builds every model from scratch as of one date.
-
-    A model that passed its tests is handed on as a frame, and any other as None, which makes the
-    models that depend on it skip themselves. Views are named ``<model>_<yyyymmdd>``.
-    """
-
-    def __init__(self, warehouse: Warehouse, run_date: date):
-        self.warehouse = warehouse
-        self.run_date = run_date
-        self._outcomes: list[tuple[date, str, str, int | None]] = []
-
-    def run(
-        self, customers: Loads, products: Loads, lines: Loads, orders: Loads, quotes: Loads
-    ) -> list[tuple[date, str, str, int | None]]:
-        """Return (run_date, model, outcome, row_count) for each model."""
-        day, checks = self.run_date, declared_checks
-        layer = partial(concurrently, self.warehouse.spark)
-        people, catalogue, bridge, _, staged_orders = layer(
-            [
-                self._view(checks.STG_CUSTOMERS, lambda: staging.people(customers.as_of(day))),
-                self._view(checks.STG_PRODUCTS, lambda: staging.typed(products.as_of(day), PRODUCTS)),
-                self._view(checks.CUSTOMER_ID_BRIDGE, lambda: staging.id_bridge(customers.as_of(day))),
-                self._view(
-                    checks.STG_COMPETITOR_PRICES, lambda: staging.staged_quotes(quotes.until(day).rows)
-                ),
-                self._table(
-                    checks.STG_API_ORDERS,
-                    lambda: staging.typed(orders.as_of(day).drop("source_page"), API_ORDERS),
-                ),
-            ]
-        )
-        staged_lines, history, product_dimension = layer(
-            [
-                self._table(
-                    checks.STG_ORDER_LINES,
-                    partial(staging.staged_order_lines, lines.as_of(day)),
-                    bridge,
-                    catalogue,
-                ),
-                self._table(
-                    checks.HISTORY_BACKFILL, lambda _: history_after(customers.until(day).rows), people
-                ),
-                self._table(checks.DIM_PRODUCT, marts.product_dimension, catalogue),
-            ]
-        )
-        _, line_fact, order_fact = layer(
-            [
-                self._table(checks.DIM_CUSTOMER, marts.customer_dimension, history),
-                self._table(checks.FCT_ORDER_LINES, marts.order_line_fact, staged_lines),
-                self._table(
-                    checks.FCT_API_ORDERS, marts.api_order_fact, staged_orders, bridge, product_dimension
-                ),
-            ]
-        )
-        layer([self._table(checks.DAILY_REVENUE_MART, marts.mart_from_facts, order_fact, line_fact)])
-        return sorted(self._outcomes)
-
-    def _view(self, checks: TableChecks, build: Callable[[], DataFrame]) -> Callable:
-        def publish() -> DataFrame:
-            rows = build()
-            rows.createOrReplaceTempView(f"{checks.model}_{self.run_date:%Y%m%d}")
-            return rows
-
-        return partial(self._gate, checks, publish, ())
-
-    def _table(
-        self, checks: TableChecks, build: Callable[..., DataFrame], *parents: DataFrame | None
-    ) -> Callable:
-        def publish() -> DataFrame:
-            return self.warehouse.model(checks.model).write(build(*parents), self.run_date)
-
-        return partial(self._gate, checks, publish, parents)
-
-    def _gate(
-        self, checks: TableChecks, publish: Callable[[], DataFrame], parents: tuple
-    ) -> DataFrame | None:
-        if any(parent is None for parent in parents):
-            self._outcomes.append((self.run_date, checks.model, "skipped", None))
-            return None
-        rows = publish()
-        verdicts = record_checks(self.warehouse, checks, {self.run_date: rows})
-        passed = not any(verdict.blocks for verdict in verdicts)
+class Model(NamedTuple):
+    """How to build a model from ``inputs``: raw tables arrive as loads, other models as frames."""
+
+    checks: TableChecks
+    inputs: tuple[InputTable | TableChecks, ...]
+    build: Callable[..., DataFrame]
+
+
+# A model depends only on earlier layers, so those of one layer are built side by side.
+LAYERS = (
+    (
+        Model(STG_CUSTOMERS, (CUSTOMERS,), lambda loads: staging.people(loads.newest())),
+        Model(CUSTOMER_ID_BRIDGE, (CUSTOMERS,), lambda loads: staging.id_bridge(loads.newest())),
+        Model(STG_PRODUCTS, (PRODUCTS,), lambda loads: staging.typed(loads.newest(), PRODUCTS)),
+        Model(STG_COMPETITOR_PRICES, (QUOTES,), lambda loads: staging.staged_quotes(loads.rows)),
+        Model(STG_API_ORDERS, (API_ORDERS,), lambda loads: staging.staged_orders(loads.newest())),
+    ),
+    (
+        Model(
+            STG_ORDER_LINES,
+            (ORDER_LINES, CUSTOMER_ID_BRIDGE, STG_PRODUCTS),
+            lambda loads, *masters: staging.staged_order_lines(loads.newest(), *masters),
+        ),
+        Model(
+            HISTORY_BACKFILL, (CUSTOMERS, STG_CUSTOMERS), lambda loads, _: history_after(loads.rows)
+        ),
+        Model(DIM_PRODUCT, (STG_PRODUCTS,), marts.product_dimension),
+    ),
+    (
+        Model(DIM_CUSTOMER, (HISTORY_BACKFILL,), marts.customer_dimension),
+        Model(FCT_ORDER_LINES, (STG_ORDER_LINES,), marts.order_line_fact),
+        Model(
+            FCT_API_ORDERS, (STG_API_ORDERS, CUSTOMER_ID_BRIDGE, DIM_PRODUCT), marts.api_order_fact
+        ),
+    ),
+    (Model(DAILY_REVENUE_MART, (FCT_API_ORDERS, FCT_ORDER_LINES), marts.mart_from_facts),),
+)
+# Published as session views named <model>_<yyyymmdd>. All other models are written as tables.
+VIEWS = (STG_CUSTOMERS, CUSTOMER_ID_BRIDGE, STG_PRODUCTS, STG_COMPETITOR_PRICES)
+
+_OUTCOME_SCHEMA = "run_date date, model string, outcome string, row_count bigint"
+
+
+def build_gated(warehouse: Warehouse, raw: Mapping[InputTable, Loads], day: date) -> list[tuple]:
+    """Build every model from the loads up to ``day``; return (day, model, outcome, row_count)."""
+    usable = {table: loads.until(day) for table, loads in raw.items()}
+
+    def build(model: Model) -> tuple:
+        name = model.checks.model
+        if not all(source in usable for source in model.inputs):
+            return day, name, "skipped", None
+        rows = model.build(*(usable[source] for source in model.inputs))
+        if model.checks in VIEWS:
+            rows.createOrReplaceTempView(f"{name}_{day:%Y%m%d}")
+        else:
+            rows = warehouse.model(name).write(rows, day)
+        verdicts = record_checks(warehouse, model.checks, {day: rows})
         row_count = verdicts[0].row_count if verdicts else rows.count()
-        self._outcomes.append((self.run_date, checks.model, "ok" if passed else "failed", row_count))
-        return rows if passed else None
+        if any(verdict.blocks for verdict in verdicts):
+            return day, name, "failed", row_count
+        usable[model.checks] = rows
+        return day, name, "ok", row_count
+
+    outcomes = []
+    for layer in LAYERS:
+        outcomes += concurrently(warehouse.spark, [partial(build, model) for model in layer])
+    return outcomes
 
 
 def gated_model_build(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date | None = None,
 ) -> DataFrame:
     """Say which models a strict build finds ``ok``, ``failed`` or ``skipped``, and their sizes.
 
-    One build is made for ``run_date``, or for each date with an order-line load, and it sees only
-    the loads up to that date. Warnings stop nothing.
+    One build from scratch is made for ``run_date``, or for each date with an order-line load.
+    Warnings stop nothing.
     """
-    customers, products, lines, orders, quotes = read_loads(spark, data_dir, *RAW_TABLES)
+    raw = dict(zip(RAW_TABLES, read_loads(spark, data_dir, *RAW_TABLES)))
     warehouse = Warehouse(spark, warehouse_dir)
-    builds = [
-        partial(GatedBuild(warehouse, day).run, customers, products, lines, orders, quotes)
-        for day in ([run_date] if run_date else lines.dates)
-    ]
-    outcomes = [outcome for build in concurrently(spark, builds) for outcome in build]
-    return small_frame(spark, outcomes, "run_date date, model string, outcome string, row_count bigint")
+    dates = [run_date] if run_date else raw[ORDER_LINES].dates
+    builds = concurrently(spark, [partial(build_gated, warehouse, raw, day) for day in dates])
+    return small_frame(spark, [row for build in builds for row in build], _OUTCOME_SCHEMA)

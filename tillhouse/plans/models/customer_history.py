@@ -48,7 +48,9 @@ def customer_history_backfill(
     """The whole customer history built from nothing out of all loads, stored and tested."""
     (customers,) = read_loads(spark, data_dir, CUSTOMERS)
     history = history_after(customers.rows)
-    return publish(Warehouse(spark, warehouse_dir), HISTORY_BACKFILL, history, latest_date(customers))
+    return publish(
+        Warehouse(spark, warehouse_dir), HISTORY_BACKFILL, history, latest_date(customers)
+    )
 
 
 def customer_history_snapshot(
@@ -67,7 +69,9 @@ def customer_history_snapshot(
     def write_history() -> DataFrame:
         stored = read_table(spark, data_dir, STORED_HISTORY)
         source = staged.where(F.col("cpf").isNotNull())
-        updated = apply_snapshot(stored, source, "cpf", TRACKED, run_time(F.lit(run_date)), "scd_id")
+        updated = apply_snapshot(
+            stored, source, "cpf", TRACKED, run_time(F.lit(run_date)), "scd_id"
+        )
         return warehouse.model(model).write(updated, run_date)
 
     history, _ = concurrently(

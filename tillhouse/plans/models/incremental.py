@@ -5,10 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.checks import TableChecks
 from tillhouse.operators.dedup import best_rows, greatest_first, smallest_first
 from tillhouse.operators.merge import screen_keys, upsert
 from tillhouse.plans.models.declared_checks import STG_API_ORDERS, STG_ORDER_LINES
-from tillhouse.plans.models.staging import staged_order_lines, typed
+from tillhouse.plans.models.staging import staged_order_lines, staged_orders
 from tillhouse.plans.publishing import record_checks
 from tillhouse.runtime import concurrently
 from tillhouse.schemas import API_ORDERS, CUSTOMERS, ORDER_LINES, PRODUCTS
@@ -35,7 +36,8 @@ def merge_loads(
     mergeable = Loads.of_frame(accepted, dates)
 
     def merge(stored: DataFrame | None, day: date) -> DataFrame:
-        return upsert(stored, stage(mergeable.on(day), day), [key], full_refresh and day == min(dates))
+        starts_afresh = full_refresh and day == min(dates)
+        return upsert(stored, stage(mergeable.on(day), day), [key], starts_afresh)
 
     versions, _ = concurrently(
         warehouse.spark,
@@ -75,7 +77,7 @@ def merge_api_orders(
     """Advance ``stg_api_orders``. The same order served on two pages is no conflict."""
 
     def stage(load: DataFrame, day: date) -> DataFrame:
-        return typed(load, API_ORDERS)
+        return staged_orders(load)
 
     unpaged = orders.among(dates).drop("source_page")
     model = STG_API_ORDERS.model
@@ -91,9 +93,8 @@ def stg_order_lines_merge(
     """
     lines, customers, products = read_loads(spark, data_dir, ORDER_LINES, CUSTOMERS, PRODUCTS)
     warehouse = Warehouse(spark, warehouse_dir)
-    day, merged = merge_order_lines(warehouse, lines, customers, products, lines.run_dates).popitem()
-    record_checks(warehouse, STG_ORDER_LINES, {day: merged})
-    return merged
+    versions = merge_order_lines(warehouse, lines, customers, products, lines.run_dates)
+    return _test_newest(warehouse, STG_ORDER_LINES, versions)
 
 
 def stg_api_orders_merge(
@@ -105,9 +106,8 @@ def stg_api_orders_merge(
     """
     (orders,) = read_loads(spark, data_dir, API_ORDERS)
     warehouse = Warehouse(spark, warehouse_dir)
-    day, merged = merge_api_orders(warehouse, orders, orders.run_dates).popitem()
-    record_checks(warehouse, STG_API_ORDERS, {day: merged})
-    return merged
+    versions = merge_api_orders(warehouse, orders, orders.run_dates)
+    return _test_newest(warehouse, STG_API_ORDERS, versions)
 
 
 def newest_updates(orders: DataFrame) -> DataFrame:
@@ -127,8 +127,16 @@ def api_orders_newest_update_merge(
     (orders,) = read_loads(spark, data_dir, API_ORDERS)
 
     def merge(stored: DataFrame | None, day: date) -> DataFrame:
-        load = typed(orders.among([day]).drop("source_page"), API_ORDERS)
+        load = staged_orders(orders.among([day]))
         return newest_updates(load if stored is None else load.unionByName(stored))
 
     table = Warehouse(spark, warehouse_dir).model("api_orders_newest_update")
-    return table.advance(orders.run_dates, merge).popitem()[1]
+    return table.advance(orders.run_dates, merge)[latest_date(orders)]
+
+
+def _test_newest(
+    warehouse: Warehouse, checks: TableChecks, versions: dict[date, DataFrame]
+) -> DataFrame:
+    newest = max(versions)
+    record_checks(warehouse, checks, {newest: versions[newest]})
+    return versions[newest]

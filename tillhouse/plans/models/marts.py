@@ -26,7 +26,9 @@ def customer_dimension(history: DataFrame) -> DataFrame:
     return (
         open_versions(history)
         .withColumns(labelled)
-        .select("cpf", "cliente_id", "nome", "email", "cidade", "estado", "data_cadastro", "segmento")
+        .select(
+            "cpf", "cliente_id", "nome", "email", "cidade", "estado", "data_cadastro", "segmento"
+        )
     )
 
 
@@ -89,12 +91,12 @@ def _side_by_side(api: DataFrame, lines: DataFrame, total: Column) -> DataFrame:
     """Reduce each channel to days, then align the days. The two null days do not match."""
 
     def per_day(sales: DataFrame, count_name: str, total_name: str, suffix: str) -> DataFrame:
-        valid_shares = (
-            percent(F.count_if(f"fk_{key}_valido"), F.count("*")).alias(f"pct_fk_{key}_valida_{suffix}")
-            for key in ("cliente", "produto")
-        )
+        rows = F.count("*")
         return sales.groupBy("data").agg(
-            F.count("*").alias(count_name), total.alias(total_name), *valid_shares
+            rows.alias(count_name),
+            total.alias(total_name),
+            percent(F.count_if("fk_cliente_valido"), rows).alias(f"pct_fk_cliente_valida_{suffix}"),
+            percent(F.count_if("fk_produto_valido"), rows).alias(f"pct_fk_produto_valida_{suffix}"),
         )
 
     return per_day(api, "pedidos_api_count", "receita_api", "api").join(

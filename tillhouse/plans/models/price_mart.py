@@ -64,4 +64,6 @@ def price_competitiveness_mart(
     """Publish how each product's list price compares with competitors' quotes, day by day."""
     products, quotes = read_loads(spark, data_dir, PRODUCTS, QUOTES)
     table = Warehouse(spark, warehouse_dir).model("price_competitiveness_mart")
-    return table.write(price_comparison(products.newest(), quotes.rows), latest_date(products, quotes))
+    return table.write(
+        price_comparison(products.newest(), quotes.rows), latest_date(products, quotes)
+    )

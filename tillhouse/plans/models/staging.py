@@ -81,6 +81,11 @@ def staged_order_lines(lines: DataFrame, bridge: DataFrame, products: DataFrame)
     return typed(with_flags(lines, bridge, products), ORDER_LINES)
 
 
+def staged_orders(orders: DataFrame) -> DataFrame:
+    """Typed API orders. The page on which an order happened to be served is of no further use."""
+    return typed(orders.drop("source_page"), API_ORDERS)
+
+
 def is_fallback() -> Column:
     """Whether a raw quote was guessed from a page of unknown layout."""
     return F.col("parser_strategy") == FALLBACK.name
@@ -95,7 +100,9 @@ def staged_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def stg_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stg_customers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The newest customer load reduced to each person's best registration, and tested."""
     (customers,) = read_loads(spark, data_dir, CUSTOMERS)
     staged = people(customers.newest())

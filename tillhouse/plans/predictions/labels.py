@@ -36,7 +36,9 @@ def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("terms", F.array_append(F.array_distinct(words), leading))
     )
     stages = [CountVectorizer(inputCol="terms", outputCol="features"), NaiveBayes(smoothing=0.5)]
-    return classify(examples, "categoria", stages).select("produto_id", "categoria", "split", "predicted")
+    return classify(examples, "categoria", stages).select(
+        "produto_id", "categoria", "split", "predicted"
+    )
 
 
 def predict_missing_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def load_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sale days whose figures a load changed after the load before had reported them in full."""
+    """The sale days whose figures a load changed after the load before had reported them."""
     (lines,) = read_loads(spark, data_dir, ORDER_LINES)
     daily = (
         line_sales(lines.rows)
@@ -47,8 +47,13 @@ def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
         daily.join(F.broadcast(sides), "load")
         .groupBy("dt", "data", "previous_dt")
         .agg(
-            *(F.coalesce(figures[name], F.lit(0)).alias(name) for name in ("rows_before", "rows_after")),
+            *(
+                F.coalesce(figures[name], F.lit(0)).alias(name)
+                for name in ("rows_before", "rows_after")
+            ),
             *(or_zero(figures[name]).alias(name) for name in ("receita_before", "receita_after")),
         )
-        .where("data < previous_dt AND (rows_before != rows_after OR receita_before != receita_after)")
+        .where(
+            "data < previous_dt AND (rows_before != rows_after OR receita_before != receita_after)"
+        )
     )

@@ -51,16 +51,22 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_not_null(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def check_not_null(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Count the rows of every load that lack a required value, and copy them to the quarantine."""
     warehouse = Warehouse(spark, warehouse_dir)
     counts, writes = [], []
     for table, loads in zip(RAW_TABLES, read_loads(spark, data_dir, *RAW_TABLES)):
         quarantine = warehouse.quarantine(table.name)
-        writes.append(partial(quarantine.replace, rows_with_nulls(loads.rows, table.required), loads.dates))
+        writes.append(
+            partial(quarantine.replace, rows_with_nulls(loads.rows, table.required), loads.dates)
+        )
         nulls = (F.count_if(F.col(name).isNull()).alias(name) for name in table.required)
         per_load = loads.rows.groupBy("dt").agg(F.count("*").alias("row_count"), *nulls)
-        per_column = per_load.unpivot(["dt", "row_count"], list(table.required), "coluna", "failures")
+        per_column = per_load.unpivot(
+            ["dt", "row_count"], list(table.required), "coluna", "failures"
+        )
         counts.append(labelled(per_column, tabela=table.name))
     concurrently(spark, writes)
     passed = (F.col("failures") == 0).alias("passed")
@@ -75,7 +81,7 @@ def check_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_row_count(
     spark: SparkSession, data_dir: str, expected_rows: int = EXPECTED_ORDER_LINES
 ) -> DataFrame:
-    """Each calendar day's number of order lines against the expected, exposing days with no load."""
+    """Each day's number of order lines against the expected, exposing days with no load."""
     (lines,) = read_loads(spark, data_dir, ORDER_LINES)
     span = (lines.dates[-1] - lines.dates[0]).days + 1 if lines.dates else 0
     days = [lines.dates[0] + timedelta(offset) for offset in range(span)]
@@ -100,7 +106,9 @@ def check_load_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load's stored rows against its batches' latest reports. A missing report fails."""
     reports = read_table(spark, data_dir, LOAD_REPORTS)
     reports = reports.where(F.col("tabela").isin([table.name for table in SALES_TABLES]))
-    latest = best_rows(reports, ["tabela", "dt", "lote_id"], greatest_first("reported_at", "relatorio_id"))
+    latest = best_rows(
+        reports, ["tabela", "dt", "lote_id"], greatest_first("reported_at", "relatorio_id")
+    )
     stored = [
         labelled(read_table(spark, data_dir, table).groupBy("dt").count(), tabela=table.name)
         for table in SALES_TABLES
@@ -193,7 +201,11 @@ def key_usage(lines: Loads, customers: Loads, products: Loads) -> DataFrame:
     )
     in_force = small_frame(
         lines.rows.sparkSession,
-        [(key, day, master.date_as_of(day)) for key, master in masters.items() for day in lines.dates],
+        [
+            (key, day, master.date_as_of(day))
+            for key, master in masters.items()
+            for day in lines.dates
+        ],
         "coluna string, dt date, master_dt date",
     )
     was_known = F.array_contains("master_dates", F.col("master_dt")).eqNullSafe(True)

@@ -70,7 +70,9 @@ def check_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
         declared_checks.FCT_API_ORDERS: lambda: marts.api_order_fact(
             staging.typed(orders.newest(), API_ORDERS), *masters
         ),
-        declared_checks.DIM_CUSTOMER: lambda: marts.customer_dimension(history_after(customers.rows)),
+        declared_checks.DIM_CUSTOMER: lambda: marts.customer_dimension(
+            history_after(customers.rows)
+        ),
         declared_checks.DIM_PRODUCT: lambda: marts.product_dimension(catalogue),
         declared_checks.STG_CUSTOMERS: lambda: staging.people(customers.newest()),
         declared_checks.STG_PRODUCTS: lambda: catalogue,

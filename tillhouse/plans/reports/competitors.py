@@ -77,7 +77,9 @@ def orders_vs_competitor_price(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quote_catalog_match(spark: SparkSession, data_dir: str, max_typos: int = MAX_TYPOS) -> DataFrame:
+def quote_catalog_match(
+    spark: SparkSession, data_dir: str, max_typos: int = MAX_TYPOS
+) -> DataFrame:
     """The nearest catalogue product to each quoted name, if one is within ``max_typos`` edits.
 
     Case and spacing are ignored, and ties go to the smallest id. Only names without an exact
@@ -87,7 +89,9 @@ def quote_catalog_match(spark: SparkSession, data_dir: str, max_typos: int = MAX
     quoted = read_table(spark, data_dir, QUOTES).where(~is_fallback()).select("produto_nome")
     quoted = quoted.dropna().distinct().withColumn("name", name_key(F.col("produto_nome")))
     listed = products.select("produto_id", name_key(F.col("nome_produto")).alias("name")).dropna()
-    names = materialize(stack([listed, quoted]).groupBy("name").agg(F.min("produto_id").alias("id")))
+    names = materialize(
+        stack([listed, quoted]).groupBy("name").agg(F.min("produto_id").alias("id"))
+    )
 
     catalogue = names.where("id IS NOT NULL")
     unlisted = names.where("id IS NULL").select(F.col("name").alias("query"))

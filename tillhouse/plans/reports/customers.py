@@ -21,7 +21,7 @@ ROLLING_DAYS = 30
 
 
 def daily_unique_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per channel and day: the people who bought, those new to it, and the sales of nobody known."""
+    """Per channel and day: the people who bought, the first-timers, and unidentified sales."""
     lines, orders, customers = newest_loads(spark, data_dir, ORDER_LINES, API_ORDERS, CUSTOMERS)
     per_id = channel_sales(lines, orders).groupBy("channel", "cliente_id", "data")
     visits = (
@@ -79,14 +79,18 @@ def customer_dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     def differs(value: Column) -> Column:
         return ~F.min_by(value, "place").eqNullSafe(F.max_by(value, "place"))
 
-    grounds = F.when(differs(score), "completeness").when(differs(F.col("data_cadastro")), "recency")
+    grounds = (
+        F.when(differs(score), "completeness")
+        .when(differs(F.col("data_cadastro")), "recency")
+        .otherwise("tie")
+    )
     contests = (
         top_rows(registrations, ["cpf"], registration_order(), 2, "place")
         .groupBy(F.col("cpf").alias("contested"))
         .agg(
             F.min_by("cliente_id", "place").alias("kept_cliente_id"),
             F.max(score).alias("completude"),
-            grounds.otherwise("tie").alias("decided_by"),
+            grounds.alias("decided_by"),
         )
     )
     same_person = F.col("cpf").eqNullSafe(F.col("contested"))

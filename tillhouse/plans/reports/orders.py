@@ -8,7 +8,7 @@ from tillhouse.functions.times import day_of
 from tillhouse.operators.dedup import best_rows, greatest_first, smallest_first
 from tillhouse.plans.models.declared_checks import ORDER_STATUSES
 from tillhouse.plans.models.sales import revenue
-from tillhouse.plans.models.staging import typed, typed_columns
+from tillhouse.plans.models.staging import staged_orders, typed_columns
 from tillhouse.schemas import API_ORDERS
 from tillhouse.sources.loads import newest_loads, read_table
 
@@ -16,13 +16,14 @@ OTHER_STATUS = "outro"
 
 
 def order_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's API orders and revenue by status, and how long after ordering they were updated."""
+    """Each day's API orders and revenue by status, and their mean time to the last update."""
     (orders,) = newest_loads(spark, data_dir, API_ORDERS)
     parsed = typed_columns(API_ORDERS)
     timed = orders.withColumns({name: parsed[name] for name in ("data_pedido", "updated_at")})
     group = F.when(F.col("status").isin(*ORDER_STATUSES), F.col("status")).otherwise(OTHER_STATUS)
     seconds = (F.col("updated_at") - F.col("data_pedido")).cast("decimal(18,6)").cast("double")
-    return timed.groupBy(day_of(F.col("data_pedido")).alias("data"), group.alias("status_group")).agg(
+    day = day_of(F.col("data_pedido"))
+    return timed.groupBy(day.alias("data"), group.alias("status_group")).agg(
         F.count("*").alias("row_count"),
         or_zero(revenue()).alias("receita"),
         (F.avg(F.when(seconds >= 0, seconds)) / 3600).alias("mean_update_hours"),
@@ -31,7 +32,7 @@ def order_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders changed status from pull to pull, and how many of those went back in time."""
-    orders = typed(read_table(spark, data_dir, API_ORDERS), API_ORDERS).where("pedido_id IS NOT NULL")
+    orders = staged_orders(read_table(spark, data_dir, API_ORDERS)).where("pedido_id IS NOT NULL")
     states = best_rows(
         orders, ["pedido_id", "dt"], [*greatest_first("updated_at"), *smallest_first("status")]
     )
@@ -39,7 +40,9 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         states.withColumn("before", F.lag(F.struct("status", "updated_at")).over(by_load))
         .where("before IS NOT NULL AND NOT before.status <=> status")
-        .groupBy("dt", F.col("before.status").alias("from_status"), F.col("status").alias("to_status"))
+        .groupBy(
+            "dt", F.col("before.status").alias("from_status"), F.col("status").alias("to_status")
+        )
         .agg(
             F.count("*").alias("order_count"),
             F.count_if(F.col("updated_at") < F.col("before.updated_at")).alias("backdated"),

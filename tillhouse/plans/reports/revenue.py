@@ -47,7 +47,9 @@ def top_products_per_category(
     leaders = top_rows(sold, ["categoria"], [F.desc("receita"), "produto_id"], top, "ranking")
     totals = sold.groupBy("categoria").agg(F.sum("receita").alias("total"))
     share = ratio(F.col("receita"), F.col("total")).alias("revenue_share")
-    return leaders.join(totals, "categoria").select("categoria", "ranking", "produto_id", "receita", share)
+    return leaders.join(totals, "categoria").select(
+        "categoria", "ranking", "produto_id", "receita", share
+    )
 
 
 def revenue_by_state_and_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +93,9 @@ def revenue_by_segment_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     timeline = flatten_periods(versions, "cliente_cpf", "version")
-    sales = with_person(lines, customers).withColumn("sold", typed_columns(ORDER_LINES)["data_item"])
-    segment = F.when(F.col("version").isNull(), UNKNOWN).otherwise(or_label(F.col("version.segmento")))
+    sold = typed_columns(ORDER_LINES)["data_item"]
+    sales = with_person(lines.withColumn("sold", sold), customers)
+    segment = F.when(F.isnull("version"), UNKNOWN).otherwise(or_label(F.col("version.segmento")))
     return (
         look_up_at(sales, timeline, "cliente_cpf", epoch_micros(F.col("sold")))
         .groupBy(month_of(F.col("sold")).alias("month_start"), segment.alias("segmento"))
@@ -102,7 +105,7 @@ def revenue_by_segment_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_trend_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's gapless daily revenue, with trailing-week, month-to-date and week-ago figures."""
+    """Each channel's gapless daily revenue, with 7-day, month-to-date and week-ago figures."""
     lines, orders = newest_loads(spark, data_dir, ORDER_LINES, API_ORDERS)
     # From here on there is one row per channel and day, so the calendar bounds the windows.
     daily = (

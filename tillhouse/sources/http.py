@@ -108,7 +108,9 @@ class SharedCooldown:
     def deadline(self, server: int) -> float:
         """The latest deadline that any task has announced, or 0."""
         listing = fs.FileSelector(f"{self._root}/{server}", allow_not_found=True)
-        return max((float(file.base_name) for file in self._files.get_file_info(listing)), default=0)
+        return max(
+            (float(file.base_name) for file in self._files.get_file_info(listing)), default=0
+        )
 
     def extend(self, server: int, deadline: float) -> None:
         """Announce a deadline."""
@@ -139,7 +141,9 @@ def fetch(
             finished = transport.now()
             throttled = cooldown and response.status == TOO_MANY_REQUESTS
             if throttled:
-                cooldown.extend(row["server"], finished + (response.retry_after or DEFAULT_COOLDOWN))
+                cooldown.extend(
+                    row["server"], finished + (response.retry_after or DEFAULT_COOLDOWN)
+                )
             yield int(started * 1e6), int(finished * 1e6), *response, attempt
             if not policy.retries(response.status) or attempt == policy.attempts:
                 return
@@ -157,7 +161,9 @@ def fetch(
             while entries := list(islice(log, _ATTEMPTS_PER_BATCH)):
                 places, *values = zip(*entries)
                 outcome = [pa.array(column, kind) for column, kind in zip(values, _ATTEMPT_TYPES)]
-                yield pa.record_batch(batch.take(list(places)).columns + outcome, names=schema.names)
+                yield pa.record_batch(
+                    batch.take(list(places)).columns + outcome, names=schema.names
+                )
 
     schema = StructType([*requests.schema, *StructType.fromDDL(_ATTEMPT_DDL)])
     log = requests.mapInArrow(fetch_partition, schema)

@@ -99,7 +99,9 @@ def read_loads(spark: SparkSession, data_dir: str, *tables: InputTable) -> list[
         table: Loads.of_table(DatedTable(table_folder(parent, table), table.schema))
         for table in tables
     }
-    flat = {table: read_table(spark, data_dir, table) for table in tables if not opened[table].dates}
+    flat = {
+        table: read_table(spark, data_dir, table) for table in tables if not opened[table].dates
+    }
     if flat:
         found = stack(labelled(rows.select("dt"), name=table.name) for table, rows in flat.items())
         found = found.distinct().collect()

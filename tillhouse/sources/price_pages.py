@@ -70,7 +70,12 @@ def download_pages(
     requests = addresses.select("dt", "url").distinct().repartitionById(tasks, F.hash("dt", "url"))
     log = http.fetch(requests, policy, transport or http.Transport())
     return log.selectExpr(
-        "log_id AS fetch_id", "dt", "url", "finished_at AS fetched_at", "http_status", "body AS html"
+        "log_id AS fetch_id",
+        "dt",
+        "url",
+        "finished_at AS fetched_at",
+        "http_status",
+        "body AS html",
     )
 
 

@@ -37,7 +37,9 @@ def with_envelope(requests: DataFrame) -> DataFrame:
     # Spark's parser ignores whatever follows the first value. With the body placed in an array
     # ahead of its own hash, that hash comes out second only if the body was exactly one value.
     seal = F.xxhash64(body)
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.try_parse_json(
+        F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]"))
+    )
     opens_object = F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
     intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     return (

@@ -60,7 +60,8 @@ class ApiErrorWindows(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         status = F.col("http_status")
         errors = F.count_if(status.isin(*RETRYABLE_STATUSES))
-        minutes = stream.groupBy(F.window("finished_at", "1 minute").start.alias("window_start")).agg(
+        minute = F.window("finished_at", "1 minute").start
+        minutes = stream.groupBy(minute.alias("window_start")).agg(
             F.count("*").alias("requests"),
             F.count_if(status == TOO_MANY_REQUESTS).alias("throttled"),
             errors.alias("retryable_errors"),

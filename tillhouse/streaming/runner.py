@@ -70,4 +70,5 @@ class StreamJob:
     ) -> DataFrame:
         """Store ``reduce`` of a table's rows together with new ones of the same columns."""
         stored = self.table(name).before(batch_id)
-        return self.table(name).write(reduce(rows if stored is None else rows.unionByName(stored)), batch_id)
+        together = rows if stored is None else rows.unionByName(stored)
+        return self.table(name).write(reduce(together), batch_id)
