@@ -56,6 +56,7 @@ def test_upsert_keeps_stored_keys_and_types_unless_refreshed(frame):
     merged = upsert(stored, source, ["id"])
     assert merged.dtypes == stored.dtypes
     assert tuples(merged) == [(1, 1.5), (2, 9.25), (3, 3.0)]
+    assert tuples(upsert(stored, source, ["id"], is_full_copy=True)) == tuples(merged)
     assert tuples(upsert(merged, source, ["id"])) == tuples(merged)
     refreshed = upsert(stored, source, ["id"], full_refresh=True)
     assert (refreshed.dtypes, tuples(refreshed)) == (source.dtypes, tuples(source))

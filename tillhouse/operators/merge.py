@@ -43,15 +43,26 @@ def screen_keys(rows: DataFrame, key: str, within: Sequence[str] = ()) -> Screen
 
 
 def upsert(
-    stored: DataFrame | None, source: DataFrame, keys: Sequence[str], full_refresh: bool = False
+    stored: DataFrame | None,
+    source: DataFrame,
+    keys: Sequence[str],
+    full_refresh: bool = False,
+    is_full_copy: bool = False,
 ) -> DataFrame:
     """Replace or insert the rows of ``source``, whose keys must be unique and not null.
 
     Stored keys that the source lacks stay, and the source is converted to the stored types, so a
     change of type in a model does not reach its table. ``full_refresh`` is the way to make it:
     the table is rebuilt from the source alone.
+
+    ``is_full_copy`` says that few stored keys are expected to be missing from the source. They are
+    then found from the key columns alone, and if they fit a broadcast, no whole row is shuffled.
     """
     if stored is None or full_refresh:
         return source
+    keys = list(keys)
     conformed = source.select(*(F.col(field.name).cast(field.dataType) for field in stored.schema))
-    return conformed.unionByName(stored.join(conformed.select(*keys), list(keys), "left_anti"))
+    if not is_full_copy:
+        return conformed.unionByName(stored.join(conformed.select(*keys), keys, "left_anti"))
+    missing = materialize(stored.select(*keys).join(conformed.select(*keys), keys, "left_anti"))
+    return conformed.unionByName(stored.join(missing, keys, "left_semi"))

@@ -13,7 +13,7 @@ from tillhouse.plans.models.staging import staged_order_lines, staged_orders
 from tillhouse.plans.publishing import record_checks
 from tillhouse.runtime import concurrently
 from tillhouse.schemas import API_ORDERS, CUSTOMERS, ORDER_LINES, PRODUCTS
-from tillhouse.sources.loads import Loads, read_loads
+from tillhouse.sources.loads import Loads, latest_date, read_loads
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -36,8 +36,8 @@ def merge_loads(
     mergeable = Loads.of_frame(accepted, dates)
 
     def merge(stored: DataFrame | None, day: date) -> DataFrame:
-        starts_afresh = full_refresh and day == min(dates)
-        return upsert(stored, stage(mergeable.on(day), day), [key], starts_afresh)
+        source, starts_afresh = stage(mergeable.on(day), day), full_refresh and day == min(dates)
+        return upsert(stored, source, [key], starts_afresh, is_full_copy=True)
 
     versions, _ = concurrently(
         warehouse.spark,

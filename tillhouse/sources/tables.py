@@ -52,9 +52,12 @@ class DatedTable:
         """
         dates = list(dates)
         old_files = self._sample_files(dates)
-        writer = _partition_writer(rows.where(F.col("dt").isin(dates)), "dt", "dynamic")
+        rows = rows.where(F.col("dt").isin(dates))
+        if len(dates) == 1:
+            # Unless it is a constant, Spark sorts each task's rows by the partition column.
+            rows = rows.withColumn("dt", F.lit(dates[0]))
         options = {"maxRecordsPerFile": rows_per_file, "ignoreNullFields": False}
-        writer.save(self.folder.path, self.file_format, **options)
+        _partition_writer(rows, "dt", "dynamic").save(self.folder.path, self.file_format, **options)
         # Spark replaces only the dates that received rows. Where an old file survived, the new
         # load was empty; a partitioned write of no rows leaves that date without data files.
         for day, name in old_files.items():
@@ -105,10 +108,11 @@ class VersionedTable:
     def advance(
         self, versions: Iterable[Version], step: Callable[[DataFrame | None, Version], DataFrame]
     ) -> dict[Version, DataFrame]:
-        """Write ``step(state before, version)`` as each of ``versions``, oldest first."""
-        written = {}
+        """Write ``step(state before, version)`` as each of consecutive ``versions`` in turn."""
+        written, state = {}, None
         for version in sorted(versions):
-            written[version] = self.write(step(self.before(version), version), version)
+            state = step(state if written else self.before(version), version)
+            state = written[version] = self.write(state, version)
         return written
 
     def read(self, as_of: Version | None = None) -> DataFrame:
