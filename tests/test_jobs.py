@@ -18,11 +18,10 @@ from tests.support import (
 from tillhouse.plans.ingestion.api_orders import ingest_api_orders
 from tillhouse.plans.ingestion.database import ingest_order_lines
 from tillhouse.plans.ingestion.raw_layer import rebuild_raw
-from tillhouse.plans.jobs.daily import DailyRun, open_sources
+from tillhouse.plans.jobs.daily import CHANGES_WITH, DailyRun, open_sources
 from tillhouse.plans.jobs.drills import rerun_idempotency_proof
 from tillhouse.plans.jobs.gated import gated_model_build
 from tillhouse.plans.models import marts
-from tillhouse.plans.models.declared_checks import STORED_MODELS
 from tillhouse.schemas import API_ORDERS, CUSTOMERS, ORDER_LINES, PRODUCTS, SALES_TABLES
 from tillhouse.sources.loads import read_loads
 from tillhouse.sources.warehouse import Warehouse
@@ -72,7 +71,7 @@ def backfilled(spark, sources):
 
 
 def contents(warehouse):
-    return {checks.model: tuples(warehouse.model(checks.model).read()) for checks in STORED_MODELS}
+    return {checks.model: tuples(warehouse.model(checks.model).read()) for checks in CHANGES_WITH}
 
 
 def test_backfill_keeps_state_and_reports_on_each_date(spark, backfilled):

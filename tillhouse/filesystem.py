@@ -23,6 +23,11 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    @property
+    def uri(self) -> str:
+        """The full address, for code that does not know Spark's default file system."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def names(self) -> Iterator[str]:
         """Yield the names directly inside the folder, fetching the listing as it is consumed."""
         path = self._hadoop_path(self.path)

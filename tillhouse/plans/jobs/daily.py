@@ -12,14 +12,27 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.filesystem import Folder
 from tillhouse.operators.checks import TableChecks
 from tillhouse.plans.ingestion.api_orders import load_api_orders
 from tillhouse.plans.ingestion.competitor_prices import load_competitor_prices, load_quotes
 from tillhouse.plans.ingestion.database import EXPECTED_ORDER_LINES, load_order_lines
 from tillhouse.plans.ingestion.raw_layer import LOAD_METRICS, land_and_load
-from tillhouse.plans.models import declared_checks, incremental, marts, staging
+from tillhouse.plans.jobs.progress import Progress
+from tillhouse.plans.models import incremental, marts, staging
 from tillhouse.plans.models.customer_history import advance_history
+from tillhouse.plans.models.declared_checks import (
+    CUSTOMER_HISTORY,
+    CUSTOMER_ID_BRIDGE,
+    DAILY_REVENUE_MART,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    FCT_API_ORDERS,
+    FCT_ORDER_LINES,
+    STG_API_ORDERS,
+    STG_CUSTOMERS,
+    STG_ORDER_LINES,
+    STG_PRODUCTS,
+)
 from tillhouse.plans.publishing import record_checks, store_report
 from tillhouse.runtime import concurrently, stack
 from tillhouse.schemas import (
@@ -40,37 +53,26 @@ from tillhouse.sources.warehouse import Warehouse
 
 SOURCES = (*RAW_TABLES, API_REQUESTS, PAGE_DOWNLOADS)
 
+_FETCHED_FROM = {API_ORDERS: API_REQUESTS, QUOTES: PAGE_DOWNLOADS}
+# Each stored model gets a new version whenever one of these tables has a load.
+CHANGES_WITH = {
+    STG_ORDER_LINES: (ORDER_LINES,),
+    STG_API_ORDERS: (API_ORDERS,),
+    CUSTOMER_HISTORY: (CUSTOMERS,),
+    DIM_CUSTOMER: (CUSTOMERS,),
+    DIM_PRODUCT: (PRODUCTS,),
+    FCT_ORDER_LINES: (ORDER_LINES,),
+    FCT_API_ORDERS: (API_ORDERS, CUSTOMERS, PRODUCTS),
+    DAILY_REVENUE_MART: SALES_TABLES,
+}
+# The models that are only views over one raw load.
 _VIEWS = {
-    declared_checks.STG_CUSTOMERS: (CUSTOMERS, staging.people),
-    declared_checks.CUSTOMER_ID_BRIDGE: (CUSTOMERS, staging.id_bridge),
-    declared_checks.STG_PRODUCTS: (PRODUCTS, partial(staging.typed, table=PRODUCTS)),
+    STG_CUSTOMERS: (CUSTOMERS, staging.people),
+    CUSTOMER_ID_BRIDGE: (CUSTOMERS, staging.id_bridge),
+    STG_PRODUCTS: (PRODUCTS, partial(staging.typed, table=PRODUCTS)),
 }
 
 
-class Progress:
-    """Marker files for the finished steps of a run.
-
-    An unfinished attempt is continued, skipping what it completed. After a finished one, the next
-    attempt starts from the beginning.
-    """
-
-    def __init__(self, folder: Folder, start_over: bool):
-        attempt = max(map(int, folder.names()), default=0)
-        if attempt == 0 or start_over or (folder / str(attempt)).holds("finished"):
-            attempt += 1
-        self._folder = folder / str(attempt)
-
-    def step(self, name: str, action: Callable[[], object]) -> None:
-        """Run ``action`` unless this attempt has already completed it."""
-        if not self._folder.holds(name):
-            action()
-            self._folder.mark(name)
-
-    def finish(self) -> None:
-        """Close the attempt."""
-        self._folder.mark("finished")
-
-
 class DailyRun:
     """The runs of one or more dates against a warehouse.
 
@@ -104,106 +106,60 @@ class DailyRun:
     def run(self) -> DataFrame:
         """Do every step that is still to be done, and return the last date's revenue mart.
 
-        Failed checks are recorded and logged, but stop nothing.
+        Failed checks are recorded and logged, but stop nothing. No mart needs the quotes, so an
+        error in scraping is raised only after the marts are up to date.
         """
-        self.load_sources()
-        self._together(self.merge_order_lines, self.merge_api_orders, self.extend_customer_history)
-        self.rebuild_marts()
-        self._progress.step("checks", self.run_checks)
+        self._together(self._update_sales, partial(self.load, QUOTES))
         self._progress.finish()
-        return self._model(declared_checks.DAILY_REVENUE_MART, self.dates[-1])
+        return self._model(DAILY_REVENUE_MART, self.dates[-1])
 
-    def load_sources(self) -> None:
-        """Land each source's rows and load them into its raw table."""
+    def load(self, *tables: InputTable) -> None:
+        """Land the rows of some raw tables and load them."""
         self._together(
-            *(partial(self._progress.step, t.name, partial(self._load, t)) for t in RAW_TABLES)
+            *(partial(self._progress.step, t.name, partial(self._load, t)) for t in tables)
         )
 
     def merge_order_lines(self) -> None:
         """Upsert the new order-line loads into their staging table."""
-
-        def merge() -> None:
-            inputs = [self._raw(table) for table in (ORDER_LINES, CUSTOMERS, PRODUCTS)]
-            dates = self._due_dates(declared_checks.STG_ORDER_LINES, ORDER_LINES)
-            incremental.merge_order_lines(self.warehouse, *inputs, dates, self.full_refresh)
-
-        self._progress.step(declared_checks.STG_ORDER_LINES.model, merge)
-
-    def merge_api_orders(self) -> None:
-        """Upsert the new API order loads into their staging table."""
-
-        def merge() -> None:
-            dates = self._due_dates(declared_checks.STG_API_ORDERS, API_ORDERS)
-            incremental.merge_api_orders(
-                self.warehouse, self._raw(API_ORDERS), dates, self.full_refresh
-            )
-
-        self._progress.step(declared_checks.STG_API_ORDERS.model, merge)
-
-    def extend_customer_history(self) -> None:
-        """Apply the new customer loads to the type-2 history."""
-
-        def extend() -> None:
-            dates = self._due_dates(declared_checks.CUSTOMER_HISTORY, CUSTOMERS)
-            advance_history(self.warehouse, self._raw(CUSTOMERS), dates)
-
-        self._progress.step(declared_checks.CUSTOMER_HISTORY.model, extend)
-
-    def rebuild_marts(self) -> None:
-        """Rebuild the dimensions and facts from the stateful tables, and then the mart."""
-        customers, products = self._raw(CUSTOMERS), self._raw(PRODUCTS)
-
-        def customer_dimension(day: date) -> DataFrame:
-            return marts.customer_dimension(self._model(declared_checks.CUSTOMER_HISTORY, day))
-
-        def product_dimension(day: date) -> DataFrame:
-            return marts.product_dimension(staging.typed(products.as_of(day), PRODUCTS))
-
-        def line_fact(day: date) -> DataFrame:
-            return marts.order_line_fact(self._model(declared_checks.STG_ORDER_LINES, day))
-
-        def order_fact(day: date) -> DataFrame:
-            orders = self._model(declared_checks.STG_API_ORDERS, day)
-            return marts.api_order_fact(orders, customers.as_of(day), products.as_of(day))
-
-        def mart(day: date) -> DataFrame:
-            return marts.mart_from_facts(
-                self._model(declared_checks.FCT_API_ORDERS, day),
-                self._model(declared_checks.FCT_ORDER_LINES, day),
-            )
-
-        self._together(
-            partial(self._rebuild, declared_checks.DIM_CUSTOMER, customer_dimension, CUSTOMERS),
-            partial(self._rebuild, declared_checks.DIM_PRODUCT, product_dimension, PRODUCTS),
-            partial(self._rebuild, declared_checks.FCT_ORDER_LINES, line_fact, ORDER_LINES),
-            partial(
-                self._rebuild,
-                declared_checks.FCT_API_ORDERS,
-                order_fact,
-                API_ORDERS,
-                CUSTOMERS,
-                PRODUCTS,
-            ),
-        )
-        self._rebuild(declared_checks.DAILY_REVENUE_MART, mart, *SALES_TABLES)
-
-    def run_checks(self) -> None:
-        """Test every model as of each date on which it changed, and report the mart's headline."""
-        tested = {checks: self._new_versions(checks) for checks in declared_checks.STORED_MODELS}
-        for checks, (table, view) in _VIEWS.items():
-            loads = self._raw(table)
-            tested[checks] = {day: view(loads.on(day)) for day in loads.dates if day in self.dates}
-        self._together(
-            *(partial(record_checks, self.warehouse, *model) for model in tested.items()),
-            partial(self._report_headlines, tested[declared_checks.DAILY_REVENUE_MART]),
-        )
+        inputs = map(self._raw, (ORDER_LINES, CUSTOMERS, PRODUCTS))
+        merge = partial(incremental.merge_order_lines, self.warehouse, *inputs)
+        self._advance(STG_ORDER_LINES, partial(merge, full_refresh=self.full_refresh))
+
+    def _update_sales(self) -> None:
+        self._together(self._update_from_database, self._update_from_api)
+        self._rebuild(FCT_API_ORDERS, marts.api_order_fact, STG_API_ORDERS, CUSTOMERS, PRODUCTS)
+        self._rebuild(DAILY_REVENUE_MART, marts.mart_from_facts, FCT_API_ORDERS, FCT_ORDER_LINES)
+        tests = partial(self._test, STG_API_ORDERS, FCT_API_ORDERS, DAILY_REVENUE_MART)
+        self._together(tests, self._report_headlines)
+
+    def _update_from_api(self) -> None:
+        self.load(API_ORDERS)
+        merge = partial(incremental.merge_api_orders, self.warehouse, self._raw(API_ORDERS))
+        self._advance(STG_API_ORDERS, partial(merge, full_refresh=self.full_refresh))
+
+    def _update_from_database(self) -> None:
+        self.load(CUSTOMERS, PRODUCTS, ORDER_LINES)
+        self._together(self._update_order_lines, self._update_customers, self._update_products)
+
+    def _update_order_lines(self) -> None:
+        self.merge_order_lines()
+        self._rebuild(FCT_ORDER_LINES, marts.order_line_fact, STG_ORDER_LINES)
+        self._test(STG_ORDER_LINES, FCT_ORDER_LINES)
+
+    def _update_customers(self) -> None:
+        extend = partial(advance_history, self.warehouse, self._raw(CUSTOMERS))
+        self._advance(CUSTOMER_HISTORY, extend)
+        self._rebuild(DIM_CUSTOMER, marts.customer_dimension, CUSTOMER_HISTORY)
+        self._test(STG_CUSTOMERS, CUSTOMER_ID_BRIDGE, CUSTOMER_HISTORY, DIM_CUSTOMER)
+
+    def _update_products(self) -> None:
+        self._rebuild(DIM_PRODUCT, marts.product_dimension, STG_PRODUCTS)
+        self._test(STG_PRODUCTS, DIM_PRODUCT)
 
     def _load(self, table: InputTable) -> None:
-        fetched_from = {API_ORDERS: API_REQUESTS, QUOTES: PAGE_DOWNLOADS}
-        ready_made, log = self.sources.get(table), self.sources.get(fetched_from.get(table))
-        supplied = [day for loads in (ready_made, log) if loads for day in loads.dates]
+        ready_made, log = self.sources.get(table), self.sources.get(_FETCHED_FROM.get(table))
         # A missing load is reported as an empty one, except before the source's first ever.
-        first = min([*supplied, *self.warehouse.raw(table).dates()], default=date.max)
+        first = self._first_load(table)
         dates = [day for day in self.dates if day >= first]
         if not dates or not (ready_made or log):
             return
@@ -219,40 +175,64 @@ class DailyRun:
         else:
             land_and_load(self.warehouse, table, rows, dates)
 
+    def _first_load(self, table: InputTable) -> date:
+        supplied = filter(None, map(self.sources.get, (table, _FETCHED_FROM.get(table))))
+        dates = [day for loads in supplied for day in loads.dates]
+        return min(dates + self.warehouse.raw(table).dates(), default=date.max)
+
+    def _advance(self, checks: TableChecks, write: Callable[[list[date]], object]) -> None:
+        """Have ``write`` make all versions of a model that follow its last one before this run.
+
+        Reloading an old date therefore also redoes the later versions that were built on it.
+        """
+        versions = self.warehouse.model(checks.model).versions()
+        loads = (day for table in CHANGES_WITH[checks] for day in self._raw(table).dates)
+        settled = max((day for day in versions if day < self.dates[0]), default=date.min)
+        due = {day for day in (*versions, *loads) if day > settled}
+        if settled == date.min:
+            # All models start on the same date, empty if need be, so that each finds its inputs.
+            due.add(min(self.dates[-1], *map(self._first_load, SALES_TABLES)))
+        self._progress.step(checks.model, partial(write, sorted(due)))
+
     def _rebuild(
-        self, checks: TableChecks, build: Callable[[date], DataFrame], *sources: InputTable
+        self, checks: TableChecks, build: Callable, *inputs: TableChecks | InputTable
     ) -> None:
         def write(day: date) -> None:
-            self.warehouse.model(checks.model).write(build(day), day)
+            rows = build(*(self._as_of(source, day) for source in inputs))
+            self.warehouse.model(checks.model).write(rows, day)
 
-        writes = [partial(write, day) for day in self._due_dates(checks, *sources)]
-        self._progress.step(checks.model, partial(self._together, *writes))
+        self._advance(checks, lambda dates: self._together(*(partial(write, d) for d in dates)))
 
-    def _report_headlines(self, versions: Mapping[date, DataFrame]) -> None:
-        if versions:
-            dated = (
-                marts.headline(mart).withColumn("dt", F.lit(day)) for day, mart in versions.items()
-            )
-            table = self.warehouse.audit("headline", declared_checks.DAILY_REVENUE_MART.model)
-            store_report(table, stack(dated), list(versions))
+    def _test(self, *models: TableChecks) -> None:
+        def test(checks: TableChecks) -> None:
+            record_checks(self.warehouse, checks, self._new_versions(checks))
 
-    def _due_dates(self, checks: TableChecks, *sources: InputTable) -> list[date]:
-        """The versions of a model to write: all that follow its last one before this run.
+        self._together(
+            *(partial(self._progress.step, f"{m.model}-tests", partial(test, m)) for m in models)
+        )
 
-        Reloading an old date therefore also redoes the later versions that were built on it.
-        """
-        versions = self.warehouse.model(checks.model).versions()
-        settled = max((day for day in versions if day < self.dates[0]), default=None)
-        changes = {*versions, *(day for table in sources for day in self._raw(table).dates)}
-        if settled is None:
-            # Every model starts with the first sales load, so that each finds its inputs.
-            loads = (day for table in SALES_TABLES for day in self._raw(table).dates)
-            return sorted({min([self.dates[-1], *loads]), *changes})
-        return sorted(day for day in changes if day > settled)
+    def _report_headlines(self) -> None:
+        versions = self._new_versions(DAILY_REVENUE_MART)
+        rows = [marts.headline(mart).withColumn("dt", F.lit(day)) for day, mart in versions.items()]
+        if rows:
+            table = self.warehouse.audit("headline", DAILY_REVENUE_MART.model)
+            store_report(table, stack(rows), list(versions))
 
     def _new_versions(self, checks: TableChecks) -> dict[date, DataFrame]:
-        versions = self.warehouse.model(checks.model).versions()
-        return {day: self._model(checks, day) for day in versions if day >= self.dates[0]}
+        if checks in _VIEWS:
+            dates = self._raw(_VIEWS[checks][0]).dates
+        else:
+            dates = self.warehouse.model(checks.model).versions()
+        return {day: self._as_of(checks, day) for day in dates if day >= self.dates[0]}
+
+    def _as_of(self, source: TableChecks | InputTable, day: date) -> DataFrame:
+        """A raw table, a view or a stored model as it stood on a date."""
+        if isinstance(source, InputTable):
+            return self._raw(source).as_of(day)
+        if source in _VIEWS:
+            table, view = _VIEWS[source]
+            return view(self._as_of(table, day))
+        return self._model(source, day)
 
     def _together(self, *actions: Callable[[], object]) -> None:
         concurrently(self.warehouse.spark, actions)
@@ -292,7 +272,7 @@ def load_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     """
     sources = open_sources(spark, data_dir, RAW_TABLES)
     warehouse = Warehouse(spark, warehouse_dir)
-    DailyRun(warehouse, sources, source_dates(sources), start_over=True).load_sources()
+    DailyRun(warehouse, sources, source_dates(sources), start_over=True).load(*RAW_TABLES)
     columns = (
         "tabela string, reported_rows bigint, loaded_rows bigint, strategies string,"
         " fallback_rows bigint, dt date"

@@ -42,7 +42,7 @@ def daily_run_resume(
         DailyRun(warehouse, sources, earlier).run()
 
     interrupted = DailyRun(warehouse, sources, [last])
-    interrupted.load_sources()
+    interrupted.load(*SALES_TABLES)
     interrupted.merge_order_lines()
 
     reopened = Warehouse(spark, warehouse.root.path)

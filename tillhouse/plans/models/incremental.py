@@ -32,6 +32,8 @@ def merge_loads(
     ``stage`` turns the rest of one date's load into the model's rows. With ``full_refresh``, the
     first of the dates starts from an empty table.
     """
+    if not dates:
+        return {}
     accepted, quarantined = screen_keys(loads, key, within=["dt"])
     mergeable = Loads.of_frame(accepted, dates)
 

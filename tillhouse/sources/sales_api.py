@@ -160,7 +160,7 @@ def pull_pages(
     """
     spark = shops.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, workers)
-    cooldowns = scratch_folder(spark, "cooldowns").path
+    cooldowns = scratch_folder(spark, "cooldowns").uri
     headers = {"Authorization": f"Bearer {token}"}
 
     def fetch_wave(pages: DataFrame, wave: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.times import epoch_micros
 from tillhouse.operators.merge import upsert
@@ -56,6 +56,18 @@ class ApiErrorWindows(StreamJob):
 
     name = "api_error_windows"
     source = API_REQUESTS
+    state_partitions = 8
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A query keeps the settings it starts with. Left alone, it would spread this small state
+        # over as many stores as the session has shuffle partitions, and commit each every batch.
+        settings, key = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = settings.get(key)
+        settings.set(key, self.state_partitions)
+        try:
+            return super().start(stream, every)
+        finally:
+            settings.set(key, usual)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         status = F.col("http_status")
