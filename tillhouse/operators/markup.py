@@ -31,7 +31,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _DIGIT = re.compile("[0-9]")
-_CHARACTERS_PER_BATCH = 16_000_000
+_CHARACTERS_PER_BATCH = 500_000
 
 
 @dataclass(slots=True, eq=False)

@@ -27,19 +27,22 @@ def screen_keys(rows: DataFrame, key: str, within: Sequence[str] = ()) -> Screen
     stored, so that Spark can see their size and pick out their rows with a broadcast if it fits.
     """
     keys = [*within, key]
-    has_key = F.col(key).isNotNull()
-    repeated = materialize(
-        rows.where(has_key).groupBy(*keys).count().where("count > 1").drop("count")
-    )
-    doubtful = rows.join(repeated, keys, "left_semi").unionByName(rows.where(~has_key))
-    variants = doubtful.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    conflicts = variants.groupBy(*keys).agg((F.sum("copies") > F.max("copies")).alias("_conflict"))
-    reason = F.when(~has_key, "null_key").when(F.col("_conflict"), "conflicting_key")
-    judged = skew_join(variants, conflicts, keys, "left")
-    judged = materialize(judged.select(*rows.columns, "copies", reason.alias("reason")))
-    single = rows.where(has_key).join(repeated, keys, "left_anti").select(*rows.columns)
+    # Null is matched like any other key, so that a single scan fetches all doubtful rows.
+    grouped_keys = [F.col(name).alias(f"_{name}") for name in keys]
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `_{name}`" for name in keys))
+    sizes = rows.groupBy(*grouped_keys).count()
+    doubtful = materialize(sizes.where(f"count > 1 OR `_{key}` IS NULL").drop("count"))
+
+    variants = rows.join(doubtful, same_key, "left_semi").groupBy(*rows.columns)
+    variants = variants.agg(F.count("*").alias("copies"))
+    disagree = F.sum("copies") > F.max("copies")
+    reason = F.when(F.count(key) == 0, "null_key").when(disagree, "conflicting_key")
+    reasons = variants.groupBy(*grouped_keys).agg(reason.alias("reason"))
+    judged = materialize(skew_join(variants, reasons, same_key).select(*variants.columns, "reason"))
+
     agreeing = judged.where("reason IS NULL").select(*rows.columns)
-    return Screened(single.union(agreeing), judged.where("reason IS NOT NULL"))
+    accepted = rows.join(doubtful, same_key, "left_anti").union(agreeing)
+    return Screened(accepted, judged.where("reason IS NOT NULL"))
 
 
 def upsert(

@@ -36,8 +36,9 @@ class DatedTable:
             if self.schema is None:
                 raise FileNotFoundError(f"nothing is stored in {self.folder.path}")
             return small_frame(spark, [], self.schema)
-        reader = spark.read.format(self.file_format).option("basePath", self.folder.path)
-        return reader.load([self._day(day).path for day in stored], schema=self.schema)
+        # Without FAILFAST, a damaged JSON line would load as a row of nulls.
+        reader = spark.read.options(basePath=self.folder.path, mode="FAILFAST")
+        return reader.load([self._day(day).path for day in stored], self.file_format, self.schema)
 
     def files(self, dates: Iterable[date]) -> DataFrame:
         """One row (path, dt) per data file of ``dates``."""
