@@ -1,12 +1,13 @@
+import random
 from collections import Counter
 
 import pytest
 
-from tests.slow_quotes import read_page
+from tests.slow_quotes import RULES, TreeBuilder, read_page
 from tests.support import assert_same_rows, data_set, run_sql, tuples
-from tillhouse.operators.markup import Layout, extract_records
+from tillhouse.operators.markup import Layout, Page, extract_records
 from tillhouse.plans.ingestion import competitor_prices
-from tillhouse.sources.price_pages import extract_quotes
+from tillhouse.sources.price_pages import LAYOUT_CHAIN, extract_quotes
 from tillhouse.sql_text import expand
 
 GOOD_DOWNLOADS = """
@@ -91,3 +92,40 @@ def test_broken_markup_neither_fails_nor_hangs(frame):
     repeated = ("<", "<a ", '<a b="', "<!--", "<script>", "<div>", "</p>", "<a b='c' =", "<b>x</i>")
     pages = frame([("<p>7</p>" + piece * 30_000,) for piece in repeated], "html string")
     assert tuples(extract_quotes(pages), "preco") == [(7.0,)] * len(repeated)
+    hostile = frame([(b"<p>\xff7</p>",), (b"<p>&#" + b"9" * 5000 + b";</p>",)], "html binary")
+    quotes = extract_quotes(hostile.selectExpr("string(html) AS html"))
+    assert tuples(quotes, "preco", "parser_strategy") == [(None, "nenhuma"), (7.0, "fallback")]
+
+
+def random_markup(draw, depth):
+    """Well-nested but otherwise awkward HTML."""
+    leaves = ["", " ", "7,5", "a (b)", "&nbsp;x&#32;", "&lt;p&gt;", "1 < 2", "&", "<!-- <p>3 -->"]
+    leaves += ["<br>", "<IMG alt='>' src=a/b/>", "<i/>", "<?x 4?>", "<Script a='>'>5<b></SCRIPT >"]
+    if depth == 0 or draw.random() < 0.25:
+        return draw.choice(leaves)
+    classes = [
+        "nome categoria\tpreco concorrente estoque",
+        "pc-cat pc-price pc-stock col-loja col-item col-valor col-disp",
+        "produto-row price-card comparativo",
+        "Nome price-cards",
+    ]
+    attributes = [f'class="{draw.choice(classes)}"', f"CLASS = '{draw.choice(classes)}'"]
+    attributes += ["id=tabela-precos", 'ID="price-grid"', "data-store", "data-product='a\"&amp;>'"]
+    tag = draw.choice(["tr", "TR", "tbody", "div"])
+    inside = "".join(random_markup(draw, depth - 1) for _ in range(draw.randrange(1, 3)))
+    return f"<{tag}\n{' '.join(draw.sample(attributes, 3))}>{inside}</{tag.lower()} >"
+
+
+def test_random_markup_is_read_as_the_standard_parser_reads_it():
+    draw, fitting = random.Random(1), Counter()
+    for _ in range(5000):
+        html = random_markup(draw, 5)
+        root, page = TreeBuilder(html).root, Page(html, {})
+        found = [(node.tag, node.attributes, page.text(node)) for node in page.elements]
+        wanted = [(node.tag, node.attributes, node.text) for node in root.below()]
+        assert found == [node for node in wanted if node[0] != "script"], html
+        for layout in LAYOUT_CHAIN:
+            shops = [record.get("concorrente") for record in layout.records(page)]
+            assert shops == [quote[3] for quote in RULES[layout.name](root)], html
+            fitting[layout.name] += bool(shops)
+    assert all(fitting.values())

@@ -14,6 +14,7 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # The elements that HTML defines as having no end tag.
@@ -21,6 +22,8 @@ VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
+# Markup is a comment, a whole script or style, a tag (group 2) or a declaration. Each may run to
+# the end of the page, and no quantifier gives back, so that a broken page cannot stall a task.
 _TAG_BODY = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -195,8 +198,11 @@ def extract_records(pages: DataFrame, layouts: Sequence[Layout | NumberGuess]) -
     added = pa.schema([("row_pos", pa.int32()), *((name, pa.string()) for name in texts)])
 
     def read(html: str, known_tags: dict) -> list[dict]:
-        possible = [layout for layout in layouts if html and layout.may_fit(html)]
-        page = Page(html, known_tags) if possible else None
+        try:
+            possible = [layout for layout in layouts if html and layout.may_fit(html)]
+            page = Page(html, known_tags) if possible else None
+        except ValueError:  # An entity whose number has thousands of digits.
+            possible = []
         for layout in possible:
             if records := layout.records(page):
                 for position, record in enumerate(records, 1):
@@ -220,7 +226,7 @@ def extract_records(pages: DataFrame, layouts: Sequence[Layout | NumberGuess]) -
     schema = StructType([pages.schema[name] for name in kept]).add("row_pos", "integer")
     for name in texts:
         schema.add(name, "string")
-    return pages.mapInArrow(extract, schema)
+    return pages.withColumn("html", F.make_valid_utf8("html")).mapInArrow(extract, schema)
 
 
 def _bounded_runs(found: Iterator[tuple[int, dict]]) -> Iterator[tuple[list[int], list[dict]]]:

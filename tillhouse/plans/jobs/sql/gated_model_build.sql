@@ -32,7 +32,8 @@ WITH runs AS (
     GROUP BY run_date
 ), orders AS (
     SELECT run_date, count(dt) AS n, count(dt) = count(DISTINCT pedido_id)
-        AND 0 = count(*) FILTER (status NOT IN ('pago', 'pendente', 'cancelado', 'reembolsado')) AS ok
+        AND 0 = count(*) FILTER (status NOT IN ('pago', 'pendente', 'cancelado', 'reembolsado'))
+        AS ok
     FROM runs
     LEFT JOIN raw_pedidos_api ON dt = order_dt
     GROUP BY run_date
@@ -46,7 +47,8 @@ WITH runs AS (
     FROM (
         SELECT DISTINCT dt AS run_date, sold_at::DATE AS data FROM ${typed_order_lines}
         UNION ALL
-        SELECT DISTINCT run_date, placed_at::DATE FROM runs JOIN ${typed_api_orders} ON dt = order_dt
+        SELECT DISTINCT run_date, placed_at::DATE
+        FROM runs JOIN ${typed_api_orders} ON dt = order_dt
     )
     GROUP BY run_date
 )

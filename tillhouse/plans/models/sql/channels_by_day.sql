@@ -4,7 +4,8 @@ WITH per_day AS (
         (count_if(fk_cliente_valido) * 20000 + n) // (2 * n) / 100 AS customers,
         (count_if(fk_produto_valido) * 20000 + n) // (2 * n) / 100 AS products
     FROM (
-        SELECT 'api' AS channel, data_pedido AS moment, receita, fk_cliente_valido, fk_produto_valido
+        SELECT 'api' AS channel, data_pedido AS moment, receita,
+            fk_cliente_valido, fk_produto_valido
         FROM api_fact
         UNION ALL
         SELECT 'itens', data_item, receita, fk_cliente_valido, fk_produto_valido

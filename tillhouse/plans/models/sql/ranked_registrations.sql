@@ -8,6 +8,7 @@ FROM (
     SELECT DISTINCT *,
         list_count([nome, email, cidade, estado, data_cadastro, segmento])::INT AS completude,
         CASE WHEN regexp_full_match(data_cadastro, '\d{4}-\d\d?-\d\d?')
-            AND data_cadastro NOT LIKE '0000%' THEN TRY_CAST(data_cadastro AS DATE) END AS registered
+            AND data_cadastro NOT LIKE '0000%'
+            THEN TRY_CAST(data_cadastro AS DATE) END AS registered
     FROM raw_clientes
 )

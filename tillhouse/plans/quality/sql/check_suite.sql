@@ -18,8 +18,8 @@ WITH keys (model, coluna, vals) AS (
         FROM ${stg_customers}
     UNION ALL SELECT 'historico_clientes', 'not_null_cpf', count(*) - count(cpf)
         FROM historico_clientes
-    UNION ALL SELECT 'stg_competitor_prices', 'not_null_produto_nome', count(*) - count(produto_nome)
-        FROM ${stg_competitor_prices}
+    UNION ALL SELECT 'stg_competitor_prices', 'not_null_produto_nome',
+        count(*) - count(produto_nome) FROM ${stg_competitor_prices}
     UNION ALL SELECT 'stg_competitor_prices', 'not_null_concorrente', count(*) - count(concorrente)
         FROM ${stg_competitor_prices}
     UNION ALL SELECT 'daily_revenue_mart', 'not_null_data', count(*) - count(data)

@@ -14,7 +14,8 @@ WITH sold AS (
 )
 SELECT channel, data, receita,
     sum(receita) OVER (by_day RANGE INTERVAL 6 DAY PRECEDING) AS receita_7d,
-    sum(receita) OVER (PARTITION BY channel, date_trunc('month', data) ORDER BY data) AS receita_mtd,
+    sum(receita) OVER (PARTITION BY channel, date_trunc('month', data) ORDER BY data)
+        AS receita_mtd,
     lag(receita, 7) OVER by_day AS receita_week_before
 FROM series
 WINDOW by_day AS (PARTITION BY channel ORDER BY data)

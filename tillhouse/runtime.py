@@ -49,8 +49,8 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in SESSION_SETTINGS.items():
         spark.conf.set(name, value)
     # Of a file that holds several loads, only some splits have the one that a query wants.
-    if spark.conf.get(_MIN_SPLITS, None) is None:
-        spark.conf.set(_MIN_SPLITS, _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)
+    splits = _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    spark.conf.set(_MIN_SPLITS, max(splits, int(spark.conf.get(_MIN_SPLITS, None) or 0)))
     return spark
 
 

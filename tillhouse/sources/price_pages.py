@@ -63,9 +63,13 @@ def download_pages(
     addresses: DataFrame,
     transport: http.Transport | None = None,
     policy: http.RetryPolicy = RETRY_POLICY,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Download each (dt, url) and return every attempt, as in ``schemas.PAGE_DOWNLOADS``."""
-    tasks = addresses.sparkSession.sparkContext.defaultParallelism
+    """Download each (dt, url) and return every attempt, as in ``schemas.PAGE_DOWNLOADS``.
+
+    ``tasks`` is the number of downloads under way at a time, by default one per core.
+    """
+    tasks = tasks or addresses.sparkSession.sparkContext.defaultParallelism
     # Addresses are tiny but slow to fetch; left to itself, Spark would put them in one task.
     requests = addresses.select("dt", "url").distinct().repartitionById(tasks, F.hash("dt", "url"))
     log = http.fetch(requests, policy, transport or http.Transport())

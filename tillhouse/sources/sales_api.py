@@ -151,15 +151,16 @@ def pull_pages(
     policy: http.RetryPolicy = RETRY_POLICY,
     workers: int = WORKERS_PER_SHOP,
     page_size: int = PAGE_SIZE,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Fetch every page of each shop (dt, pull_id, endpoint) and return the log of requests.
 
     Page 1 announces how many pages follow. These are fetched in waves of doubling size, and a
-    pull whose breaker has tripped is left out of later waves. At most ``workers`` tasks talk to
-    one shop at a time, and they share its ``Retry-After`` cooldown.
+    pull whose breaker has tripped is left out of later waves. Of the ``tasks``, by default one
+    per core, at most ``workers`` talk to the same shop, and they share its cooldown after a 429.
     """
     spark = shops.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, workers)
+    tasks = tasks or max(spark.sparkContext.defaultParallelism, workers)
     cooldowns = scratch_folder(spark, "cooldowns").uri
     headers = {"Authorization": f"Bearer {token}"}
 

@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.runtime import small_frame
+from tillhouse.runtime import materialize, small_frame
 
 CHUNK_ROWS = 50_000
+
+# Beyond this many chunks, a task reads several, one after the other.
+_MAX_TASKS = 20_000
 _GREATEST_ROWID = 2**63 - 1
 
 
@@ -54,8 +57,8 @@ def read_sqlite(
             yield pa.record_batch(arrays, schema=arrow_schema)
 
     files = small_frame(spark, [(_file_uri(path),) for path in paths], "path string")
-    chunks = files.mapInArrow(plan, "path string, first bigint, last bigint")
-    return chunks.repartition(spark.sparkContext.defaultParallelism).mapInArrow(read, schema)
+    chunks = materialize(files.mapInArrow(plan, "path string, first bigint, last bigint"))
+    return chunks.repartition(min(chunks.count(), _MAX_TASKS) or 1).mapInArrow(read, schema)
 
 
 def chunk_ranges(path: str, table: str, chunk_rows: int) -> Iterator[tuple[int, int]]:
