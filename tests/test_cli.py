@@ -11,7 +11,7 @@ from tests.support import tuples, write_inputs
 from tillhouse import cli
 from tillhouse.plans.ingestion import live
 from tillhouse.plans.ingestion.database import DATABASE_TABLES
-from tillhouse.schemas import PAGE_DOWNLOADS, SCRAPED_QUOTES
+from tillhouse.schemas import ORDER_LINES, PAGE_DOWNLOADS, SCRAPED_QUOTES
 from tillhouse.sources.http import Response
 
 
@@ -49,6 +49,37 @@ def test_daily_run_from_live_sources(warehouse, tmp_path, monkeypatch):
     assert tuples(warehouse.raw(PAGE_DOWNLOADS).read(), "html") == [(PAGES[0],)]
 
 
+def test_scraping_alone_warns_and_alerts_and_can_be_rebuilt(warehouse, monkeypatch, caplog, capsys):
+    web = ScriptedTransport({"new": [Response(200, None, "<p>R$ 5</p>")]}, Response(200, None, ""))
+    download_pages = live.download_pages
+    monkeypatch.setattr(live, "download_pages", lambda addresses: download_pages(addresses, web))
+    cli.main(["scrape", "--warehouse", warehouse.root.path, "--page", "new", "blank"])
+    logged = {(record.levelname, record.getMessage().split(": ")[1]) for record in caplog.records}
+    assert ("WARNING", "check_fallback_quotes found 1") in logged
+    assert ("ERROR", "check_rejected_pages found 1") in logged
+
+    loaded = tuples(warehouse.raw(SCRAPED_QUOTES).read())
+    capsys.readouterr()
+    cli.main(["rebuild-raw", "--warehouse", warehouse.root.path])
+    assert SCRAPED_QUOTES.name in capsys.readouterr().out
+    assert tuples(warehouse.raw(SCRAPED_QUOTES).read()) == loaded
+
+
+def test_stream_reads_a_dated_landing_folder(frame, warehouse):
+    day = date(2026, 3, 2)
+    landing = warehouse.landing(ORDER_LINES)
+    landing.replace(frame([(1, 1, 1, 1, "2026-03-01", 2, 1.5, day)], ORDER_LINES.schema), [day])
+    folders = ["--inbox", landing.folder.path, "--warehouse", warehouse.root.path]
+    cli.main(["stream", "daily_line_revenue", *folders])
+    totals = cli.STREAM_JOBS["daily_line_revenue"](warehouse).result()
+    assert tuples(totals) == [(date(2026, 3, 1), 1, 3)]
+
+
+def test_daily_run_needs_a_source(tmp_path):
+    with pytest.raises(SystemExit, match="no source"):
+        cli.main(["daily", "--warehouse", str(tmp_path), "--data", str(tmp_path)])
+
+
 def test_query_writes_its_result(spark, odd_dir, tmp_path):
     cli.main(["query", "check_row_count", "--data", odd_dir, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 6

@@ -28,6 +28,7 @@ def test_changes_and_reversals_open_versions_however_loads_are_batched(frame):
     started = history.extend_history(None, sightings.where("note = '1'"), "key", ["city"])
     continued = history.extend_history(started, sightings.where("note > '1'"), "key", ["city"])
     assert tuples(continued) == expected
+    assert tuples(history.extend_history(continued, sightings, "key", ["city"])) == expected
 
 
 def test_snapshot_copes_with_two_open_versions_and_is_repeatable(frame):

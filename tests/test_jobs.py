@@ -22,6 +22,7 @@ from tillhouse.plans.jobs.daily import CHANGES_WITH, DailyRun, open_sources
 from tillhouse.plans.jobs.drills import rerun_idempotency_proof
 from tillhouse.plans.jobs.gated import gated_model_build
 from tillhouse.plans.models import marts
+from tillhouse.plans.models.incremental import merge_loads
 from tillhouse.schemas import API_ORDERS, CUSTOMERS, ORDER_LINES, PRODUCTS, SALES_TABLES
 from tillhouse.sources.loads import read_loads
 from tillhouse.sources.warehouse import Warehouse
@@ -115,6 +116,23 @@ def test_reloading_an_old_date_redoes_what_was_built_on_it(spark, sources, wareh
     assert warehouse.model("fct_order_lines").read(MONDAY).isEmpty()
 
 
+def test_merge_quarantines_bad_keys_and_can_start_afresh(frame, warehouse):
+    rows = [(1, "old", MONDAY), (2, "old", MONDAY), (3, "new", TUESDAY)]
+    rows += [(2, "this", TUESDAY), (2, "that", TUESDAY), (None, "new", TUESDAY)]
+    loads = frame(rows, "id int, note string, dt date")
+
+    def merge(day, full_refresh=False):
+        load = loads.where(loads.dt == day)
+        stored = merge_loads(warehouse, "notes", load, "id", lambda r, _: r, [day], full_refresh)
+        return tuples(stored[day])
+
+    assert merge(MONDAY) == [(1, "old"), (2, "old")]
+    assert merge(TUESDAY) == [(1, "old"), (2, "old"), (3, "new")]
+    assert merge(TUESDAY, full_refresh=True) == [(3, "new")]
+    set_aside = tuples(warehouse.quarantine("notes").read(), "id", "reason")
+    assert set_aside == [(None, "null_key"), (2, "conflicting_key"), (2, "conflicting_key")]
+
+
 def test_gated_build_stops_below_a_failed_test(spark, warehouse, tmp_path):
     repeated_line = SHOP[ORDER_LINES] + SHOP[ORDER_LINES][-1:]
     data_dir = write_inputs(tmp_path / "shop", SHOP | {ORDER_LINES: repeated_line})

@@ -12,11 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import plans, schemas
+from tillhouse.filesystem import Folder
 from tillhouse.plans.ingestion import live
 from tillhouse.plans.ingestion.competitor_prices import load_competitor_prices
 from tillhouse.plans.ingestion.database import DATABASE_TABLES, EXPECTED_ORDER_LINES, extract_table
 from tillhouse.plans.ingestion.raw_layer import rebuild_raw
-from tillhouse.plans.jobs.daily import DailyRun, open_sources, source_dates
+from tillhouse.plans.jobs.daily import SOURCES, DailyRun, open_sources, source_dates
 from tillhouse.plans.models.marts import headline
 from tillhouse.runtime import build_session
 from tillhouse.sources.sqlite import CHUNK_ROWS
@@ -68,13 +69,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse, run_date = Warehouse(spark, options.warehouse), options.date or date.today()
-    sources = open_sources(spark, options.data) if options.data else {}
+    sources = _recorded_sources(spark, options.data) if options.data else {}
     for table in DATABASE_TABLES if options.database else ():
         sources[table] = extract_table(spark, options.database, table, run_date)
     if options.api:
         sources[schemas.API_REQUESTS] = live.pulls(warehouse, options.api, _api_token(), run_date)
     if options.page:
         sources[schemas.PAGE_DOWNLOADS] = live.downloads(warehouse, options.page, run_date)
+    if not sources:
+        raise SystemExit("no source to load: give --database, --api, --page or --data")
     run = DailyRun(
         warehouse,
         sources,
@@ -116,6 +119,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(options.output)
 
 
+def _recorded_sources(spark: SparkSession, data_dir: str) -> dict:
+    present = [table for table in SOURCES if Folder(spark, data_dir).holds(table.file_name)]
+    return open_sources(spark, data_dir, present)
+
+
 def _api_token() -> str:
     if not os.environ.get(TOKEN_VARIABLE):
         raise SystemExit(f"set {TOKEN_VARIABLE} to the sales API's bearer token")

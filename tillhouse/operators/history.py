@@ -9,6 +9,7 @@ from tillhouse.functions.times import epoch_micros
 from tillhouse.operators.periods import join_periods, with_period
 from tillhouse.operators.running import running_sum
 from tillhouse.operators.skew import skew_join
+from tillhouse.runtime import stack
 
 # What an open version's end is read as when versions are compared.
 END_OF_TIME = "9999-12-31 00:00:00"
@@ -26,11 +27,19 @@ def extend_history(
 
     ``sightings`` has one row per key and load, with the load's time in ``valid_from``, so the
     number of loads bounds each window. A sighting opens a version, and closes the one before it,
-    if a ``tracked`` column differs from the previous sighting. Absence closes nothing.
+    if a ``tracked`` column differs from the previous sighting. Absence closes nothing. A sighting
+    that is not later than its key's open version is ignored, so a load may be sent twice.
     """
-    if history is not None:
-        sightings = sightings.unionByName(open_versions(history).drop("valid_to"))
     in_order = Window.partitionBy(key).orderBy("valid_from")
+    if history is not None:
+        current = open_versions(history).drop("valid_to").withColumn("_stored", F.lit(True))
+        from_now_on = in_order.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+        sightings = (
+            stack([sightings, current])
+            .withColumn("_superseded", F.max("_stored").over(from_now_on))
+            .where("_stored OR _superseded IS NULL")
+            .drop("_stored", "_superseded")
+        )
     state = F.struct(*tracked)
     versions = (
         sightings.withColumn("_same", state.eqNullSafe(F.lag(state).over(in_order)))
@@ -67,8 +76,7 @@ def apply_snapshot(
         .withColumn(version_id, F.monotonically_increasing_id() + greatest_id + 1)
         .withColumn("valid_from", run_time)
     )
-    kept = _closed_versions(history).unionByName(updated)
-    return kept.unionByName(opened, allowMissingColumns=True)
+    return stack([_closed_versions(history), updated, opened])
 
 
 def overlapping_versions(history: DataFrame, key: str) -> DataFrame:

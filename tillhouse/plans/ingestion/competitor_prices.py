@@ -44,7 +44,7 @@ def load_competitor_prices(
         warehouse.spark,
         [
             partial(load_quotes, warehouse, quotes, dates, rejected),
-            partial(warehouse.quarantine("rejected_pages").replace, rejected, dates),
+            partial(warehouse.quarantine("rejected_pages").replace_compactly, rejected, dates),
         ],
     )
     return metrics

@@ -58,10 +58,8 @@ def check_not_null(
     warehouse = Warehouse(spark, warehouse_dir)
     counts, writes = [], []
     for table, loads in zip(RAW_TABLES, read_loads(spark, data_dir, *RAW_TABLES)):
-        quarantine = warehouse.quarantine(table.name)
-        writes.append(
-            partial(quarantine.replace, rows_with_nulls(loads.rows, table.required), loads.dates)
-        )
+        set_aside = warehouse.quarantine(table.name).replace_compactly
+        writes.append(partial(set_aside, rows_with_nulls(loads.rows, table.required), loads.dates))
         nulls = (F.count_if(F.col(name).isNull()).alias(name) for name in table.required)
         per_load = loads.rows.groupBy("dt").agg(F.count("*").alias("row_count"), *nulls)
         per_column = per_load.unpivot(

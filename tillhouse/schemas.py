@@ -12,6 +12,11 @@ class InputTable:
     required: tuple[str, ...] = ()
     landing_format: str = "parquet"
 
+    @property
+    def file_name(self) -> str:
+        """The name of the table's file, or folder of files, inside a folder of inputs."""
+        return f"{self.name}.parquet"
+
     @property
     def columns(self) -> list[str]:
         """The column names, in order."""

@@ -85,7 +85,7 @@ class Loads:
 def read_table(spark: SparkSession, data_dir: str, table: InputTable) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     reader = configure(spark).read.schema(table.schema)
-    return reader.parquet(table_folder(Folder(spark, data_dir), table).path)
+    return reader.parquet(f"{data_dir}/{table.file_name}")
 
 
 def read_loads(spark: SparkSession, data_dir: str, *tables: InputTable) -> list[Loads]:
@@ -96,7 +96,7 @@ def read_loads(spark: SparkSession, data_dir: str, *tables: InputTable) -> list[
     """
     parent = Folder(configure(spark), data_dir)
     opened = {
-        table: Loads.of_table(DatedTable(table_folder(parent, table), table.schema))
+        table: Loads.of_table(DatedTable(parent / table.file_name, table.schema))
         for table in tables
     }
     flat = {
@@ -124,8 +124,3 @@ def on_other_dates(rows: DataFrame, preferred: DataFrame) -> DataFrame:
 def latest_date(*tables: Loads) -> date:
     """The date that a result built from these tables is current as of; today if they are empty."""
     return max((day for loads in tables for day in loads.dates), default=date.today())
-
-
-def table_folder(parent: Folder, table: InputTable) -> Folder:
-    """Where a table lies inside a folder of inputs."""
-    return parent / f"{table.name}.parquet"

@@ -65,6 +65,10 @@ class DatedTable:
             if self._day(day).holds(name):
                 _partition_writer(rows.limit(0), "dt", "static").parquet(self._day(day).path)
 
+    def replace_compactly(self, rows: DataFrame, dates: Iterable[date]) -> None:
+        """``replace`` for a thin selection from a large scan, which would leave a file per task."""
+        self.replace(rows.hint("rebalance", "dt"), dates)
+
     def _day(self, day: date) -> Folder:
         return self.folder / f"dt={day}"
 

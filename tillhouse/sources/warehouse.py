@@ -5,7 +5,6 @@ from pyspark.sql import SparkSession
 from tillhouse.filesystem import Folder
 from tillhouse.runtime import configure, scratch_folder
 from tillhouse.schemas import InputTable
-from tillhouse.sources.loads import table_folder
 from tillhouse.sources.tables import DatedTable, VersionedTable
 
 
@@ -27,7 +26,7 @@ class Warehouse:
 
     def raw(self, table: InputTable) -> DatedTable:
         """A source's loads as Parquet."""
-        return DatedTable(table_folder(self.root / "raw", table), table.schema)
+        return DatedTable(self.root / "raw" / table.file_name, table.schema)
 
     def model(self, name: str) -> VersionedTable:
         """A staging table, the customer history, a dimension, a fact or a mart, by run date."""

@@ -11,7 +11,8 @@ class CustomerHistory(StreamJob):
     """Extends the type-2 customer history whenever loads land.
 
     Loads must appear whole, for example by renaming a finished folder into the inbox, and in date
-    order. A batch may hold several of them: each still leaves its own versions.
+    order. A batch may hold several of them: each still leaves its own versions. A load that lands
+    a second time changes nothing.
     """
 
     name = "customer_history"

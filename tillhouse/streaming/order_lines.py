@@ -9,7 +9,7 @@ from tillhouse.functions.times import day_of
 from tillhouse.operators.dedup import best_rows, greatest_first
 from tillhouse.plans.models.staging import typed
 from tillhouse.schemas import ORDER_LINES
-from tillhouse.sources.loads import read_table, table_folder
+from tillhouse.sources.loads import read_table
 from tillhouse.streaming.runner import StreamJob
 
 
@@ -24,7 +24,7 @@ class RawLineLoad(StreamJob):
     source = ORDER_LINES
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        path = table_folder(self.folder, ORDER_LINES).path
+        path = (self.folder / ORDER_LINES.file_name).path
         return stream.writeStream.format("parquet").partitionBy("dt").option("path", path)
 
     def result(self) -> DataFrame:
