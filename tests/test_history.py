@@ -42,6 +42,8 @@ def test_snapshot_copes_with_two_open_versions_and_is_repeatable(frame):
     *kept, (new_id, *opened) = tuples(once)
     assert kept == [(1, "a", "X", FIRST, THIRD), rows[2], rows[1]]
     assert new_id > 7 and opened == ["b", "X", THIRD, None]
+    taken = stored.union(frame([(new_id, "z", "X", FIRST, None)], stored.schema))
+    assert len(set(tuples(history.apply_snapshot(taken, *arguments), "id"))) == 5
     stored_again = frame(once.collect(), once.schema)
     assert tuples(history.apply_snapshot(stored_again, *arguments)) == tuples(stored_again)
 

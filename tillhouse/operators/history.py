@@ -1,6 +1,7 @@
 """Type-2 history: one row per version of a key, valid from ``valid_from`` up to ``valid_to``."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,20 +63,16 @@ def apply_snapshot(
 
     Every open version that differs from the source closes at ``run_time``, and a new one opens
     unless an equal one is still open. All stored rows stay, overlaps and repeats included. New
-    versions get distinct values of ``version_id`` above the stored ones.
+    versions get distinct, unused values of ``version_id``, the same ones on every rerun.
     """
     states = source.select(key, F.struct(*tracked).alias("_state"))
     compared = skew_join(open_versions(history), states, key, "left")
     same = F.struct(*tracked) == F.col("_state")
     updated = compared.withColumn("valid_to", F.when(~same, run_time)).drop("_state")
 
-    greatest_id = history.agg(F.max(version_id)).first()[0] or 0
-    opened = (
-        source.join(compared.where(same).select(key).distinct(), key, "left_anti")
-        .sortWithinPartitions(key)  # A retried task must number its rows the same way.
-        .withColumn(version_id, F.monotonically_increasing_id() + greatest_id + 1)
-        .withColumn("valid_from", run_time)
-    )
+    new_id = _unused_ids(history.select(version_id), source.select(key).distinct(), run_time)
+    opened = source.join(compared.where(same).select(key).distinct(), key, "left_anti")
+    opened = opened.withColumns({version_id: new_id, "valid_from": run_time})
     return stack([_closed_versions(history), updated, opened])
 
 
@@ -120,6 +117,17 @@ def count_overlaps(
     return swept.groupBy(*by).agg(F.expr("sum(starts * (under_way - opens)) AS failures"))
 
 
+def _unused_ids(stored_ids: DataFrame, keys: DataFrame, run_time: Column) -> Column:
+    """A hash of key and time, salted again in the rare case that any two ids would collide."""
+    for salt in count():
+        new_id = F.shiftrightunsigned(F.xxhash64(*keys.columns, run_time, F.lit(salt)), 1)
+        claims = keys.select(new_id.alias("id"), F.lit(True).alias("is_new"))
+        claims = claims.union(stored_ids.withColumn("is_new", F.lit(False))).groupBy("id")
+        contested = claims.agg((F.bool_or("is_new") & (F.count("*") > 1)).alias("collides"))
+        if contested.where("collides").isEmpty():
+            return new_id
+
+
 def _closed_versions(history: DataFrame) -> DataFrame:
     return history.where(F.col("valid_to").isNotNull())
 

@@ -55,10 +55,20 @@ def daily_timeline(rows: DataFrame, key: str, day: str) -> DataFrame:
 
     There must be one row per key and day, so the calendar bounds the size of a window.
     """
-    start = F.unix_date(day)
-    held = with_period(rows, start, F.lead(start).over(Window.partitionBy(key).orderBy(day)))
-    first_days = rows.groupBy(key).agg(F.min(day).alias(day))
-    return materialize(stack([held, with_period(first_days, F.lit(None), start).drop(day)]))
+    start, by_day = F.unix_date(day), Window.partitionBy(key).orderBy(day)
+    linked = rows.withColumns(
+        {"_previous": F.lag(start).over(by_day), "_next": F.lead(start).over(by_day)}
+    )
+    # A key's first row also yields the time before it, in which nothing holds yet.
+    parts = F.when(F.isnull("_previous"), F.lit([True, False])).otherwise(F.lit([True]))
+    holds = F.col("_holds")
+    periods = with_period(
+        linked.withColumn("_holds", F.explode(parts)),
+        F.when(holds, start),
+        F.when(holds, F.col("_next")).otherwise(start),
+    )
+    values = (F.when(holds, F.col(name)).alias(name) for name in rows.columns if name != key)
+    return materialize(periods.select(key, "period_start", "period_end", *values))
 
 
 def flatten_periods(periods: DataFrame, key: str, value: str) -> DataFrame:

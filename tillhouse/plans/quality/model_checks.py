@@ -50,7 +50,7 @@ def check_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     inputs = customers, products, lines, orders, quotes = read_loads(spark, data_dir, *RAW_TABLES)
     masters = customers.newest(), products.newest()
     # The orphan rate judges a load by the master data of its own day, not by any later.
-    masters_then = (master.as_of(latest_date(lines)) for master in (customers, products))
+    masters_then = customers.as_of(latest_date(lines)), products.as_of(latest_date(lines))
     catalogue = staging.typed(products.newest(), PRODUCTS)
     models = {
         declared_checks.DAILY_REVENUE_MART: lambda: marts.mart_from_loads(

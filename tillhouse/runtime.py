@@ -35,7 +35,7 @@ def build_session(app_name: str = "tillhouse", settings: dict | None = None) ->
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
-        # Recording the Python call site of every column expression triples plan-building time.
+        # Recording the Python call site of every column expression slows down building a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A daily run generates several hundred classes; the default cache would recompile them.
         "spark.sql.codegen.cache.maxEntries": "5000",
