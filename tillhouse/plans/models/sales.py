@@ -3,6 +3,9 @@
 It holds the same rows as the facts, with the sale day in ``data``. Prices stay doubles until
 ``revenue`` adds them up exactly, which spares every row a decimal. The channels are different
 sales whose order numbers collide by chance, so they are never matched by id.
+
+Spark would push a filter on ``data`` down to the scan and parse every time twice. Queries that
+leave out undated sales therefore aggregate first, and drop the group whose ``count(data)`` is 0.
 """
 
 from pyspark.sql import Column, DataFrame

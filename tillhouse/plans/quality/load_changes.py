@@ -1,6 +1,6 @@
 """What changed from one full copy of the order lines to the next."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
@@ -33,27 +33,23 @@ def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = (
         line_sales(lines.rows)
         .groupBy(F.col("dt").alias("load"), "data")
-        .agg(F.count("data").alias("rows"), revenue().alias("receita"))
-        .where("rows > 0")
+        .agg(F.count("*").alias("rows"), revenue().alias("receita"))
     )
     # Each load is the later side of one comparison and the earlier side of the next.
     sides = lines.successions().withColumn("load", F.explode(F.array("previous_dt", "dt")))
-    figures = {
-        f"{figure}_{side}": F.sum(F.when(F.col("load") == F.col(load), F.col(figure)))
-        for figure in ("rows", "receita")
-        for side, load in (("before", "previous_dt"), ("after", "dt"))
-    }
+
+    def in_load(load: str, figure: str) -> Column:
+        return F.sum(F.when(F.col("load") == F.col(load), F.col(figure)))
+
     return (
         daily.join(F.broadcast(sides), "load")
+        .where("coalesce(data, previous_dt) < previous_dt")
         .groupBy("dt", "data", "previous_dt")
         .agg(
-            *(
-                F.coalesce(figures[name], F.lit(0)).alias(name)
-                for name in ("rows_before", "rows_after")
-            ),
-            *(or_zero(figures[name]).alias(name) for name in ("receita_before", "receita_after")),
-        )
-        .where(
-            "data < previous_dt AND (rows_before != rows_after OR receita_before != receita_after)"
+            F.zeroifnull(in_load("previous_dt", "rows")).alias("rows_before"),
+            F.zeroifnull(in_load("dt", "rows")).alias("rows_after"),
+            or_zero(in_load("previous_dt", "receita")).alias("receita_before"),
+            or_zero(in_load("dt", "receita")).alias("receita_after"),
         )
+        .where("rows_before != rows_after OR receita_before != receita_after")
     )
