@@ -50,13 +50,16 @@ def test_daily_run_from_live_sources(warehouse, tmp_path, monkeypatch):
 
 
 def test_scraping_alone_warns_and_alerts_and_can_be_rebuilt(warehouse, monkeypatch, caplog, capsys):
-    web = ScriptedTransport({"new": [Response(200, None, "<p>R$ 5</p>")]}, Response(200, None, ""))
+    web = ScriptedTransport(
+        {"new": [Response(200, None, "<p>R$ 5</p>")], "blank": [Response(200, None, "")]}
+    )
     download_pages = live.download_pages
     monkeypatch.setattr(live, "download_pages", lambda addresses: download_pages(addresses, web))
-    cli.main(["scrape", "--warehouse", warehouse.root.path, "--page", "new", "blank"])
+    cli.main(["scrape", "--warehouse", warehouse.root.path, "--page", "new", "blank", "gone"])
     logged = {(record.levelname, record.getMessage().split(": ")[1]) for record in caplog.records}
     assert ("WARNING", "check_fallback_quotes found 1") in logged
     assert ("ERROR", "check_rejected_pages found 1") in logged
+    assert ("ERROR", "check_failed_downloads found 1") in logged
 
     loaded = tuples(warehouse.raw(SCRAPED_QUOTES).read())
     capsys.readouterr()

@@ -112,15 +112,15 @@ def test_transport_turns_answers_and_failures_into_responses(monkeypatch):
         for path in ("fine", "busy", "down")
     ]
     assert answers == [Response(200, None, "pá"), Response(429, 7, "later"), Response(None)]
-    with pytest.raises(ValueError):
-        http.Transport().get("file:///orders.json", {})
+    for address in ("file:///orders.json", "no address"):
+        assert http.Transport().get(address, {"Authorization": TOKEN}) == Response(None)
 
 
 def test_only_one_whole_json_object_is_a_good_page(frame):
     good = ["{}", ' \n{"a": 1, "a": 2}\t', '{"data": "]"}']
-    bad = [
-        None, "", "[]", "1", "{", "{} x", "{}{}", "{},0", "{}]", "{},0]", "{'a': 1}", '{"a": NaN}'
-    ]
+    # Deliberately corrupted bodies, made up for the test.
+    bad = [None, "", "[]", "1", "{", "{'a': 1}", '{"a": NaN}']
+    bad += ["{} x", "{}{}", "{},0", "{}]", "{},0]"]
     rows = [(n, 1, DAY, n, NOON, NOON, 200, None, body) for n, body in enumerate(good + bad)]
     outcomes = sales_api.page_outcomes(frame(rows, API_REQUESTS.schema))
     assert [

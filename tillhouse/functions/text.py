@@ -15,6 +15,7 @@ UNKNOWN = "(desconhecido)"
 
 # Unicode white space, no-break space included, as Python's str.strip understands it.
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+# One line of text, white space, and a final parenthesized group with no parentheses inside.
 _NAME_THEN_LABEL = rf"\A([^\n]*){_SPACE}\(([^()]+)\)\z"
 
 

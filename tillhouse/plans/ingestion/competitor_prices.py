@@ -11,7 +11,7 @@ from tillhouse.operators.checks import WARN
 from tillhouse.operators.markup import Layout, NumberGuess
 from tillhouse.plans.ingestion.raw_layer import LoadCheck, land_and_load
 from tillhouse.plans.models.staging import is_fallback
-from tillhouse.runtime import concurrently, materialize, spread, stack
+from tillhouse.runtime import concurrently, labelled, materialize, spread, stack
 from tillhouse.schemas import PAGE_DOWNLOADS, QUOTES, SCRAPED_QUOTES
 from tillhouse.sources import price_pages
 from tillhouse.sources.loads import on_other_dates, read_loads, read_table
@@ -21,6 +21,7 @@ _REJECTED_COLUMNS = ("fetch_id", "url", "parser_strategy", "html", "dt")
 _CHECKS = (
     LoadCheck("check_fallback_quotes", lambda load: load.fallback_rows, WARN),
     LoadCheck("check_rejected_pages", lambda load: load.rejected_pages),
+    LoadCheck("check_failed_downloads", lambda load: load.failed_downloads),
 )
 
 
@@ -32,18 +33,21 @@ def load_competitor_prices(
 ) -> DataFrame:
     """Load the quotes in ``downloads``, those of ``dates``, and return the load metrics.
 
-    A page that yields nothing is quarantined with its HTML and fails a check, but does not stop
-    the others. A date that gets no quote takes its rows from ``otherwise``.
+    A page that never arrived, or that yields nothing, fails a check but does not stop the others;
+    the latter is quarantined with its HTML. A date without quotes takes those of ``otherwise``.
     """
-    parsed = materialize(price_pages.extract_quotes(price_pages.daily_pages(downloads)))
+    decided = materialize(price_pages.deciding_downloads(downloads))
+    parsed = materialize(price_pages.extract_quotes(price_pages.daily_pages(downloads, decided)))
     quotes = parsed.where("row_pos IS NOT NULL")
     rejected = parsed.where("row_pos IS NULL").select(*_REJECTED_COLUMNS)
+    failed = decided.where("NOT ok")
+    lost = stack([labelled(rejected, loss="rejected"), labelled(failed, loss="not_downloaded")])
     if otherwise is not None:
         quotes = stack([quotes, spread(on_other_dates(otherwise, quotes), "dt")])
     metrics, _ = concurrently(
         warehouse.spark,
         [
-            partial(load_quotes, warehouse, quotes, dates, rejected),
+            partial(load_quotes, warehouse, quotes, dates, lost),
             partial(warehouse.quarantine("rejected_pages").replace_compactly, rejected, dates),
         ],
     )
@@ -54,21 +58,21 @@ def load_quotes(
     warehouse: Warehouse,
     quotes: DataFrame,
     dates: Sequence[date],
-    rejected_pages: DataFrame | None = None,
+    lost_pages: DataFrame | None = None,
 ) -> DataFrame:
-    """Land and load extracted quotes, reporting which parsers made them; return the metrics."""
-    outcomes = [quotes.withColumn("rejected", F.lit(False))]
-    if rejected_pages is not None:
-        outcomes.append(rejected_pages.withColumn("rejected", F.lit(True)))
-    report = (
-        stack(outcomes)
-        .groupBy("dt")
-        .agg(
-            F.count_if(~F.col("rejected")).alias("reported_rows"),
-            F.array_join(F.sort_array(F.collect_set("parser_strategy")), ",").alias("strategies"),
-            F.count_if(is_fallback()).alias("fallback_rows"),
-            F.count_if("rejected").alias("rejected_pages"),
-        )
+    """Land and load extracted quotes, reporting which parsers made them; return the metrics.
+
+    ``lost_pages`` has a row for each page that gave no quotes, with the reason in ``loss``.
+    """
+    outcomes = quotes.withColumn("loss", F.lit(None).cast("string"))
+    if lost_pages is not None:
+        outcomes = stack([outcomes, lost_pages])
+    report = outcomes.groupBy("dt").agg(
+        F.count_if(F.isnull("loss")).alias("reported_rows"),
+        F.array_join(F.sort_array(F.collect_set("parser_strategy")), ",").alias("strategies"),
+        F.count_if(is_fallback()).alias("fallback_rows"),
+        F.count_if(F.col("loss") == "rejected").alias("rejected_pages"),
+        F.count_if(F.col("loss") == "not_downloaded").alias("failed_downloads"),
     )
     table = SCRAPED_QUOTES if "fetch_id" in quotes.columns else QUOTES
     return land_and_load(warehouse, table, quotes, dates, report=report, checks=_CHECKS)

@@ -45,22 +45,13 @@ class Transport:
     timeout: float = 30.0
 
     def get(self, url: str, headers: Mapping[str, str]) -> Response:
-        """Make one request. ``headers`` may hold credentials, so redirects do not carry them."""
-        if not url.lower().startswith(("http://", "https://")):
-            raise ValueError(f"not an HTTP address: {url}")
-        request = urllib.request.Request(url)
-        for name, value in headers.items():
-            request.add_unredirected_header(name, value)
+        """Make one request. A malformed address, or any but an HTTP one, gets no answer."""
         try:
-            try:
-                answer = urllib.request.urlopen(request, timeout=self.timeout)
-            except HTTPError as refusal:
-                answer = refusal
-            with answer:
+            with self._open(url, headers) as answer:
                 wait = answer.headers.get("Retry-After", "").strip()
                 seconds = int(wait) if wait.isdecimal() and len(wait) < 10 else None
                 return Response(answer.status, seconds, _decode(answer))
-        except (OSError, HTTPException):
+        except (OSError, HTTPException, ValueError):
             return Response(None)
 
     def now(self) -> float:
@@ -71,6 +62,18 @@ class Transport:
         """Wait."""
         time.sleep(seconds)
 
+    def _open(self, url: str, headers: Mapping[str, str]):
+        request = urllib.request.Request(url)
+        if request.type not in ("http", "https"):
+            raise ValueError(f"not an HTTP address: {url}")
+        # The headers may hold credentials, so redirects do not carry them.
+        for name, value in headers.items():
+            request.add_unredirected_header(name, value)
+        try:
+            return urllib.request.urlopen(request, timeout=self.timeout)
+        except HTTPError as refusal:
+            return refusal
+
 
 @dataclass(frozen=True)
 class RetryPolicy:

@@ -12,6 +12,7 @@ from tillhouse.operators.markup import Layout, NumberGuess, extract_records
 from tillhouse.runtime import spread
 from tillhouse.sources import http
 
+# Any failure is retried: three attempts, two seconds apart.
 RETRY_POLICY = http.RetryPolicy(attempts=3, first_wait=2, longest_wait=2)
 
 # The ids, classes and attributes of the three layouts that the pages are known to come in.
@@ -102,11 +103,15 @@ def deciding_downloads(downloads: DataFrame, attempts: int = RETRY_POLICY.attemp
     )
 
 
-def daily_pages(downloads: DataFrame) -> DataFrame:
-    """The one page (fetch_id, dt, url, html) that counts for each address and day."""
+def daily_pages(downloads: DataFrame, decided: DataFrame | None = None) -> DataFrame:
+    """The one page (fetch_id, dt, url, html) that counts for each address and day.
+
+    ``decided`` is the result of ``deciding_downloads``, if the caller already has it.
+    """
+    decided = deciding_downloads(downloads) if decided is None else decided
     download = ["fetch_id", "dt"]  # Each day's log numbers its downloads afresh.
     pages = spread(downloads.where(succeeded()).select(*download, "url", "html"), *download)
-    return pages.join(deciding_downloads(downloads).where("ok"), download, "left_semi")
+    return pages.join(decided.where("ok"), download, "left_semi")
 
 
 def extract_quotes(
