@@ -51,6 +51,8 @@ from tillhouse.sources.loads import Loads, read_loads
 from tillhouse.sources.sqlite import CHUNK_ROWS
 from tillhouse.sources.warehouse import Warehouse
 
+Versions = dict[date, DataFrame]
+
 SOURCES = (*RAW_TABLES, API_REQUESTS, PAGE_DOWNLOADS)
 
 _FETCHED_FROM = {API_ORDERS: API_REQUESTS, QUOTES: PAGE_DOWNLOADS}
@@ -101,7 +103,7 @@ class DailyRun:
         self._progress = Progress(warehouse.root / "progress" / label, start_over)
         # A table is opened only after the step that writes it, so opening it once is enough.
         self._raw = cache(lambda table: Loads.of_table(warehouse.raw(table)))
-        self._model = cache(lambda checks, day: warehouse.model(checks.model).read(day))
+        self._written: dict[TableChecks, Versions] = {}
 
     def run(self) -> DataFrame:
         """Do every step that is still to be done, and return the last date's revenue mart.
@@ -111,7 +113,7 @@ class DailyRun:
         """
         self._together(self._update_sales, partial(self.load, QUOTES))
         self._progress.finish()
-        return self._model(DAILY_REVENUE_MART, self.dates[-1])
+        return self._as_of(DAILY_REVENUE_MART, self.dates[-1])
 
     def load(self, *tables: InputTable) -> None:
         """Land the rows of some raw tables and load them."""
@@ -180,7 +182,7 @@ class DailyRun:
         dates = [day for loads in supplied for day in loads.dates]
         return min(dates + self.warehouse.raw(table).dates(), default=date.max)
 
-    def _advance(self, checks: TableChecks, write: Callable[[list[date]], object]) -> None:
+    def _advance(self, checks: TableChecks, write: Callable[[list[date]], Versions]) -> None:
         """Have ``write`` make all versions of a model that follow its last one before this run.
 
         Reloading an old date therefore also redoes the later versions that were built on it.
@@ -192,16 +194,16 @@ class DailyRun:
         if settled == date.min:
             # All models start on the same date, empty if need be, so that each finds its inputs.
             due.add(min(self.dates[-1], *map(self._first_load, SALES_TABLES)))
-        self._progress.step(checks.model, partial(write, sorted(due)))
+        self._written[checks] = self._progress.step(checks.model, partial(write, sorted(due))) or {}
 
     def _rebuild(
         self, checks: TableChecks, build: Callable, *inputs: TableChecks | InputTable
     ) -> None:
-        def write(day: date) -> None:
+        def write(day: date) -> tuple[date, DataFrame]:
             rows = build(*(self._as_of(source, day) for source in inputs))
-            self.warehouse.model(checks.model).write(rows, day)
+            return day, self.warehouse.model(checks.model).write(rows, day)
 
-        self._advance(checks, lambda dates: self._together(*(partial(write, d) for d in dates)))
+        self._advance(checks, lambda due: dict(self._together(*(partial(write, d) for d in due))))
 
     def _test(self, *models: TableChecks) -> None:
         def test(checks: TableChecks) -> None:
@@ -218,7 +220,7 @@ class DailyRun:
             table = self.warehouse.audit("headline", DAILY_REVENUE_MART.model)
             store_report(table, stack(rows), list(versions))
 
-    def _new_versions(self, checks: TableChecks) -> dict[date, DataFrame]:
+    def _new_versions(self, checks: TableChecks) -> Versions:
         if checks in _VIEWS:
             dates = self._raw(_VIEWS[checks][0]).dates
         else:
@@ -232,10 +234,13 @@ class DailyRun:
         if source in _VIEWS:
             table, view = _VIEWS[source]
             return view(self._as_of(table, day))
-        return self._model(source, day)
+        written = self._written.get(source, {})
+        if earlier := [version for version in written if version <= day]:
+            return written[max(earlier)]
+        return self.warehouse.model(source.model).read(day)
 
-    def _together(self, *actions: Callable[[], object]) -> None:
-        concurrently(self.warehouse.spark, actions)
+    def _together(self, *actions: Callable[[], object]) -> list:
+        return concurrently(self.warehouse.spark, actions)
 
 
 def open_sources(

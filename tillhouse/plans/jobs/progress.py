@@ -1,9 +1,12 @@
 """Remembering which steps of a run are done, so that a broken run need not repeat them."""
 
 from collections.abc import Callable
+from typing import TypeVar
 
 from tillhouse.filesystem import Folder
 
+T = TypeVar("T")
+
 _FINISHED = "finished"
 
 
@@ -20,11 +23,13 @@ class Progress:
         self._folder = folder / str(attempt)
         self._folder.mark("started")
 
-    def step(self, name: str, action: Callable[[], object]) -> None:
-        """Run ``action`` unless this attempt has already completed it."""
-        if not self._folder.holds(name):
-            action()
-            self._folder.mark(name)
+    def step(self, name: str, action: Callable[[], T]) -> T | None:
+        """Run ``action`` and return its result, unless this attempt has already completed it."""
+        if self._folder.holds(name):
+            return None
+        result = action()
+        self._folder.mark(name)
+        return result
 
     def finish(self) -> None:
         """Close the attempt."""
