@@ -2,7 +2,8 @@
 
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014), whose number of passes grows only with the logarithm of a component's
-size. Each step is an aggregation and a join, so a node with very many neighbours is never gathered.
+size. Each step is an aggregation and a join with hubs salted, so a node with very many neighbours
+is never gathered.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import skew_join
+from tillhouse.operators.skew import salted_join
 from tillhouse.runtime import materialize, stack
 
 EDGES_PER_SHORTCUT = 1_000_000
@@ -21,7 +22,7 @@ EDGES_PER_SHORTCUT = 1_000_000
 def link_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
     """Edges (child, parent) joining all nodes that share a ``value``: a star, not every pair."""
     shared = rows.groupBy(value).agg(F.min(node).alias("parent"), F.max(node).alias("_greatest"))
-    linked = skew_join(rows, shared.where("parent < _greatest"), value)
+    linked = salted_join(rows, shared.where("parent < _greatest"), value)
     return linked.select(F.col(node).alias("child"), "parent").where("child != parent").distinct()
 
 
@@ -33,14 +34,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     solved = []
     while True:
-        shortened = edges.mapInArrow(_shortcut_batches, "child bigint, parent bigint")
+        shortened = edges.mapInArrow(shortcut_batches, "child bigint, parent bigint")
         # Which edges share a batch can differ between task attempts, so the result is stored.
         edges = materialize(shortened).distinct()
         unsolved = materialize(_unsolved_parents(edges))
         if unsolved.isEmpty():
             return stack([edges, *solved])
-        solved.append(skew_join(edges, unsolved, "parent", "left_anti"))
-        remaining = materialize(skew_join(edges, unsolved, "parent", "left_semi"))
+        solved.append(salted_join(edges, unsolved, "parent", "left_anti"))
+        remaining = materialize(salted_join(edges, unsolved, "parent", "left_semi"))
         edges = _small_star(_large_star(remaining))
 
 
@@ -53,26 +54,26 @@ def _unsolved_parents(edges: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg((F.bool_or("is_child") & (F.count("*") > 1)).alias("is_inner"))
         .where("is_inner")
+        .select(F.col("node").alias("child"))
     )
-    above = skew_join(edges, inner, F.col("child") == F.col("node"), "left_semi").select("parent")
-    return above.union(inner.select("node")).distinct()
+    return salted_join(edges, inner, "child", "left_semi").select("parent").union(inner).distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every child up to the smallest parent of its parent."""
     above = edges.groupBy("child").agg(F.min("parent").alias("smallest")).toDF("parent", "smallest")
-    moved = skew_join(edges, above, "parent", "left")
+    moved = salted_join(edges, above, "parent", "left")
     return moved.select("child", F.coalesce("smallest", "parent").alias("parent")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every child and all its parents to the smallest of those parents."""
     smallest = edges.groupBy("child").agg(F.min("parent").alias("smallest"))
-    siblings = skew_join(edges, smallest, "child").where("parent != smallest")
-    return smallest.union(siblings.drop("child")).toDF("child", "parent").distinct()
+    siblings = salted_join(edges, smallest, "child").where("parent != smallest")
+    return smallest.union(siblings.select("parent", "smallest")).toDF("child", "parent").distinct()
 
 
-def _shortcut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def shortcut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Solve bounded runs of a partition's edges on the spot, which saves whole passes."""
     pending = []
     for batch in batches:

@@ -1,6 +1,10 @@
 """Joining rows in which one key may dominate."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_SALT = 1_000_000
+MAX_HUBS = 10_000
 
 _AS_MANY_AS_THERE_ARE = 2**31 - 1
 
@@ -16,3 +20,22 @@ def skew_join(
     merges nothing hides that partitioning, at the price of shuffling the small side once more.
     """
     return rows.join(per_key.coalesce(_AS_MANY_AS_THERE_ARE), on, how)
+
+
+def salted_join(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like ``skew_join``, for rows so narrow that a hot key compresses to almost nothing.
+
+    Adaptive execution judges skew by bytes and overlooks such a key, so hubs are found by count.
+    A hub's rows are dealt over one salt per ``ROWS_PER_SALT``, and its row of ``per_key`` is
+    repeated for each. Only the ``MAX_HUBS`` largest hubs are broadcast; all other keys join whole.
+    """
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    hubs = F.broadcast(sizes.where("_salts > 1").orderBy(F.desc("_salts"), key).limit(MAX_HUBS))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hubs, key, "left").select(
+        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
+    )
+    repeated = per_key.join(hubs, key, "left").select(
+        *per_key.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    )
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
