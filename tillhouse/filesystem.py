@@ -1,5 +1,6 @@
 """Folder listings and marker files on whichever file system Spark reads and writes."""
 
+import uuid
 from collections.abc import Iterator
 from copy import copy
 
@@ -47,3 +48,19 @@ class Folder:
     def mark(self, name: str) -> None:
         """Leave an empty marker file, creating the folder if necessary."""
         self._system.create(self._hadoop_path(f"{self.path}/{name}")).close()
+
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths of the entries below the folder that match a glob pattern."""
+        found = self._system.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
+        return [status.getPath().toString() for status in found or ()]
+
+
+class OwnFolder(Folder):
+    """A new folder with a random name. Only such a folder can be removed, and only by its maker."""
+
+    def __init__(self, parent: Folder, purpose: str):
+        super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Delete the folder with everything in it."""
+        self._system.delete(self._hadoop_path(self.path), True)

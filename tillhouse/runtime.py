@@ -1,9 +1,10 @@
 """Session settings, shared scratch space and other small things that every job needs."""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.filesystem import Folder
+from tillhouse.filesystem import Folder, OwnFolder
 
 T = TypeVar("T")
 
@@ -21,6 +22,7 @@ MAX_CONCURRENT_ACTIONS = 8
 
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 _SPLITS_PER_CORE = 3
+_intermediates: ContextVar[list[OwnFolder]] = ContextVar("intermediates")
 
 SESSION_SETTINGS = {
     # A JSON member named twice keeps its last value instead of voiding the whole document.
@@ -54,7 +56,7 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """Name a fresh folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -63,7 +65,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         root = context.getCheckpointDir()
-    return Folder(spark, root) / f"tillhouse-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    folder = OwnFolder(Folder(spark, root) / f"tillhouse-{context.applicationId}", purpose)
+    _intermediates.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block has made once it ends. No result may refer to them."""
+    made = []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -110,5 +127,6 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     Every action runs to its end before the first error, if any, is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]
