@@ -43,6 +43,11 @@ def test_every_window_of_bytes_lies_in_a_chunk(length):
     assert all(0 < step <= CHUNK_BYTES - FILTER_WIDTH + 1 for step in np.diff(starts))
 
 
+def test_stuttering_is_recognised_in_words_never_seen(network):
+    stutter = " ".join(word for word in prose(7, 12, "bb").split() for _ in range(12))
+    assert network.probability(stutter.encode()) < 0.3
+
+
 def test_the_end_of_a_very_long_text_counts(network):
     opening = prose(1, 20_000)
     assert network.probability(opening.encode()) > 0.7

@@ -51,7 +51,7 @@ def test_held_out_quality_is_right_for_both_labels(spark):
     folder = data_set("sf0.01")
     labels = dict(sql_rows(folder, "SELECT doc_id, quality FROM labels"))
     rows = queries.quality_scores(spark, folder).where("held_out").collect()
-    for label, share in ((0, 0.8), (1, 0.97)):
+    for label, share in ((0, 0.9), (1, 0.97)):
         right = [row.predicted == label for row in rows if labels.get(row.doc_id) == label]
         assert sum(right) >= share * len(right) > 0
 

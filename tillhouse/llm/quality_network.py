@@ -4,6 +4,9 @@ A text is covered by overlapping chunks. Learned filters slide over the bytes of
 max-pooled, a hidden layer turns the pooled responses into the chunk's log-odds, and the mean over
 all chunks gives the document's one probability. Pooling by chunk lets the network notice what is
 missing from a stretch of text, such as variety, as well as what is there.
+
+A filter cannot compare one place with another, so it could only memorise examples of stuttering.
+Each byte therefore comes in two forms, the second for where it echoes the bytes shortly before it.
 """
 
 from typing import NamedTuple
@@ -27,6 +30,9 @@ FILTERS = 32
 HIDDEN_UNITS = 32
 
 _PADDING = 256
+_SYMBOLS = _PADDING + 1
+_ECHO_BYTES = 6
+_ECHO_REACH = 20
 _CHUNKS_AT_ONCE = 32
 _TEXTS_PER_CLASS_AND_STEP = 16
 _CHUNKS_PER_TEXT_AND_STEP = 6
@@ -35,7 +41,7 @@ _CERTAIN = 20.0
 
 
 class QualityNetwork(NamedTuple):
-    """The weights. ``filters[offset, byte]`` is what a byte at that offset adds to each filter."""
+    """The weights. ``filters[offset, symbol]`` is what a symbol there adds to each filter."""
 
     filters: np.ndarray
     hidden: np.ndarray
@@ -164,11 +170,17 @@ def chunk_starts(length: int) -> np.ndarray:
 
 
 def cut_chunks(text: bytes, starts: np.ndarray) -> np.ndarray:
-    """Bytes by position and chunk. A text shorter than a chunk is padded."""
-    symbols = np.frombuffer(text, np.uint8)
-    if len(symbols) < CHUNK_BYTES:
-        symbols = np.concatenate([symbols, np.full(CHUNK_BYTES - len(symbols), _PADDING)])
-    return symbols[np.arange(CHUNK_BYTES)[:, None] + starts].astype(np.intp)
+    """The input symbols by position and chunk. A text shorter than a chunk is padded."""
+    values = np.frombuffer(text, np.uint8)
+    if len(values) < CHUNK_BYTES:
+        values = np.concatenate([values, np.full(CHUNK_BYTES - len(values), _PADDING)])
+    chunks = values[np.arange(CHUNK_BYTES)[:, None] + starts].astype(np.int64)
+    runs, echoes = chunks.copy(), np.zeros(chunks.shape, bool)
+    for back in range(1, _ECHO_BYTES):
+        runs[back:] += chunks[:-back] * _SYMBOLS**back
+    for distance in range(1, _ECHO_REACH + 1):
+        echoes[distance:] |= runs[distance:] == runs[:-distance]
+    return chunks + _SYMBOLS * echoes
 
 
 def _train(
@@ -176,7 +188,7 @@ def _train(
 ) -> QualityNetwork:
     """Adam on balanced batches, in which a text is some chunks from anywhere in it."""
     shapes = [
-        (FILTER_WIDTH, _PADDING + 1, FILTERS),
+        (FILTER_WIDTH, 2 * _SYMBOLS, FILTERS),
         (FILTERS, HIDDEN_UNITS),
         (HIDDEN_UNITS,),
         (HIDDEN_UNITS,),
