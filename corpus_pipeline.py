@@ -14,7 +14,7 @@ from tillhouse.llm.quality_network import keep_accepted
 from tillhouse.llm.queries import corpus_mix, corpus_quality_network, read_table
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.texts import spare_name
-from tillhouse.runtime import configure, materialize, spread
+from tillhouse.runtime import configure, releasing_scratch, scratch_folder, spread
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,9 +69,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages, storing each result as Parquet in shared space."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take ``documents`` through all stages and return the packed sequences.
+
+    Each stage's result is stored as Parquet, under its name in the new folder ``output_dir`` or in
+    shared scratch space, and read back for the next. Its working tables are released on the way.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    output_dir = output_dir or scratch_folder(spark, "pipeline").path
+    for name, stage in STAGES:
+        with releasing_scratch():
+            stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
+        docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
