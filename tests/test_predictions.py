@@ -8,6 +8,7 @@ from datetime import date, timedelta
 import pytest
 
 from tests.support import data_set, run_sql, tuples, write_inputs
+from tillhouse.operators.naive_bayes import with_prediction
 from tillhouse.plans.predictions.forecast import forecast_daily_revenue
 from tillhouse.plans.predictions.labels import predict_missing_category, predict_missing_segment
 from tillhouse.plans.predictions.reversal import predict_order_reversal
@@ -36,6 +37,12 @@ def test_categories_come_only_from_training_rows(spark, tmp_path):
     assert predicted[6] == predicted[7] == "Cozinha"
 
 
+def test_neither_terms_nor_labels_have_a_limit(spark):
+    examples = spark.range(300_000).selectExpr("id", "hex(id % 5000) label", "array(hex(id)) terms")
+    predicted = with_prediction(examples, examples, "id", "label")
+    assert predicted.where("predicted = label").count() == 300_000
+
+
 def test_segments_beat_naming_the_commonest(spark):
     rows = predict_missing_segment(spark, data_set("sf0.1")).collect()
     ((commonest, _),) = Counter(row.segmento for row in rows if row.split == "train").most_common(1)
@@ -94,3 +101,17 @@ def test_forecast_learns_growth_and_weekdays_from_the_past_only(spark, tmp_path)
     usual, changed = forecast("usual", 1), forecast("changed", 9)
     assert [row[2] for row in usual] == [row[2] for row in changed]
     assert [row[2] for row in usual] == pytest.approx([float(row[1]) for row in usual], rel=0.08)
+
+
+def test_sales_of_any_age_shape_the_forecast(spark, tmp_path):
+    def forecast(price):
+        days = (LOADED - timedelta(back) for back in range(1100, 1200))
+        rows = [(1, 1, 1, 1, str(day), 1, price, LOADED) for day in days]
+        rows += [
+            (2, 1, 1, 1, str(LOADED - timedelta(back)), 1, 90.0, LOADED) for back in range(1100)
+        ]
+        data_dir = write_inputs(tmp_path / str(price), {ORDER_LINES: rows})
+        return [row[2] for row in tuples(forecast_daily_revenue(spark, data_dir))]
+
+    assert forecast(90.0) == pytest.approx([90.0] * 28)
+    assert min(forecast(10.0)) > 91

@@ -2,64 +2,63 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.plans.models.sales import line_sales, revenue
-from tillhouse.runtime import small_frame, stack
+from tillhouse.runtime import materialize
 from tillhouse.schemas import ORDER_LINES
 from tillhouse.sources.loads import latest_date, read_loads
 
 HORIZON_DAYS = 28
-TRAINING_WEEKS = 104
-# A weekday needs this many past days before a trend is believed.
-MIN_WEEKS_FOR_TREND = 12
-# Days are clipped to these quantiles of their weekday, so that one promotion cannot tilt the trend.
+# A day counts half as much as one that is this many weeks more recent.
+HALF_LIFE_WEEKS = 104
+# Shrinks the slope: to half on twelve weeks of history, and by a fiftieth on a year's.
+SLOPE_PENALTY = 150
+# Sales are clipped to these quantiles of their weekday, so one promotion cannot tilt the trend.
 CLIP_QUANTILES = (0.04, 0.96)
 
 
 def forecast_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last four weeks' order-line revenue beside what the days before them predicted.
+    """The last four weeks' order-line revenue beside what all days before them predicted.
 
-    Each weekday gets its own straight line, which captures both growth and the weekly pattern.
+    Each weekday gets its own straight line through every day since the first sale, with recent
+    days weighing more. That captures both growth and the weekly pattern.
     """
     (lines,) = read_loads(spark, data_dir, ORDER_LINES)
     first_day = latest_date(lines) - timedelta(HORIZON_DAYS)
-    offsets = range(-7 * TRAINING_WEEKS, HORIZON_DAYS) if lines.dates else ()
-    return _forecast(_daily_series(lines.newest(), first_day, offsets))
+    return _forecast(_daily_series(lines.newest(), first_day)).where(F.lit(bool(lines.dates)))
 
 
-def _daily_series(lines: DataFrame, first_day: date, offsets: range) -> DataFrame:
-    """One row for each ``offset`` from the first forecast day, with or without sales."""
-    days = [(first_day + timedelta(offset), offset) for offset in offsets]
-    calendar = small_frame(lines.sparkSession, days, "data date, offset int")
-    return (
-        stack([line_sales(lines), calendar])
-        .groupBy("data")
-        .agg(
-            F.max("offset").alias("offset"),
-            or_zero(revenue()).alias("receita"),
-            (F.count("*") > 1).alias("has_sales"),
-        )
-        .where(F.col("offset").isNotNull())
+def _daily_series(lines: DataFrame, first_day: date) -> DataFrame:
+    """Every day from the first sale to the horizon, with its ``week`` from ``first_day``."""
+    sold = materialize(line_sales(lines).groupBy("data").agg(or_zero(revenue()).alias("sold")))
+    start = F.least(F.min("data"), F.lit(first_day))
+    days = F.sequence(start, F.lit(first_day + timedelta(HORIZON_DAYS - 1)))
+    calendar = sold.agg(days.alias("days")).select(F.explode("days").alias("data"))
+    return calendar.join(sold, "data", "left").withColumn(
+        "week", F.datediff("data", F.lit(first_day)) / 7
     )
 
 
 def _forecast(series: DataFrame) -> DataFrame:
-    weekday = Window.partitionBy(F.weekday("data"))
-    is_trading = F.bool_or("has_sales").over(weekday.orderBy("offset"))
-    past = F.when((F.col("offset") < 0) & is_trading, F.col("receita").cast("double"))
+    """Weighted ridge regression per weekday. A window holds one row per week of the calendar."""
+    weekday, week = Window.partitionBy(F.weekday("data")), F.col("week")
+    weight = F.when(week < 0, F.pow(F.lit(2), week / HALF_LIFE_WEEKS))
     low, high = (F.percentile("past", quantile).over(weekday) for quantile in CLIP_QUANTILES)
-    clipped = F.when(F.col("past").isNotNull(), F.least(F.greatest("past", low), high))
-    slope = F.regr_slope("clipped", "offset").over(weekday)
-    line = F.regr_intercept("clipped", "offset").over(weekday) + slope * F.col("offset")
-    has_trend = F.count("clipped").over(weekday) >= MIN_WEEKS_FOR_TREND
-    estimate = F.when(has_trend, line).otherwise(F.avg("clipped").over(weekday))
+    clipped = F.when(F.isnull("past"), 0.0).otherwise(F.least(F.greatest("past", low), high))
+
+    def total(value: Column) -> Column:
+        return F.sum(weight * value).over(weekday)
+
+    lag, amount = F.col("lag"), F.col("amount")
+    slope = total(lag * amount) / (total(lag * lag) + SLOPE_PENALTY)
+    line = total(amount) / total(F.lit(1)) + slope * lag
     return (
-        series.withColumn("past", past)
-        .withColumn("clipped", clipped)
-        .withColumn("forecast", F.greatest(estimate, F.lit(0.0)))
-        .where(F.col("offset") >= 0)
-        .select("data", "receita", "forecast")
+        series.withColumn("past", F.when(week < 0, F.col("sold").cast("double")))
+        .withColumns({"amount": clipped, "lag": week - total(week) / total(F.lit(1))})
+        .withColumn("forecast", F.greatest(line, F.lit(0.0)))
+        .where(week >= 0)
+        .select("data", or_zero(F.col("sold")).alias("receita"), "forecast")
     )

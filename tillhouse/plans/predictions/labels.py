@@ -3,23 +3,17 @@
 Every fifth labelled id is held out as ``test``, so each result shows how far it can be trusted.
 """
 
-from collections.abc import Sequence
-
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import is_finite
+from tillhouse.operators.naive_bayes import with_prediction
 from tillhouse.plans.models.staging import people, with_person
 from tillhouse.runtime import materialize
 from tillhouse.schemas import CUSTOMERS, ORDER_LINES, PRODUCTS
 from tillhouse.sources.loads import newest_loads
 
 HOLD_OUT_EVERY = 5
-# Lines are counted by whether they reach these quantities: trade buyers take more at a time.
-QUANTITY_STEPS = (2, 3, 4, 6, 9)
 
 
 def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,28 +29,28 @@ def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("split", _split("categoria", "produto_id"))
         .withColumn("terms", F.array_append(F.array_distinct(words), leading))
     )
-    stages = [CountVectorizer(inputCol="terms", outputCol="features"), NaiveBayes(smoothing=0.5)]
-    return classify(examples, "categoria", stages).select(
-        "produto_id", "categoria", "split", "predicted"
-    )
+    return _classify(examples, "produto_id", "categoria")
 
 
 def predict_missing_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A segment for every person who bought, by logistic regression on how they buy."""
+    """A segment for every person who bought, by naive Bayes on how much they take and pay."""
     customers, lines = newest_loads(spark, data_dir, CUSTOMERS, ORDER_LINES)
     quantity = F.when(F.col("quantidade") > 0, F.col("quantidade"))
     price = F.when(is_finite(F.col("valor_unitario")), F.abs("valor_unitario"))
+    # Each habit is rounded down to a step on a logarithmic scale, and the step is a term.
     habits = {
-        "log_quantity": F.avg(F.log(quantity)),
-        "log_mean_quantity": F.log(F.avg(quantity)),
-        "log_price": F.avg(F.log1p(price)),
-        "log_lines": F.log(F.count("*")),
-        **{f"share_{step}": F.avg((quantity >= step).cast("int")) for step in QUANTITY_STEPS},
+        "usual_quantity": 3 * F.avg(F.log2(quantity)),
+        "mean_quantity": 3 * F.log2(F.avg(quantity)),
+        "greatest_quantity": 2 * F.log2(F.max(quantity)),
+        "usual_price": F.avg(F.log1p(price)),
+        "lines": F.log(F.count("*")),
     }
+    steps = {name: F.floor(F.round(habit, 9)) for name, habit in habits.items()}
+    terms = (F.concat_ws(":", F.lit(name), step) for name, step in steps.items())
     buyers = (
         with_person(lines, customers)
         .groupBy(F.col("cliente_cpf").alias("cpf"))
-        .agg(*(F.coalesce(habit, F.lit(0.0)).alias(name) for name, habit in habits.items()))
+        .agg(F.array(*terms).alias("terms"))
     )
     examples = (
         people(customers)
@@ -64,27 +58,14 @@ def predict_missing_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(buyers, "cpf")
         .withColumn("split", _split("segmento", "cliente_id"))
     )
-    stages = [
-        VectorAssembler(inputCols=list(habits), outputCol="features"),
-        LogisticRegression(regParam=0.001, maxIter=20),
-    ]
-    return classify(examples, "segmento", stages).select("cpf", "segmento", "split", "predicted")
-
+    return _classify(examples, "cpf", "segmento")
 
-def classify(examples: DataFrame, target: str, stages: Sequence) -> DataFrame:
-    """Add ``predicted``: one of the ``target`` values of the ``train`` rows, learned from those.
 
-    With fewer than two such values there is nothing to learn; the answer is the only one, or null.
-    """
+def _classify(examples: DataFrame, key: str, target: str) -> DataFrame:
+    """Give every row one of the ``target`` values of the ``train`` rows, learned from those."""
     examples = materialize(examples)
-    train = examples.where(F.col("split") == "train")
-    classes = sorted(row[0] for row in train.select(target).distinct().collect())
-    if len(classes) < 2:
-        return examples.withColumn("predicted", F.lit(min(classes, default=None)).cast("string"))
-    names = F.lit(classes)
-    labelled = train.withColumn("label", F.array_position(names, F.col(target)) - 1)
-    scored = Pipeline(stages=list(stages)).fit(labelled).transform(examples)
-    return scored.withColumn("predicted", names[F.col("prediction").cast("int")])
+    predicted = with_prediction(examples, examples.where("split = 'train'"), key, target)
+    return predicted.select(key, target, "split", "predicted")
 
 
 def _label(column: str) -> Column:
