@@ -97,6 +97,16 @@ def test_broken_markup_neither_fails_nor_hangs(frame):
     assert tuples(quotes, "preco", "parser_strategy") == [(None, "nenhuma"), (7.0, "fallback")]
 
 
+def test_an_oversized_entity_costs_only_its_own_character(frame):
+    # A deliberately corrupted page, made up for the test.
+    huge, padded = f"&#{'9' * 5000};", f"&#{'0' * 5000}65;"
+    cells = f"<p class=pc-cat>{padded}{huge}</p><p class=pc-price>3</p><p class=pc-stock></p>"
+    card = f"<div class=price-card data-product='Pá{huge}'>{cells}</div>"
+    pages = frame([(f"<!-- {huge} --><div id=price-grid>{card}</div>",)], "html string")
+    found = tuples(extract_quotes(pages), "parser_strategy", "produto_nome", "categoria", "preco")
+    assert found == [("B", "Pá\ufffd", "A\ufffd", 3.0)]
+
+
 def random_markup(draw, depth):
     """Well-nested but otherwise awkward HTML."""
     leaves = ["", " ", "7,5", "a (b)", "&nbsp;x&#32;", "&lt;p&gt;", "1 < 2", "&", "<!-- <p>3 -->"]

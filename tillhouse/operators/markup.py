@@ -34,6 +34,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _DIGIT = re.compile("[0-9]")
+# The first eight significant digits of a long entity, which are already beyond Unicode.
+_LONG_ENTITY = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _CHARACTERS_PER_BATCH = 500_000
 
 
@@ -64,7 +66,7 @@ class Page:
         open_tags = defaultdict(int)
         pieces = _MARKUP.split(html) + [None, None]
         for text, source in zip(pieces[::3], pieces[2::3]):
-            if text and (text := unescape(text).strip()):
+            if text and (text := _decode(text).strip()):
                 texts.append(text)
                 owners.append(current)
             if source is None:
@@ -98,10 +100,15 @@ class Page:
         return "".join(self.texts[element.text_from : element.text_to])
 
 
+def _decode(text: str) -> str:
+    """Replace entities. Long numbers are cut first, as Python refuses to convert them."""
+    return unescape(_LONG_ENTITY.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _read_tag(source: str) -> tuple[str, frozenset, dict, bool]:
     """A tag's name, markers and attributes, and whether it ends an element."""
     (tag, _), *named = [
-        (name.lower(), unescape("".join(values))) for name, *values in _ATTRIBUTE.findall(source)
+        (name.lower(), _decode("".join(values))) for name, *values in _ATTRIBUTE.findall(source)
     ]
     attributes = dict(named)
     classes = [f".{name}" for name in attributes.get("class", "").split()]
@@ -133,7 +140,7 @@ class Layout:
     def may_fit(self, html: str) -> bool:
         """False if the container is not even named in the page, which then needs no parsing."""
         marker = "".join(re.split("[.#]", self.container)[1:2])
-        return marker in html or marker in unescape(html)
+        return marker in html or marker in _decode(html)
 
     def records(self, page: Page) -> list[dict]:
         """One record per row. A missing cell means that the layout changed, and voids them all."""
@@ -198,11 +205,8 @@ def extract_records(pages: DataFrame, layouts: Sequence[Layout | NumberGuess]) -
     added = pa.schema([("row_pos", pa.int32()), *((name, pa.string()) for name in texts)])
 
     def read(html: str, known_tags: dict) -> list[dict]:
-        try:
-            possible = [layout for layout in layouts if html and layout.may_fit(html)]
-            page = Page(html, known_tags) if possible else None
-        except ValueError:  # An entity whose number has thousands of digits.
-            possible = []
+        possible = [layout for layout in layouts if html and layout.may_fit(html)]
+        page = Page(html, known_tags) if possible else None
         for layout in possible:
             if records := layout.records(page):
                 for position, record in enumerate(records, 1):
