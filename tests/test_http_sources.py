@@ -8,6 +8,7 @@ import pytest
 
 from tests.fake_web import TOKEN, ScriptedTransport, api_page
 from tests.support import tuples
+from tillhouse.functions.json_limits import is_json_object
 from tillhouse.schemas import API_REQUESTS, PAGE_DOWNLOADS
 from tillhouse.sources import http, price_pages, sales_api
 from tillhouse.sources.http import Response
@@ -22,10 +23,11 @@ def page_url(shop, page):
 
 @pytest.fixture
 def pull(frame):
-    def run(shops, script, default):
+    def run(shops, script, default, **options):
         rows = [(DAY, shop, f"https://shop{shop}.example/orders") for shop in shops]
         endpoints = frame(rows, "dt date, pull_id bigint, endpoint string")
-        return sales_api.pull_pages(endpoints, TOKEN, ScriptedTransport(script, default, TOKEN))
+        transport = ScriptedTransport(script, default, TOKEN)
+        return sales_api.pull_pages(endpoints, TOKEN, transport, **options)
 
     return run
 
@@ -62,13 +64,55 @@ def test_pull_retries_backs_off_and_honours_retry_after(pull):
     assert tuples(orders, "source_page", "pedido_id") == [(1, 1), (4, 2), (5, 2)]
 
 
-def test_tripped_pull_is_left_out_of_later_waves(pull):
-    script = {page_url(2, page): [Response(500)] for page in range(2, 41)}
-    log = pull([1, 2], script, api_page(40))
-    assert tuples(log.where("pull_id = 1"), "page") == [(page,) for page in range(1, 41)]
-    assert max(tuples(log.where("pull_id = 2"), "page")) == (32,)
-    verdicts = sales_api.breaker_verdicts(sales_api.page_outcomes(log))
-    assert tuples(verdicts, "pull_id", "aborted") == [(1, False), (2, True)]
+@pytest.mark.parametrize(("dies_at", "total_pages"), [(2, 20), (65, 96)])
+def test_a_tripped_pull_stops_at_once_whatever_its_size(pull, dies_at, total_pages):
+    script = {page_url(2, page): [Response(500)] for page in range(dies_at, total_pages + 1)}
+    # Without delays, only one worker can be relied on to reach the later pages in order.
+    workers = 4 if dies_at == 2 else 1
+    log = pull([1, 2], script, api_page(total_pages), workers=workers)
+    assert tuples(log.where("pull_id = 1"), "page") == [(n + 1,) for n in range(total_pages)]
+    outcomes = sales_api.page_outcomes(log)
+    assert 3 <= outcomes.where("NOT ok").count() <= 3 + workers - 1
+    assert tuples(sales_api.breaker_verdicts(outcomes), "pull_id", "aborted") == [
+        (1, False), (2, True)
+    ]
+
+
+def test_pages_skipped_in_error_are_fetched_after_all(pull, monkeypatch):
+    monkeypatch.setattr(sales_api, "_is_page", lambda response: False)
+    log = pull([1], {}, api_page(6), workers=1)
+    assert tuples(log, "page") == [(page,) for page in range(1, 7)]
+    assert log.select("request_id").distinct().count() == 6
+
+
+def test_a_success_ends_a_streak_of_failures(tmp_path):
+    breaker = http.SharedBreaker(str(tmp_path), 3, lambda response: response.status == 200)
+    for status in (200, 500, 500, 200, 200, 500, 404):
+        breaker.record(1, Response(status))
+        assert not breaker.has_tripped(1)
+    breaker.record(1, Response(None))
+    breaker.record(1, Response(200))
+    assert breaker.has_tripped(1) and not breaker.has_tripped(2)
+
+
+@pytest.mark.parametrize(
+    ("header", "seconds"),
+    [
+        ("59.0", 59),
+        (" 0.2 ", 1),
+        ("0000000007", 7),
+        ("1e30", 2**31 - 1),
+        ("Thu, 01 Jan 1970 00:02:00 GMT", 20),
+        ("nan", None),
+        ("soon", None),
+    ],
+)
+def test_retry_after_is_a_number_or_a_date(monkeypatch, header, seconds):
+    headers = message_from_string(f"Retry-After: {header}")
+    answer = addinfourl(io.BytesIO(), headers, "", 429)
+    monkeypatch.setattr("urllib.request.urlopen", lambda request, timeout: answer)
+    monkeypatch.setattr(http.Transport, "now", lambda transport: 100.0)
+    assert http.Transport().get("https://shop.example/", {}).retry_after == seconds
 
 
 def test_cooldown_reaches_other_tasks_of_the_same_server_only(frame, tmp_path):
@@ -144,3 +188,23 @@ def test_members_of_the_wrong_type_are_null_and_the_last_of_two_counts(frame):
         (5, None, None, None, None),
         (6, None, None, None, 1.2345678901234568e41),
     ]
+
+
+def test_pages_beyond_the_parsers_limits_keep_their_orders(frame):
+    deep = "[" * 20_000 + '{"a": "]"}' + "]" * 20_000
+    good = {
+        f'"valor_unitario": 1.5{"0" * 1100}': 1.5,
+        f'"valor_unitario": -{"9" * 5000}': float("-inf"),
+        f'"valor_unitario": "2 [", "extra": {deep}': 2.0,
+        f'"valor_unitario": 3, "{"n" * 60_000}" : null': 3.0,
+    }
+    # Deliberately corrupted members, made up for the test.
+    bad = [f'"extra": {deep[:-1]}', f'"extra": {deep.replace(":", ",")}', f'"extra": 0{"1" * 1100}']
+    bad += [f'"extra": {deep}, "more": NaN', f'"extra": {deep}}}]}}{{"data": [{{']
+    bodies = [f'{{"data": [{{"pedido_id": {2**63 - 1}, {member}}}]}}' for member in [*good, *bad]]
+    rows = [(n, 1, DAY, n, NOON, NOON, 200, None, body) for n, body in enumerate(bodies)]
+    requests = frame(rows, API_REQUESTS.schema)
+    orders = tuples(sales_api.flatten_orders(requests), "request_id", "pedido_id", "valor_unitario")
+    assert orders == [(n, 2**63 - 1, price) for n, price in enumerate(good.values())]
+    assert sales_api.page_outcomes(requests).where("ok").count() == len(good)
+    assert sum(map(is_json_object, bodies)) == len(good)

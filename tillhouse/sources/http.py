@@ -1,10 +1,13 @@
 """Fetching a table of URLs from the executors, with retries, into a stored log of attempts."""
 
+import math
 import random
 import time
 import urllib.request
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from email.utils import mktime_tz, parsedate_tz
 from http.client import HTTPException
 from itertools import islice
 from typing import NamedTuple
@@ -22,6 +25,7 @@ TOO_MANY_REQUESTS = 429
 # Seconds to hold off after a 429 that does not say how long.
 DEFAULT_COOLDOWN = 10
 
+_GREATEST_INT = 2**31 - 1
 _ATTEMPTS_PER_BATCH = 64
 _ATTEMPT_DDL = (
     "started_at timestamp_ntz, finished_at timestamp_ntz, http_status int, retry_after int,"
@@ -48,8 +52,7 @@ class Transport:
         """Make one request. A malformed address, or any but an HTTP one, gets no answer."""
         try:
             with self._open(url, headers) as answer:
-                wait = answer.headers.get("Retry-After", "").strip()
-                seconds = int(wait) if wait.isdecimal() and len(wait) < 10 else None
+                seconds = self._seconds_to_wait(answer.headers.get("Retry-After", ""))
                 return Response(answer.status, seconds, _decode(answer))
         except (OSError, HTTPException, ValueError):
             return Response(None)
@@ -62,6 +65,15 @@ class Transport:
         """Wait."""
         time.sleep(seconds)
 
+    def _seconds_to_wait(self, retry_after: str) -> int | None:
+        """Read a number of seconds or an HTTP date, rounding up; None if it is neither."""
+        try:
+            moment = parsedate_tz(retry_after)
+            seconds = mktime_tz(moment) - self.now() if moment else float(retry_after)
+            return min(max(math.ceil(seconds), 0), _GREATEST_INT)
+        except (ValueError, OverflowError):
+            return None
+
     def _open(self, url: str, headers: Mapping[str, str]):
         request = urllib.request.Request(url)
         if request.type not in ("http", "https"):
@@ -98,27 +110,65 @@ class RetryPolicy:
         return min(wait, self.longest_wait)
 
 
-class SharedCooldown:
+class _SharedNotes:
+    """Notes between tasks. Each is an empty file's name, so it needs no lock and is never torn."""
+
+    def __init__(self, folder: str):
+        self._folder = folder.replace("s3a://", "s3://", 1)
+        self._opened = None
+
+    def _notes(self, topic: int) -> list[str]:
+        files, root = self._open()
+        listing = fs.FileSelector(f"{root}/{topic}", allow_not_found=True)
+        return [file.base_name for file in files.get_file_info(listing)]
+
+    def _leave(self, topic: int, note: str) -> None:
+        files, root = self._open()
+        files.create_dir(f"{root}/{topic}")
+        files.open_output_stream(f"{root}/{topic}/{note}").close()
+
+    def _open(self) -> tuple[fs.FileSystem, str]:
+        self._opened = self._opened or fs.FileSystem.from_uri(self._folder)
+        return self._opened
+
+
+class SharedCooldown(_SharedNotes):
     """The time until which a server has asked to be left alone, visible to all executors.
 
     A rate limit applies to the client as a whole, so one task's 429 must hold back the others.
-    Each deadline is the name of an empty file, which needs no lock and cannot be half read.
     """
 
-    def __init__(self, folder: str):
-        self._files, self._root = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-
     def deadline(self, server: int) -> float:
         """The latest deadline that any task has announced, or 0."""
-        listing = fs.FileSelector(f"{self._root}/{server}", allow_not_found=True)
-        return max(
-            (float(file.base_name) for file in self._files.get_file_info(listing)), default=0
-        )
+        return max(map(float, self._notes(server)), default=0)
 
     def extend(self, server: int, deadline: float) -> None:
         """Announce a deadline."""
-        self._files.create_dir(f"{self._root}/{server}")
-        self._files.open_output_stream(f"{self._root}/{server}/{deadline}").close()
+        self._leave(server, str(deadline))
+
+
+class SharedBreaker(_SharedNotes):
+    """Trips a circuit for all executors once ``failures`` of its URLs in a row fail for good.
+
+    Only failures, and the successes that end a streak, are noted, so a healthy run writes nothing.
+    """
+
+    def __init__(self, folder: str, failures: int, is_good: Callable[[Response], bool]):
+        super().__init__(folder)
+        self._failures, self._is_good = failures, is_good
+
+    def has_tripped(self, circuit: int) -> bool:
+        """Whether no further URL of the circuit should be started."""
+        return "F" * self._failures in self._history(circuit)
+
+    def record(self, circuit: int, last_response: Response) -> None:
+        """Note how a URL ended."""
+        history, outcome = self._history(circuit), "S" if self._is_good(last_response) else "F"
+        if "F" in (outcome, history[-1:]):
+            self._leave(circuit, f"{len(history):012}-{uuid.uuid4().hex}-{outcome}")
+
+    def _history(self, circuit: int) -> str:
+        return "".join(note[-1] for note in sorted(self._notes(circuit)))
 
 
 def fetch(
@@ -127,15 +177,20 @@ def fetch(
     transport: Transport,
     headers: Mapping[str, str] | None = None,
     cooldown_folder: str | None = None,
+    breaker: SharedBreaker | None = None,
 ) -> DataFrame:
     """GET the ``url`` of each row, and return the row once per attempt, with a unique ``log_id``.
 
     Each partition makes one request at a time. With a ``cooldown_folder``, a 429 pauses all rows
-    that have the same number in the column ``server``. The log is stored before it is returned,
-    because a plan that Spark evaluates twice must not call the server twice.
+    that have the same number in the column ``server``. With a ``breaker``, a row is skipped once
+    its ``circuit`` has tripped. The log is stored before it is returned, because a plan that Spark
+    evaluates twice must not call the server twice.
     """
+    cooldown = cooldown_folder and SharedCooldown(cooldown_folder)
 
-    def attempts(row: dict, cooldown: SharedCooldown | None) -> Iterator[tuple]:
+    def attempts(row: dict) -> Iterator[tuple]:
+        if breaker and breaker.has_tripped(row["circuit"]):
+            return
         for attempt in range(1, policy.attempts + 1):
             while cooldown and (pause := cooldown.deadline(row["server"]) - transport.now()) > 0:
                 transport.sleep(pause)
@@ -149,17 +204,18 @@ def fetch(
                 )
             yield int(started * 1e6), int(finished * 1e6), *response, attempt
             if not policy.retries(response.status) or attempt == policy.attempts:
-                return
+                break
             if not throttled:
                 transport.sleep(policy.wait_after(attempt))
+        if breaker:
+            breaker.record(row["circuit"], response)
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cooldown = SharedCooldown(cooldown_folder) if cooldown_folder else None
         for batch in batches:
             log = (
                 (place, *attempt)
                 for place, row in enumerate(batch.to_pylist())
-                for attempt in attempts(row, cooldown)
+                for attempt in attempts(row)
             )
             while entries := list(islice(log, _ATTEMPTS_PER_BATCH)):
                 places, *values = zip(*entries)

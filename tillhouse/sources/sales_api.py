@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.json_limits import is_json_object, within_parser_limits
 from tillhouse.functions.json_values import json_amount, json_integer, json_text
 from tillhouse.operators.attempts import counted_attempts, failure_streaks
 from tillhouse.runtime import configure, materialize, scratch_folder, stack
@@ -26,8 +27,18 @@ PAGE_SIZE = 500
 PULL = ("dt", "pull_id")
 PAGE = (*PULL, "page")
 
-_FIRST_WAVE_PAGES = 32
-_MAX_WAVES = 32
+_PAGES_PER_WAVE = 100_000
+_ORDER_READERS = {
+    "pedido_id": json_integer,
+    "cliente_id": json_integer,
+    "produto_id": json_integer,
+    "data_pedido": json_text,
+    "updated_at": json_text,
+    "status": json_text,
+    "quantidade": lambda value: json_integer(value, "int"),
+    "valor_unitario": json_amount,
+}
+_ORDER = f"struct<{', '.join(f'{name}: variant' for name in _ORDER_READERS)}>"
 
 
 def with_envelope(requests: DataFrame) -> DataFrame:
@@ -40,11 +51,14 @@ def with_envelope(requests: DataFrame) -> DataFrame:
     sealed = F.try_parse_json(
         F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]"))
     )
-    opens_object = F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
+    is_candidate = (F.col("http_status") == 200) & F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
     intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    parsed = F.when(intact, F.try_variant_get("_sealed", "$[0]", "variant"))
+    # The few bodies that Spark refuses may be well-formed and merely beyond its parser's limits.
+    rescued = within_parser_limits(F.when(is_candidate & F.isnull("_sealed"), body))
     return (
-        requests.withColumn("_sealed", F.when((F.col("http_status") == 200) & opens_object, sealed))
-        .withColumn("envelope", F.when(intact, F.try_variant_get("_sealed", "$[0]", "variant")))
+        requests.withColumn("_sealed", F.when(is_candidate, sealed))
+        .withColumn("envelope", F.coalesce(parsed, F.try_parse_json(rescued)))
         .drop("_sealed")
     )
 
@@ -65,20 +79,30 @@ def flatten_orders(requests: DataFrame) -> DataFrame:
 
     A member that is absent or of the wrong JSON type is null. Only the price may come as text.
     """
-    readers = {
-        "pedido_id": json_integer,
-        "cliente_id": json_integer,
-        "produto_id": json_integer,
-        "data_pedido": json_text,
-        "updated_at": json_text,
-        "status": json_text,
-        "quantidade": lambda value: json_integer(value, "int"),
-        "valor_unitario": json_amount,
-    }
-    members = ", ".join(f"{name}: variant" for name in readers)
-    typed = [read(F.col("order")[name]).alias(name) for name, read in readers.items()]
-    return order_objects(requests, f"struct<{members}>", "request_id", "page", "dt").select(
-        "request_id", "row_pos", *typed, F.col("page").alias("source_page"), "dt"
+    objects = order_objects(requests, _ORDER, "request_id", "page", "dt")
+    return objects.select(
+        "request_id", "row_pos", *_order_columns(), F.col("page").alias("source_page"), "dt"
+    )
+
+
+def read_pages(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse every body once, for a job that needs both ``page_outcomes`` and ``flatten_orders``.
+
+    Returns the requests with their bodies' facts, for ``decide_pages``, and the flattened orders.
+    """
+    facts = _page_facts()
+    request = [*requests.drop("body").columns, *facts]
+    elements = F.posexplode_outer(F.try_variant_get("envelope", "$.data", f"array<{_ORDER}>"))
+    parsed = materialize(
+        with_envelope(requests)
+        .withColumns(facts)
+        .select(*request, elements.alias("place", "order"))
+        .select(*request, "place", F.col("order").isNotNull().alias("is_order"), *_order_columns())
+    )
+    orders = parsed.where("is_order").withColumnRenamed("page", "source_page")
+    return (
+        parsed.where("place IS NULL OR place = 0").select(*request),
+        orders.select("request_id", *_ORDER_READERS, "source_page", "dt"),
     )
 
 
@@ -88,20 +112,17 @@ def page_outcomes(requests: DataFrame, policy: http.RetryPolicy = RETRY_POLICY)
     ``ok`` needs status 200 and a well-formed body, so a cut-off body fails the page at once.
     Bodies are examined where they are read; only the few facts about them are shuffled.
     """
+    return decide_pages(with_envelope(requests).withColumns(_page_facts()), policy)
+
+
+def decide_pages(examined: DataFrame, policy: http.RetryPolicy) -> DataFrame:
+    """``page_outcomes`` for requests whose bodies have been examined already."""
     status = F.col("http_status")
     is_error = status.isin(*policy.statuses)
-    objects = F.try_variant_get("envelope", "$.data", "array<struct<pedido_id: variant>>")
-    facts = {
-        "ok": F.col("envelope").isNotNull(),
-        "total_pages": json_integer(F.try_variant_get("envelope", "$.total_pages", "variant")),
-        "total_records": json_integer(F.try_variant_get("envelope", "$.total_records", "variant")),
-        "orders": F.coalesce(F.array_size(F.array_compact(objects)), F.lit(0)),
-    }
-    examined = with_envelope(requests).withColumns(facts)
     counted = counted_attempts(
         examined, PAGE, ["started_at", "request_id"], policy.attempts, is_final=~is_error
     )
-    of_deciding_request = ("request_id", "http_status", "finished_at", *facts)
+    of_deciding_request = ("request_id", "http_status", "finished_at", *_page_facts())
     asked = F.coalesce(F.nullif(F.col("retry_after"), F.lit(0)), F.lit(http.DEFAULT_COOLDOWN))
     cooldown = F.when(status == http.TOO_MANY_REQUESTS, asked).otherwise(0)
     return counted.groupBy(*PAGE).agg(
@@ -115,7 +136,7 @@ def page_outcomes(requests: DataFrame, policy: http.RetryPolicy = RETRY_POLICY)
 def fetch_stats() -> list[Column]:
     """Aggregates over page outcomes: pages, attempts, errors and seconds spent rate-limited."""
     return [
-        F.count("*").alias("pages"),
+        F.count("page").alias("pages"),
         F.count_if(~F.col("ok")).alias("failed_pages"),
         F.sum("attempts").alias("attempts"),
         F.sum("retryable_errors").alias("retryable_errors"),
@@ -155,41 +176,61 @@ def pull_pages(
 ) -> DataFrame:
     """Fetch every page of each shop (dt, pull_id, endpoint) and return the log of requests.
 
-    Page 1 announces how many pages follow. These are fetched in waves of doubling size, and a
-    pull whose breaker has tripped is left out of later waves. Of the ``tasks``, by default one
-    per core, at most ``workers`` talk to the same shop, and they share its cooldown after a 429.
+    Page 1 announces how many pages follow. Of the ``tasks``, by default one per core, at most
+    ``workers`` talk to the same shop. They share its cooldown after a 429, and all stop as soon as
+    three of its pages in a row have failed. The log has the last word on that: if by its times a
+    stopped pull was not aborted after all, the pages that were skipped are fetched in a new wave.
     """
-    spark = shops.sparkSession
+    spark, transport = shops.sparkSession, transport or http.Transport()
     tasks = tasks or max(spark.sparkContext.defaultParallelism, workers)
     cooldowns = scratch_folder(spark, "cooldowns").uri
     headers = {"Authorization": f"Bearer {token}"}
 
-    def fetch_wave(pages: DataFrame, wave: int) -> DataFrame:
+    def fetch_wave(pages: DataFrame, first_id: int) -> DataFrame:
         glue = F.when(F.col("endpoint").contains("?"), "&").otherwise("?")
         url = F.concat("endpoint", glue, F.lit("page="), "page", F.lit(f"&page_size={page_size}"))
         task = F.pmod("server", F.lit(tasks)) + F.col("page") % workers
-        requests = pages.select(*PAGE, url.alias("url"), F.xxhash64("endpoint").alias("server"))
+        routes = {"url": url, "server": F.xxhash64("endpoint"), "circuit": F.xxhash64(*PULL)}
+        requests = pages.withColumns(routes).select(*PAGE, *routes)
         requests = requests.repartitionById(tasks, task.cast("int")).sortWithinPartitions("page")
-        log = http.fetch(requests, policy, transport or http.Transport(), headers, cooldowns)
+        notes = scratch_folder(spark, "breaker").uri
+        breaker = http.SharedBreaker(notes, FAILURES_TO_ABORT, _is_page)
+        log = http.fetch(requests, policy, transport, headers, cooldowns, breaker)
         return log.select(
-            (F.col("log_id") * _MAX_WAVES + wave).alias("request_id"),
+            (F.col("log_id") + first_id).alias("request_id"),
             *("pull_id", "dt", "page", "started_at", "finished_at"),
             *("http_status", "retry_after", "body"),
         )
 
-    logs = [fetch_wave(shops.withColumn("page", F.lit(1)), wave=0)]
-    outcomes = materialize(page_outcomes(logs[0], policy))
-    pending = shops.join(outcomes.where("ok").select(*PULL, "total_pages"), list(PULL))
-    fetched = 1
+    log = fetch_wave(shops.withColumn("page", F.lit(1)), first_id=0)
+    announced = page_outcomes(log, policy).where("total_pages > 1").select(*PULL, "total_pages")
+    pulls = materialize(shops.join(announced, list(PULL)))
     for wave in count(1):
-        pending = pending.where(F.col("total_pages") > fetched)
+        reach = F.least("total_pages", F.lit(wave * _PAGES_PER_WAVE)).cast("int")
+        pages = pulls.withColumn("page", F.explode(F.sequence(F.lit(2), reach)))
+        pending = materialize(pages.join(log, list(PAGE), "left_anti"))
+        if wave > 1 and not pending.isEmpty():
+            aborted = breaker_verdicts(materialize(page_outcomes(log, policy))).where("aborted")
+            pulls = materialize(pulls.join(aborted, list(PULL), "left_anti"))
+            pending = pending.join(pulls, list(PULL), "left_semi")
         if pending.isEmpty():
-            return stack(logs)
-        if wave > 1:
-            outcomes = outcomes.unionByName(materialize(page_outcomes(logs[-1], policy)))
-            aborted = breaker_verdicts(outcomes).where("aborted")
-            pending = materialize(pending.join(aborted, list(PULL), "left_anti"))
-        through = max(2 * fetched, _FIRST_WAVE_PAGES)
-        pages = F.sequence(F.lit(fetched + 1), F.least("total_pages", F.lit(through)).cast("int"))
-        logs.append(fetch_wave(pending.withColumn("page", F.explode(pages)), wave))
-        fetched = through
+            return log
+        log = stack([log, fetch_wave(pending, log.agg(F.max("request_id")).first()[0] + 1)])
+
+
+def _is_page(response: http.Response) -> bool:
+    return response.status == 200 and is_json_object(response.body or "")
+
+
+def _order_columns() -> list[Column]:
+    return [read(F.col("order")[name]).alias(name) for name, read in _ORDER_READERS.items()]
+
+
+def _page_facts() -> dict[str, Column]:
+    objects = F.try_variant_get("envelope", "$.data", "array<struct<pedido_id: variant>>")
+    return {
+        "ok": F.col("envelope").isNotNull(),
+        "total_pages": json_integer(F.try_variant_get("envelope", "$.total_pages", "variant")),
+        "total_records": json_integer(F.try_variant_get("envelope", "$.total_records", "variant")),
+        "orders": F.coalesce(F.array_size(F.array_compact(objects)), F.lit(0)),
+    }
