@@ -2,18 +2,19 @@ import sqlite3
 from contextlib import closing
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import data_files, ordered, tuples
 from tillhouse.filesystem import Folder
-from tillhouse.runtime import scratch_folder
+from tillhouse.runtime import concurrently, materialize, releasing_scratch, scratch_folder
 from tillhouse.schemas import InputTable
 from tillhouse.sources.json_lines import read_inferred
 from tillhouse.sources.loads import read_loads
-from tillhouse.sources.sqlite import chunk_ranges, read_sqlite
-from tillhouse.sources.tables import DatedTable, VersionedTable
+from tillhouse.sources.sqlite import read_chunks, read_sqlite, row_ranges
+from tillhouse.sources.tables import CurrentTable, DatedTable, VersionedTable
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2026, 3, day) for day in (2, 3, 4))
 TABLE = InputTable("things", "id bigint, note string, dt date")
@@ -67,6 +68,38 @@ def test_a_version_starts_from_the_one_before_it(spark, tmp_path):
         table.read(as_of=8)
 
 
+def test_a_limited_table_writes_new_versions_over_the_oldest(spark, tmp_path):
+    table = VersionedTable(Folder(spark, tmp_path), parse_version=int, keep=2)
+
+    def add(stored, version):
+        return spark.range(1) if stored is None else stored.union(spark.range(1))
+
+    for version in (1, 2, 3, 4, 4):
+        table.advance([version], add)
+    assert (table.versions(), table.read().count(), table.read(3).count()) == ([3, 4], 4, 3)
+    assert len(list(tmp_path.glob("version=*"))) == 2
+    with pytest.raises(ValueError, match="keeps 2 versions"):
+        table.advance([3, 4], add)
+
+
+def test_the_current_table_shrinks_empties_and_survives_a_failed_write(spark, frame, tmp_path):
+    table, rows = CurrentTable(Folder(spark, tmp_path), "things"), frame(ROWS, TABLE.schema)
+    for kept in (4, 0, 2):
+        table.replace(rows.where(F.col("id") <= kept))
+        assert tuples(spark.read.parquet(table.folder.path)) == ROWS[:kept]
+    with pytest.raises(PySparkException):
+        table.replace(rows.repartition(2).where(F.assert_true(F.col("id") < 3).isNull()))
+    assert tuples(table.read()) == ROWS[:2]
+
+
+def test_a_block_releases_its_own_scratch_tables_and_no_others(spark):
+    earlier = materialize(spark.range(1))
+    with releasing_scratch():
+        (made,) = concurrently(spark, [lambda: scratch_folder(spark, "test")])
+        made.mark("file")
+    assert not made.holds("file") and tuples(earlier) == [(0,)]
+
+
 @pytest.mark.parametrize("partitions", [[], ["dt"]])
 def test_loads_are_chosen_by_date(spark, frame, tmp_path, partitions):
     rows = frame([ROWS[0], ROWS[3]], TABLE.schema)
@@ -119,14 +152,32 @@ def test_database_chunks_lose_and_repeat_nothing(spark, tmp_path):
         tmp_path / "shop #1.db", [(n, *row) for n, row in zip(row_numbers, values)]
     )
     empty = make_database(tmp_path / "empty.db", [])
-    ranges = chunk_ranges(full, "order lines", 10)
-    assert [sum(low <= n <= high for n in row_numbers) for low, high in ranges] == [10, 10, 5]
+    (span,) = row_ranges(full, "order lines", range_bytes=10**6)
+    chunks = read_chunks(full, "order lines", pa.schema({"id": pa.int64()}), span, 10)
+    assert list(map(len, chunks)) == [10, 10, 5]
     schema = "id bigint, note string, price double"
     for chunk_rows in (1, 10, 1000):
-        table = read_sqlite(spark, [full, empty], "order lines", schema, chunk_rows)
+        table = read_sqlite(
+            spark, [full, empty], "order lines", schema, chunk_rows, range_bytes=1024
+        )
         assert tuples(table) == ordered(values)
 
 
+def test_planning_ranges_does_not_walk_the_table(tmp_path, monkeypatch):
+    path = make_database(tmp_path / "shop.db", [(n, n, "x", 1.0) for n in range(1, 50_001)])
+    steps, connect = [], sqlite3.connect
+
+    def watched(*arguments, **options):
+        database = connect(*arguments, **options)
+        database.set_progress_handler(lambda: steps.append(1), 1)
+        return database
+
+    monkeypatch.setattr(sqlite3, "connect", watched)
+    ranges = row_ranges(path, "order lines", range_bytes=100_000)
+    assert [n for low, high in ranges for n in range(low, high + 1)] == list(range(1, 50_001))
+    assert len(ranges) > 5 and len(steps) < 500
+
+
 @pytest.mark.parametrize("schema", ["id bigint", "absent string"])
 def test_database_values_that_do_not_fit_fail_loudly(spark, tmp_path, schema):
     path = make_database(tmp_path / "shop.db", [(1, 2.5, None, None)])

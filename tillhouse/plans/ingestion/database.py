@@ -25,10 +25,14 @@ def extract_table(
     run_date: date,
     chunk_rows: int = CHUNK_ROWS,
 ) -> Loads:
-    """One of ``DATABASE_TABLES`` as it is now in the SQLite files, as the load of ``run_date``."""
+    """One of ``DATABASE_TABLES`` as the load of ``run_date``. The files are opened on demand."""
     schema = table.schema.removesuffix(", dt date")
-    rows = read_sqlite(spark, database_files, DATABASE_TABLES[table], schema, chunk_rows)
-    return Loads.of_frame(rows.withColumn("dt", F.lit(run_date)), [run_date])
+
+    def among(dates: Sequence[date]) -> DataFrame:
+        rows = read_sqlite(spark, database_files, DATABASE_TABLES[table], schema, chunk_rows)
+        return rows.withColumn("dt", F.lit(run_date)).where(F.lit(run_date in dates))
+
+    return Loads((run_date,), among, origin=" ".join(sorted(map(str, database_files))))
 
 
 def load_order_lines(

@@ -69,3 +69,6 @@ DIM_PRODUCT = keyed("dim_product", "produto_id")
 FCT_ORDER_LINES = keyed("fct_order_lines", "item_id", ORPHAN_RATE)
 FCT_API_ORDERS = keyed("fct_api_orders", "pedido_id", ORDER_STATUS)
 DAILY_REVENUE_MART = TableChecks("daily_revenue_mart", not_null=("data",), rules=(MART_GRAIN,))
+
+# The models that readers find under a stable name.
+PUBLISHED = (DIM_CUSTOMER, DIM_PRODUCT, FCT_ORDER_LINES, FCT_API_ORDERS, DAILY_REVENUE_MART)

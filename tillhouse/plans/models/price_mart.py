@@ -7,7 +7,7 @@ from tillhouse.functions.money import comparable_money, exact_money, is_positive
 from tillhouse.functions.text import name_key
 from tillhouse.plans.models.staging import is_fallback, typed
 from tillhouse.schemas import PRODUCTS, QUOTES
-from tillhouse.sources.loads import latest_date, read_loads
+from tillhouse.sources.loads import read_loads
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -63,7 +63,5 @@ def price_competitiveness_mart(
 ) -> DataFrame:
     """Publish how each product's list price compares with competitors' quotes, day by day."""
     products, quotes = read_loads(spark, data_dir, PRODUCTS, QUOTES)
-    table = Warehouse(spark, warehouse_dir).model("price_competitiveness_mart")
-    return table.write(
-        price_comparison(products.newest(), quotes.rows), latest_date(products, quotes)
-    )
+    table = Warehouse(spark, warehouse_dir).current("price_competitiveness_mart")
+    return table.replace(price_comparison(products.newest(), quotes.rows))

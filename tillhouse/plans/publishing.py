@@ -4,12 +4,13 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.checks import TableChecks, Verdict
-from tillhouse.runtime import small_frame
+from tillhouse.runtime import concurrently, small_frame
 from tillhouse.sources.tables import DatedTable
 from tillhouse.sources.warehouse import Warehouse
 
@@ -23,12 +24,18 @@ _log = logging.getLogger(__name__)
 
 
 def publish(warehouse: Warehouse, checks: TableChecks, rows: DataFrame, day: date) -> DataFrame:
-    """Rebuild a model's table in full for a run date, test what was stored, and return it."""
-    stored = warehouse.model(checks.model).write(rows, day)
+    """Rebuild a model's current table in full, test it for a run date, and return it."""
+    stored = warehouse.current(checks.model).replace(rows)
     record_checks(warehouse, checks, {day: stored})
     return stored
 
 
+def publish_tables(warehouse: Warehouse, built: Mapping[str, DataFrame]) -> None:
+    """Make several finished tables the current ones of their names."""
+    copies = [partial(warehouse.current(name).replace, rows) for name, rows in built.items()]
+    concurrently(warehouse.spark, copies)
+
+
 def record_checks(
     warehouse: Warehouse, checks: TableChecks, versions: Mapping[date, DataFrame]
 ) -> list[Verdict]:

@@ -20,10 +20,14 @@ class Loads:
 
     ``among`` returns the rows of the given dates. As the dates are known up front, every choice of
     load is a literal one, and Spark prunes folders and row groups before it plans a join.
+
+    ``origin`` says where the rows come from, and ``is_live`` that reading them makes requests.
     """
 
     dates: tuple[date, ...]
     among: Callable[[Sequence[date]], DataFrame]
+    origin: str = ""
+    is_live: bool = False
 
     @classmethod
     def of_frame(cls, rows: DataFrame, dates: Iterable[date]) -> "Loads":

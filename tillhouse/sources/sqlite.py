@@ -1,12 +1,14 @@
 """Reading a table from SQLite files in parallel, in chunks of bounded size.
 
 The files must lie on a file system that every executor has mounted, and must not change while
-they are read. Chunks are ranges of SQLite's own row numbers, so the table needs no key.
+they are read. Tasks take ranges of SQLite's own row numbers, so the table needs no key.
 """
 
+import math
 import sqlite3
 from collections.abc import Iterator, Sequence
 from contextlib import closing
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,10 +19,10 @@ from pyspark.sql.types import StructType
 from tillhouse.runtime import materialize, small_frame
 
 CHUNK_ROWS = 50_000
+RANGE_BYTES = 4 << 20
 
-# Beyond this many chunks, a task reads several, one after the other.
+# Beyond this many ranges, a task reads several, one after the other.
 _MAX_TASKS = 20_000
-_GREATEST_ROWID = 2**63 - 1
 
 
 def read_sqlite(
@@ -29,47 +31,66 @@ def read_sqlite(
     table: str,
     schema: str | StructType,
     chunk_rows: int = CHUNK_ROWS,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """The rows of ``table`` in all of ``paths``, unchanged, with the columns of ``schema``.
 
-    A task holds at most ``chunk_rows`` rows at a time. SQLite does not enforce column types; a
-    value that does not fit its declared type fails the job.
+    There is a task for every ``range_bytes`` of a file, and it holds at most ``chunk_rows`` rows at
+    a time. SQLite does not enforce column types; a value that does not fit its declared type fails
+    the job.
     """
     if chunk_rows < 1:
         raise ValueError("chunk_rows must be at least 1")
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(schema)
-    columns = ", ".join(f"source.{_quoted(name)}" for name in schema.names)
-    select = f"SELECT {columns} FROM {_quoted(table)} AS source WHERE _rowid_ BETWEEN ? AND ?"
 
     def plan(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in files for path in batch["path"].to_pylist()):
-            if ranges := list(chunk_ranges(path, table, chunk_rows)):
+            if ranges := row_ranges(path, table, range_bytes):
                 first, last = zip(*ranges)
                 yield pa.record_batch({"path": [path] * len(ranges), "first": first, "last": last})
 
-    def read(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (chunk for batch in chunks for chunk in batch.to_pylist()):
-            with _connect(chunk["path"]) as database:
-                rows = database.execute(select, (chunk["first"], chunk["last"])).fetchall()
-            arrays = [_typed(values, kind) for values, kind in zip(zip(*rows), arrow_schema.types)]
-            yield pa.record_batch(arrays, schema=arrow_schema)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            span = part["first"], part["last"]
+            yield from read_chunks(part["path"], table, arrow_schema, span, chunk_rows)
 
     files = small_frame(spark, [(_file_uri(path),) for path in paths], "path string")
-    chunks = materialize(files.mapInArrow(plan, "path string, first bigint, last bigint"))
-    return chunks.repartition(min(chunks.count(), _MAX_TASKS) or 1).mapInArrow(read, schema)
+    parts = materialize(files.mapInArrow(plan, "path string, first bigint, last bigint"))
+    return parts.repartition(min(parts.count(), _MAX_TASKS) or 1).mapInArrow(read, schema)
 
 
-def chunk_ranges(path: str, table: str, chunk_rows: int) -> Iterator[tuple[int, int]]:
-    """Inclusive ranges of row numbers that hold ``chunk_rows`` rows each, however sparse."""
-    skip = f"SELECT _rowid_ FROM {_quoted(table)} WHERE _rowid_ >= ? ORDER BY 1 LIMIT 1 OFFSET ?"
+def row_ranges(path: str, table: str, range_bytes: int) -> list[tuple[int, int]]:
+    """Equally wide, inclusive ranges that cover a table's row numbers, from a look at both ends.
+
+    The file's size sets their number, so sparse row numbers make ranges uneven but not many.
+    """
+    extent = f"""
+        SELECT (SELECT min(_rowid_) FROM {_quoted(table)}),
+            (SELECT max(_rowid_) FROM {_quoted(table)}),
+            (SELECT * FROM pragma_page_count) * (SELECT * FROM pragma_page_size)
+    """
+    with _connect(path) as database:
+        least, greatest, file_bytes = database.execute(extent).fetchone()
+    if least is None:
+        return []
+    width = greatest - least + 1
+    count = min(math.ceil(file_bytes / range_bytes), width)
+    borders = (least + width * number // count for number in range(count + 1))
+    return [(first, beyond - 1) for first, beyond in pairwise(borders)]
+
+
+def read_chunks(
+    path: str, table: str, schema: pa.Schema, span: tuple[int, int], chunk_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """The rows whose numbers lie in an inclusive range, at most ``chunk_rows`` at a time."""
+    columns = ", ".join(f"source.{_quoted(name)}" for name in schema.names)
+    select = f"SELECT {columns} FROM {_quoted(table)} AS source WHERE _rowid_ BETWEEN ? AND ?"
     with _connect(path) as database:
-        start = database.execute(skip, (-_GREATEST_ROWID - 1, 0)).fetchone()
-        while start:
-            following = database.execute(skip, (start[0], chunk_rows)).fetchone()
-            yield start[0], following[0] - 1 if following else _GREATEST_ROWID
-            start = following
+        cursor = database.execute(select, span)
+        while rows := cursor.fetchmany(chunk_rows):
+            yield pa.record_batch(list(map(_typed, zip(*rows), schema.types)), schema=schema)
 
 
 def _typed(values: tuple, kind: pa.DataType) -> pa.Array:

@@ -1,10 +1,10 @@
-"""The two ways in which the warehouse lays out plain files: by load date and by version."""
+"""How the warehouse lays out plain files: by load date, by version, or as one current table."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillhouse.filesystem import Folder
@@ -13,6 +13,9 @@ from tillhouse.runtime import small_frame
 Version = date | int
 
 _COMPLETE = "_SUCCESS"
+_SLOT = "slot-"
+_HOLDS_VERSION = "_VERSION-"
+_COPY_OF = "_COPY_OF-"
 
 
 @dataclass(frozen=True)
@@ -84,36 +87,42 @@ class VersionedTable:
     Parquet cannot be updated in place, nor overwritten while it is read. A step therefore reads
     the version before its own and writes its own, which also makes it safe to repeat. A version
     counts only once it is marked as complete, so readers never see half of one.
+
+    With ``keep``, versions take turns in that many numbered slots instead of each getting a folder
+    of its own, so the table stops growing: a new version is written over the oldest.
     """
 
     folder: Folder
     parse_version: Callable[[str], Version] = date.fromisoformat
+    keep: int | None = None
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
-        return [version for version in self._started() if self._is_complete(version)]
+        return sorted(self._labels())
 
     def write(self, rows: DataFrame, version: Version) -> DataFrame:
         """Store ``rows`` as that version and read them back.
 
         If the version exists, its old files stay readable until the new ones are complete.
         """
-        target = self._version(version)
-        if old_file := self._is_complete(version) and target.first_data_file():
-            versioned = rows.withColumn("version", F.lit(version))
-            _partition_writer(versioned, "version", "dynamic").parquet(self.folder.path)
-            if target.holds(old_file):
-                rows.limit(0).write.parquet(target.path, "overwrite")
-        else:
-            rows.write.parquet(target.path, "overwrite")
-        if not self._is_complete(version):
-            target.mark(_COMPLETE)
-        return self.folder.spark.read.schema(rows.schema).parquet(target.path)
+        return self.write_all(rows.withColumn("version", F.lit(version)), [version])[version]
+
+    def write_all(self, rows: DataFrame, versions: Sequence[Version]) -> dict[Version, DataFrame]:
+        """``write`` for several versions in one job. The column ``version`` tells them apart."""
+        labels = self._assign_labels(versions)
+        chosen = (F.when(F.col("version") == version, label) for version, label in labels.items())
+        _replace_parts(rows, self.folder, "version", F.coalesce(*chosen), list(labels.values()))
+        for version, label in labels.items():
+            is_slot = label.startswith(_SLOT)
+            self._place(label).mark(f"{_HOLDS_VERSION}{version}" if is_slot else _COMPLETE)
+        reader = self.folder.spark.read.schema(rows.drop("version").schema)
+        return {version: reader.parquet(self._place(labels[version]).path) for version in versions}
 
     def advance(
-        self, versions: Iterable[Version], step: Callable[[DataFrame | None, Version], DataFrame]
+        self, versions: Sequence[Version], step: Callable[[DataFrame | None, Version], DataFrame]
     ) -> dict[Version, DataFrame]:
         """Write ``step(state before, version)`` as each of consecutive ``versions`` in turn."""
+        self._require_room(len(versions) + 1)
         written, state = {}, None
         for version in sorted(versions):
             state = step(state if written else self.before(version), version)
@@ -122,30 +131,105 @@ class VersionedTable:
 
     def read(self, as_of: Version | None = None) -> DataFrame:
         """The newest version, or the newest that is not later than ``as_of``."""
-        rows = self._newest(lambda version: as_of is None or version <= as_of)
-        if rows is None:
+        place = self._newest(lambda version: as_of is None or version <= as_of)
+        if place is None:
             raise FileNotFoundError(f"{self.folder.path} holds no complete version")
-        return rows
+        return self.folder.spark.read.parquet(place.path)
 
     def before(self, version: Version) -> DataFrame | None:
         """The state from which that version starts, or None if it is the first."""
-        return self._newest(lambda earlier: earlier < version)
+        place = self._newest(lambda earlier: earlier < version)
+        return place and self.folder.spark.read.parquet(place.path)
+
+    def paths(self) -> dict[Version, str]:
+        """Where each complete version lies."""
+        return {version: self._place(label).path for version, label in self._labels().items()}
 
-    def _newest(self, admits: Callable[[Version], bool]) -> DataFrame | None:
-        for version in reversed(self._started()):
-            if admits(version) and self._is_complete(version):
-                return self.folder.spark.read.parquet(self._version(version).path)
-        return None
+    def stamp(self) -> str:
+        """A name that changes whenever the newest version is written, even for the same date."""
+        return self._newest(lambda _: True).first_data_file().partition(".")[0]
 
-    def _started(self) -> list[Version]:
+    def _newest(self, admits: Callable[[Version], bool]) -> Folder | None:
+        labels = self._labels()
+        newest = max(filter(admits, labels), default=None)
+        return None if newest is None else self._place(labels[newest])
+
+    def _labels(self) -> dict[Version, str]:
+        """What follows ``version=`` in the folder name of each complete version."""
         names = (name for name in self.folder.names() if name.startswith("version="))
-        return sorted(self.parse_version(name.removeprefix("version=")) for name in names)
+        own = (name.removeprefix("version=") for name in names if _SLOT not in name)
+        complete = (label for label in own if self._place(label).holds(_COMPLETE))
+        return {self.parse_version(label): label for label in complete} | self._slot_labels()
+
+    def _slot_labels(self) -> dict[Version, str]:
+        markers = self.folder.matches(f"version={_SLOT}*/{_HOLDS_VERSION}*")
+        found = (path.rpartition("/version=")[2].split(f"/{_HOLDS_VERSION}") for path in markers)
+        return {self.parse_version(version): slot for slot, version in found}
+
+    def _assign_labels(self, versions: Sequence[Version]) -> dict[Version, str]:
+        """A version keeps the folder it has. A new one takes a free slot before the oldest's."""
+        if self.keep is None:
+            held = self._slot_labels()
+            return {version: held.get(version, str(version)) for version in versions}
+        self._require_room(len(versions))
+        held = self._labels()
+        slots = [f"{_SLOT}{number}" for number in range(self.keep)]
+        free = [slot for slot in slots if slot not in held.values()]
+        free += [held[old] for old in sorted(held) if held[old] in slots and old not in versions]
+        return {version: held.get(version) or free.pop(0) for version in versions}
+
+    def _require_room(self, versions: int) -> None:
+        if self.keep is not None and versions > self.keep:
+            raise ValueError(f"{self.folder.path} keeps {self.keep} versions but needs {versions}")
+
+    def _place(self, label: str) -> Folder:
+        return self.folder / f"version={label}"
+
+
+@dataclass(frozen=True)
+class CurrentTable:
+    """A table at a fixed location, where any Parquet reader finds exactly the latest build."""
+
+    parent: Folder
+    name: str
 
-    def _is_complete(self, version: Version) -> bool:
-        return self._version(version).holds(_COMPLETE)
+    @property
+    def folder(self) -> Folder:
+        """The location to give to readers."""
+        return self.parent / f"table={self.name}"
 
-    def _version(self, version: Version) -> Folder:
-        return self.folder / f"version={version}"
+    def read(self) -> DataFrame:
+        """The rows, as any other reader would get them."""
+        return self.folder.spark.read.parquet(self.folder.path)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Publish ``rows`` and read them back. The old rows stay until the new are complete."""
+        _replace_parts(rows, self.parent, "table", F.lit(self.name), [self.name])
+        return self.folder.spark.read.schema(rows.schema).parquet(self.folder.path)
+
+    def mirror(self, stamp: str, rows: Callable[[], DataFrame]) -> None:
+        """Publish ``rows()``, unless what is published already came from that ``stamp``."""
+        if not self.folder.holds(_COPY_OF + stamp):
+            self.replace(rows())
+            self.folder.mark(_COPY_OF + stamp)
+
+
+def _replace_parts(
+    rows: DataFrame, parent: Folder, column: str, label: Column, labels: list[str]
+) -> None:
+    """Make each folder ``column=label`` hold exactly its rows, with a schema even if it has none.
+
+    Spark writes partitions aside and moves them in at the end, so a failed job changes nothing.
+    """
+    parts = [parent / f"{column}={name}" for name in labels]
+    old_files = [part.first_data_file() for part in parts]
+    if old_files == [None]:
+        rows.drop(column).write.parquet(parts[0].path, "overwrite")
+        return
+    _partition_writer(rows.withColumn(column, label), column, "dynamic").parquet(parent.path)
+    for part, old_file in zip(parts, old_files):
+        if part.holds(old_file) if old_file else not part.first_data_file():
+            rows.drop(column).limit(0).write.parquet(part.path, "overwrite")
 
 
 def _partition_writer(rows: DataFrame, column: str, overwrite_mode: str) -> DataFrameWriter:

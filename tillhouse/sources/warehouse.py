@@ -5,14 +5,20 @@ from pyspark.sql import SparkSession
 from tillhouse.filesystem import Folder
 from tillhouse.runtime import configure, scratch_folder
 from tillhouse.schemas import InputTable
-from tillhouse.sources.tables import DatedTable, VersionedTable
+from tillhouse.sources.tables import CurrentTable, DatedTable, VersionedTable
 
 
 class Warehouse:
-    """Names every table under one root. Without a root, a fresh scratch folder is used."""
+    """Names every table under one root. Without a root, a fresh scratch folder is used.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    ``keep_versions`` limits the versions that each model keeps from now on; by default all stay.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, keep_versions: int | None = None
+    ):
         self.spark = configure(spark)
+        self.keep_versions = keep_versions
         self.root = scratch_folder(spark, "warehouse") if root is None else Folder(spark, root)
 
     @property
@@ -30,7 +36,11 @@ class Warehouse:
 
     def model(self, name: str) -> VersionedTable:
         """A staging table, the customer history, a dimension, a fact or a mart, by run date."""
-        return VersionedTable(self.root / "models" / name)
+        return VersionedTable(self.root / "models" / name, keep=self.keep_versions)
+
+    def current(self, name: str) -> CurrentTable:
+        """A dimension, a fact or a mart as it is published for readers."""
+        return CurrentTable(self.root / "current", name)
 
     def quarantine(self, subject: str) -> DatedTable:
         """The rows that a job set aside."""
