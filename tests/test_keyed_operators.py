@@ -8,7 +8,7 @@ from tillhouse.operators.checks import WARN, Rule, TableChecks
 from tillhouse.operators.dedup import best_rows, greatest_first, smallest_first
 from tillhouse.operators.fingerprints import diff_rows, fingerprint
 from tillhouse.operators.lookup import flag_key, resolve_key
-from tillhouse.operators.merge import screen_keys, upsert
+from tillhouse.operators.merge import mergeable_rows, unmergeable_rows, upsert
 from tillhouse.plans.models.declared_checks import ORPHAN_RATE
 
 MONDAY, TUESDAY = date(2026, 3, 2), date(2026, 3, 3)
@@ -41,22 +41,30 @@ def test_lookups_neither_drop_nor_multiply_facts(frame):
 
 def test_screening_accepts_copies_and_quarantines_conflicts(frame):
     rows = [(1, "a"), (2, None), (2, None), (3, "a"), (3, "a"), (3, None), (None, "a"), (None, "a")]
-    accepted, quarantined = screen_keys(frame(rows, "id int, v string"), "id")
-    assert tuples(accepted) == [(1, "a"), (2, None)]
-    assert tuples(quarantined) == [
+    source = frame(rows, "id int, v string")
+    assert tuples(mergeable_rows(source, "id")) == [(1, "a"), (2, None)]
+    assert tuples(unmergeable_rows(source, "id")) == [
         (None, "a", 2, "null_key"),
         (3, None, 1, "conflicting_key"),
         (3, "a", 2, "conflicting_key"),
     ]
 
 
+def test_rows_are_compared_before_they_are_prepared(frame):
+    rows = [(1, "x", None), (1, None, "x"), (2, "x", None), (2, "x", None)]
+    source = frame(rows, "id int, a string, b string")
+    assert tuples(mergeable_rows(source, "id", prepare=lambda r: r.drop("a", "b"))) == [(2,)]
+
+
 def test_upsert_keeps_stored_keys_and_types_unless_refreshed(frame):
     stored = frame([(1, 1.5), (2, 2.5)], "id int, price double")
     source = frame([(2, Decimal("9.25")), (3, Decimal("3.00"))], "id int, price decimal(27,9)")
     merged = upsert(stored, source, ["id"])
     assert merged.dtypes == stored.dtypes
     assert tuples(merged) == [(1, 1.5), (2, 9.25), (3, 3.0)]
-    assert tuples(upsert(stored, source, ["id"], is_full_copy=True)) == tuples(merged)
+    assert tuples(upsert(stored, frame([(1, None)], stored.schema), ["id"])) == [
+        (1, None), (2, 2.5)
+    ]
     assert tuples(upsert(merged, source, ["id"])) == tuples(merged)
     refreshed = upsert(stored, source, ["id"], full_refresh=True)
     assert (refreshed.dtypes, tuples(refreshed)) == (source.dtypes, tuples(source))

@@ -3,13 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import tuples
+from tillhouse.operators import skew
 from tillhouse.operators.lookup import flag_key, resolve_key
+from tillhouse.operators.merge import mergeable_rows, upsert
 from tillhouse.plans.ingestion.api_orders import api_page_flatten, api_page_outcomes
 from tillhouse.plans.ingestion.competitor_prices import html_layout_drift
 from tillhouse.plans.models.marts import mart_from_loads
-from tillhouse.plans.models.staging import people
+from tillhouse.plans.models.staging import people, staged_order_lines
 from tillhouse.plans.quality.model_checks import check_history_overlaps
 from tillhouse.plans.reports.competitors import orders_vs_competitor_price, quote_catalog_match
+from tillhouse.runtime import materialize
 from tillhouse.schemas import CUSTOMERS, SALES_TABLES
 from tillhouse.sources.loads import newest_loads
 
@@ -34,6 +38,37 @@ def test_mart_reads_one_load_few_columns_and_needs_no_python(spark, odd_dir, pla
     assert "Python" not in text and "Arrow" not in text
 
 
+def test_the_mart_shuffles_no_sale_before_adding_it_up(spark, odd_dir, plan, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    text = plan(mart_from_loads(*newest_loads(spark, odd_dir, *SALES_TABLES)))
+    below_first_shuffle = text.partition("raw_itens_pedido")[0].rpartition("Exchange")[2]
+    assert "partial_count" in below_first_shuffle and "Join" not in below_first_shuffle
+
+
+def test_a_merge_reads_its_load_once_and_shuffles_it_by_key_once(spark, odd_dir, plan, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    customers, products, lines, _ = newest_loads(spark, odd_dir, *SALES_TABLES)
+    load = mergeable_rows(
+        lines, "item_id", prepare=lambda rows: staged_order_lines(rows, customers, products)
+    )
+    text = plan(upsert(materialize(load), load, ["item_id"]))
+    (scan,) = (line for line in text.splitlines() if "raw_itens_pedido" in line)
+    assert "IsNotNull(item_id)" in scan
+    stored_side, load_side = text.split("FileScan", 1)
+    assert [side.count("hashpartitioning(item_id") for side in (stored_side, load_side)] == [1, 1]
+
+
+def test_a_hub_is_dealt_over_many_tasks_however_well_it_compresses(
+    spark, setting, many_partitions, monkeypatch
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    rows = spark.range(12_000).selectExpr("if(id % 2 = 0, 1, id) key", "id")
+    joined = skew.salted_join(rows, spark.range(100).selectExpr("id key", "-id v"), "key", "left")
+    assert tuples(joined) == tuples(rows.withColumn("v", F.when(rows.key < 100, -rows.key)))
+    assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 3000
+
+
 def test_deduplication_trims_hot_keys_before_the_shuffle(spark, odd_dir, plan):
     text = plan(people(*newest_loads(spark, odd_dir, CUSTOMERS)))
     assert "row_number(), 1, Partial" in text.split("Exchange")[1]
@@ -42,8 +77,10 @@ def test_deduplication_trims_hot_keys_before_the_shuffle(spark, odd_dir, plan):
 @pytest.mark.parametrize(
     ("query", "parser"),
     [
-        (api_page_outcomes, "parseJson"),
-        (api_page_flatten, "parseJson"),
+        (api_page_outcomes, "parseJson(concat([, body"),
+        (api_page_flatten, "parseJson(concat([, body"),
+        (api_page_outcomes, "ArrowEvalPython"),
+        (api_page_flatten, "ArrowEvalPython"),
         (html_layout_drift, "MapInArrow"),
     ],
 )

@@ -1,71 +1,78 @@
-"""Keyed upserts, and the screening that makes a keyless source safe to upsert."""
+"""Keyed upserts, and the screening that makes a keyless source safe to upsert.
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillhouse.operators.skew import skew_join
-from tillhouse.runtime import materialize
+Identical rows count once. Rows without a key, and rows that share a key but disagree, cannot be
+merged: ``mergeable_rows`` leaves them out and ``unmergeable_rows`` lists them.
+"""
 
+from collections.abc import Callable, Sequence
 
-class Screened(NamedTuple):
-    """A source split into rows that can be merged and rows that cannot."""
-
-    accepted: DataFrame
-    quarantined: DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.runtime import materialize, stack
 
-def screen_keys(rows: DataFrame, key: str, within: Sequence[str] = ()) -> Screened:
-    """Accept one row per key in each ``within`` group, and set aside what cannot be decided.
 
-    Identical rows count once. Rows without a key, and rows that share a key but disagree, are
-    quarantined with a ``reason`` and their number of ``copies``.
+def mergeable_rows(
+    rows: DataFrame,
+    key: str,
+    within: Sequence[str] = (),
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """One row for each key whose rows in a ``within`` group all agree.
 
-    Only the key column of the whole source is shuffled. The repeated keys, normally few, are then
-    stored, so that Spark can see their size and pick out their rows with a broadcast if it fits.
+    This is one aggregation, which reduces a hot key before the shuffle and leaves the rows
+    partitioned for ``upsert``. Work that would undo that partitioning, such as a lookup, belongs in
+    ``prepare``, which must map row to row and pass on unknown columns. Rows are compared as they
+    were before it.
     """
     keys = [*within, key]
-    # Null is matched like any other key, so that a single scan fetches all doubtful rows.
-    grouped_keys = [F.col(name).alias(f"_{name}") for name in keys]
-    same_key = F.expr(" AND ".join(f"`{name}` <=> `_{name}`" for name in keys))
-    sizes = rows.groupBy(*grouped_keys).count()
-    doubtful = materialize(sizes.where(f"count > 1 OR `_{key}` IS NULL").drop("count"))
+    keyed = rows.where(F.col(key).isNotNull()).withColumn("_digest", _digest(rows))
+    prepared = prepare(keyed) if prepare else keyed
+    columns = prepared.drop("_digest").columns
+    values = (F.first(name).alias(name) for name in columns if name not in keys)
+    agree = (F.min("_digest") == F.max("_digest")).alias("_agree")
+    return prepared.groupBy(*keys).agg(agree, *values).where("_agree").select(*columns)
+
 
-    variants = rows.join(doubtful, same_key, "left_semi").groupBy(*rows.columns)
-    variants = variants.agg(F.count("*").alias("copies"))
-    disagree = F.sum("copies") > F.max("copies")
-    reason = F.when(F.count(key) == 0, "null_key").when(disagree, "conflicting_key")
-    reasons = variants.groupBy(*grouped_keys).agg(reason.alias("reason"))
-    judged = materialize(skew_join(variants, reasons, same_key).select(*variants.columns, "reason"))
+def unmergeable_rows(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows that cannot be merged, with their number of ``copies`` and a ``reason``.
 
-    agreeing = judged.where("reason IS NULL").select(*rows.columns)
-    accepted = rows.join(doubtful, same_key, "left_anti").union(agreeing)
-    return Screened(accepted, judged.where("reason IS NOT NULL"))
+    Conflicts are found from keys and digests alone. They are stored, so that Spark can see how few
+    they are and pick out their rows with a broadcast if that fits. Null keys bypass the join.
+    """
+    keys, has_key = [*within, key], F.col(key).isNotNull()
+    digests = rows.where(has_key).select(*keys, _digest(rows).alias("_digest")).groupBy(*keys)
+    conflicts = digests.agg((F.min("_digest") < F.max("_digest")).alias("_differ")).where("_differ")
+    conflicting = rows.where(has_key).join(materialize(conflicts), keys, "left_semi")
+    return (
+        stack([rows.where(~has_key), conflicting])
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("reason", F.when(has_key, "conflicting_key").otherwise("null_key"))
+    )
 
 
 def upsert(
-    stored: DataFrame | None,
-    source: DataFrame,
-    keys: Sequence[str],
-    full_refresh: bool = False,
-    is_full_copy: bool = False,
+    stored: DataFrame | None, source: DataFrame, keys: Sequence[str], full_refresh: bool = False
 ) -> DataFrame:
     """Replace or insert the rows of ``source``, whose keys must be unique and not null.
 
     Stored keys that the source lacks stay, and the source is converted to the stored types, so a
     change of type in a model does not reach its table. ``full_refresh`` is the way to make it:
-    the table is rebuilt from the source alone.
-
-    ``is_full_copy`` says that few stored keys are expected to be missing from the source. They are
-    then found from the key columns alone, and if they fit a broadcast, no whole row is shuffled.
+    the table is rebuilt from the source alone. Each side is read once and joined once.
     """
     if stored is None or full_refresh:
         return source
-    keys = list(keys)
-    conformed = source.select(*(F.col(field.name).cast(field.dataType) for field in stored.schema))
-    if not is_full_copy:
-        return conformed.unionByName(stored.join(conformed.select(*keys), keys, "left_anti"))
-    missing = materialize(stored.select(*keys).join(conformed.select(*keys), keys, "left_anti"))
-    return conformed.unionByName(stored.join(missing, keys, "left_semi"))
+    conformed = {field.name: F.col(field.name).cast(field.dataType) for field in stored.schema}
+    incoming = source.withColumns(conformed).select(*keys, F.struct(*conformed).alias("_new"))
+    replaced = {
+        name: F.when(F.isnull("_new"), F.col(name)).otherwise(F.col("_new")[name])
+        for name in stored.columns
+        if name not in keys
+    }
+    return stored.join(incoming, list(keys), "full").withColumns(replaced).select(*stored.columns)
+
+
+def _digest(rows: DataFrame) -> Column:
+    """A hash of a whole row. The hash function skips nulls, so their places are hashed too."""
+    return F.xxhash64(*(part for name in rows.columns for part in (F.isnull(name), F.col(name))))

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.checks import TableChecks
 from tillhouse.operators.dedup import best_rows, greatest_first, smallest_first
-from tillhouse.operators.merge import screen_keys, upsert
+from tillhouse.operators.merge import mergeable_rows, unmergeable_rows, upsert
 from tillhouse.plans.models.declared_checks import STG_API_ORDERS, STG_ORDER_LINES
 from tillhouse.plans.models.staging import staged_order_lines, staged_orders
 from tillhouse.plans.publishing import record_checks
@@ -34,26 +35,25 @@ def merge_loads(
     """
     if not dates:
         return {}
-    accepted, quarantined = screen_keys(loads, key, within=["dt"])
-    mergeable = Loads.of_frame(accepted, dates)
+    by_date = Loads.of_frame(loads, dates)
 
     def merge(stored: DataFrame | None, day: date) -> DataFrame:
-        source, starts_afresh = stage(mergeable.on(day), day), full_refresh and day == min(dates)
-        return upsert(stored, source, [key], starts_afresh, is_full_copy=True)
-
-    versions, _ = concurrently(
-        warehouse.spark,
-        [
-            lambda: warehouse.model(model).advance(dates, merge),
-            lambda: warehouse.quarantine(model).replace(quarantined, dates),
-        ],
-    )
+        source = mergeable_rows(by_date.on(day), key, prepare=lambda rows: stage(rows, day))
+        return upsert(stored, source, [key], full_refresh and day == min(dates))
+
+    def set_aside() -> None:
+        warehouse.quarantine(model).replace(unmergeable_rows(loads, key, ["dt"]), dates)
+
+    advance = partial(warehouse.model(model).advance, dates, merge)
+    versions, _ = concurrently(warehouse.spark, [advance, set_aside])
     return versions
 
 
-def merged_rows(rows: DataFrame, key: str) -> DataFrame:
-    """The raw rows, with ``dt``, that ``merge_loads`` would end with, found in a single pass."""
-    return best_rows(screen_keys(rows, key, within=["dt"]).accepted, [key], greatest_first("dt"))
+def merged_keys(loads: Loads, key: str, ignored: Sequence[str] = ()) -> DataFrame:
+    """The key column that ``merge_loads`` would end with, for tests where no table is stored."""
+    earlier = mergeable_rows(loads.among(loads.dates[:-1]).drop(*ignored), key, ["dt"])
+    newest = mergeable_rows(loads.newest().drop(*ignored), key)
+    return upsert(earlier.select(key).distinct(), newest, [key])
 
 
 def merge_order_lines(

@@ -8,9 +8,10 @@ from tillhouse.functions.numbers import percent
 from tillhouse.functions.text import or_label, status_label
 from tillhouse.functions.times import day_of
 from tillhouse.operators.history import open_versions
+from tillhouse.operators.skew import skew_join
 from tillhouse.plans.models import declared_checks
 from tillhouse.plans.models.customer_history import history_after
-from tillhouse.plans.models.sales import api_sales, line_sales, revenue
+from tillhouse.plans.models.sales import channel_sales, revenue
 from tillhouse.plans.models.staging import staged_order_lines, typed, with_flags
 from tillhouse.plans.publishing import publish
 from tillhouse.schemas import API_ORDERS, CUSTOMERS, ORDER_LINES, PRODUCTS, SALES_TABLES
@@ -18,6 +19,8 @@ from tillhouse.sources.loads import latest_date, newest_loads, read_loads
 from tillhouse.sources.warehouse import Warehouse
 
 _FLAGS = ("fk_cliente_valido", "fk_produto_valido", "quantidade_valida")
+# A tally has a channel, a day and these figures, which can be added up in any number of steps.
+_TALLIED = ("sales", "receita", "known_customers", "known_products")
 
 
 def customer_dimension(history: DataFrame) -> DataFrame:
@@ -51,24 +54,90 @@ def api_order_fact(staged_orders: DataFrame, bridge: DataFrame, products: DataFr
     return _fact(flagged, "pedido_id", "cliente_cpf", "produto_id", *details)
 
 
+def fact_tallies(fact: DataFrame, channel: str, sold_at: str) -> DataFrame:
+    """One tally for each sale of a fact."""
+    return fact.select(
+        F.lit(channel).alias("channel"),
+        day_of(F.col(sold_at)).alias("data"),
+        F.lit(1).alias("sales"),
+        "receita",
+        F.col("fk_cliente_valido").cast("int").alias("known_customers"),
+        F.col("fk_produto_valido").cast("int").alias("known_products"),
+    )
+
+
+def line_tallies(line_fact: DataFrame) -> DataFrame:
+    """The tallies of the order-line fact."""
+    return fact_tallies(line_fact, "itens", "data_item")
+
+
+def with_api_tallies(tallies: DataFrame, api_fact: DataFrame) -> DataFrame:
+    """The tallies of the order lines together with those of the API order fact."""
+    return tallies.unionByName(fact_tallies(api_fact, "api", "data_pedido"))
+
+
+def day_totals(tallies: DataFrame, *by: str) -> DataFrame:
+    """One tally for each channel and day, within each group of ``by``."""
+    sums = (F.sum(name).alias(name) for name in _TALLIED)
+    return tallies.groupBy(*by, "channel", "data").agg(*sums)
+
+
+def mart_from_tallies(tallies: DataFrame, *by: str) -> DataFrame:
+    """Both channels' days side by side, within each group of ``by``. Null days do not match."""
+
+    def figures(channel: str, count_name: str, total_name: str) -> list[Column]:
+        sales, receita, customers, products = (
+            F.sum(F.when(F.col("channel") == channel, F.col(name))) for name in _TALLIED
+        )
+        return [
+            sales.alias(count_name),
+            receita.alias(total_name),
+            percent(customers, sales).alias(f"pct_fk_cliente_valida_{channel}"),
+            percent(products, sales).alias(f"pct_fk_produto_valida_{channel}"),
+        ]
+
+    undated = F.when(F.isnull("data"), F.col("channel") == "api").alias("undated")
+    api = figures("api", "pedidos_api_count", "receita_api")
+    lines = figures("itens", "itens_pedido_count", "receita_itens_pedido")
+    return tallies.groupBy(*by, "data", undated).agg(*api, *lines).drop("undated")
+
+
 def mart_from_facts(api_fact: DataFrame, line_fact: DataFrame) -> DataFrame:
     """The daily revenue mart of two stored facts."""
-    return _side_by_side(
-        api_fact.withColumn("data", day_of(F.col("data_pedido"))),
-        line_fact.withColumn("data", day_of(F.col("data_item"))),
-        F.sum("receita"),
-    )
+    return mart_from_tallies(with_api_tallies(line_tallies(line_fact), api_fact))
 
 
 def mart_from_loads(
     customers: DataFrame, products: DataFrame, lines: DataFrame, orders: DataFrame
 ) -> DataFrame:
-    """The daily revenue mart straight from one raw load of each table, with no fact in between."""
-    return _side_by_side(
-        with_flags(api_sales(orders), customers, products),
-        with_flags(line_sales(lines), customers, products),
-        revenue(),
+    """The daily revenue mart straight from one raw load of each table, with no fact in between.
+
+    One scan adds the sales up by day and customer, and again by day and product. Only those sums
+    are shuffled and looked up, so the walk-in customer costs one row per day.
+    """
+    by_customer, by_product = (
+        F.struct(F.lit(key == "cliente_id").alias("is_customer"), F.col(key).alias("id"))
+        for key in ("cliente_id", "produto_id")
+    )
+    is_customer, sales = F.col("is_customer"), F.col("sales")
+    sums = (
+        channel_sales(lines, orders)
+        .select("*", F.inline(F.array(by_customer, by_product)))
+        .withColumn("valor_unitario", F.when(is_customer, F.col("valor_unitario")))
+        .groupBy("channel", "data", "is_customer", "id")
+        .agg(F.count("*").alias("sales"), revenue().alias("receita"))
+    )
+    masters = customers.select(by_customer.alias("key")).union(products.select(by_product))
+    known = masters.select("key.*").distinct().withColumn("is_known", F.lit(True))
+    valid = F.when(F.col("is_known"), sales).otherwise(0)
+    tallies = skew_join(sums, known, ["is_customer", "id"], "left").withColumns(
+        {
+            "sales": F.when(is_customer, sales),
+            "known_customers": F.when(is_customer, valid),
+            "known_products": F.when(~is_customer, valid),
+        }
     )
+    return mart_from_tallies(tallies)
 
 
 def headline(mart: DataFrame) -> DataFrame:
@@ -87,23 +156,6 @@ def _fact(flagged: DataFrame, *leading: str) -> DataFrame:
     return flagged.select(*leading, "quantidade", "valor_unitario", receita, *_FLAGS)
 
 
-def _side_by_side(api: DataFrame, lines: DataFrame, total: Column) -> DataFrame:
-    """Reduce each channel to days, then align the days. The two null days do not match."""
-
-    def per_day(sales: DataFrame, count_name: str, total_name: str, suffix: str) -> DataFrame:
-        rows = F.count("*")
-        return sales.groupBy("data").agg(
-            rows.alias(count_name),
-            total.alias(total_name),
-            percent(F.count_if("fk_cliente_valido"), rows).alias(f"pct_fk_cliente_valida_{suffix}"),
-            percent(F.count_if("fk_produto_valido"), rows).alias(f"pct_fk_produto_valida_{suffix}"),
-        )
-
-    return per_day(api, "pedidos_api_count", "receita_api", "api").join(
-        per_day(lines, "itens_pedido_count", "receita_itens_pedido", "itens"), "data", "full_outer"
-    )
-
-
 def dim_customer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the current version of everyone who was ever a customer."""
     (customers,) = read_loads(spark, data_dir, CUSTOMERS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import percent
 from tillhouse.operators.checks import repeated_values, rows_with_nulls, unaccepted_values
 from tillhouse.operators.dedup import best_rows, greatest_first
-from tillhouse.operators.merge import screen_keys
+from tillhouse.operators.merge import unmergeable_rows
 from tillhouse.plans.ingestion.database import EXPECTED_ORDER_LINES
 from tillhouse.plans.models.declared_checks import (
     MAX_ORPHAN_PERCENT,
@@ -218,7 +218,7 @@ def merge_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load of the two sales sources: how many keys and rows the merges set aside, and why."""
 
     def summarize(rows: DataFrame, name: str, key: str) -> DataFrame:
-        quarantined = screen_keys(rows, key, within=["dt"]).quarantined
+        quarantined = unmergeable_rows(rows, key, within=["dt"])
         return labelled(quarantined, tabela=name).groupBy("tabela", "dt", "reason").agg(
             F.count_distinct(key).alias("key_count"), F.sum("copies").alias("row_count")
         )

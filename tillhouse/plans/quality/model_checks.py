@@ -10,11 +10,11 @@ from tillhouse.operators.history import overlapping_versions
 from tillhouse.plans.models import declared_checks, marts, staging
 from tillhouse.plans.models.customer_history import history_after
 from tillhouse.plans.models.declared_checks import ORPHAN_RATE, keyed
-from tillhouse.plans.models.incremental import merged_rows
+from tillhouse.plans.models.incremental import merged_keys
 from tillhouse.plans.publishing import CHECK_RESULTS, record_verdicts
 from tillhouse.runtime import concurrently
 from tillhouse.schemas import API_ORDERS, PRODUCTS, RAW_TABLES, SALES_TABLES, STORED_HISTORY
-from tillhouse.sources.loads import latest_date, newest_loads, read_loads, read_table
+from tillhouse.sources.loads import Loads, latest_date, newest_loads, read_loads, read_table
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -45,20 +45,31 @@ def check_open_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run every declared test, whatever the others find, and store one verdict for each.
 
-    The models are not written, so Spark computes only the columns that the tests look at.
+    The two merged tables are tested as the warehouse stores them, if it does. No model is written,
+    so Spark computes only the columns that the tests look at.
     """
     inputs = customers, products, lines, orders, quotes = read_loads(spark, data_dir, *RAW_TABLES)
     masters = customers.newest(), products.newest()
     # The orphan rate judges a load by the master data of its own day, not by any later.
     masters_then = customers.as_of(latest_date(lines)), products.as_of(latest_date(lines))
     catalogue = staging.typed(products.newest(), PRODUCTS)
+    warehouse, run_date = Warehouse(spark, warehouse_dir), latest_date(*inputs)
+
+    def merged(checks: TableChecks, loads: Loads) -> DataFrame:
+        stored = warehouse.model(checks.model)
+        if stored.versions():
+            return stored.read()
+        return merged_keys(loads, checks.unique, ignored=["source_page"])
+
     models = {
         declared_checks.DAILY_REVENUE_MART: lambda: marts.mart_from_loads(
             *masters, lines.newest(), orders.newest()
         ),
-        keyed("stg_order_lines_merge", "item_id"): lambda: merged_rows(lines.rows, "item_id"),
-        keyed("stg_api_orders_merge", "pedido_id"): lambda: merged_rows(
-            orders.rows.drop("source_page"), "pedido_id"
+        keyed("stg_order_lines_merge", "item_id"): lambda: merged(
+            declared_checks.STG_ORDER_LINES, lines
+        ),
+        keyed("stg_api_orders_merge", "pedido_id"): lambda: merged(
+            declared_checks.STG_API_ORDERS, orders
         ),
         declared_checks.INHERITED_HISTORY: lambda: read_table(spark, data_dir, STORED_HISTORY),
         keyed("fct_order_lines", "item_id"): lambda: marts.order_line_fact(
@@ -78,7 +89,6 @@ def check_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
         declared_checks.STG_PRODUCTS: lambda: catalogue,
         declared_checks.STG_COMPETITOR_PRICES: lambda: staging.staged_quotes(quotes.rows),
     }
-    warehouse, run_date = Warehouse(spark, warehouse_dir), latest_date(*inputs)
 
     def test(checks: TableChecks) -> list[Verdict]:
         return checks.run({run_date: models[checks]()})

@@ -8,7 +8,7 @@ from tillhouse.operators.components import connected_components, link_by_shared_
 from tillhouse.operators.dedup import completeness_score, top_rows
 from tillhouse.operators.running import rank_descending
 from tillhouse.operators.sketches import estimate_rolling_distinct
-from tillhouse.operators.skew import skew_join
+from tillhouse.operators.skew import salted_join
 from tillhouse.plans.models.sales import channel_sales, line_sales, revenue
 from tillhouse.plans.models.staging import REGISTRATION_DETAILS, registration_order, with_person
 from tillhouse.runtime import materialize
@@ -118,6 +118,6 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(members.toDF("cliente_id", "parent"), "cliente_id", "left")
         .withColumn("cluster_id", F.coalesce("parent", "cliente_id"))
     )
-    return skew_join(clustered, sizes, "cluster_id", "left").select(
+    return salted_join(clustered, sizes, "cluster_id", "left").select(
         "cliente_id", "cluster_id", F.coalesce("size", F.lit(1)).alias("cluster_size")
     )
