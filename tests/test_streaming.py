@@ -4,24 +4,24 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_rows import PAGES, odd_tables
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, data_files, tuples
 from tillhouse.schemas import CUSTOMERS
 from tillhouse.sql_text import statement
 from tillhouse.streaming.api import ApiErrorWindows, OrderStatusUpsert
 from tillhouse.streaming.customers import CustomerHistory
 from tillhouse.streaming.order_lines import DailyLineRevenue, RawLineLoad
 from tillhouse.streaming.prices import LatestCompetitorPrice
-from tillhouse.streaming.runner import landed_files
 
 MONDAY, TUESDAY = date(2026, 3, 2), date(2026, 3, 3)
 EARLY, LATE = datetime(2026, 3, 2, 9, 0, 59), datetime(2026, 3, 8, 2, 30)
 
 
 @pytest.fixture
-def feed(spark, frame, warehouse, tmp_path):
+def feed(frame, warehouse, tmp_path):
     def run(job_type, first, second):
         inbox = str(tmp_path / "inbox")
 
@@ -29,7 +29,7 @@ def feed(spark, frame, warehouse, tmp_path):
             job = job_type(warehouse)
             writer = frame(rows, job.source.schema).coalesce(1).write.mode("append")
             writer.format(job.source.landing_format).save(inbox)
-            job.run(landed_files(spark, inbox, job.source))
+            job.run(job.watch(inbox, state_partitions=2))
             return job
 
         # Without its commit record, the first batch looks as if the job died just after writing.
@@ -59,17 +59,60 @@ def test_corrections_replace_revenue_and_can_move_it(feed):
     assert tuples(totals) == [(None, 1, 0), (date(2026, 1, 2), 2, Decimal("0.3"))]
 
 
-def test_a_late_pull_does_not_undo_a_status(feed):
-    def order(key, status, updated, loaded):
-        return (key, 1, 1, None, updated, status, 1, 1.0, 1, loaded)
+def order(key, status, updated, loaded):
+    return (key, 1, 1, None, updated, status, 1, 1.0, 1, loaded)
+
 
+def test_a_late_pull_does_not_undo_a_status(feed):
     first = [order(1, "pago", str(EARLY), TUESDAY), order(2, None, None, MONDAY)]
+    first += [order(None, "cancelado", None, MONDAY)]
     second = [order(1, "pendente", str(LATE), MONDAY), order(1, "cancelado", None, TUESDAY)]
     second += [order(2, "pago", None, MONDAY), order(None, "pago", None, MONDAY)]
     job = feed(OrderStatusUpsert, first, second)
     expected = [(1, "pago", EARLY, TUESDAY, MONDAY), (2, "pago", None, MONDAY, MONDAY)]
     assert tuples(job.result()) == expected
-    assert tuples(job.table("quarantine").read()) == second[-1:]
+    assert tuples(job.quarantine()) == [first[-1], second[-1]]
+    job.compact()
+    assert tuples(job.result()) == expected
+    assert all("/snapshot/" in path for path in job.result().inputFiles())
+
+
+def priced_page(key, day):
+    html = PAGES[4].replace("Pá", f"{key * 2654435761 % 2**32}")
+    return (key, day, "https://loja.example/", datetime(2026, 3, day.day), 200, html)
+
+
+@pytest.mark.parametrize(
+    ("job_type", "make_row"),
+    [
+        (OrderStatusUpsert, lambda key, day: order(key, f"{day}", None, day)),
+        (DailyLineRevenue, lambda key, day: line(key, f"{day}", key, day)),
+        (LatestCompetitorPrice, priced_page),
+    ],
+)
+def test_a_small_batch_writes_little(frame, warehouse, tmp_path, job_type, make_row):
+    job, inbox = job_type(warehouse), str(tmp_path / "inbox")
+
+    def deliver(keys, day):
+        """Land a row for each key; return the table rows and state bytes stored so far."""
+        rows = frame((make_row(key, day) for key in keys), job.source.schema)
+        rows.write.save(inbox, job.source.landing_format, "append")
+        job.run(job.watch(inbox, state_partitions=2))
+        changelogs = Path(job.folder.path).rglob("*.changelog")
+        tables = (pq.read_metadata(path).num_rows for path in data_files(job.folder.path))
+        return sum(tables), sum(path.stat().st_size for path in changelogs)
+
+    rows_before, state_before = deliver(range(10_000), MONDAY)
+    rows_after, state_after = deliver(range(10), TUESDAY)
+    assert 0 < rows_after - rows_before <= 10
+    assert 0 < state_after - state_before < state_before / 10
+
+
+def test_a_stream_has_settings_of_its_own(spark, warehouse, tmp_path, setting):
+    setting("spark.sql.shuffle.partitions", 77)
+    own = ApiErrorWindows(warehouse).watch(str(tmp_path)).sparkSession.conf
+    assert [conf.get("spark.sql.shuffle.partitions") for conf in (own, spark.conf)] == ["8", "77"]
+    assert own.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
 
 
 def test_late_requests_still_reach_their_minute(feed):

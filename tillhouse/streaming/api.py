@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.times import epoch_micros
 from tillhouse.operators.merge import upsert
@@ -10,41 +10,47 @@ from tillhouse.plans.models.staging import typed
 from tillhouse.schemas import API_ORDERS, API_REQUESTS
 from tillhouse.sources.http import TOO_MANY_REQUESTS
 from tillhouse.sources.sales_api import RETRYABLE_STATUSES
-from tillhouse.streaming.runner import StreamJob
+from tillhouse.streaming.runner import KeyedStreamJob, StreamJob
 
 
-class OrderStatusUpsert(StreamJob):
+class OrderStatusUpsert(KeyedStreamJob):
     """Keeps each order's status as of its latest pull, in whichever order the pulls arrive.
 
-    Each batch's rows without an order id are kept as one version of the table ``quarantine``.
+    The latest pull wins, then the latest update, then the smallest status; null loses. Rows without
+    an order id go to the ``quarantine``, through a second query over the same stream.
     """
 
     name = "api_order_upsert"
     source = API_ORDERS
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        has_key = F.col("pedido_id").isNotNull()
-        self.table("quarantine").write(batch.where(~has_key), batch_id)
-        states = typed(batch.where(has_key), API_ORDERS).select(
+    def rows(self, stream: DataFrame) -> DataFrame:
+        return typed(stream.where("pedido_id IS NOT NULL"), API_ORDERS).select(
             "pedido_id", "status", "updated_at", "dt", F.col("dt").alias("first_dt")
         )
-        self.fold("result", states, batch_id, _current_states)
 
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        precedence = F.struct(
+            -F.unix_date("dt"),
+            F.isnull("updated_at"),
+            -epoch_micros(F.col("updated_at")),
+            F.isnull("status"),
+            *("status", "updated_at", "dt"),
+        )
+        return (
+            rows.groupBy("pedido_id")
+            .agg(F.min(precedence).alias("winner"), F.min("first_dt").alias("first_dt"))
+            .select("pedido_id", "winner.status", "winner.updated_at", "winner.dt", "first_dt")
+        )
+
+    def side_writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        def set_aside(batch: DataFrame, batch_id: int) -> None:
+            self.log("quarantine").write(batch, batch_id)
+
+        return {"quarantine": stream.where("pedido_id IS NULL").writeStream.foreachBatch(set_aside)}
 
-def _current_states(states: DataFrame) -> DataFrame:
-    """The latest pull wins, then the latest update, then the smallest status; null loses."""
-    precedence = F.struct(
-        -F.unix_date("dt"),
-        F.isnull("updated_at"),
-        -epoch_micros(F.col("updated_at")),
-        F.isnull("status"),
-        *("status", "updated_at", "dt"),
-    )
-    return (
-        states.groupBy("pedido_id")
-        .agg(F.min(precedence).alias("winner"), F.min("first_dt").alias("first_dt"))
-        .select("pedido_id", "winner.status", "winner.updated_at", "winner.dt", "first_dt")
-    )
+    def quarantine(self) -> DataFrame:
+        """The rows without an order id, of all batches."""
+        return self.folder.spark.read.parquet(*self.log("quarantine").paths().values())
 
 
 class ApiErrorWindows(StreamJob):
@@ -58,17 +64,6 @@ class ApiErrorWindows(StreamJob):
     source = API_REQUESTS
     state_partitions = 8
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A query keeps the settings it starts with. Left alone, it would spread this small state
-        # over as many stores as the session has shuffle partitions, and commit each every batch.
-        settings, key = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = settings.get(key)
-        settings.set(key, self.state_partitions)
-        try:
-            return super().start(stream, every)
-        finally:
-            settings.set(key, usual)
-
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         status = F.col("http_status")
         errors = F.count_if(status.isin(*RETRYABLE_STATUSES))
@@ -83,10 +78,5 @@ class ApiErrorWindows(StreamJob):
         return super().writer(minutes).outputMode("update")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The upsert reads the changed minutes twice, and the state may be advanced only once.
-        changed = batch.persist()
         table = self.table("result")
-        try:
-            table.write(upsert(table.before(batch_id), changed, ["window_start"]), batch_id)
-        finally:
-            changed.unpersist()
+        table.write(upsert(table.before(batch_id), batch, ["window_start"]), batch_id)

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.money import line_revenue, or_zero
 from tillhouse.functions.times import day_of
-from tillhouse.operators.dedup import best_rows, greatest_first
 from tillhouse.plans.models.staging import typed
 from tillhouse.schemas import ORDER_LINES
 from tillhouse.sources.loads import read_table
 from tillhouse.streaming.runner import StreamJob
+from tillhouse.streaming.winners import winner_changes
 
 
 class RawLineLoad(StreamJob):
@@ -43,22 +43,39 @@ class DailyLineRevenue(StreamJob):
     """Keeps revenue per sale day while lines are resent, corrected and late, counting each once.
 
     A correction may change a line's amount or move it to another day, so adding up batches would
-    not do. The job keeps each line's winning row and derives the totals from those.
+    not do. Spark's state holds each line's winning row: that of the latest load, then the greatest
+    revenue, then the latest sale, where null loses. When a winner changes, the old row is taken off
+    its day's total and the new one added, so a batch writes no more than the calendar.
     """
 
     name = "daily_line_revenue"
     source = ORDER_LINES
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        receita = line_revenue(F.col("quantidade"), F.col("valor_unitario")).alias("receita")
-        keyed = typed(batch.where(F.col("item_id").isNotNull()), ORDER_LINES)
-        lines = self.fold(
-            "lines",
-            keyed.select("item_id", "dt", receita, "data_item"),
-            batch_id,
-            lambda rows: best_rows(rows, ["item_id"], greatest_first("dt", "receita", "data_item")),
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        lines = typed(stream.where(F.col("item_id").isNotNull()), ORDER_LINES).withColumns(
+            {
+                "receita": line_revenue(F.col("quantidade"), F.col("valor_unitario")),
+                "day": F.unix_date(day_of(F.col("data_item"))),
+            }
+        )
+        ranked = lines.select(
+            "item_id",
+            F.unix_date("dt").alias("loaded"),
+            F.isnotnull("receita").alias("is_priced"),
+            or_zero(F.col("receita")).alias("receita"),
+            F.isnotnull("day").alias("is_dated"),
+            F.coalesce("day", F.lit(0)).alias("day"),
         )
-        totals = lines.groupBy(day_of(F.col("data_item")).alias("data")).agg(
-            F.count("*").alias("row_count"), or_zero(F.sum("receita")).alias("receita")
+        return super().writer(winner_changes(ranked)).outputMode("update")
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        changes = batch.selectExpr(
+            "if(is_dated, date_from_unix_date(day), NULL) AS data",
+            "sign AS row_count",
+            "if(sign > 0, receita, -receita) AS receita",
         )
-        self.table("result").write(totals, batch_id)
+        table = self.table("result")
+        stored = table.before(batch_id)
+        rows = changes if stored is None else changes.unionByName(stored)
+        sums = (F.sum(name).alias(name) for name in ("row_count", "receita"))
+        table.write(rows.groupBy("data").agg(*sums).where("row_count > 0"), batch_id)

@@ -1,15 +1,14 @@
 """The stream of downloaded price pages."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.operators.dedup import best_rows, greatest_first, smallest_first
-from tillhouse.runtime import spread
 from tillhouse.schemas import PAGE_DOWNLOADS
 from tillhouse.sources.price_pages import KNOWN_LAYOUTS, extract_quotes, succeeded
-from tillhouse.streaming.runner import StreamJob
+from tillhouse.streaming.runner import KeyedStreamJob
 
 
-class LatestCompetitorPrice(StreamJob):
+class LatestCompetitorPrice(KeyedStreamJob):
     """Keeps each competitor's latest price per product, the lowest if a moment has several.
 
     Only known layouts are read, so a page that changes its layout leaves earlier prices standing
@@ -19,10 +18,12 @@ class LatestCompetitorPrice(StreamJob):
     name = "latest_competitor_price"
     source = PAGE_DOWNLOADS
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pages = spread(batch.where(succeeded()), "fetch_id").select("fetched_at", "html")
+    def rows(self, stream: DataFrame) -> DataFrame:
+        pages = stream.where(succeeded()).select("fetched_at", "html")
         quotes = extract_quotes(pages, KNOWN_LAYOUTS)
-        offer = ["produto_nome", "concorrente"]
-        order = [*greatest_first("fetched_at"), *smallest_first("preco")]
-        prices = quotes.select(*offer, "preco", "fetched_at").dropna()
-        self.fold("result", prices, batch_id, lambda rows: best_rows(rows, offer, order))
+        return quotes.select("produto_nome", "concorrente", "preco", "fetched_at").dropna()
+
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("fetched_at", -F.col("preco"), "preco")).alias("latest")
+        offers = rows.groupBy("produto_nome", "concorrente").agg(latest)
+        return offers.select("produto_nome", "concorrente", "latest.preco", "latest.fetched_at")

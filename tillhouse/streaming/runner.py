@@ -1,7 +1,5 @@
 """What the streaming jobs share: the file source, saved progress and an exactly-once table sink."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -10,6 +8,16 @@ from tillhouse.schemas import InputTable
 from tillhouse.sources.tables import VersionedTable
 from tillhouse.sources.warehouse import Warehouse
 
+# State lies on disk rather than the heap, and a batch saves only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# A batch needs the version before its own; a few more let slow readers finish.
+KEPT_VERSIONS = 4
+
 
 def landed_files(
     spark: SparkSession, inbox: str, table: InputTable, files_per_batch: int | None = None
@@ -28,25 +36,51 @@ def landed_files(
 class StreamJob:
     """A streaming job whose progress and tables live in one folder of a warehouse.
 
-    Its tables are versioned by batch: each batch reads the version before it and writes its own.
-    A batch that Spark delivers again after a failure thus replaces its output and counts once.
+    Whatever a batch writes is stored under the batch's number. A batch that Spark delivers again
+    after a failure thus replaces its output and counts once.
     """
 
     name: str
     source: InputTable
+    state_partitions: int | None = None
 
     def __init__(self, warehouse: Warehouse):
         self.folder = warehouse.stream_folder(self.name)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def watch(
+        self, inbox: str, files_per_batch: int | None = None, state_partitions: int | None = None
+    ) -> DataFrame:
+        """The job's ``landed_files``, in a session of their own that has the settings for state.
+
+        The number of ``state_partitions`` is fixed by the job's first run. By default it is the
+        job's own choice, or else the session's number of shuffle partitions.
+        """
+        shared, own = self.folder.spark, self.folder.spark.newSession()
+        for name, value in (STATE_SETTINGS | shared.conf.getAll).items():
+            if name in STATE_SETTINGS or own.conf.isModifiable(name):
+                own.conf.set(name, value)
+        if partitions := state_partitions or self.state_partitions:
+            own.conf.set("spark.sql.shuffle.partitions", partitions)
+        return landed_files(own, inbox, self.source, files_per_batch)
+
+    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Continue from saved progress, with a batch ``every`` interval or until input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(stream).option("checkpointLocation", (self.folder / "progress").path)
-        return writer.trigger(**trigger).start()
+        writers = {f"{name}_progress": side for name, side in self.side_writers(stream).items()}
+        return [
+            writer.trigger(**trigger).start(checkpointLocation=(self.folder / name).path)
+            for name, writer in {"progress": self.writer(stream), **writers}.items()
+        ]
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
-        """Start the job, wait until it ends, and return the stored result."""
-        self.start(stream, every).awaitTermination()
+        """Start the job, wait until it ends or any of its queries fails, and return the result."""
+        queries = self.start(stream, every)
+        try:
+            while not all([query.awaitTermination(1) for query in queries]):
+                continue
+        finally:
+            for query in queries:
+                query.stop()
         return self.result()
 
     def result(self) -> DataFrame:
@@ -54,21 +88,58 @@ class StreamJob:
         return self.table("result").read()
 
     def table(self, name: str) -> VersionedTable:
-        """One of the job's tables."""
+        """One of the job's tables that each batch writes whole."""
+        return VersionedTable(self.folder / name, parse_version=int, keep=KEPT_VERSIONS)
+
+    def log(self, name: str) -> VersionedTable:
+        """One of the job's tables to which each batch adds a part."""
         return VersionedTable(self.folder / name, parse_version=int)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """How the stream reaches the tables; by default through ``apply_batch``."""
         return stream.writeStream.foreachBatch(self.apply_batch)
 
+    def side_writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        """Further queries over the same stream, by name. Each has its own saved progress."""
+        return {}
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch."""
         raise NotImplementedError
 
-    def fold(
-        self, name: str, rows: DataFrame, batch_id: int, reduce: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Store ``reduce`` of a table's rows together with new ones of the same columns."""
-        stored = self.table(name).before(batch_id)
-        together = rows if stored is None else rows.unionByName(stored)
-        return self.table(name).write(reduce(together), batch_id)
+
+class KeyedStreamJob(StreamJob):
+    """A job that keeps one row per key, in Spark's state, and stores only the keys a batch touched.
+
+    ``reduce`` must give the same result when applied to its own output together with new rows, so
+    that it also serves to read the stored changes as one table.
+    """
+
+    def rows(self, stream: DataFrame) -> DataFrame:
+        """The stream as rows with the columns of the result."""
+        raise NotImplementedError
+
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        """Aggregate rows to one per key."""
+        raise NotImplementedError
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return super().writer(self.reduce(self.rows(stream))).outputMode("update")
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.log("changes").write(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        snapshots = self.table("snapshot").paths()
+        newest = max(snapshots, default=-1)
+        paths = [path for batch, path in self.log("changes").paths().items() if batch > newest]
+        paths += [snapshots[newest]] if snapshots else []
+        if not paths:
+            raise FileNotFoundError(f"{self.folder.path} holds no completed batch")
+        return self.reduce(self.folder.spark.read.parquet(*paths))
+
+    def compact(self) -> None:
+        """Store the result whole, so that readers can skip all changes so far."""
+        last_batch = max(self.log("changes").versions(), default=-1)
+        if last_batch > max(self.table("snapshot").versions(), default=-1):
+            self.table("snapshot").write(self.result(), last_batch)
