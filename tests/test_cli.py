@@ -2,6 +2,7 @@ import sqlite3
 from contextlib import closing
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -30,24 +31,36 @@ def test_daily_run_from_live_sources(warehouse, tmp_path, monkeypatch):
         "pedido_id": 1, "data_pedido": "1/3/2026", "quantidade": 1, "valor_unitario": "4,50 BRL"
     }
     script = {
-        "https://shop.example/orders?page=1&page_size=500": [api_page(1, order)],
+        "https://shop.example/orders?page=1&page_size=500": [
+            *[Response(503)] * 6, api_page(1, order)
+        ],
         "https://rival.example/": [Response(200, None, PAGES[0])],
     }
     pull_pages, download_pages = live.pull_pages, live.download_pages
     api, web = ScriptedTransport(script, token=TOKEN), ScriptedTransport(script)
-    monkeypatch.setattr(live, "pull_pages", lambda shops, token: pull_pages(shops, token, api))
+    monkeypatch.setattr(live, "pull_pages", partial(pull_pages, transport=api))
     monkeypatch.setattr(live, "download_pages", lambda addresses: download_pages(addresses, web))
     monkeypatch.setenv(cli.TOKEN_VARIABLE, TOKEN)
 
     sources = ["--api", "https://shop.example/orders", "--page", "https://rival.example/"]
     sources += ["--database", str(tmp_path / "shop.db")]
-    cli.main(["daily", "--warehouse", warehouse.root.path, "--date", "2026-03-02", *sources])
+    command = ["daily", "--warehouse", warehouse.root.path, "--date", "2026-03-02", *sources]
+    command += ["--attempts", "7", "--workers", "2", "--read-rows", "1"]
+    cli.main(command)
     assert tuples(warehouse.model("daily_revenue_mart").read()) == [
         (date(2026, 3, 1), 1, Decimal("4.5"), 0.0, 0.0, 1, Decimal("21"), 100.0, 0.0)
     ]
     assert tuples(warehouse.raw(SCRAPED_QUOTES).read(), "parser_strategy") == [("A",), ("A",)]
     assert tuples(warehouse.raw(PAGE_DOWNLOADS).read(), "html") == [(PAGES[0],)]
 
+    with closing(sqlite3.connect(tmp_path / "shop.db")) as database, database:
+        database.execute("UPDATE itens_pedido SET quantidade = 4")
+    monkeypatch.setenv(cli.TOKEN_VARIABLE, f"expired-{TOKEN}")
+    with pytest.raises(SystemExit, match="1 of the sources failed"):
+        cli.main(command)
+    mart = warehouse.current("daily_revenue_mart").read()
+    assert tuples(mart, "receita_api", "receita_itens_pedido") == [(Decimal("4.5"), 42)]
+
 
 def test_scraping_alone_warns_and_alerts_and_can_be_rebuilt(warehouse, monkeypatch, caplog, capsys):
     web = ScriptedTransport(
@@ -55,7 +68,8 @@ def test_scraping_alone_warns_and_alerts_and_can_be_rebuilt(warehouse, monkeypat
     )
     download_pages = live.download_pages
     monkeypatch.setattr(live, "download_pages", lambda addresses: download_pages(addresses, web))
-    cli.main(["scrape", "--warehouse", warehouse.root.path, "--page", "new", "blank", "gone"])
+    with pytest.raises(SystemExit, match="2 of the sources failed"):
+        cli.main(["scrape", "--warehouse", warehouse.root.path, "--page", "new", "blank", "gone"])
     logged = {(record.levelname, record.getMessage().split(": ")[1]) for record in caplog.records}
     assert ("WARNING", "check_fallback_quotes found 1") in logged
     assert ("ERROR", "check_rejected_pages found 1") in logged

@@ -1,11 +1,13 @@
 """The jobs end to end, on three clean days of a tiny shop whose customers are made up."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from tests.fake_web import api_page
 from tests.odd_rows import odd_tables
 from tests.support import (
     assert_matches_sql,
@@ -15,16 +17,28 @@ from tests.support import (
     tuples,
     write_inputs,
 )
+from tillhouse.filesystem import Folder
 from tillhouse.plans.ingestion.api_orders import ingest_api_orders
 from tillhouse.plans.ingestion.database import ingest_order_lines
-from tillhouse.plans.ingestion.raw_layer import rebuild_raw
-from tillhouse.plans.jobs.daily import CHANGES_WITH, DailyRun, open_sources
+from tillhouse.plans.ingestion.raw_layer import land_and_load, rebuild_raw
+from tillhouse.plans.jobs.current_marts import publish_current_marts
+from tillhouse.plans.jobs.daily import CHANGES_WITH, DailyRun, daily_run, load_metrics, open_sources
 from tillhouse.plans.jobs.drills import rerun_idempotency_proof
 from tillhouse.plans.jobs.gated import gated_model_build
 from tillhouse.plans.models import marts
+from tillhouse.plans.models.declared_checks import PUBLISHED
 from tillhouse.plans.models.incremental import merge_loads
-from tillhouse.schemas import API_ORDERS, CUSTOMERS, ORDER_LINES, PRODUCTS, SALES_TABLES
-from tillhouse.sources.loads import read_loads
+from tillhouse.runtime import scratch_folder
+from tillhouse.schemas import (
+    API_ORDERS,
+    API_REQUESTS,
+    CUSTOMERS,
+    ORDER_LINES,
+    PRODUCTS,
+    SALES_TABLES,
+)
+from tillhouse.sources.loads import Loads, read_loads
+from tillhouse.sources.tables import DatedTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.sql_text import expand, statement
 
@@ -72,14 +86,24 @@ def backfilled(spark, sources):
 
 
 def contents(warehouse):
-    return {checks.model: tuples(warehouse.model(checks.model).read()) for checks in CHANGES_WITH}
+    tables = [warehouse.model(checks.model) for checks in CHANGES_WITH]
+    return [tuples(table.read()) for table in tables], published(warehouse)
+
+
+def published(warehouse):
+    """What a reader that knows only the tables' locations sees."""
+    read = warehouse.spark.read.parquet
+    return {one.model: tuples(read(warehouse.current(one.model).folder.path)) for one in PUBLISHED}
 
 
 def test_backfill_keeps_state_and_reports_on_each_date(spark, backfilled):
     assert tuples(backfilled.model("daily_revenue_mart").read()) == MART
     assert tuples(backfilled.model("stg_api_orders").read(), "status") == [("pendente",)]
     assert backfilled.model("customer_history").read().count() == 4
-    assert backfilled.model("fct_order_lines").versions() == [MONDAY, WEDNESDAY]
+    assert backfilled.model("stg_order_lines").versions() == [MONDAY, WEDNESDAY]
+    assert published(backfilled)["daily_revenue_mart"] == MART
+    for model in ("stg_order_lines", "fct_order_lines"):
+        assert backfilled.audit("check_results", model).dates() == [MONDAY, WEDNESDAY]
     metrics = backfilled.audit("load_metrics", ORDER_LINES.name).read()
     assert tuples(metrics, "dt", "loaded_rows") == [(MONDAY, 2), (TUESDAY, 0), (WEDNESDAY, 2)]
     failed = backfilled.audit("check_results", ORDER_LINES.name).read().where("NOT passed")
@@ -92,9 +116,11 @@ def test_backfill_keeps_state_and_reports_on_each_date(spark, backfilled):
 def test_single_runs_survive_a_crash_and_a_repeat(sources, backfilled, warehouse, monkeypatch):
     DailyRun(warehouse, sources, [MONDAY]).run()
     tuesday = tuples(DailyRun(warehouse, sources, [TUESDAY]).run())
+    readable = published(warehouse)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(marts, "mart_from_facts", lambda *facts: 1 / 0)
+        patch.setattr(marts, "mart_from_tallies", lambda *tallies: 1 / 0)
         DailyRun(warehouse, sources, [WEDNESDAY]).run()
+    assert published(warehouse) == readable
     assert tuples(warehouse.model("daily_revenue_mart").read()) == tuesday != MART
 
     merged = warehouse.model("stg_order_lines").folder.path
@@ -112,8 +138,82 @@ def test_reloading_an_old_date_redoes_what_was_built_on_it(spark, sources, wareh
     DailyRun(warehouse, sources, DAYS).run()
     corrected = write_inputs(tmp_path / "corrected", SHOP | {ORDER_LINES: SHOP[ORDER_LINES][2:]})
     DailyRun(warehouse, open_sources(spark, corrected, SALES_TABLES), [MONDAY]).run()
-    assert tuples(warehouse.model("fct_order_lines").read(), "item_id") == [(1,), (3,)]
-    assert warehouse.model("fct_order_lines").read(MONDAY).isEmpty()
+    assert tuples(warehouse.current("fct_order_lines").read(), "item_id") == [(1,), (3,)]
+    assert warehouse.model("stg_order_lines").read(MONDAY).isEmpty()
+
+
+def test_a_run_does_not_trust_what_another_job_loaded(spark, warehouse, tmp_path):
+    page = api_page(1, {"pedido_id": 1, "data_pedido": "1/3/2026"})
+    moment = datetime(2026, 3, 2, 9)
+    request = 1, 1, MONDAY, 1, moment, moment, *page
+    data_dir = write_inputs(
+        tmp_path / "in", {ORDER_LINES: SHOP[ORDER_LINES][:2], API_REQUESTS: [request]}
+    )
+    load_metrics(spark, data_dir, warehouse.root.path)
+    scratch = Folder(spark, scratch_folder(spark, "probe").path.rpartition("/")[0])
+    before = set(scratch.names())
+    mart = daily_run(spark, data_dir, warehouse.root.path)
+    assert tuples(mart, "pedidos_api_count", "itens_pedido_count") == [(1, 2)]
+    assert set(scratch.names()) == before
+
+
+def test_a_full_refresh_takes_effect_after_a_broken_run(spark, sources, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), keep_versions=2)
+    DailyRun(warehouse, sources, [MONDAY]).run()
+    broken = DailyRun(warehouse, sources, [WEDNESDAY])
+    broken.load(*SALES_TABLES)
+    broken.merge_order_lines()
+    DailyRun(warehouse, sources, [WEDNESDAY], full_refresh=True).run()
+    assert tuples(warehouse.current("fct_order_lines").read(), "item_id") == [(1,), (3,)]
+
+
+def test_a_day_without_lines_never_reads_them_and_outlasts_a_failed_source(sources, warehouse):
+    DailyRun(warehouse, sources, [MONDAY]).run()
+    for table in (warehouse.model("stg_order_lines"), warehouse.current("fct_order_lines")):
+        for path in data_files(table.folder.path):
+            path.write_bytes(b"deliberately corrupted, so that any scan fails")
+    unreadable = {CUSTOMERS: Loads((TUESDAY,), lambda dates: 1 / 0)}
+    with pytest.raises(ZeroDivisionError):
+        DailyRun(warehouse, sources | unreadable, [TUESDAY]).run()
+    assert tuples(warehouse.current("fct_api_orders").read(), "status") == [("pendente",)]
+    assert warehouse.model("daily_revenue_mart").versions() == [MONDAY, TUESDAY]
+    assert warehouse.current("daily_revenue_mart").read().first().itens_pedido_count == 2
+    failed = warehouse.audit("check_results", CUSTOMERS.name).read([TUESDAY])
+    assert tuples(failed, "check_name", "passed") == [("check_extracted", False)]
+
+
+def test_whole_builds_are_published_and_few_kept(spark, shop_dir, warehouse, monkeypatch):
+    def publish(day):
+        publish_current_marts(spark, shop_dir, warehouse.root.path, day, keep_builds=1)
+        return published(warehouse)
+
+    assert not any(publish(date(2026, 3, 1)).values())
+    monday = publish(MONDAY)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(marts, "mart_from_facts", lambda *facts: 1 / 0)
+        publish(WEDNESDAY)
+    assert published(warehouse) == monday
+    assert publish(WEDNESDAY) == publish(WEDNESDAY) != monday
+    builds = warehouse.model("fct_order_lines")
+    assert builds.versions() == [MONDAY, WEDNESDAY]
+    assert len(list(Path(builds.folder.path).glob("version=*"))) == 2
+
+
+def test_a_lost_row_and_a_missing_report_fail_to_reconcile(frame, warehouse, monkeypatch):
+    def unexplained(**options):
+        rows = frame(SHOP[ORDER_LINES], ORDER_LINES.schema)
+        land_and_load(warehouse, ORDER_LINES, rows, DAYS, **options)
+        verdicts = warehouse.audit("check_results", ORDER_LINES.name).read()
+        return tuples(verdicts.where("check_name = 'check_load_reconciles'"), "dt", "failures")
+
+    report = frame([(MONDAY, 2)], "dt date, reported_rows bigint")
+    assert unexplained(report=report) == [(MONDAY, 0), (TUESDAY, 1), (WEDNESDAY, 2)]
+
+    def lossy(table, rows, *details, replace=DatedTable.replace):
+        replace(table, rows.where("item_id < 3") if "item_id" in rows.columns else rows, *details)
+
+    monkeypatch.setattr(DatedTable, "replace", lossy)
+    assert unexplained() == [(MONDAY, 0), (TUESDAY, 0), (WEDNESDAY, 1)]
 
 
 def test_merge_quarantines_bad_keys_and_can_start_afresh(frame, warehouse):
@@ -144,6 +244,8 @@ def test_gated_build_stops_below_a_failed_test(spark, warehouse, tmp_path):
         (WEDNESDAY, "stg_order_lines", "failed", 3),
     ]
     assert warehouse.model("daily_revenue_mart").versions() == [MONDAY]
+    assert warehouse.current("dim_customer").read().count() == 2
+    assert not data_files(warehouse.current("fct_order_lines").folder.path)
     warned = warehouse.audit("check_results", "fct_order_lines").read().where("NOT passed")
     assert tuples(warned, "dt", "severity") == [(MONDAY, "warn")]
     assert spark.table("stg_customers_20260304").count() == 2

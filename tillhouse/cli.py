@@ -7,26 +7,28 @@ import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import plans, schemas
 from tillhouse.filesystem import Folder
-from tillhouse.plans.ingestion import live
-from tillhouse.plans.ingestion.competitor_prices import load_competitor_prices
+from tillhouse.plans.ingestion import live, refresh
 from tillhouse.plans.ingestion.database import DATABASE_TABLES, EXPECTED_ORDER_LINES, extract_table
 from tillhouse.plans.ingestion.raw_layer import rebuild_raw
+from tillhouse.plans.jobs.current_marts import SUPERSEDED_BUILDS, publish_current_marts
 from tillhouse.plans.jobs.daily import SOURCES, DailyRun, open_sources, source_dates
 from tillhouse.plans.models.marts import headline
-from tillhouse.runtime import build_session
+from tillhouse.runtime import build_session, releasing_scratch
+from tillhouse.sources.sales_api import RETRY_POLICY, WORKERS_PER_SHOP
 from tillhouse.sources.sqlite import CHUNK_ROWS
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.api import ApiErrorWindows, OrderStatusUpsert
 from tillhouse.streaming.customers import CustomerHistory
 from tillhouse.streaming.order_lines import DailyLineRevenue, RawLineLoad
 from tillhouse.streaming.prices import LatestCompetitorPrice
-from tillhouse.streaming.runner import landed_files
+from tillhouse.streaming.runner import KeyedStreamJob
 
 TOKEN_VARIABLE = "TILLHOUSE_API_TOKEN"
 STREAM_JOBS = {
@@ -57,23 +59,28 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and show its result."""
+    """Run one command and show its result. If a source failed, exit with a failure status."""
     options = _parser().parse_args(argv)
     if options.command == "list":
         for name, function in queries().items():
             print(f"{name}: {function.__doc__.splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    options.run(build_session(f"tillhouse {options.command}"), options).show(50, truncate=60)
+    with releasing_scratch():
+        options.run(build_session(f"tillhouse {options.command}"), options).show(50, truncate=60)
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    warehouse, run_date = Warehouse(spark, options.warehouse), options.date or date.today()
+    warehouse = Warehouse(spark, options.warehouse, options.keep_versions)
+    run_date = options.date or date.today()
+    policy = replace(RETRY_POLICY, attempts=options.attempts)
     sources = _recorded_sources(spark, options.data) if options.data else {}
     for table in DATABASE_TABLES if options.database else ():
-        sources[table] = extract_table(spark, options.database, table, run_date)
+        sources[table] = extract_table(spark, options.database, table, run_date, options.read_rows)
     if options.api:
-        sources[schemas.API_REQUESTS] = live.pulls(warehouse, options.api, _api_token(), run_date)
+        sources[schemas.API_REQUESTS] = live.pulls(
+            warehouse, options.api, _api_token(), run_date, policy, options.workers
+        )
     if options.page:
         sources[schemas.PAGE_DOWNLOADS] = live.downloads(warehouse, options.page, run_date)
     if not sources:
@@ -86,14 +93,30 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         expected_order_lines=options.expected_lines,
         full_refresh=options.full_refresh,
         start_over=options.start_over,
+        api_policy=policy,
     )
-    return headline(run.run())
+    mart = run.run()
+    _exit_if_failed(run.failed_sources())
+    return headline(mart)
 
 
 def _scrape(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    warehouse, run_date = Warehouse(spark, options.warehouse), options.date or date.today()
-    downloads = live.downloads(warehouse, options.page, run_date)
-    return load_competitor_prices(warehouse, downloads.rows, [run_date])
+    warehouse, dates = Warehouse(spark, options.warehouse), [options.date or date.today()]
+    downloads = live.downloads(warehouse, options.page, *dates)
+    outcomes = refresh.refresh_competitor_prices(warehouse, downloads.rows, dates)
+    _exit_if_failed(refresh.failed_fetches(warehouse, schemas.QUOTES, dates))
+    return outcomes
+
+
+def _exit_if_failed(sources: int) -> None:
+    if sources:
+        raise SystemExit(f"{sources} of the sources failed; everything else is up to date")
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return publish_current_marts(
+        spark, options.data, options.warehouse, options.date, options.keep_builds
+    )
 
 
 def _rebuild_raw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -103,7 +126,9 @@ def _rebuild_raw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = STREAM_JOBS[options.job](Warehouse(spark, options.warehouse))
-    return job.run(landed_files(spark, options.inbox, job.source), options.every)
+    if options.compact and isinstance(job, KeyedStreamJob):
+        job.compact()
+    return job.run(job.watch(options.inbox, state_partitions=options.partitions), options.every)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -130,6 +155,12 @@ def _api_token() -> str:
     return os.environ[TOKEN_VARIABLE]
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -148,6 +179,10 @@ def _parser() -> argparse.ArgumentParser:
     add("--page", nargs="+", metavar="URL", help="competitors' price pages")
     add("--data", help="a folder of input tables, for every source not given live")
     add("--backfill", action="store_true", help="run every date that the sources hold")
+    add("--workers", type=_positive, default=WORKERS_PER_SHOP, help="requests at a time per shop")
+    add("--attempts", type=_positive, default=RETRY_POLICY.attempts, help="tries per API page")
+    add("--read-rows", type=_positive, default=CHUNK_ROWS, help="database rows read at a time")
+    add("--keep-versions", type=_positive, help="versions kept per model; all by default")
     add("--chunk-rows", type=int, default=CHUNK_ROWS, help="order lines per landing file")
     add("--expected-lines", type=int, default=EXPECTED_ORDER_LINES, help="order lines per load")
     add("--full-refresh", action="store_true", help="rebuild merged tables from the new load alone")
@@ -157,12 +192,19 @@ def _parser() -> argparse.ArgumentParser:
     add("--date", type=date.fromisoformat, help="the run date; today by default")
     add("--page", nargs="+", metavar="URL", required=True)
 
+    add = command("publish", _publish, "rebuild and publish dimensions, facts and mart from loads")
+    add("--data", required=True, help="a folder of input tables, such as <warehouse>/raw")
+    add("--date", type=date.fromisoformat, help="the run date; by default every date in turn")
+    add("--keep-builds", type=int, default=SUPERSEDED_BUILDS, help="superseded builds to keep")
+
     command("rebuild-raw", _rebuild_raw, "recreate the raw tables from the landing files")
 
     add = command("stream", _stream, "apply the files that land in a folder to a table")
     add("job", choices=STREAM_JOBS)
     add("--inbox", required=True, help="the folder to watch")
     add("--every", help="keep running with a batch at this interval, such as '1 minute'")
+    add("--partitions", type=_positive, help="partitions of the job's state, on its first run")
+    add("--compact", action="store_true", help="first store a keyed table whole, for faster reads")
 
     add = command("query", _query, "run one query")
     add("name", choices=queries(), metavar="NAME", help="see 'tillhouse list'")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.json_values import json_kind
 from tillhouse.operators.checks import WARN
 from tillhouse.plans.ingestion.raw_layer import LoadCheck, land_and_load
-from tillhouse.runtime import concurrently, materialize, spread, stack
+from tillhouse.runtime import concurrently, materialize, small_frame, spread, stack
 from tillhouse.schemas import API_ORDERS, API_REQUESTS
 from tillhouse.sources import sales_api
+from tillhouse.sources.http import RetryPolicy
 from tillhouse.sources.loads import on_other_dates, read_loads, read_table
 from tillhouse.sources.sales_api import PAGE, PULL
 from tillhouse.sources.warehouse import Warehouse
@@ -30,23 +31,28 @@ def load_api_orders(
     requests: DataFrame,
     dates: Sequence[date],
     otherwise: DataFrame | None = None,
+    policy: RetryPolicy = sales_api.RETRY_POLICY,
 ) -> DataFrame:
     """Load the orders that ``requests``, those of ``dates``, brought; return the load metrics.
 
     An aborted pull contributes nothing; an isolated failed page costs only its own orders. Both
     are listed in the quarantine. A date that gets no order takes its rows from ``otherwise``.
     """
-    outcomes = materialize(sales_api.page_outcomes(requests))
+    examined, orders = sales_api.read_pages(spread(requests))
+    outcomes = materialize(sales_api.decide_pages(examined, policy))
     aborted = materialize(sales_api.breaker_verdicts(outcomes).where("aborted"))
     pages = outcomes.join(aborted.select(*PULL, "aborted"), list(PULL), "left").fillna(False)
     is_good, is_lost = F.expr("ok AND NOT aborted AND orders > 0"), F.expr("NOT (ok OR aborted)")
-    orders = sales_api.flatten_orders(spread(requests))
     orders = orders.join(pages.where(is_good).select(*_REQUEST), list(_REQUEST))
+    calendar = small_frame(warehouse.spark, [(day, 0) for day in dates], "dt date, rows int")
+    accounts = [calendar, pages.withColumn("rows", F.when(is_good, F.col("orders")))]
     if otherwise is not None:
-        orders = stack([orders, on_other_dates(otherwise, pages.where(is_good))])
+        ready_made = on_other_dates(otherwise, pages.where(is_good))
+        orders = stack([orders, ready_made])
+        accounts.append(ready_made.select("dt", F.lit(1).alias("rows")))
 
-    report = pages.groupBy("dt").agg(
-        F.sum(F.when(is_good, F.col("orders"))).alias("reported_rows"),
+    report = stack(accounts).groupBy("dt").agg(
+        F.sum("rows").alias("reported_rows"),
         F.count_distinct(F.when(F.col("aborted"), F.col("pull_id"))).alias("aborted_pulls"),
         F.count_if(is_lost).alias("lost_pages"),
         *sales_api.fetch_stats(),

@@ -11,7 +11,7 @@ from tillhouse.operators.checks import WARN
 from tillhouse.operators.markup import Layout, NumberGuess
 from tillhouse.plans.ingestion.raw_layer import LoadCheck, land_and_load
 from tillhouse.plans.models.staging import is_fallback
-from tillhouse.runtime import concurrently, labelled, materialize, spread, stack
+from tillhouse.runtime import concurrently, labelled, materialize, small_frame, spread, stack
 from tillhouse.schemas import PAGE_DOWNLOADS, QUOTES, SCRAPED_QUOTES
 from tillhouse.sources import price_pages
 from tillhouse.sources.loads import on_other_dates, read_loads, read_table
@@ -64,13 +64,15 @@ def load_quotes(
 
     ``lost_pages`` has a row for each page that gave no quotes, with the reason in ``loss``.
     """
-    outcomes = quotes.withColumn("loss", F.lit(None).cast("string"))
+    calendar = small_frame(warehouse.spark, [(day, None) for day in dates], "dt date, loss string")
+    outcomes = [calendar, quotes.withColumn("is_quote", F.lit(True))]
     if lost_pages is not None:
-        outcomes = stack([outcomes, lost_pages])
-    report = outcomes.groupBy("dt").agg(
-        F.count_if(F.isnull("loss")).alias("reported_rows"),
-        F.array_join(F.sort_array(F.collect_set("parser_strategy")), ",").alias("strategies"),
-        F.count_if(is_fallback()).alias("fallback_rows"),
+        outcomes.append(lost_pages)
+    strategies = F.array_join(F.sort_array(F.collect_set("parser_strategy")), ",")
+    report = stack(outcomes).groupBy("dt").agg(
+        F.count("is_quote").alias("reported_rows"),
+        F.when(strategies != "", strategies).alias("strategies"),
+        F.sum(is_fallback().cast("int")).alias("fallback_rows"),
         F.count_if(F.col("loss") == "rejected").alias("rejected_pages"),
         F.count_if(F.col("loss") == "not_downloaded").alias("failed_downloads"),
     )

@@ -1,44 +1,62 @@
 """The live sales API and competitors' sites as sources of a run.
 
 Nothing is fetched until a step asks for the rows, so a resumed run that has already loaded them
-makes no request. The log of requests, bodies included, is kept in the raw layer, where the reports
-on pulls and layouts can read it.
+makes no request.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.runtime import small_frame
-from tillhouse.schemas import API_REQUESTS, PAGE_DOWNLOADS
+from tillhouse.schemas import API_REQUESTS, PAGE_DOWNLOADS, InputTable
+from tillhouse.sources.http import RetryPolicy
 from tillhouse.sources.loads import Loads
 from tillhouse.sources.price_pages import download_pages
-from tillhouse.sources.sales_api import pull_pages
-from tillhouse.sources.tables import DatedTable
+from tillhouse.sources.sales_api import RETRY_POLICY, WORKERS_PER_SHOP, pull_pages
 from tillhouse.sources.warehouse import Warehouse
 
 
-def pulls(warehouse: Warehouse, endpoints: Sequence[str], token: str, run_date: date) -> Loads:
-    """One pull of each shop's order endpoint, numbered from 1, as the log of ``run_date``."""
-    rows = [(run_date, number, endpoint) for number, endpoint in enumerate(endpoints, 1)]
-    shops = small_frame(warehouse.spark, rows, "dt date, pull_id bigint, endpoint string")
-    return _on_demand(warehouse.raw(API_REQUESTS), lambda: pull_pages(shops, token), run_date)
+def pulls(
+    warehouse: Warehouse,
+    endpoints: Sequence[str],
+    token: str,
+    run_date: date,
+    policy: RetryPolicy = RETRY_POLICY,
+    workers: int = WORKERS_PER_SHOP,
+) -> Loads:
+    """One pull of each shop's order endpoint. A shop's ``pull_id`` is the same in every run."""
+    rows = [(run_date, endpoint) for endpoint in sorted(set(endpoints))]
+    shops = small_frame(warehouse.spark, rows, "dt date, endpoint string")
+    shops = shops.withColumn("pull_id", F.xxhash64("endpoint"))
+
+    def fetch() -> DataFrame:
+        return pull_pages(shops, token, policy=policy, workers=workers)
+
+    return _on_demand(warehouse, API_REQUESTS, fetch, run_date, endpoints)
 
 
 def downloads(warehouse: Warehouse, urls: Sequence[str], run_date: date) -> Loads:
-    """The attempts to download each price page, as the log of ``run_date``."""
+    """The attempts to download each price page."""
     rows = [(run_date, url) for url in urls]
     addresses = small_frame(warehouse.spark, rows, "dt date, url string")
-    return _on_demand(warehouse.raw(PAGE_DOWNLOADS), lambda: download_pages(addresses), run_date)
+    return _on_demand(warehouse, PAGE_DOWNLOADS, lambda: download_pages(addresses), run_date, urls)
 
 
-def _on_demand(log: DatedTable, fetch: Callable[[], DataFrame], run_date: date) -> Loads:
-    record_once = cache(lambda: log.replace(fetch(), [run_date]))
+def _on_demand(
+    warehouse: Warehouse,
+    log: InputTable,
+    fetch: Callable[[], DataFrame],
+    run_date: date,
+    addresses: Sequence[str],
+) -> Loads:
+    """Each reading fetches anew, and numbers its requests after those that the day's log holds."""
+    number = log.columns[0]
 
     def among(dates: Sequence[date]) -> DataFrame:
-        record_once()
-        return log.read(dates)
+        last = warehouse.raw(log).read([run_date]).agg(F.max(number)).first()[0] or 0
+        return fetch().withColumn(number, F.col(number) + last + 1).where(F.col("dt").isin(*dates))
 
-    return Loads((run_date,), among)
+    return Loads((run_date,), among, origin=" ".join(sorted(addresses)), is_live=True)

@@ -10,7 +10,7 @@ from functools import partial
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.checks import ERROR, Verdict
@@ -31,7 +31,14 @@ class LoadCheck(NamedTuple):
     severity: str = ERROR
 
 
-RECONCILES = LoadCheck("check_load_reconciles", lambda load: load.loaded_rows - load.reported_rows)
+def _unexplained_rows(load: Row) -> int:
+    """Without a report nothing vouches for a load, not even for an empty one."""
+    if load.reported_rows is None:
+        return max(load.loaded_rows, 1)
+    return load.loaded_rows - load.reported_rows
+
+
+RECONCILES = LoadCheck("check_load_reconciles", _unexplained_rows)
 
 
 def land_and_load(
@@ -46,12 +53,19 @@ def land_and_load(
     """Replace ``dates`` in a table's landing folder and raw table, and return the load metrics.
 
     ``chunk_rows`` bounds the rows per landing file. ``report`` is the extractor's own account,
-    one row per ``dt`` with ``reported_rows`` and any other figures; where it gives none, the
-    landed rows count as reported. ``checks`` are added to the standard ones. Metrics and verdicts
-    are stored, and a failure stops nothing.
+    one row per ``dt`` with ``reported_rows`` and any other figures; a date that it omits fails to
+    reconcile. An extractor that keeps no account has its rows counted as they leave it. ``checks``
+    are added to the standard ones. Metrics and verdicts are stored, and a failure stops nothing.
     """
     landing, raw = warehouse.landing(table), warehouse.raw(table)
+    extracted = Observation()
+    if report is None:
+        sizes = (F.count_if(F.col("dt") == day).alias(str(day)) for day in dates)
+        rows = rows.observe(extracted, *sizes)
     landing.replace(rows.select(*table.columns), dates, chunk_rows)
+    if report is None:
+        counted = [(date.fromisoformat(day), size) for day, size in extracted.get.items()]
+        report = small_frame(warehouse.spark, counted, "dt date, reported_rows bigint")
     landed = landing.read(dates)
     raw.replace(landed, dates)
 
@@ -104,7 +118,7 @@ def _measure(
     landed: DataFrame,
     files: DataFrame,
     loaded: DataFrame,
-    report: DataFrame | None,
+    report: DataFrame,
 ) -> DataFrame:
     """One row of metrics for each of ``dates``, with zeros where a load was empty."""
     present = F.lit(True)
@@ -118,10 +132,5 @@ def _measure(
         ]
     )
     counts = (F.count_if(name).alias(name) for name in marks.columns if name != "dt")
-    metrics = marks.groupBy("dt").agg(*counts)
-    if report is None:
-        metrics = metrics.withColumn("reported_rows", F.col("landed_rows"))
-    else:
-        reported = F.coalesce("reported_rows", "landed_rows")
-        metrics = metrics.join(report, "dt", "left").withColumn("reported_rows", reported)
-    return labelled(metrics, tabela=table.name)
+    figures = (F.max(name).alias(name) for name in report.columns if name != "dt")
+    return labelled(stack([marks, report]).groupBy("dt").agg(*counts, *figures), tabela=table.name)

@@ -2,17 +2,20 @@
 
 Each step reads state from before its date and replaces its own date's output, so any step, and
 hence any run, can be repeated. A table none of whose sources has a load on a date keeps its
-previous version instead of being copied.
+previous version instead of being copied. Readers' tables are published last of all.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.checks import TableChecks
+from tillhouse.operators.checks import ERROR, TableChecks, Verdict
+from tillhouse.plans.ingestion import refresh
 from tillhouse.plans.ingestion.api_orders import load_api_orders
 from tillhouse.plans.ingestion.competitor_prices import load_competitor_prices, load_quotes
 from tillhouse.plans.ingestion.database import EXPECTED_ORDER_LINES, load_order_lines
@@ -28,13 +31,14 @@ from tillhouse.plans.models.declared_checks import (
     DIM_PRODUCT,
     FCT_API_ORDERS,
     FCT_ORDER_LINES,
+    PUBLISHED,
     STG_API_ORDERS,
     STG_CUSTOMERS,
     STG_ORDER_LINES,
     STG_PRODUCTS,
 )
-from tillhouse.plans.publishing import record_checks, store_report
-from tillhouse.runtime import concurrently, stack
+from tillhouse.plans.publishing import CHECK_RESULTS, record_checks, record_verdicts, store_report
+from tillhouse.runtime import concurrently, releasing_scratch, stack
 from tillhouse.schemas import (
     API_ORDERS,
     API_REQUESTS,
@@ -47,7 +51,9 @@ from tillhouse.schemas import (
     SALES_TABLES,
     InputTable,
 )
+from tillhouse.sources.http import RetryPolicy
 from tillhouse.sources.loads import Loads, read_loads
+from tillhouse.sources.sales_api import RETRY_POLICY
 from tillhouse.sources.sqlite import CHUNK_ROWS
 from tillhouse.sources.warehouse import Warehouse
 
@@ -55,7 +61,8 @@ Versions = dict[date, DataFrame]
 
 SOURCES = (*RAW_TABLES, API_REQUESTS, PAGE_DOWNLOADS)
 
-_FETCHED_FROM = {API_ORDERS: API_REQUESTS, QUOTES: PAGE_DOWNLOADS}
+# The order lines added up by day, which spares the mart the large fact while that is unchanged.
+LINE_TOTALS = TableChecks("order_line_day_totals")
 # Each stored model gets a new version whenever one of these tables has a load.
 CHANGES_WITH = {
     STG_ORDER_LINES: (ORDER_LINES,),
@@ -63,16 +70,21 @@ CHANGES_WITH = {
     CUSTOMER_HISTORY: (CUSTOMERS,),
     DIM_CUSTOMER: (CUSTOMERS,),
     DIM_PRODUCT: (PRODUCTS,),
-    FCT_ORDER_LINES: (ORDER_LINES,),
+    LINE_TOTALS: (ORDER_LINES,),
     FCT_API_ORDERS: (API_ORDERS, CUSTOMERS, PRODUCTS),
     DAILY_REVENUE_MART: SALES_TABLES,
 }
-# The models that are only views over one raw load.
+
+# The models that have no versions of their own, being views over a raw load or another model.
 _VIEWS = {
     STG_CUSTOMERS: (CUSTOMERS, staging.people),
     CUSTOMER_ID_BRIDGE: (CUSTOMERS, staging.id_bridge),
     STG_PRODUCTS: (PRODUCTS, partial(staging.typed, table=PRODUCTS)),
+    FCT_ORDER_LINES: (STG_ORDER_LINES, marts.order_line_fact),
 }
+_FETCHED_FROM = {API_ORDERS: API_REQUESTS, QUOTES: PAGE_DOWNLOADS}
+_SOURCE_CHECKS = ("check_aborted_pulls", "check_rejected_pages", "check_failed_downloads")
+_log = logging.getLogger(__name__)
 
 
 class DailyRun:
@@ -92,6 +104,7 @@ class DailyRun:
         expected_order_lines: int = EXPECTED_ORDER_LINES,
         full_refresh: bool = False,
         start_over: bool = False,
+        api_policy: RetryPolicy = RETRY_POLICY,
     ):
         self.warehouse = warehouse
         self.sources = sources
@@ -99,8 +112,11 @@ class DailyRun:
         self.chunk_rows = chunk_rows
         self.expected_order_lines = expected_order_lines
         self.full_refresh = full_refresh
-        label = f"{self.dates[0]}_{self.dates[-1]}_{len(self.dates)}"
-        self._progress = Progress(warehouse.root / "progress" / label, start_over)
+        self.api_policy = api_policy
+        origins = sorted((table.name, one.origin, one.dates) for table, one in sources.items())
+        job = self.dates, origins, chunk_rows, expected_order_lines, full_refresh, api_policy
+        self._progress = Progress(warehouse.root / "progress", repr(job), start_over)
+        self._errors: list[Exception] = []
         # A table is opened only after the step that writes it, so opening it once is enough.
         self._raw = cache(lambda table: Loads.of_table(warehouse.raw(table)))
         self._written: dict[TableChecks, Versions] = {}
@@ -108,18 +124,37 @@ class DailyRun:
     def run(self) -> DataFrame:
         """Do every step that is still to be done, and return the last date's revenue mart.
 
-        Failed checks are recorded and logged, but stop nothing. No mart needs the quotes, so an
-        error in scraping is raised only after the marts are up to date.
+        Failed checks are recorded and logged, but stop nothing. Nor does a source that fails: its
+        earlier data stands in for it, and ``failed_sources`` tells of it. If reading it raised an
+        error, that is raised again once everything else is up to date.
         """
-        self._together(self._update_sales, partial(self.load, QUOTES))
-        self._progress.finish()
+        with releasing_scratch():
+            self._together(self._update_sales, partial(self.load, QUOTES))
+        self.finish()
         return self._as_of(DAILY_REVENUE_MART, self.dates[-1])
 
     def load(self, *tables: InputTable) -> None:
         """Land the rows of some raw tables and load them."""
-        self._together(
-            *(partial(self._progress.step, t.name, partial(self._load, t)) for t in tables)
-        )
+        self._together(*(partial(self._try_to_load, table) for table in tables))
+
+    def finish(self) -> None:
+        """Close the attempt, so that no later run skips its steps, and raise any source's error."""
+        self._progress.finish()
+        if self._errors:
+            raise self._errors[0]
+
+    def failed_sources(self) -> int:
+        """How many of this run's pulls were aborted, and pages unreachable or unreadable."""
+        failed = 0
+        for table, log in _FETCHED_FROM.items():
+            if log in self.sources and self.sources[log].is_live:
+                failed += refresh.failed_fetches(self.warehouse, table, self.sources[log].dates)
+            elif log in self.sources:
+                columns = "check_name string, failures bigint, dt date"
+                results = self.warehouse.audit(CHECK_RESULTS, table.name, columns).read(self.dates)
+                losses = results.where(F.col("check_name").isin(*_SOURCE_CHECKS))
+                failed += losses.agg(F.sum("failures")).first()[0] or 0
+        return failed
 
     def merge_order_lines(self) -> None:
         """Upsert the new order-line loads into their staging table."""
@@ -130,9 +165,16 @@ class DailyRun:
     def _update_sales(self) -> None:
         self._together(self._update_from_database, self._update_from_api)
         self._rebuild(FCT_API_ORDERS, marts.api_order_fact, STG_API_ORDERS, CUSTOMERS, PRODUCTS)
-        self._rebuild(DAILY_REVENUE_MART, marts.mart_from_facts, FCT_API_ORDERS, FCT_ORDER_LINES)
-        tests = partial(self._test, STG_API_ORDERS, FCT_API_ORDERS, DAILY_REVENUE_MART)
-        self._together(tests, self._report_headlines)
+        self._together(self._update_mart, partial(self._test, STG_API_ORDERS, FCT_API_ORDERS))
+
+    def _update_mart(self) -> None:
+        inputs = marts.with_api_tallies, LINE_TOTALS, FCT_API_ORDERS
+        self._rebuild(DAILY_REVENUE_MART, *inputs, add_up=marts.mart_from_tallies)
+        self._together(
+            partial(self._test, DAILY_REVENUE_MART),
+            self._report_headlines,
+            *(partial(self._publish, checks) for checks in PUBLISHED),
+        )
 
     def _update_from_api(self) -> None:
         self.load(API_ORDERS)
@@ -145,8 +187,11 @@ class DailyRun:
 
     def _update_order_lines(self) -> None:
         self.merge_order_lines()
-        self._rebuild(FCT_ORDER_LINES, marts.order_line_fact, STG_ORDER_LINES)
-        self._test(STG_ORDER_LINES, FCT_ORDER_LINES)
+        totals = partial(self._rebuild, LINE_TOTALS, marts.line_tallies, FCT_ORDER_LINES)
+        self._together(
+            partial(totals, add_up=marts.day_totals),
+            partial(self._progress.step, "order-line-tests", self._test_order_lines),
+        )
 
     def _update_customers(self) -> None:
         extend = partial(advance_history, self.warehouse, self._raw(CUSTOMERS))
@@ -158,17 +203,36 @@ class DailyRun:
         self._rebuild(DIM_PRODUCT, marts.product_dimension, STG_PRODUCTS)
         self._test(STG_PRODUCTS, DIM_PRODUCT)
 
+    def _try_to_load(self, table: InputTable) -> None:
+        try:
+            self._progress.step(table.name, partial(self._load, table))
+        except Exception as error:
+            # The later steps go on without this load, so a retry must not skip them.
+            self._progress.finish()
+            self._errors.append(error)
+            _log.error("%s could not be loaded: %s", table.name, error)
+            failures = [Verdict(table.name, "check_extracted", ERROR, 1, 0, d) for d in self.dates]
+            record_verdicts(self.warehouse, table.name, failures)
+
     def _load(self, table: InputTable) -> None:
         ready_made, log = self.sources.get(table), self.sources.get(_FETCHED_FROM.get(table))
         # A missing load is reported as an empty one, except before the source's first ever.
         first = self._first_load(table)
         dates = [day for day in self.dates if day >= first]
+        if log and log.is_live:
+            fetched = log.among(log.dates)
+            if table == API_ORDERS:
+                refresh.refresh_api_orders(self.warehouse, fetched, log.dates, self.api_policy)
+            else:
+                refresh.refresh_competitor_prices(self.warehouse, fetched, log.dates)
+            dates, log = [day for day in dates if day not in log.dates], None
         if not dates or not (ready_made or log):
             return
         rows = ready_made.among(dates) if ready_made else None
-        if log:
-            load = load_api_orders if table == API_ORDERS else load_competitor_prices
-            load(self.warehouse, log.among(dates), dates, otherwise=rows)
+        if log and table == API_ORDERS:
+            load_api_orders(self.warehouse, log.among(dates), dates, rows, self.api_policy)
+        elif log:
+            load_competitor_prices(self.warehouse, log.among(dates), dates, rows)
         elif table == ORDER_LINES:
             sizes = self.chunk_rows, self.expected_order_lines
             load_order_lines(self.warehouse, rows, dates, *sizes)
@@ -197,13 +261,36 @@ class DailyRun:
         self._written[checks] = self._progress.step(checks.model, partial(write, sorted(due))) or {}
 
     def _rebuild(
-        self, checks: TableChecks, build: Callable, *inputs: TableChecks | InputTable
+        self,
+        checks: TableChecks,
+        build: Callable,
+        *inputs: TableChecks | InputTable,
+        add_up: Callable[[DataFrame, str], DataFrame] | None = None,
     ) -> None:
-        def write(day: date) -> tuple[date, DataFrame]:
+        """Write all due versions of a model in one job. ``add_up`` aggregates them by version."""
+
+        def version(day: date) -> DataFrame:
             rows = build(*(self._as_of(source, day) for source in inputs))
-            return day, self.warehouse.model(checks.model).write(rows, day)
+            return rows.withColumn("version", F.lit(day))
+
+        def write(due: list[date]) -> Versions:
+            rows = stack(map(version, due))
+            table = self.warehouse.model(checks.model)
+            return table.write_all(add_up(rows, "version") if add_up else rows, due)
+
+        self._advance(checks, lambda due: write(due) if due else {})
 
-        self._advance(checks, lambda due: dict(self._together(*(partial(write, d) for d in due))))
+    def _publish(self, checks: TableChecks) -> None:
+        stored = _VIEWS[checks][0] if checks in _VIEWS else checks
+        stamp = self.warehouse.model(stored.model).stamp()
+        self.warehouse.current(checks.model).mirror(stamp, partial(self._as_of, checks, date.max))
+
+    def _test_order_lines(self) -> None:
+        """The fact has the staged lines' keys row for row, so one shuffle tests them for both."""
+        found = record_checks(self.warehouse, FCT_ORDER_LINES, self._new_versions(FCT_ORDER_LINES))
+        of_keys = (verdict for verdict in found if verdict.check_name.endswith("_item_id"))
+        model = STG_ORDER_LINES.model
+        record_verdicts(self.warehouse, model, [one._replace(model=model) for one in of_keys])
 
     def _test(self, *models: TableChecks) -> None:
         def test(checks: TableChecks) -> None:
@@ -215,16 +302,21 @@ class DailyRun:
 
     def _report_headlines(self) -> None:
         versions = self._new_versions(DAILY_REVENUE_MART)
-        rows = [marts.headline(mart).withColumn("dt", F.lit(day)) for day, mart in versions.items()]
+        # A mart has one row per day, too few to be worth a shuffle.
+        rows = [
+            marts.headline(mart.coalesce(1)).withColumn("dt", F.lit(day))
+            for day, mart in versions.items()
+        ]
         if rows:
             table = self.warehouse.audit("headline", DAILY_REVENUE_MART.model)
             store_report(table, stack(rows), list(versions))
 
     def _new_versions(self, checks: TableChecks) -> Versions:
-        if checks in _VIEWS:
-            dates = self._raw(_VIEWS[checks][0]).dates
+        source = _VIEWS[checks][0] if checks in _VIEWS else checks
+        if isinstance(source, InputTable):
+            dates = self._raw(source).dates
         else:
-            dates = self.warehouse.model(checks.model).versions()
+            dates = self.warehouse.model(source.model).versions()
         return {day: self._as_of(checks, day) for day in dates if day >= self.dates[0]}
 
     def _as_of(self, source: TableChecks | InputTable, day: date) -> DataFrame:
@@ -247,7 +339,8 @@ def open_sources(
     spark: SparkSession, data_dir: str, tables: Sequence[InputTable] = SOURCES
 ) -> dict[InputTable, Loads]:
     """The sources of a daily run, from a folder of input tables."""
-    return dict(zip(tables, read_loads(spark, data_dir, *tables)))
+    opened = read_loads(spark, data_dir, *tables)
+    return {table: replace(loads, origin=data_dir) for table, loads in zip(tables, opened)}
 
 
 def source_dates(sources: Mapping[InputTable, Loads]) -> list[date]:
@@ -277,7 +370,9 @@ def load_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     """
     sources = open_sources(spark, data_dir, RAW_TABLES)
     warehouse = Warehouse(spark, warehouse_dir)
-    DailyRun(warehouse, sources, source_dates(sources), start_over=True).load(*RAW_TABLES)
+    run = DailyRun(warehouse, sources, source_dates(sources), start_over=True)
+    run.load(*RAW_TABLES)
+    run.finish()
     columns = (
         "tabela string, reported_rows bigint, loaded_rows bigint, strategies string,"
         " fallback_rows bigint, dt date"

@@ -1,31 +1,16 @@
 """Drills that show, on real data, that a run can be interrupted or repeated without harm."""
 
-from datetime import date
-from functools import partial
-
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import TOTAL, or_zero
 from tillhouse.operators.fingerprints import fingerprint
+from tillhouse.plans.jobs.current_marts import build_marts, control_totals, published_totals
 from tillhouse.plans.jobs.daily import DailyRun, open_sources, source_dates
-from tillhouse.plans.models import marts
-from tillhouse.plans.models.customer_history import history_after
-from tillhouse.plans.models.staging import staged_order_lines, typed
-from tillhouse.runtime import concurrently, small_frame, stack
-from tillhouse.schemas import API_ORDERS, PRODUCTS, SALES_TABLES
+from tillhouse.runtime import small_frame, stack
+from tillhouse.schemas import SALES_TABLES
 from tillhouse.sources.loads import Loads, latest_date, read_loads
 from tillhouse.sources.warehouse import Warehouse
 
-_REVENUE_COLUMNS = {
-    "customer_history": (),
-    "dim_customer": (),
-    "dim_product": (),
-    "fct_order_lines": ("receita",),
-    "fct_api_orders": ("receita",),
-    "daily_revenue_mart": ("receita_api", "receita_itens_pedido"),
-}
-
 
 def daily_run_resume(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -47,24 +32,8 @@ def daily_run_resume(
 
     reopened = Warehouse(spark, warehouse.root.path)
     DailyRun(reopened, sources, [last]).run()
-    return control_totals(reopened)
-
-
-def control_totals(warehouse: Warehouse) -> DataFrame:
-    """The stored rows of each final table, and its exact revenue where it has any."""
-
-    def totals(model: str, columns: tuple[str, ...]) -> DataFrame:
-        amounts = F.array(*columns or [F.lit(None).cast(TOTAL)])
-        receita = or_zero(F.sum("col")) if columns else F.sum("col")
-        return (
-            warehouse.model(model)
-            .read()
-            .select(F.posexplode(amounts))
-            .agg(F.lit(model), F.count_if(F.col("pos") == 0), receita)
-            .toDF("model", "row_count", "receita")
-        )
-
-    return stack(totals(model, columns) for model, columns in _REVENUE_COLUMNS.items())
+    history = control_totals("customer_history", reopened.model("customer_history").read())
+    return history.union(published_totals(reopened))
 
 
 def rerun_idempotency_proof(
@@ -73,8 +42,8 @@ def rerun_idempotency_proof(
     """Build the five mart-layer tables twice in one place, and compare the stored results."""
     warehouse = Warehouse(spark, warehouse_dir)
     inputs = read_loads(spark, data_dir, *SALES_TABLES)
-    first = _build_and_fingerprint(warehouse, latest_date(*inputs), *inputs)
-    second = _build_and_fingerprint(warehouse, latest_date(*inputs), *inputs)
+    first = _build_and_fingerprint(warehouse, inputs)
+    second = _build_and_fingerprint(warehouse, inputs)
     return small_frame(
         spark,
         [
@@ -86,19 +55,7 @@ def rerun_idempotency_proof(
     )
 
 
-def _build_and_fingerprint(
-    warehouse: Warehouse, day: date, customers: Loads, products: Loads, lines: Loads, orders: Loads
-) -> list[Row]:
-    masters = customers.newest(), products.newest()
-    models = {
-        "dim_customer": marts.customer_dimension(history_after(customers.rows)),
-        "dim_product": marts.product_dimension(typed(products.newest(), PRODUCTS)),
-        "fct_order_lines": marts.order_line_fact(staged_order_lines(lines.newest(), *masters)),
-        "fct_api_orders": marts.api_order_fact(typed(orders.newest(), API_ORDERS), *masters),
-    }
-    writes = [partial(warehouse.model(name).write, rows, day) for name, rows in models.items()]
-    stored = dict(zip(models, concurrently(warehouse.spark, writes)))
-    mart = marts.mart_from_facts(stored["fct_api_orders"], stored["fct_order_lines"])
-    stored["daily_revenue_mart"] = warehouse.model("daily_revenue_mart").write(mart, day)
+def _build_and_fingerprint(warehouse: Warehouse, inputs: list[Loads]) -> list[Row]:
+    stored = build_marts(warehouse, latest_date(*inputs), *inputs)
     prints = (fingerprint(rows).withColumn("model", F.lit(name)) for name, rows in stored.items())
     return sorted(stack(prints).collect(), key=lambda row: row.model)

@@ -18,13 +18,14 @@ from tillhouse.plans.models.declared_checks import (
     FCT_API_ORDERS,
     FCT_ORDER_LINES,
     HISTORY_BACKFILL,
+    PUBLISHED,
     STG_API_ORDERS,
     STG_COMPETITOR_PRICES,
     STG_CUSTOMERS,
     STG_ORDER_LINES,
     STG_PRODUCTS,
 )
-from tillhouse.plans.publishing import record_checks
+from tillhouse.plans.publishing import publish_tables, record_checks
 from tillhouse.runtime import concurrently, small_frame
 from tillhouse.schemas import (
     API_ORDERS,
@@ -117,10 +118,14 @@ def gated_model_build(
     """Say which models a strict build finds ``ok``, ``failed`` or ``skipped``, and their sizes.
 
     One build from scratch is made for ``run_date``, or for each date with an order-line load.
-    Warnings stop nothing.
+    Warnings stop nothing. Of the last build, the mart-layer tables that are ``ok`` are published.
     """
     raw = dict(zip(RAW_TABLES, read_loads(spark, data_dir, *RAW_TABLES)))
     warehouse = Warehouse(spark, warehouse_dir)
     dates = [run_date] if run_date else raw[ORDER_LINES].dates
     builds = concurrently(spark, [partial(build_gated, warehouse, raw, day) for day in dates])
-    return small_frame(spark, [row for build in builds for row in build], _OUTCOME_SCHEMA)
+    outcomes = [row for build in builds for row in build]
+    passed = {model for day, model, outcome, _ in outcomes if (day, outcome) == (dates[-1], "ok")}
+    names = passed.intersection(checks.model for checks in PUBLISHED)
+    publish_tables(warehouse, {name: warehouse.model(name).read(dates[-1]) for name in names})
+    return small_frame(spark, outcomes, _OUTCOME_SCHEMA)

@@ -1,6 +1,7 @@
 """Remembering which steps of a run are done, so that a broken run need not repeat them."""
 
 from collections.abc import Callable
+from hashlib import sha256
 from typing import TypeVar
 
 from tillhouse.filesystem import Folder
@@ -13,15 +14,17 @@ _FINISHED = "finished"
 class Progress:
     """Marker files for the completed steps of a run, in one numbered folder per attempt.
 
-    An unfinished attempt is continued. After a finished one, the next starts from the beginning.
+    Only the latest attempt is ever continued, and only if it is unfinished and was made for the
+    same ``job``, a description of everything that the results depend on. Anything else starts anew.
     """
 
-    def __init__(self, folder: Folder, start_over: bool = False):
-        attempt = max(map(int, folder.names()), default=0)
-        if attempt == 0 or start_over or (folder / str(attempt)).holds(_FINISHED):
-            attempt += 1
-        self._folder = folder / str(attempt)
-        self._folder.mark("started")
+    def __init__(self, folder: Folder, job: str, start_over: bool = False):
+        identity = f"job-{sha256(job.encode()).hexdigest()}"
+        attempt = max((int(name) for name in folder.names() if name.isdecimal()), default=0)
+        latest = folder / str(attempt)
+        can_continue = latest.holds(identity) and not latest.holds(_FINISHED) and not start_over
+        self._folder = latest if can_continue else folder / str(attempt + 1)
+        self._folder.mark(identity)
 
     def step(self, name: str, action: Callable[[], T]) -> T | None:
         """Run ``action`` and return its result, unless this attempt has already completed it."""
@@ -32,5 +35,5 @@ class Progress:
         return result
 
     def finish(self) -> None:
-        """Close the attempt."""
+        """Close the attempt, so that no later run continues it."""
         self._folder.mark(_FINISHED)
