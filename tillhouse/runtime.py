@@ -72,7 +72,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 @contextmanager
 def releasing_scratch() -> Iterator[None]:
-    """Remove the scratch folders that a block has made once it ends. No result may refer to them."""
+    """Remove the scratch folders that a block made once it ends. No result may refer to them."""
     made = []
     token = _intermediates.set(made)
     try:
