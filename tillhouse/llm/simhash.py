@@ -83,7 +83,7 @@ def drop_near_duplicates(
     members = _members(docs, id_col, text_col, shingle_words, max_distance)
     first = F.min(F.struct(F.isnull("row.id"), "row"))["row"]
     keepers = members.groupBy("group").agg(first.alias(key)).select(key)
-    kept = docs.withColumn(key, row_key(id_col, text_col)).join(keepers, key, "left_semi")
+    kept = docs.withColumn(key, row_key(id_col, text_col)).join(keepers, key)
     return kept.dropDuplicates([key]).drop(key)
 
 

@@ -34,8 +34,13 @@ def utf8(text: Column | str) -> Column:
 
 
 def row_key(id_col: str, text_col: str) -> Column:
-    """A join key that is never null and tells apart different texts under one id."""
-    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
+    """A join key that is never null and tells apart different texts under one id.
+
+    Its fields are nullable, as those of a stored key are. Otherwise a join would cast the key, and
+    Spark would no longer see that the rows are already partitioned by it.
+    """
+    digest = F.when(F.isnotnull(text_col), F.xxhash64(text_col))
+    return F.struct(F.col(id_col).alias("id"), digest.alias("digest"))
 
 
 def spare_name(frame: DataFrame, stem: str) -> str:
