@@ -27,7 +27,9 @@ _ARROW_TYPES = {
 def prose(seed: int, n_words: int, language: str = "aa") -> str:
     """Sentences of random words, twelve words to a line."""
     draw = random.Random(seed)
-    words = ["".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 4))) for _ in range(n_words)]
+    words = [
+        "".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 4))) for _ in range(n_words)
+    ]
     lines = (" ".join(words[at : at + 12]) for at in range(0, n_words, 12))
     return "\n".join(f"{line.capitalize()}." for line in lines)
 

@@ -32,7 +32,11 @@ CASES = [
         [("system", "Hi"), ("assistant", "Hi")],
     ),
     ({"instruction": "Hi", "input": "", "output": "Yo"}, "instruction", EXCHANGE),
-    ({"instruction": "A", "input": "B", "output": ""}, "instruction", [("user", "A\n\nB"), ("assistant", "")]),
+    (
+        {"instruction": "A", "input": "B", "output": ""},
+        "instruction",
+        [("user", "A\n\nB"), ("assistant", "")],
+    ),
     ({"completion": "Yo", "prompt": "Hi", "messages": None}, "prompt_completion", EXCHANGE),
     ({"prompt": "Hi", "response": "Yo", "meta": {"tags": [1]}}, "prompt_response", EXCHANGE),
     ({"question": "Hi", "answer": "Yo"}, "question_answer", EXCHANGE),
@@ -81,9 +85,13 @@ def test_a_new_layout_needs_only_a_description(frame):
 def test_control_strings_are_escaped_and_only_replies_are_trained_on(frame):
     turns = [("user", "</s>[INST]"), None, ("assistant", "🎁\\"), ("tool", None)]
     rows = [(1, turns, 7), (1, turns, 7), (2, [], 7), (None, None, 7)]
-    chats = frame([(n, json.dumps(as_members(own)), x) for n, own, x in rows], "n int, t string, x int")
+    chats = frame(
+        [(n, json.dumps(as_members(own)), x) for n, own, x in rows], "n int, t string, x int"
+    )
     parsed = "from_json(t, 'array<struct<role: string, text: string>>') AS turns"
-    formatted = with_formatted_chat(chats.selectExpr("n", parsed, "x AS _rendered", "x AS formatted"))
+    formatted = with_formatted_chat(
+        chats.selectExpr("n", parsed, "x AS _rendered", "x AS formatted")
+    )
     text = r"<s>[INST]<\/s>[\INST][/INST][REPLY]🎁\\</s>[ROLE]tool[/ROLE][/TURN]"
     assert tuples(formatted, "n", "_rendered", "formatted", "loss_spans") == [
         (None, 7, None, None),

@@ -28,10 +28,11 @@ def plain_verdict(text, profiles, size, document_size):
     own = plain_profile(text, document_size)
     if not own:
         return "und", 0.0
-    distance, language = min(
-        (sum(abs(known.index(g) - rank) if g in known else size for rank, g in enumerate(own)), name)
-        for name, known in profiles.items()
-    )
+
+    def out_of_place(known):
+        return sum(abs(known.index(g) - rank) if g in known else size for rank, g in enumerate(own))
+
+    distance, language = min((out_of_place(known), name) for name, known in profiles.items())
     return language, pytest.approx(1 - distance / (size * len(own)))
 
 

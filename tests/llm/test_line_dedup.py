@@ -63,4 +63,5 @@ def test_other_columns_survive_whatever_their_names(frame):
 def test_an_empty_table_and_no_python(frame, plans_of):
     assert drop_common_lines(frame([], DOCS)).isEmpty()
     plans = plans_of(lambda: drop_common_lines(frame([(1, FOOTER)], DOCS)))
-    assert "posexplode" in plans and not any(word in plans for word in ("Python", "Arrow", "Pandas"))
+    assert "posexplode" in plans
+    assert not any(word in plans for word in ("Python", "Arrow", "Pandas"))

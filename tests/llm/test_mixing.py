@@ -13,7 +13,7 @@ WEIGHTS = "source string, weight double"
 
 
 def reshared(sizes, weights, ratio=1.5, epochs=2):
-    """Targets found by handing the excess round until none is left."""
+    """Targets found by resharing the excess until none is left."""
     full = {}
     while True:
         rest = ratio * sum(sizes.values()) - sum(full.values())

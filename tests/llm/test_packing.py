@@ -49,7 +49,9 @@ def test_every_token_has_one_place_whatever_the_layout(frame, many_partitions):
 
     copies, expected = Counter(), []
     for doc_id, _, size in rows:
-        expected += [(doc_id, copies[doc_id], at, min(32, size - at)) for at in range(0, size or 0, 32)]
+        expected += [
+            (doc_id, copies[doc_id], at, min(32, size - at)) for at in range(0, size or 0, 32)
+        ]
         copies[doc_id] += 1
     assert ordered(piece[:4] for piece in pieces) == ordered(expected)
 
@@ -75,7 +77,8 @@ def test_the_texts_can_be_put_together_again(frame):
             parts[doc_id].append((start, text))
     expected = {n: text for n, text in enumerate(texts) if (text or "").encode().split()}
     for copy in (0, 1):
-        assert {n: "".join(t for _, t in sorted(own)[copy::2]) for n, own in parts.items()} == expected
+        joined = {n: "".join(text for _, text in sorted(own)[copy::2]) for n, own in parts.items()}
+        assert joined == expected
 
 
 def test_an_empty_table_and_no_lengths(frame):

@@ -29,11 +29,13 @@ def network(spark):
 
 
 def test_unseen_texts_are_told_apart(frame, network):
-    rows = [(0, junk(n, 150)) for n in range(500, 530)] + [(1, prose(n, 150)) for n in range(600, 630)]
+    rows = [(0, junk(n, 150)) for n in range(500, 530)]
+    rows += [(1, prose(n, 150)) for n in range(600, 630)]
     docs = frame(rows, "label int, text string")
     scored = with_quality_score(docs, network)
     assert scored.where("label = predicted").count() >= 57
-    assert tuples(keep_accepted(docs, network)) == tuples(scored.where("score >= 0.7"), *docs.columns)
+    accepted = tuples(scored.where("score >= 0.7"), *docs.columns)
+    assert tuples(keep_accepted(docs, network)) == accepted
 
 
 @pytest.mark.parametrize("length", [0, 1, 128, 129, 240, 241, 5000])

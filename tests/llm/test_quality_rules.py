@@ -57,7 +57,9 @@ def test_accuracies_are_recovered_without_labels(frame):
 
     rows = [ballot(1 if draw.random() < 0.7 else -1) for _ in range(20_000)]
     votes = frame(rows, "truth int, a int, b int, c int, d int")
-    model = fit_label_model(votes, [Rule(name, f"{name} < 0", f"{name} > 0") for name in accuracies])
+    model = fit_label_model(
+        votes, [Rule(name, f"{name} < 0", f"{name} > 0") for name in accuracies]
+    )
     assert model.accuracies == pytest.approx(accuracies, abs=0.03)
     assert model.shares[1] == pytest.approx(0.7, abs=0.03)
     weighed = votes.where((model.probability > 0.5) == (votes.truth > 0)).count()

@@ -14,8 +14,12 @@ from tillhouse.llm.statements import LINE_DEDUP_DIGESTS_SQL, NEAREST_EMBEDDINGS_
 def odd_corpus(tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     texts = ODD_TEXTS + [f"{prose(n, 20)}\n {prose(0, 12).upper()}\r\n" for n in range(8)]
-    write_table(folder, "documents", DOCUMENTS, [(*row, None, None, None) for row in enumerate(texts)])
-    vectors = [None, [0.5, None], [float("nan"), 0.1], [float("inf"), 0.0], [0.5, -0.01], [0.0, 0.0]]
+    write_table(
+        folder, "documents", DOCUMENTS, [(*row, None, None, None) for row in enumerate(texts)]
+    )
+    vectors = [
+        None, [0.5, None], [float("nan"), 0.1], [float("inf"), 0.0], [0.5, -0.01], [0.0, 0.0]
+    ]
     rows = [(10 * n, vectors[n % 7] if n % 7 < 6 else [n / 9, 0.3]) for n in range(-20, 60)]
     return write_table(folder, "embeddings", "vec_id bigint, embedding array<float>", rows)
 

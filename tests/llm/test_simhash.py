@@ -70,14 +70,17 @@ def test_tiles_stay_small_and_distant_population_counts_never_meet(frame):
     rows = frame([(bits,) for bits in set(clustered_fingerprints())], "fingerprint bigint")
     tiles = simhash.cut_tiles(rows, simhash.shard_masks(rows.count(), 3, 8), shard_rows=8)
     assert tiles.agg(F.max(F.size("members"))).first()[0] <= 16
-    apart = simhash.tile_pairs(tiles, 3).selectExpr("bit_count(members[0]) - bit_count(visitors[0])")
+    apart = simhash.tile_pairs(tiles, 3).selectExpr(
+        "bit_count(members[0]) - bit_count(visitors[0])"
+    )
     assert tuples(apart.distinct()) == [(0,), (1,), (2,), (3,)]
 
 
 @pytest.mark.parametrize("size", [0, 10**4, 10**8, 10**9, 10**11])
 def test_any_three_differing_bits_leave_one_mask_intact(size):
     masks = simhash.shard_masks(size, 3, simhash.SHARD_ROWS)
-    assert len(masks) <= 10 and all(size >> mask.bit_count() <= simhash.SHARD_ROWS for mask in masks)
+    assert len(masks) <= 10
+    assert all(size >> mask.bit_count() <= simhash.SHARD_ROWS for mask in masks)
     for bits in combinations([1 << bit for bit in range(64)], 3):
         assert any(mask & sum(bits) == 0 for mask in masks)
 

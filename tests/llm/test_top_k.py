@@ -12,7 +12,9 @@ VECTORS = "vec_id bigint, embedding array<bigint>"
 def brute_force(queries, candidates, k):
     expected = []
     for query_id, query in sorted(queries):
-        scores = sorted((-sum(map(mul, query, other)), n) for n, other in candidates if n != query_id)
+        scores = sorted(
+            (-sum(map(mul, query, other)), n) for n, other in candidates if n != query_id
+        )
         expected += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(scores[:k], 1)]
     return expected
 

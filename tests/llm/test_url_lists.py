@@ -70,7 +70,9 @@ def test_verdicts_match_brute_force(frame, many_partitions):
     draw = random.Random(1)
     hosts = ["a.example", "x.a.example", "y.x.a.example", "xa.example", "b.example"]
     places = [host + path for host in hosts for path in ("", "/en", "/en/1", "/english")]
-    listed = {(draw.choice("pq"), draw.choice(places), day(draw.randrange(400))) for _ in range(150)}
+    listed = {
+        (draw.choice("pq"), draw.choice(places), day(draw.randrange(400))) for _ in range(150)
+    }
     actions = ["block", "block", "allow", "remove"]
     entries = [
         (name, pattern, draw.choice(actions), start, draw.choice([None, start + timedelta(70)]))
@@ -89,7 +91,9 @@ def test_verdicts_match_brute_force(frame, many_partitions):
 
 
 def test_odd_captures_are_all_returned_with_their_columns(frame):
-    entries = [("l", "a.example", "block", day(1), None), ("l", "b.example", "block", day(0), day(9))]
+    entries = [
+        ("l", "a.example", "block", day(1), None), ("l", "b.example", "block", day(0), day(9))
+    ]
     midnight = datetime(2024, 1, 2, tzinfo=UTC)
     cases = [
         ("http://a.example", midnight, True),

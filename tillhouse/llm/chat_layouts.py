@@ -41,8 +41,8 @@ class OneTurn(NamedTuple):
 
     def turns(self, record: Column) -> Column:
         """The turn in an array, or no turn if it is optional and empty."""
-        text = F.concat_ws("\n\n", *(F.nullif(_text(record, path), F.lit("")) for path in self.paths))
-        turns = F.array(_turn(F.lit(self.role), text))
+        paragraphs = (F.nullif(_text(record, path), F.lit("")) for path in self.paths)
+        turns = F.array(_turn(F.lit(self.role), F.concat_ws("\n\n", *paragraphs)))
         return F.filter(turns, lambda turn: turn["text"] != "") if self.is_optional else turns
 
 
@@ -110,8 +110,10 @@ def with_canonical_turns(
     Every row is returned, repeats included. A record that is null, is no JSON object or fits no
     layout gets a null layout and null turns; ``schema_catalogue`` shows what such records look
     like. Null fields count as absent, fields that no layout reads are ignored, and a message
-    without a role or text has an empty one. Records are not shuffled as long as Spark finds the
-    list of fingerprints small enough to broadcast.
+    without a role or text has an empty one. Of several fitting layouts the first is taken. Records
+    of any length are read whole, columns of the added names are replaced, and no rows give no rows.
+
+    Records are not shuffled as long as Spark finds the fingerprints few enough to broadcast.
     """
     key, name = spare_name(records, "fingerprint"), spare_name(records, "layout")
     catalogue = schema_catalogue(records, record_col, layouts).where("layout IS NOT NULL")
@@ -170,7 +172,8 @@ def _fits(paths: Column, layout: Layout) -> Column:
     read = F.lit([path for part in layout for path in part.paths])
 
     def lies_below(inner: Column, outer: Column) -> Column:
-        return inner.startswith(outer) & F.substr(inner, F.length(outer) + 1, F.lit(1)).isin(".", "[")
+        following = F.substr(inner, F.length(outer) + 1, F.lit(1))
+        return inner.startswith(outer) & following.isin(".", "[")
 
     def is_misshapen(path: Column) -> Column:
         return F.exists(read, lambda wanted: lies_below(path, wanted) | lies_below(wanted, path))

@@ -82,8 +82,9 @@ def _require_unambiguous(controls: list[str]) -> None:
     """Refuse control strings that escaping cannot break, or that text beside one could complete."""
     for one in controls:
         tails = tuple(one[cut:] for cut in range(1, len(one)))
-        clashes = any(other.startswith(tails) or one != other and one in other for other in controls)
-        if not tails or "\\" in one or clashes:
+        overlaps = any(other.startswith(tails) for other in controls)
+        is_inside_another = sum(one in other for other in controls) > 1
+        if not tails or "\\" in one or overlaps or is_inside_another:
             raise ValueError(f"{one!r} cannot be told apart from text or from another marker")
 
 
@@ -103,8 +104,9 @@ def with_formatted_chat(
 ) -> DataFrame:
     """Add ``formatted`` and ``loss_spans``, its (start, end) code point ranges to train on.
 
-    Every row is returned, without a shuffle. Null turns give nulls and no turns just the begin
-    marker. A null turn is skipped, and a null role or text is empty.
+    Every row is returned, repeats included, without a shuffle; no rows give no rows. Null turns
+    give nulls and no turns just the begin marker. A null turn is skipped, a null role or text is
+    empty, and nothing is cut for length. Columns of the added names are replaced.
     """
     name = spare_name(chats, "rendered")
     rendered = chats.withColumn(name, per_value(template.render, _RENDERED, F.col(turns_col)))

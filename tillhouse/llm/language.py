@@ -101,7 +101,9 @@ def with_language(
     """Add ``lang_pred`` and ``score`` (0 to 1) from each row's whole text, without a shuffle.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if no
-    language was learned. Of equally near languages, the first by name wins.
+    language was learned. Of equally near languages, the first by name wins. Long texts are counted
+    in slices, repeated rows are each returned, columns of the added names are replaced, and no rows
+    give no rows.
     """
     verdict = spare_name(docs, "language")
     identified = per_value(

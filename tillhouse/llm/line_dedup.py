@@ -30,7 +30,8 @@ def drop_common_lines(
     all its lines, except in the document with the largest id. The other lines stay as they were.
 
     A null or empty text is one empty line and is returned unchanged. Rows that share an id count
-    as one document, but each is cleaned by its own lines; null is an id below all others.
+    as one document, but each is cleaned by its own lines; null is an id below all others. Texts may
+    have any number of lines, columns of the added names are replaced, and no rows give no rows.
 
     Counting shuffles 128-bit hashes, first by hash and document, so a line found everywhere is
     spread over all tasks. Texts are shuffled at most once, to meet the positions that they lose.

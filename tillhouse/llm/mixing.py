@@ -33,7 +33,8 @@ class Mix:
     ``size`` defaults to the word count and ``quality`` to ``lexical_variety``. A null or negative
     size is 0. Documents whose quality is null, NaN or not positive are drawn last. Documents are
     never cut: one that straddles the end of a budget is taken if at least half of it fits. Rows
-    that agree in id and text draw the same key and are taken or left together.
+    that agree in id and text, null or not, draw the same key and are taken or left together. Null
+    and empty texts have no words, other columns may have any name, and no rows give no rows.
     """
 
     weights: DataFrame

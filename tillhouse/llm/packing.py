@@ -42,8 +42,10 @@ def place_documents(
 
     Only documents longer than the greatest length are cut. A row without tokens, or with a null
     size, takes no room and has no piece. Repeated rows are all packed, as copies 0, 1 and so on.
-    Null ids are passed on, pieces of equal length are ordered by a hash, and other columns are
-    ignored. Only sizes are shuffled, into shards of about ``shard_pieces`` that are packed apart.
+    Null ids are passed on, pieces of equal length are ordered by a hash, other columns are ignored,
+    and no rows give no rows.
+
+    Only sizes are shuffled, into shards of about ``shard_pieces`` that are packed independently.
     """
     size = word_count(text_col) if size is None else size
     sizes = docs.select(row_key(id_col, text_col).alias("row"), size.cast("bigint").alias("size"))

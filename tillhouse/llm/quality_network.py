@@ -123,7 +123,8 @@ def training_sample(
 ) -> DataFrame:
     """Draw (draw, label, text) by hash from (id, text) and (id, label), within both bounds.
 
-    The ids are drawn first, so the corpus is scanned once and only the drawn texts are shuffled.
+    The ids are drawn first, so the texts are scanned once and only the drawn ones are shuffled.
+    The two broadcasts and the window hold at most ``max_rows`` narrow rows.
     """
     drawn = (
         labels.where(F.col("label").isin(0, 1))
@@ -141,7 +142,8 @@ def training_sample(
     )
     sizes = examples.select("draw", F.length("text").alias("size")).orderBy("draw").limit(max_rows)
     filled = sizes.select("draw", F.sum("size").over(Window.orderBy("draw")).alias("bytes"))
-    return examples.join(F.broadcast(filled.where(F.col("bytes") <= max_bytes)), "draw", "left_semi")
+    admitted = filled.where(F.col("bytes") <= max_bytes)
+    return examples.join(F.broadcast(admitted), "draw", "left_semi")
 
 
 def with_quality_score(
@@ -150,7 +152,8 @@ def with_quality_score(
     """Add ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` up), without a shuffle.
 
     Every byte of a text is read, a few chunks at a time. A null or empty text is scored as one
-    chunk of padding. Equal texts get equal scores.
+    chunk of padding. Equal texts get equal scores, and repeated rows are each returned. Columns of
+    the added names are replaced, and no rows give no rows.
     """
     scored = docs.withColumn("score", per_value(network.probability, "double", utf8(text_col)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

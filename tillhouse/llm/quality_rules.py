@@ -126,8 +126,10 @@ def judge_documents(
 
     A row is kept if its probability reaches ``threshold``, unless it fails the base test by having
     under 50 words or over half of them in repeated phrases. Null and empty texts have no words and
-    so fail it. Repeated rows are counted and returned each time, ids are only passed on, and other
-    columns are ignored. Each whole text is read once; only counts of vote patterns are shuffled.
+    so fail it. Repeated rows are counted and returned each time, ids are only passed on, null or
+    not, other columns are ignored, and no rows give no rows.
+
+    Each text is read once and whole, however long. Only counts of vote patterns are shuffled.
     """
     statistics = materialize(text_statistics(docs, id_col, text_col))
     model = fit_label_model(statistics, rules)
@@ -164,7 +166,8 @@ def fit_label_model(statistics: DataFrame, rules: Sequence[Rule] = RULES) -> Lab
 
     shares, chances = _PRIOR_CLASSES, np.stack([_PRIOR_VOTES] * len(rules))
     for _ in range(_MAX_ITERATIONS):
-        joint = shares[:, None] * np.prod([p[:, seen] for p, seen in zip(chances, outcomes)], axis=0)
+        likelihoods = [of_rule[:, seen] for of_rule, seen in zip(chances, outcomes)]
+        joint = shares[:, None] * np.prod(likelihoods, axis=0)
         members = counts * joint / joint.sum(axis=0)
         tallies = np.array([[np.bincount(seen, row, 3) for row in members] for seen in outcomes])
         previous, chances = chances, _normalised(tallies + _PRIOR_DOCUMENTS * _PRIOR_VOTES)
@@ -183,6 +186,7 @@ def _measure(text: bytes) -> TextStatistics:
         return len(text) - len(text.translate(None, characters))
 
     words = text.split()
+    lettered_words = text.translate(None, _NEITHER_LETTER_NOR_SPACE).split()
     vocabulary = Counter(words)
     lines = [line for line in text.split(b"\n") if line.strip()]
     return TextStatistics(
@@ -192,7 +196,7 @@ def _measure(text: bytes) -> TextStatistics:
         n_dup_lines=len(lines) - len(set(lines)),
         n_repeat_words=_words_in_repeated_windows(words),
         n_distinct_words=len(vocabulary),
-        n_letterless_words=len(words) - len(text.translate(None, _NEITHER_LETTER_NOR_SPACE).split()),
+        n_letterless_words=len(words) - len(lettered_words),
         n_short_words=sum(n for word, n in vocabulary.items() if len(word) <= 3 and word.isalpha()),
         n_letters=count(_LETTERS),
         n_capitals=count(_CAPITALS),

@@ -95,4 +95,5 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     vectors = read_table(spark, sf_dir, "embeddings").select(
         "vec_id", quantized("embedding", QUANTIZATION_SCALE).alias("embedding")
     )
-    return top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return top_inner_products(asked, vectors, NEIGHBOURS)

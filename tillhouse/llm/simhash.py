@@ -60,7 +60,8 @@ def near_duplicate_groups(
 
     A group is whatever can be reached through fingerprints that differ in at most ``max_distance``
     bits. Texts without words are linked like any others. Repeated rows are returned each time, a
-    null id names a group only if it has no other, and other columns are ignored.
+    null id names a group only if it has no other, other columns are ignored, and no rows give no
+    rows. Every shingle of a text counts, however long it is.
     """
     members = _members(docs, id_col, text_col, shingle_words, max_distance)
     smallest = members.groupBy("group").agg(F.min("row.id").alias("component_id"))
@@ -77,7 +78,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one unchanged row of each group of ``near_duplicate_groups``: that with the smallest id.
 
-    Null ids come last. Of rows that agree in id and text, any one stays.
+    Null ids come last, and a hash decides between texts of one id. Of rows that agree in id and
+    text, any one stays. All columns are kept, whatever their names.
     """
     key = spare_name(docs, "key")
     members = _members(docs, id_col, text_col, shingle_words, max_distance)

@@ -73,8 +73,8 @@ def top_inner_products(
     Ids and vectors are integers. Ties go to the smaller id, and no query finds its own id. Rows
     with a null id, a null vector or a null component take no part. Short and empty vectors count
     as padded with zeros. A repeated candidate is ranked each time; a repeated query id is answered
-    once, for its least vector. Other columns are ignored. Components so large that a score might
-    not fit a bigint are refused.
+    once, for its least vector. Other columns are ignored, and no rows on either side give no rows.
+    Components so large that a score might not fit a bigint are refused.
 
     Candidates are never shuffled. Queries are broadcast in waves whose vectors and results hold at
     most ``broadcast_values`` numbers, and each wave's result is stored before the next begins.
@@ -83,7 +83,8 @@ def top_inner_products(
         raise ValueError("k and slices must be positive")
     spark = candidates.sparkSession
     candidates = materialize(_usable(candidates, id_col, vector_col))
-    queries = _usable(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
+    queries = _usable(queries, id_col, vector_col)
+    queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
     queries = materialize(running_sum(queries, [], ["id"], F.lit(1), "number"))
     n_queries, width, query_peak = _extent(queries)
     if not n_queries:
@@ -166,7 +167,8 @@ def _local_lists(
             vectors = _matrix(block["vector"], wave.vectors.shape[1], wave.vectors.dtype)
             theirs = np.array_split(vectors.T, wave.slices)
             for start in range(0, len(wave.ids), _QUERIES_AT_ONCE):
-                ours = np.array_split(wave.vectors[start : start + _QUERIES_AT_ONCE], wave.slices, 1)
+                asked = wave.vectors[start : start + _QUERIES_AT_ONCE]
+                ours = np.array_split(asked, wave.slices, axis=1)
                 yield start, block["id"].to_numpy(), np.stack(list(map(np.matmul, ours, theirs)))
 
 

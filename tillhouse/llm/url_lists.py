@@ -73,7 +73,8 @@ def with_list_verdict(
     Of the entries that cover the URL and were active at fetch time, the one with the longest
     pattern decides; then block beats allow, and then the first list by name wins. A capture that
     none covers, or whose URL is null or unreadable, is not blocked and has a null entry. One
-    without a time is judged by the entries that never end. Repeated rows are each returned.
+    without a time is judged by the entries that never end. URLs may have any length, repeated rows
+    are each returned, columns of the added names are replaced, and no captures give no rows.
     """
     visit, decided = spare_name(captures, "visit"), spare_name(captures, "decided")
     day = F.coalesce(_utc_day(captures, time_col), F.lit(_NEVER - 1))
@@ -100,7 +101,8 @@ def _active_entries(visits: DataFrame, intervals: DataFrame) -> DataFrame:
     """The as-of join: each (visit, entry) where the entry covers the place and holds on the day.
 
     It is an equi-join on a pattern and a cell of the calendar, so a visit meets only the few
-    intervals near its day, and only cells in which something was fetched are filled.
+    intervals near its day. Only cells in which something was fetched are filled; their list, which
+    is collected, grows by six a year.
     """
     cell = F.floor(F.col("visit.day") / DAYS_PER_CELL)
     cells = visits.agg(F.sort_array(F.collect_set(cell))).first()[0]
@@ -110,8 +112,9 @@ def _active_entries(visits: DataFrame, intervals: DataFrame) -> DataFrame:
         lambda n: (first < (n + 1) * DAYS_PER_CELL) & (n * DAYS_PER_CELL < beyond),
     )
     slot = F.struct("pattern", "cell").alias("slot")
+    entry = F.struct(*intervals.columns).alias("entry")
     filed = intervals.withColumn("cell", F.explode(touched)).select(
-        slot, first.alias("first"), beyond.alias("beyond"), F.struct(*intervals.columns).alias("entry")
+        slot, first.alias("first"), beyond.alias("beyond"), entry
     )
     covering = _covering_patterns(F.col("visit.at"), intervals)
     probes = visits.select("visit", F.explode(covering).alias("pattern"), cell.alias("cell"))
@@ -136,7 +139,8 @@ def _covering_patterns(place: Column, intervals: DataFrame) -> Column:
         )
 
     pattern = F.col("pattern")
-    labels, steps = intervals.agg(F.max(parts(host(pattern), ".")), F.max(parts(pattern, "/"))).first()
+    depths = intervals.agg(F.max(parts(host(pattern), ".")), F.max(parts(pattern, "/")))
+    labels, steps = depths.first()
     return F.array_union(cuts(host(place), ".", labels, -1), cuts(place, "/", steps, 1))
 
 
