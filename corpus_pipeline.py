@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given. Every stage ac
 table, nulls in any column, repeated rows and further columns of any name.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tillhouse.llm.quality_network import keep_accepted
 from tillhouse.llm.queries import corpus_mix, corpus_quality_network, read_table
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.texts import spare_name
-from tillhouse.runtime import configure, releasing_scratch, scratch_folder, spread
+from tillhouse.runtime import build_session, configure, releasing_scratch, scratch_folder, spread
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,3 +84,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and show how full its sequences are."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    sequences = run(build_session("corpus pipeline"), options.data, options.output)
+    sequences.groupBy("capacity").agg(F.count("*").alias("sequences"), F.avg("n_tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
