@@ -118,7 +118,7 @@ def test_single_runs_survive_a_crash_and_a_repeat(sources, backfilled, warehouse
     tuesday = tuples(DailyRun(warehouse, sources, [TUESDAY]).run())
     readable = published(warehouse)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(marts, "mart_from_tallies", lambda *tallies: 1 / 0)
+        patch.setattr(marts, "mart_from_totals", lambda *inputs: 1 / 0)
         DailyRun(warehouse, sources, [WEDNESDAY]).run()
     assert published(warehouse) == readable
     assert tuples(warehouse.model("daily_revenue_mart").read()) == tuesday != MART

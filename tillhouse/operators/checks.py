@@ -81,15 +81,20 @@ class TableChecks:
 
     def run(self, versions: Mapping[date, DataFrame]) -> list[Verdict]:
         """Run all tests on the model as it stood on each run date, in one Spark query."""
-        if not versions or not (self.unique or self.not_null or self.rules):
+        dated = [rows.withColumn(_RUN, F.lit(day)) for day, rows in versions.items()]
+        return self.run_on(stack(dated), _RUN, list(versions)) if dated else []
+
+    def run_on(self, rows: DataFrame, run_column: str, dates: Sequence[date]) -> list[Verdict]:
+        """``run`` for one frame that holds the model of all ``dates``, told apart by a column."""
+        if not (self.unique or self.not_null or self.rules):
             return []
-        table = stack(rows.withColumn(_RUN, F.lit(day)) for day, rows in versions.items())
+        table = rows.withColumnRenamed(run_column, _RUN)
         counts = stack(
             [self._key_failures(table), *(_failures(rule, table) for rule in self.rules)]
         )
         names = [name for name in counts.columns if name not in (_RUN, "row_count")]
         sums = counts.groupBy(_RUN).agg(*(F.sum(name) for name in ["row_count", *names])).fillna(0)
-        totals = dict.fromkeys(versions, (0,) * (len(names) + 1))
+        totals = dict.fromkeys(dates, (0,) * (len(names) + 1))
         totals.update({row[0]: row[1:] for row in sums.collect()})
         severities = {rule.name: rule.severity for rule in self.rules}
         return [

@@ -1,32 +1,46 @@
 """Foreign keys that are flagged and resolved, but never cost or multiply a fact row.
 
 The master side is first reduced to one narrow row per key. A walk-in customer or the null key may
-hold much of the facts, so the join is one that Spark can split.
+hold much of the facts, so the join is one that Spark can split. With ``within``, a fact sees only
+the master rows that agree with it in those columns, such as the run date.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import skew_join
 
 
-def flag_key(facts: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_key(
+    facts: DataFrame, master: DataFrame, key: str, flag: str, within: Sequence[str] = ()
+) -> DataFrame:
     """Add ``flag``: whether ``key`` occurs in ``master``. It is false for a null key."""
-    return _attach(facts, master.select(key).distinct(), key, flag)
+    keys = [*within, key]
+    return _attach(facts, master.select(*keys).distinct(), keys, flag)
 
 
 def resolve_key(
-    facts: DataFrame, master: DataFrame, key: str, flag: str, value: str, alias: str
+    facts: DataFrame,
+    master: DataFrame,
+    key: str,
+    flag: str,
+    value: str,
+    alias: str,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``flag`` and, as ``alias``, the key's only distinct non-null ``value`` in ``master``.
 
     A key with several values is known but ambiguous: it is flagged valid and resolves to null.
     """
+    keys = [*within, key]
     only_value = F.when(F.min(value) == F.max(value), F.min(value))
-    return _attach(facts, master.groupBy(key).agg(only_value.alias(alias)), key, flag)
+    return _attach(facts, master.groupBy(*keys).agg(only_value.alias(alias)), keys, flag)
 
 
-def _attach(facts: DataFrame, unique_keys: DataFrame, key: str, flag: str) -> DataFrame:
-    known = unique_keys.withColumnRenamed(key, "_known_key")
-    joined = skew_join(facts, known, F.col(key) == F.col("_known_key"), "left")
-    return joined.withColumn(flag, F.col("_known_key").isNotNull()).drop("_known_key")
+def _attach(facts: DataFrame, unique_keys: DataFrame, keys: list[str], flag: str) -> DataFrame:
+    renamed = {name: f"_known_{name}" for name in keys}
+    same_keys = F.expr(" AND ".join(f"`{name}` = `{known}`" for name, known in renamed.items()))
+    joined = skew_join(facts, unique_keys.withColumnsRenamed(renamed), same_keys, "left")
+    return joined.withColumn(flag, F.isnotnull(renamed[keys[-1]])).drop(*renamed.values())

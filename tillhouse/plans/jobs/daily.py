@@ -37,7 +37,7 @@ from tillhouse.plans.models.declared_checks import (
     STG_ORDER_LINES,
     STG_PRODUCTS,
 )
-from tillhouse.plans.publishing import CHECK_RESULTS, record_checks, record_verdicts, store_report
+from tillhouse.plans.publishing import CHECK_RESULTS, record_verdicts, store_report
 from tillhouse.runtime import concurrently, releasing_scratch, stack
 from tillhouse.schemas import (
     API_ORDERS,
@@ -79,7 +79,7 @@ CHANGES_WITH = {
 _VIEWS = {
     STG_CUSTOMERS: (CUSTOMERS, staging.people),
     CUSTOMER_ID_BRIDGE: (CUSTOMERS, staging.id_bridge),
-    STG_PRODUCTS: (PRODUCTS, partial(staging.typed, table=PRODUCTS)),
+    STG_PRODUCTS: (PRODUCTS, lambda rows, within=(): staging.typed(rows, PRODUCTS)),
     FCT_ORDER_LINES: (STG_ORDER_LINES, marts.order_line_fact),
 }
 _FETCHED_FROM = {API_ORDERS: API_REQUESTS, QUOTES: PAGE_DOWNLOADS}
@@ -120,6 +120,7 @@ class DailyRun:
         # A table is opened only after the step that writes it, so opening it once is enough.
         self._raw = cache(lambda table: Loads.of_table(warehouse.raw(table)))
         self._written: dict[TableChecks, Versions] = {}
+        self._stacked = cache(self._stack_versions)
 
     def run(self) -> DataFrame:
         """Do every step that is still to be done, and return the last date's revenue mart.
@@ -168,8 +169,7 @@ class DailyRun:
         self._together(self._update_mart, partial(self._test, STG_API_ORDERS, FCT_API_ORDERS))
 
     def _update_mart(self) -> None:
-        inputs = marts.with_api_tallies, LINE_TOTALS, FCT_API_ORDERS
-        self._rebuild(DAILY_REVENUE_MART, *inputs, add_up=marts.mart_from_tallies)
+        self._rebuild(DAILY_REVENUE_MART, marts.mart_from_totals, FCT_API_ORDERS, LINE_TOTALS)
         self._together(
             partial(self._test, DAILY_REVENUE_MART),
             self._report_headlines,
@@ -187,9 +187,8 @@ class DailyRun:
 
     def _update_order_lines(self) -> None:
         self.merge_order_lines()
-        totals = partial(self._rebuild, LINE_TOTALS, marts.line_tallies, FCT_ORDER_LINES)
         self._together(
-            partial(totals, add_up=marts.day_totals),
+            partial(self._rebuild, LINE_TOTALS, marts.line_totals, FCT_ORDER_LINES),
             partial(self._progress.step, "order-line-tests", self._test_order_lines),
         )
 
@@ -200,7 +199,7 @@ class DailyRun:
         self._test(STG_CUSTOMERS, CUSTOMER_ID_BRIDGE, CUSTOMER_HISTORY, DIM_CUSTOMER)
 
     def _update_products(self) -> None:
-        self._rebuild(DIM_PRODUCT, marts.product_dimension, STG_PRODUCTS)
+        self._rebuild(DIM_PRODUCT, lambda rows, _: marts.product_dimension(rows), STG_PRODUCTS)
         self._test(STG_PRODUCTS, DIM_PRODUCT)
 
     def _try_to_load(self, table: InputTable) -> None:
@@ -261,22 +260,13 @@ class DailyRun:
         self._written[checks] = self._progress.step(checks.model, partial(write, sorted(due))) or {}
 
     def _rebuild(
-        self,
-        checks: TableChecks,
-        build: Callable,
-        *inputs: TableChecks | InputTable,
-        add_up: Callable[[DataFrame, str], DataFrame] | None = None,
+        self, checks: TableChecks, build: Callable, *inputs: TableChecks | InputTable
     ) -> None:
-        """Write all due versions of a model in one job. ``add_up`` aggregates them by version."""
-
-        def version(day: date) -> DataFrame:
-            rows = build(*(self._as_of(source, day) for source in inputs))
-            return rows.withColumn("version", F.lit(day))
+        """Write all due versions of a model in one job."""
 
         def write(due: list[date]) -> Versions:
-            rows = stack(map(version, due))
-            table = self.warehouse.model(checks.model)
-            return table.write_all(add_up(rows, "version") if add_up else rows, due)
+            rows = build(*(self._stacked(source, *due) for source in inputs), ["version"])
+            return self.warehouse.model(checks.model).write_all(rows, due)
 
         self._advance(checks, lambda due: write(due) if due else {})
 
@@ -287,37 +277,50 @@ class DailyRun:
 
     def _test_order_lines(self) -> None:
         """The fact has the staged lines' keys row for row, so one shuffle tests them for both."""
-        found = record_checks(self.warehouse, FCT_ORDER_LINES, self._new_versions(FCT_ORDER_LINES))
-        of_keys = (verdict for verdict in found if verdict.check_name.endswith("_item_id"))
-        model = STG_ORDER_LINES.model
-        record_verdicts(self.warehouse, model, [one._replace(model=model) for one in of_keys])
+        found, staged = self._verdicts(FCT_ORDER_LINES), STG_ORDER_LINES.model
+        of_keys = [one._replace(model=staged) for one in found if "item_id" in one.check_name]
+        record = partial(record_verdicts, self.warehouse)
+        self._together(
+            partial(record, FCT_ORDER_LINES.model, found), partial(record, staged, of_keys)
+        )
 
     def _test(self, *models: TableChecks) -> None:
         def test(checks: TableChecks) -> None:
-            record_checks(self.warehouse, checks, self._new_versions(checks))
+            record_verdicts(self.warehouse, checks.model, self._verdicts(checks))
 
         self._together(
             *(partial(self._progress.step, f"{m.model}-tests", partial(test, m)) for m in models)
         )
 
+    def _verdicts(self, checks: TableChecks) -> list[Verdict]:
+        dates = self._new_dates(checks)
+        return checks.run_on(self._stacked(checks, *dates), "version", dates) if dates else []
+
     def _report_headlines(self) -> None:
-        versions = self._new_versions(DAILY_REVENUE_MART)
-        # A mart has one row per day, too few to be worth a shuffle.
-        rows = [
-            marts.headline(mart.coalesce(1)).withColumn("dt", F.lit(day))
-            for day, mart in versions.items()
-        ]
-        if rows:
+        def headline(day: date) -> DataFrame:
+            # A mart has one row per day, too few to be worth a shuffle.
+            mart = self._as_of(DAILY_REVENUE_MART, day).coalesce(1)
+            return marts.headline(mart).withColumn("dt", F.lit(day))
+
+        if dates := self._new_dates(DAILY_REVENUE_MART):
             table = self.warehouse.audit("headline", DAILY_REVENUE_MART.model)
-            store_report(table, stack(rows), list(versions))
+            store_report(table, stack(map(headline, dates)), dates)
 
-    def _new_versions(self, checks: TableChecks) -> Versions:
+    def _new_dates(self, checks: TableChecks) -> list[date]:
+        """The dates, from this run's first on, on which a model changed."""
         source = _VIEWS[checks][0] if checks in _VIEWS else checks
         if isinstance(source, InputTable):
             dates = self._raw(source).dates
         else:
             dates = self.warehouse.model(source.model).versions()
-        return {day: self._as_of(checks, day) for day in dates if day >= self.dates[0]}
+        return [day for day in dates if day >= self.dates[0]]
+
+    def _stack_versions(self, source: TableChecks | InputTable, *dates: date) -> DataFrame:
+        """``_as_of`` for several dates in one frame, which has the date in ``version``."""
+        if source in _VIEWS:
+            table, view = _VIEWS[source]
+            return view(self._stacked(table, *dates), ["version"])
+        return stack(self._as_of(source, day).withColumn("version", F.lit(day)) for day in dates)
 
     def _as_of(self, source: TableChecks | InputTable, day: date) -> DataFrame:
         """A raw table, a view or a stored model as it stood on a date."""

@@ -1,4 +1,10 @@
-"""The mart layer: two dimensions, two facts and the daily revenue table, each rebuilt in full."""
+"""The mart layer: two dimensions, two facts and the daily revenue table, each rebuilt in full.
+
+``within`` names columns of the inputs that keep several builds apart, so that one job can make the
+tables of many run dates.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,16 +29,11 @@ _FLAGS = ("fk_cliente_valido", "fk_produto_valido", "quantidade_valida")
 _TALLIED = ("sales", "receita", "known_customers", "known_products")
 
 
-def customer_dimension(history: DataFrame) -> DataFrame:
+def customer_dimension(history: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each person's open version. The two columns that reports group by get a label for null."""
     labelled = {name: or_label(F.col(name)) for name in ("estado", "segmento")}
-    return (
-        open_versions(history)
-        .withColumns(labelled)
-        .select(
-            "cpf", "cliente_id", "nome", "email", "cidade", "estado", "data_cadastro", "segmento"
-        )
-    )
+    details = ("cliente_id", "nome", "email", "cidade", "estado", "data_cadastro", "segmento")
+    return open_versions(history).withColumns(labelled).select(*within, "cpf", *details)
 
 
 def product_dimension(staged_products: DataFrame) -> DataFrame:
@@ -42,69 +43,39 @@ def product_dimension(staged_products: DataFrame) -> DataFrame:
     )
 
 
-def order_line_fact(staged_lines: DataFrame) -> DataFrame:
+def order_line_fact(staged_lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Staged lines with their revenue. They keep the flags they were staged with."""
-    return _fact(staged_lines, "item_id", "pedido_id", "cliente_cpf", "produto_id", "data_item")
+    details = ("pedido_id", "cliente_cpf", "produto_id", "data_item")
+    return _fact(staged_lines, *within, "item_id", *details)
 
 
-def api_order_fact(staged_orders: DataFrame, bridge: DataFrame, products: DataFrame) -> DataFrame:
+def api_order_fact(
+    staged_orders: DataFrame, bridge: DataFrame, products: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """Staged API orders with their revenue, all flagged afresh against the given master data."""
-    flagged = with_flags(staged_orders, bridge, products)
+    flagged = with_flags(staged_orders, bridge, products, within)
     details = ("data_pedido", "updated_at", "status")
-    return _fact(flagged, "pedido_id", "cliente_cpf", "produto_id", *details)
-
-
-def fact_tallies(fact: DataFrame, channel: str, sold_at: str) -> DataFrame:
-    """One tally for each sale of a fact."""
-    return fact.select(
-        F.lit(channel).alias("channel"),
-        day_of(F.col(sold_at)).alias("data"),
-        F.lit(1).alias("sales"),
-        "receita",
-        F.col("fk_cliente_valido").cast("int").alias("known_customers"),
-        F.col("fk_produto_valido").cast("int").alias("known_products"),
-    )
+    return _fact(flagged, *within, "pedido_id", "cliente_cpf", "produto_id", *details)
 
 
-def line_tallies(line_fact: DataFrame) -> DataFrame:
-    """The tallies of the order-line fact."""
-    return fact_tallies(line_fact, "itens", "data_item")
-
-
-def with_api_tallies(tallies: DataFrame, api_fact: DataFrame) -> DataFrame:
-    """The tallies of the order lines together with those of the API order fact."""
-    return tallies.unionByName(fact_tallies(api_fact, "api", "data_pedido"))
-
-
-def day_totals(tallies: DataFrame, *by: str) -> DataFrame:
-    """One tally for each channel and day, within each group of ``by``."""
+def line_totals(line_fact: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The order-line fact reduced to one tally per day, which is all that the mart needs of it."""
     sums = (F.sum(name).alias(name) for name in _TALLIED)
-    return tallies.groupBy(*by, "channel", "data").agg(*sums)
+    tallies = _tallies(line_fact, "itens", "data_item", within)
+    return tallies.groupBy(*within, "channel", "data").agg(*sums)
 
 
-def mart_from_tallies(tallies: DataFrame, *by: str) -> DataFrame:
-    """Both channels' days side by side, within each group of ``by``. Null days do not match."""
-
-    def figures(channel: str, count_name: str, total_name: str) -> list[Column]:
-        sales, receita, customers, products = (
-            F.sum(F.when(F.col("channel") == channel, F.col(name))) for name in _TALLIED
-        )
-        return [
-            sales.alias(count_name),
-            receita.alias(total_name),
-            percent(customers, sales).alias(f"pct_fk_cliente_valida_{channel}"),
-            percent(products, sales).alias(f"pct_fk_produto_valida_{channel}"),
-        ]
-
-    undated = F.when(F.isnull("data"), F.col("channel") == "api").alias("undated")
-    api = figures("api", "pedidos_api_count", "receita_api")
-    lines = figures("itens", "itens_pedido_count", "receita_itens_pedido")
-    return tallies.groupBy(*by, "data", undated).agg(*api, *lines).drop("undated")
+def mart_from_totals(
+    api_fact: DataFrame, totals: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
+    """The daily revenue mart of the API order fact and the ``line_totals``."""
+    api = _tallies(api_fact, "api", "data_pedido", within)
+    return _side_by_side(totals.unionByName(api), within)
 
 
 def mart_from_facts(api_fact: DataFrame, line_fact: DataFrame) -> DataFrame:
     """The daily revenue mart of two stored facts."""
-    return mart_from_tallies(with_api_tallies(line_tallies(line_fact), api_fact))
+    return mart_from_totals(api_fact, line_totals(line_fact))
 
 
 def mart_from_loads(
@@ -137,7 +108,7 @@ def mart_from_loads(
             "known_products": F.when(~is_customer, valid),
         }
     )
-    return mart_from_tallies(tallies)
+    return _side_by_side(tallies)
 
 
 def headline(mart: DataFrame) -> DataFrame:
@@ -156,6 +127,39 @@ def _fact(flagged: DataFrame, *leading: str) -> DataFrame:
     return flagged.select(*leading, "quantidade", "valor_unitario", receita, *_FLAGS)
 
 
+def _tallies(fact: DataFrame, channel: str, sold_at: str, within: Sequence[str]) -> DataFrame:
+    """One tally for each sale of a fact."""
+    return fact.select(
+        *within,
+        F.lit(channel).alias("channel"),
+        day_of(F.col(sold_at)).alias("data"),
+        F.lit(1).alias("sales"),
+        "receita",
+        F.col("fk_cliente_valido").cast("int").alias("known_customers"),
+        F.col("fk_produto_valido").cast("int").alias("known_products"),
+    )
+
+
+def _side_by_side(tallies: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add up each channel's tallies by day, in one row per day. The two null days do not match."""
+
+    def figures(channel: str, count_name: str, total_name: str) -> list[Column]:
+        sales, receita, customers, products = (
+            F.sum(F.when(F.col("channel") == channel, F.col(name))) for name in _TALLIED
+        )
+        return [
+            sales.alias(count_name),
+            receita.alias(total_name),
+            percent(customers, sales).alias(f"pct_fk_cliente_valida_{channel}"),
+            percent(products, sales).alias(f"pct_fk_produto_valida_{channel}"),
+        ]
+
+    undated = F.when(F.isnull("data"), F.col("channel") == "api").alias("undated")
+    api = figures("api", "pedidos_api_count", "receita_api")
+    lines = figures("itens", "itens_pedido_count", "receita_itens_pedido")
+    return tallies.groupBy(*within, "data", undated).agg(*api, *lines).drop("undated")
+
+
 def dim_customer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the current version of everyone who was ever a customer."""
     (customers,) = read_loads(spark, data_dir, CUSTOMERS)

@@ -60,19 +60,24 @@ def people(customers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return typed(best_rows(customers, ["cpf", *within], registration_order()), CUSTOMERS)
 
 
-def id_bridge(customers: DataFrame) -> DataFrame:
+def id_bridge(customers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Every (cliente_id, cpf) on record. Sales also use the ids that deduplication discards."""
-    return customers.select("cliente_id", "cpf").distinct()
+    return customers.select("cliente_id", "cpf", *within).distinct()
 
 
-def with_person(sales: DataFrame, bridge: DataFrame) -> DataFrame:
+def with_person(sales: DataFrame, bridge: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add ``cliente_cpf`` and ``fk_cliente_valido``, from the bridge or a whole customer load."""
-    return resolve_key(sales, bridge, "cliente_id", "fk_cliente_valido", "cpf", "cliente_cpf")
+    return resolve_key(
+        sales, bridge, "cliente_id", "fk_cliente_valido", "cpf", "cliente_cpf", within
+    )
 
 
-def with_flags(sales: DataFrame, bridge: DataFrame, products: DataFrame) -> DataFrame:
+def with_flags(
+    sales: DataFrame, bridge: DataFrame, products: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """Add the buyer's cpf and the three validity flags. An orphan sale still brought in money."""
-    flagged = flag_key(with_person(sales, bridge), products, "produto_id", "fk_produto_valido")
+    identified = with_person(sales, bridge, within)
+    flagged = flag_key(identified, products, "produto_id", "fk_produto_valido", within)
     return flagged.withColumn("quantidade_valida", F.col("quantidade").isNotNull())
 
 
