@@ -38,7 +38,7 @@ def test_every_stage_accepts_odd_rows(spark, frame, tmp_path):
     folder = write_table(tmp_path, "labels", LABELS, [(1, None), (None, 0)])
     docs = frame(rows, DOCUMENTS)
     sizes = [len(stage(spark, docs, folder).collect()) for _, stage in corpus_pipeline.STAGES]
-    assert sizes[:3] == [16, 16, 6] and 16 <= sizes[3] <= 32 and sizes[4] == 1
+    assert sizes[:3] == [10, 16, 6] and 16 <= sizes[3] <= 32 and sizes[4] == 1
 
 
 def test_an_empty_corpus_gives_no_sequence(spark, tmp_path):

@@ -92,7 +92,7 @@ def test_odd_rows_get_a_score(frame, network):
     scored = tuples(with_quality_score(docs, network))
     assert len(scored) == 2 * len(set(scored)) == 2 * len(ODD_TEXTS)
     assert all(0 <= score <= 1 and predicted == (score >= 0.7) for _, score, predicted in scored)
-    assert scored[0][1] == scored[2][1]
+    assert [score for text, score, _ in scored if not (text or "").strip()] == [0] * 6
     assert with_quality_score(docs.limit(0), network).isEmpty()
 
 

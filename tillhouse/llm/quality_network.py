@@ -50,7 +50,9 @@ class QualityNetwork(NamedTuple):
     output_bias: np.ndarray
 
     def probability(self, text: bytes) -> float:
-        """How likely the whole text is to deserve label 1."""
+        """How likely the whole text is to deserve label 1. One without a word does not."""
+        if not text.strip():
+            return 0.0
         starts = chunk_starts(len(text))
         total = 0.0
         for at in range(0, len(starts), _CHUNKS_AT_ONCE):
@@ -108,7 +110,7 @@ def fit_quality_network(
 
     Labels other than 0 and 1, null ids and labels without a document are ignored. Repeated rows
     count once, and of conflicting labels 0 wins. Without a bad example the network accepts every
-    text; with nothing but bad examples it accepts none.
+    text that has a word; with nothing but bad examples it accepts none.
     """
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
@@ -151,9 +153,9 @@ def with_quality_score(
 ) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` up), without a shuffle.
 
-    Every byte of a text is read, a few chunks at a time. A null or empty text is scored as one
-    chunk of padding. Equal texts get equal scores, and repeated rows are each returned. Columns of
-    the added names are replaced, and no rows give no rows.
+    Every byte of a text is read, a few chunks at a time. A null, empty or blank text scores 0.
+    Equal texts get equal scores, and repeated rows are each returned. Columns of the added names
+    are replaced, and no rows give no rows.
     """
     scored = docs.withColumn("score", per_value(network.probability, "double", utf8(text_col)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
