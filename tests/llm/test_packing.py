@@ -81,6 +81,12 @@ def test_the_texts_can_be_put_together_again(frame):
         assert joined == expected
 
 
+def test_every_copy_of_a_very_common_row_is_packed(spark):
+    docs = spark.range(24_000).selectExpr("7L AS doc_id", "'two words' AS text")
+    texts = pack_documents(docs, costs=COSTS).select(F.explode("texts").alias("text"))
+    assert tuples(texts.groupBy("text").count()) == [("two words", 24_000)]
+
+
 def test_an_empty_table_and_no_lengths(frame):
     assert place_documents(frame([], DOCS)).isEmpty()
     with pytest.raises(ValueError, match="sequence length"):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tillhouse.llm.texts import SPACE, WORD, row_key, word_count
+from tillhouse.operators.skew import skew_join
 from tillhouse.runtime import materialize
 
 # The cost of a sequence by its length: a fixed part, the tokens, and attention between them.
@@ -48,8 +49,7 @@ def place_documents(
     Only sizes are shuffled, into shards of about ``shard_pieces`` that are packed independently.
     """
     size = word_count(text_col) if size is None else size
-    sizes = docs.select(row_key(id_col, text_col).alias("row"), size.cast("bigint").alias("size"))
-    placed = _place(sizes, costs, shard_pieces)
+    placed = _place(_count_copies(docs, row_key(id_col, text_col), size), costs, shard_pieces)
     return placed.select(F.col("row.id").alias(id_col), "copy", "start", "length", *_PLACEMENT)
 
 
@@ -66,12 +66,14 @@ def pack_documents(
     ``starts``, ``lengths`` and ``texts`` of its pieces in order. White space is kept, so the
     pieces of a document add up to its text.
     """
-    longest = max(costs)
     rows = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
-    placed = _place(rows.select("row", word_count("text").alias("size")), costs, shard_pieces)
+    counted = _count_copies(rows, F.col("row"), word_count("text"))
+    # Splitting a very common row's join costs the texts another shuffle, so it is done on need.
+    is_even = counted.where(F.col("count") > _COPIES_AT_ONCE).isEmpty()
+    join = DataFrame.join if is_even else skew_join
     piece = F.struct("offset", "row.id", "start", "length", "text")
     sequences = (
-        placed.join(_cut_texts(rows, longest), ["row", "start"])
+        join(_place(counted, costs, shard_pieces), _cut_texts(rows, max(costs)), ["row", "start"])
         .repartition("sequence_id")
         .groupBy("sequence_id", "capacity")
         .agg(F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces"))
@@ -103,12 +105,17 @@ def best_fit(lengths: list[int], costs: Mapping[int, float]) -> list[tuple[int,
     return [(sequence, downsized[sequence], offset) for sequence, offset in places]
 
 
-def _place(sizes: DataFrame, costs: Mapping[int, float], shard_pieces: int) -> DataFrame:
+def _count_copies(docs: DataFrame, row: Column, size: Column) -> DataFrame:
+    """The ``size`` and ``count`` of each distinct ``row`` that has tokens."""
+    sizes = docs.select(row.alias("row"), size.cast("bigint").alias("size"))
+    # Filtering before this is stored would count the tokens twice.
+    return materialize(sizes.groupBy("row", "size").count()).where("size > 0")
+
+
+def _place(counted: DataFrame, costs: Mapping[int, float], shard_pieces: int) -> DataFrame:
     if not costs or min(costs) < 1:
         raise ValueError("costs must name at least one sequence length, and only positive ones")
     longest, costs = max(costs), dict(costs)
-    # Filtering before this is stored would count the tokens twice.
-    counted = materialize(sizes.groupBy("row", "size").count()).where("size > 0")
     n_pieces = counted.agg(F.sum(F.col("count") * F.ceil(F.col("size") / longest))).first()[0]
     pieces = (
         _numbered_copies(counted)
