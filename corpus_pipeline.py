@@ -22,7 +22,7 @@ from tillhouse.runtime import build_session, configure, releasing_scratch, scrat
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the folder's labels, rejects.
 
-    A null text is judged as an empty one. If no document is labelled bad, all stay.
+    Null, empty and blank texts go. If no document is labelled bad, all others stay.
     """
     return keep_accepted(spread(docs, "doc_id"), corpus_quality_network(spark, docs, sf_dir))
 
