@@ -52,6 +52,8 @@ def test_daily_run_from_live_sources(warehouse, tmp_path, monkeypatch):
     ]
     assert tuples(warehouse.raw(SCRAPED_QUOTES).read(), "parser_strategy") == [("A",), ("A",)]
     assert tuples(warehouse.raw(PAGE_DOWNLOADS).read(), "html") == [(PAGES[0],)]
+    metrics = warehouse.audit("load_metrics", ORDER_LINES.name).read()
+    assert tuples(metrics, "reported_rows", "loaded_rows") == [(1, 1)]
 
     with closing(sqlite3.connect(tmp_path / "shop.db")) as database, database:
         database.execute("UPDATE itens_pedido SET quantidade = 4")

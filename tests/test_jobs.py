@@ -87,7 +87,8 @@ def backfilled(spark, sources):
 
 def contents(warehouse):
     tables = [warehouse.model(checks.model) for checks in CHANGES_WITH]
-    return [tuples(table.read()) for table in tables], published(warehouse)
+    versions = [{day: tuples(table.read(day)) for day in table.versions()} for table in tables]
+    return versions, published(warehouse)
 
 
 def published(warehouse):

@@ -8,7 +8,7 @@ from tillhouse.operators.checks import WARN, Rule, TableChecks
 from tillhouse.operators.dedup import best_rows, greatest_first, smallest_first
 from tillhouse.operators.fingerprints import diff_rows, fingerprint
 from tillhouse.operators.lookup import flag_key, resolve_key
-from tillhouse.operators.merge import mergeable_rows, unmergeable_rows, upsert
+from tillhouse.operators.merge import mergeable_rows, unmergeable_rows, upsert, upsert_in_turn
 from tillhouse.plans.models.declared_checks import ORPHAN_RATE
 
 MONDAY, TUESDAY = date(2026, 3, 2), date(2026, 3, 3)
@@ -70,6 +70,17 @@ def test_upsert_keeps_stored_keys_and_types_unless_refreshed(frame):
     assert (refreshed.dtypes, tuples(refreshed)) == (source.dtypes, tuples(source))
 
 
+def test_upserting_several_loads_at_once_leaves_every_version(frame):
+    stored = frame([(1, 1.0), (2, 2.0), (3, 3.0)], "id int, price double")
+    rows = [(1, 10, MONDAY), (4, 40, MONDAY), (1, None, TUESDAY), (2, 20, TUESDAY)]
+    loads = frame(rows, "id int, price int, dt date")
+    versions = upsert_in_turn(stored, loads, ["id"], [MONDAY, TUESDAY])
+    for day in (MONDAY, TUESDAY):
+        stored = upsert(stored, loads.where(loads.dt == day), ["id"])
+        version = versions.where(versions.version == day).drop("version")
+        assert (version.dtypes, tuples(version)) == (stored.dtypes, tuples(stored))
+
+
 def test_each_check_passes_and_fails_per_run_date(frame):
     large = Rule("too_large", lambda table, run: table.where("id > 1"), WARN)
     checks = TableChecks("model", unique="id", not_null=("id", "v"), rules=(large,))

@@ -5,8 +5,9 @@ merged: ``mergeable_rows`` leaves them out and ``unmergeable_rows`` lists them.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.runtime import materialize, stack
@@ -29,9 +30,11 @@ def mergeable_rows(
     keyed = rows.where(F.col(key).isNotNull()).withColumn("_digest", _digest(rows))
     prepared = prepare(keyed) if prepare else keyed
     columns = prepared.drop("_digest").columns
-    values = (F.first(name).alias(name) for name in columns if name not in keys)
     agree = (F.min("_digest") == F.max("_digest")).alias("_agree")
-    return prepared.groupBy(*keys).agg(agree, *values).where("_agree").select(*columns)
+    # Packed in a struct, a row is copied as bytes through sorts and shuffles, not value by value.
+    packed = prepared.select(*keys, "_digest", F.struct(*columns).alias("_row"))
+    single = packed.groupBy(*keys).agg(agree, F.first("_row").alias("_row")).where("_agree")
+    return single.select(*(name if name in keys else f"_row.`{name}`" for name in columns))
 
 
 def unmergeable_rows(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
@@ -63,14 +66,37 @@ def upsert(
     """
     if stored is None or full_refresh:
         return source
-    conformed = {field.name: F.col(field.name).cast(field.dataType) for field in stored.schema}
-    incoming = source.withColumns(conformed).select(*keys, F.struct(*conformed).alias("_new"))
-    replaced = {
-        name: F.when(F.isnull("_new"), F.col(name)).otherwise(F.col("_new")[name])
-        for name in stored.columns
-        if name not in keys
-    }
-    return stored.join(incoming, list(keys), "full").withColumns(replaced).select(*stored.columns)
+    old = stored.select(*keys, F.struct("*").alias("_old"))
+    new = source.select(*_conformed(stored)).select(*keys, F.struct("*").alias("_new"))
+    merged = old.join(new, list(keys), "full").select(F.coalesce("_new", "_old").alias("_row"))
+    return merged.select("_row.*")
+
+
+def upsert_in_turn(
+    stored: DataFrame | None, loads: DataFrame, keys: Sequence[str], dates: Sequence[date]
+) -> DataFrame:
+    """The tables that ``upsert`` would leave after each load, with the load's date in ``version``.
+
+    ``loads`` holds the sources of all ``dates``, told apart by ``dt``. A row stays in every version
+    up to its key's next row, so the stored table is shuffled once rather than once per load. A key
+    has at most one row per date, which bounds the window.
+    """
+    if stored is not None:
+        loads = stack([loads.select(*_conformed(stored), "dt"), stored])
+    replaced_on = F.lead("dt").over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first("dt")))
+
+    def is_held(day: Column) -> Column:
+        return ~((day < F.col("dt")) | (day >= F.col("_replaced_on"))).eqNullSafe(True)
+
+    return (
+        loads.withColumn("_replaced_on", replaced_on)
+        .withColumn("version", F.explode(F.filter(F.lit(list(dates)), is_held)))
+        .drop("dt", "_replaced_on")
+    )
+
+
+def _conformed(stored: DataFrame) -> list[Column]:
+    return [F.col(field.name).cast(field.dataType) for field in stored.schema]
 
 
 def _digest(rows: DataFrame) -> Column:

@@ -43,17 +43,18 @@ def load_api_orders(
     aborted = materialize(sales_api.breaker_verdicts(outcomes).where("aborted"))
     pages = outcomes.join(aborted.select(*PULL, "aborted"), list(PULL), "left").fillna(False)
     is_good, is_lost = F.expr("ok AND NOT aborted AND orders > 0"), F.expr("NOT (ok OR aborted)")
-    orders = orders.join(pages.where(is_good).select(*_REQUEST), list(_REQUEST))
+    good = materialize(pages.where(is_good).select(*_REQUEST, F.col("orders").alias("rows")))
+    orders = orders.join(good, list(_REQUEST), "left_semi")
     calendar = small_frame(warehouse.spark, [(day, 0) for day in dates], "dt date, rows int")
-    accounts = [calendar, pages.withColumn("rows", F.when(is_good, F.col("orders")))]
+    accounts = [calendar, pages, good, aborted.select("dt", F.lit(True).alias("is_aborted_pull"))]
     if otherwise is not None:
-        ready_made = on_other_dates(otherwise, pages.where(is_good))
+        ready_made = on_other_dates(otherwise, good)
         orders = stack([orders, ready_made])
         accounts.append(ready_made.select("dt", F.lit(1).alias("rows")))
 
     report = stack(accounts).groupBy("dt").agg(
         F.sum("rows").alias("reported_rows"),
-        F.count_distinct(F.when(F.col("aborted"), F.col("pull_id"))).alias("aborted_pulls"),
+        F.count("is_aborted_pull").alias("aborted_pulls"),
         F.count_if(is_lost).alias("lost_pages"),
         *sales_api.fetch_stats(),
     )

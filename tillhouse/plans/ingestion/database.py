@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.ingestion.raw_layer import LoadCheck, land_and_load
 from tillhouse.schemas import CUSTOMERS, ORDER_LINES, PRODUCTS, InputTable
-from tillhouse.sources.loads import Loads, latest_date, read_loads
+from tillhouse.sources.loads import Loads, latest_date, read_loads, row_counts
 from tillhouse.sources.sqlite import CHUNK_ROWS, read_sqlite
 from tillhouse.sources.warehouse import Warehouse
 
@@ -26,13 +27,17 @@ def extract_table(
     chunk_rows: int = CHUNK_ROWS,
 ) -> Loads:
     """One of ``DATABASE_TABLES`` as the load of ``run_date``. The files are opened on demand."""
-    schema = table.schema.removesuffix(", dt date")
 
-    def among(dates: Sequence[date]) -> DataFrame:
+    def read(schema: str, dates: Sequence[date]) -> DataFrame:
         rows = read_sqlite(spark, database_files, DATABASE_TABLES[table], schema, chunk_rows)
         return rows.withColumn("dt", F.lit(run_date)).where(F.lit(run_date in dates))
 
-    return Loads((run_date,), among, origin=" ".join(sorted(map(str, database_files))))
+    return Loads(
+        (run_date,),
+        partial(read, table.schema.removesuffix(", dt date")),
+        origin=" ".join(sorted(map(str, database_files))),
+        account=lambda dates: row_counts(read("_rowid_ bigint", dates), dates),
+    )
 
 
 def load_order_lines(
@@ -41,10 +46,11 @@ def load_order_lines(
     dates: Sequence[date],
     chunk_rows: int = CHUNK_ROWS,
     expected_rows: int = EXPECTED_ORDER_LINES,
+    report: DataFrame | None = None,
 ) -> DataFrame:
     """Land order lines in bounded files, load them and check their number; return the metrics."""
     size = LoadCheck("check_row_count", lambda load: load.loaded_rows - expected_rows)
-    return land_and_load(warehouse, ORDER_LINES, lines, dates, chunk_rows, checks=[size])
+    return land_and_load(warehouse, ORDER_LINES, lines, dates, chunk_rows, report, [size])
 
 
 def ingest_order_lines(

@@ -4,20 +4,21 @@ Each function takes a list of dates. A daily run passes one; a backfill passes m
 same folders and reports from one Spark job per step.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.operators.checks import ERROR, Verdict
 from tillhouse.plans.publishing import record_verdicts, store_report
 from tillhouse.runtime import concurrently, labelled, small_frame, stack
 from tillhouse.schemas import InputTable
-from tillhouse.sources.loads import Loads
+from tillhouse.sources.loads import Loads, row_counts
 from tillhouse.sources.warehouse import Warehouse
 
 LOAD_METRICS = "load_metrics"
@@ -54,22 +55,16 @@ def land_and_load(
 
     ``chunk_rows`` bounds the rows per landing file. ``report`` is the extractor's own account,
     one row per ``dt`` with ``reported_rows`` and any other figures; a date that it omits fails to
-    reconcile. An extractor that keeps no account has its rows counted as they leave it. ``checks``
+    reconcile. Without one, the rows are counted at their source, apart from the write. ``checks``
     are added to the standard ones. Metrics and verdicts are stored, and a failure stops nothing.
     """
     landing, raw = warehouse.landing(table), warehouse.raw(table)
-    extracted = Observation()
-    if report is None:
-        sizes = (F.count_if(F.col("dt") == day).alias(str(day)) for day in dates)
-        rows = rows.observe(extracted, *sizes)
+    report = row_counts(rows, dates) if report is None else report
     landing.replace(rows.select(*table.columns), dates, chunk_rows)
-    if report is None:
-        counted = [(date.fromisoformat(day), size) for day, size in extracted.get.items()]
-        report = small_frame(warehouse.spark, counted, "dt date, reported_rows bigint")
     landed = landing.read(dates)
     raw.replace(landed, dates)
 
-    measured = _measure(table, dates, landed, landing.files(dates), raw.read(dates), report)
+    measured = _measure(table, dates, landed, raw.read(dates), report)
     loads = sorted(measured.collect(), key=itemgetter("dt"))
     filled = (LoadCheck(f"not_null_{name}", itemgetter(f"null_{name}")) for name in table.required)
     checks = [RECONCILES, *filled, *checks]
@@ -116,21 +111,19 @@ def _measure(
     table: InputTable,
     dates: Sequence[date],
     landed: DataFrame,
-    files: DataFrame,
     loaded: DataFrame,
     report: DataFrame,
 ) -> DataFrame:
     """One row of metrics for each of ``dates``, with zeros where a load was empty."""
-    present = F.lit(True)
-    nulls = [F.col(name).isNull().alias(f"null_{name}") for name in table.required]
-    marks = stack(
-        [
-            small_frame(landed.sparkSession, [(day,) for day in dates], "dt date"),
-            files.select("dt", present.alias("landed_files")),
-            landed.select("dt", present.alias("landed_rows")),
-            loaded.select("dt", present.alias("loaded_rows"), *nulls),
-        ]
+    files = Counter(path.split("/")[-2] for path in landed.inputFiles())
+    chunks = [(day, files[f"dt={day}"]) for day in dates]
+    figures = stack(
+        [small_frame(landed.sparkSession, chunks, "dt date, landed_files bigint"), report]
+    )
+    nulls = (F.col(name).isNull().alias(f"null_{name}") for name in table.required)
+    marks = loaded.select("dt", F.lit(True).alias("loaded_rows"), *nulls)
+    metrics = stack([marks, figures]).groupBy("dt").agg(
+        *(F.count_if(name).alias(name) for name in marks.columns if name != "dt"),
+        *(F.max(name).alias(name) for name in figures.columns if name != "dt"),
     )
-    counts = (F.count_if(name).alias(name) for name in marks.columns if name != "dt")
-    figures = (F.max(name).alias(name) for name in report.columns if name != "dt")
-    return labelled(stack([marks, report]).groupBy("dt").agg(*counts, *figures), tabela=table.name)
+    return labelled(metrics, tabela=table.name)

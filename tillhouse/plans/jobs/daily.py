@@ -160,7 +160,7 @@ class DailyRun:
     def merge_order_lines(self) -> None:
         """Upsert the new order-line loads into their staging table."""
         inputs = map(self._raw, (ORDER_LINES, CUSTOMERS, PRODUCTS))
-        merge = partial(incremental.merge_order_lines, self.warehouse, *inputs)
+        merge = partial(incremental.merge_order_lines, self.warehouse, *inputs, at_once=True)
         self._advance(STG_ORDER_LINES, partial(merge, full_refresh=self.full_refresh))
 
     def _update_sales(self) -> None:
@@ -179,7 +179,7 @@ class DailyRun:
     def _update_from_api(self) -> None:
         self.load(API_ORDERS)
         merge = partial(incremental.merge_api_orders, self.warehouse, self._raw(API_ORDERS))
-        self._advance(STG_API_ORDERS, partial(merge, full_refresh=self.full_refresh))
+        self._advance(STG_API_ORDERS, partial(merge, full_refresh=self.full_refresh, at_once=True))
 
     def _update_from_database(self) -> None:
         self.load(CUSTOMERS, PRODUCTS, ORDER_LINES)
@@ -228,17 +228,18 @@ class DailyRun:
         if not dates or not (ready_made or log):
             return
         rows = ready_made.among(dates) if ready_made else None
+        report = ready_made.account(dates) if ready_made and ready_made.account else None
         if log and table == API_ORDERS:
             load_api_orders(self.warehouse, log.among(dates), dates, rows, self.api_policy)
         elif log:
             load_competitor_prices(self.warehouse, log.among(dates), dates, rows)
         elif table == ORDER_LINES:
             sizes = self.chunk_rows, self.expected_order_lines
-            load_order_lines(self.warehouse, rows, dates, *sizes)
+            load_order_lines(self.warehouse, rows, dates, *sizes, report)
         elif table == QUOTES:
             load_quotes(self.warehouse, rows, dates)
         else:
-            land_and_load(self.warehouse, table, rows, dates)
+            land_and_load(self.warehouse, table, rows, dates, report=report)
 
     def _first_load(self, table: InputTable) -> date:
         supplied = filter(None, map(self.sources.get, (table, _FETCHED_FROM.get(table))))

@@ -36,10 +36,21 @@ def history_after(customer_loads: DataFrame, stored: DataFrame | None = None) ->
 def advance_history(
     warehouse: Warehouse, customers: Loads, dates: Sequence[date]
 ) -> dict[date, DataFrame]:
-    """Extend the stored history by the load of each of ``dates``; return it after each."""
-    return warehouse.model(CUSTOMER_HISTORY.model).advance(
-        dates, lambda stored, day: history_after(customers.among([day]), stored)
+    """Extend the stored history by the load of each of ``dates``; return it after each.
+
+    One job serves them all: the history of a date is the final one without its later changes.
+    """
+    if not dates:
+        return {}
+    table = warehouse.model(CUSTOMER_HISTORY.model)
+    final = history_after(customers.among(dates), table.before(min(dates)))
+    then = run_time(F.col("version"))
+    versions = (
+        final.withColumn("version", F.explode(F.lit(list(dates))))
+        .where(F.col("valid_from") <= then)
+        .withColumn("valid_to", F.when(F.col("valid_to") <= then, F.col("valid_to")))
     )
+    return table.write_all(versions, dates, keep_previous=True)
 
 
 def customer_history_backfill(

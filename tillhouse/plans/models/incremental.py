@@ -5,14 +5,15 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.checks import TableChecks
 from tillhouse.operators.dedup import best_rows, greatest_first, smallest_first
-from tillhouse.operators.merge import mergeable_rows, unmergeable_rows, upsert
+from tillhouse.operators.merge import mergeable_rows, unmergeable_rows, upsert, upsert_in_turn
 from tillhouse.plans.models.declared_checks import STG_API_ORDERS, STG_ORDER_LINES
 from tillhouse.plans.models.staging import staged_order_lines, staged_orders
 from tillhouse.plans.publishing import record_checks
-from tillhouse.runtime import concurrently
+from tillhouse.runtime import concurrently, stack
 from tillhouse.schemas import API_ORDERS, CUSTOMERS, ORDER_LINES, PRODUCTS
 from tillhouse.sources.loads import Loads, latest_date, read_loads
 from tillhouse.sources.warehouse import Warehouse
@@ -41,12 +42,25 @@ def merge_loads(
         source = mergeable_rows(by_date.on(day), key, prepare=lambda rows: stage(rows, day))
         return upsert(stored, source, [key], full_refresh and day == min(dates))
 
-    def set_aside() -> None:
-        warehouse.quarantine(model).replace(unmergeable_rows(loads, key, ["dt"]), dates)
-
     advance = partial(warehouse.model(model).advance, dates, merge)
-    versions, _ = concurrently(warehouse.spark, [advance, set_aside])
-    return versions
+    return _with_quarantine(advance, warehouse, model, loads, key, dates)
+
+
+def catch_up(
+    warehouse: Warehouse,
+    model: str,
+    loads: DataFrame,
+    key: str,
+    stage: Callable[[DataFrame], DataFrame],
+    dates: Sequence[date],
+    full_refresh: bool = False,
+) -> dict[date, DataFrame]:
+    """Store the same versions as ``merge_loads`` in one job. ``stage`` gets all loads at once."""
+    table = warehouse.model(model)
+    stored = None if full_refresh else table.before(min(dates))
+    versions = upsert_in_turn(stored, mergeable_rows(loads, key, ["dt"], stage), [key], dates)
+    write = partial(table.write_all, versions, dates, keep_previous=True)
+    return _with_quarantine(write, warehouse, model, loads, key, dates)
 
 
 def merged_keys(loads: Loads, key: str, ignored: Sequence[str] = ()) -> DataFrame:
@@ -63,27 +77,37 @@ def merge_order_lines(
     products: Loads,
     dates: Sequence[date],
     full_refresh: bool = False,
+    at_once: bool = False,
 ) -> dict[date, DataFrame]:
     """Advance ``stg_order_lines``. Lines are flagged against the master loads of their own day."""
 
     def stage(load: DataFrame, day: date) -> DataFrame:
         return staged_order_lines(load, customers.as_of(day), products.as_of(day))
 
-    model = STG_ORDER_LINES.model
-    return merge_loads(warehouse, model, lines.among(dates), "item_id", stage, dates, full_refresh)
+    def in_force(master: Loads) -> DataFrame:
+        return stack(master.as_of(day).withColumn("dt", F.lit(day)) for day in dates)
+
+    def stage_all(loads: DataFrame) -> DataFrame:
+        return staged_order_lines(loads, in_force(customers), in_force(products), ["dt"])
+
+    target = warehouse, STG_ORDER_LINES.model, lines.among(dates), "item_id"
+    if at_once and len(dates) > 1:
+        return catch_up(*target, stage_all, dates, full_refresh)
+    return merge_loads(*target, stage, dates, full_refresh)
 
 
 def merge_api_orders(
-    warehouse: Warehouse, orders: Loads, dates: Sequence[date], full_refresh: bool = False
+    warehouse: Warehouse,
+    orders: Loads,
+    dates: Sequence[date],
+    full_refresh: bool = False,
+    at_once: bool = False,
 ) -> dict[date, DataFrame]:
     """Advance ``stg_api_orders``. The same order served on two pages is no conflict."""
-
-    def stage(load: DataFrame, day: date) -> DataFrame:
-        return staged_orders(load)
-
-    unpaged = orders.among(dates).drop("source_page")
-    model = STG_API_ORDERS.model
-    return merge_loads(warehouse, model, unpaged, "pedido_id", stage, dates, full_refresh)
+    target = warehouse, STG_API_ORDERS.model, orders.among(dates).drop("source_page"), "pedido_id"
+    if at_once and len(dates) > 1:
+        return catch_up(*target, staged_orders, dates, full_refresh)
+    return merge_loads(*target, lambda load, _: staged_orders(load), dates, full_refresh)
 
 
 def stg_order_lines_merge(
@@ -136,6 +160,23 @@ def api_orders_newest_update_merge(
     return table.advance(orders.run_dates, merge)[latest_date(orders)]
 
 
+def _with_quarantine(
+    merge: Callable[[], dict[date, DataFrame]],
+    warehouse: Warehouse,
+    model: str,
+    loads: DataFrame,
+    key: str,
+    dates: Sequence[date],
+) -> dict[date, DataFrame]:
+    """Run ``merge``, and meanwhile set aside the rows that it leaves out."""
+
+    def set_aside() -> None:
+        warehouse.quarantine(model).replace(unmergeable_rows(loads, key, ["dt"]), dates)
+
+    versions, _ = concurrently(warehouse.spark, [merge, set_aside])
+    return versions
+
+
 def _test_newest(
     warehouse: Warehouse, checks: TableChecks, versions: dict[date, DataFrame]
 ) -> DataFrame:

@@ -81,9 +81,11 @@ def with_flags(
     return flagged.withColumn("quantidade_valida", F.col("quantidade").isNotNull())
 
 
-def staged_order_lines(lines: DataFrame, bridge: DataFrame, products: DataFrame) -> DataFrame:
+def staged_order_lines(
+    lines: DataFrame, bridge: DataFrame, products: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """Flagged and typed order lines. Typing comes last because raw rows are cheaper to shuffle."""
-    return typed(with_flags(lines, bridge, products), ORDER_LINES)
+    return typed(with_flags(lines, bridge, products, within), ORDER_LINES)
 
 
 def staged_orders(orders: DataFrame) -> DataFrame:

@@ -22,12 +22,14 @@ class Loads:
     load is a literal one, and Spark prunes folders and row groups before it plans a join.
 
     ``origin`` says where the rows come from, and ``is_live`` that reading them makes requests.
+    ``account`` gives the ``row_counts`` of some dates, if the source can without reading the rows.
     """
 
     dates: tuple[date, ...]
     among: Callable[[Sequence[date]], DataFrame]
     origin: str = ""
     is_live: bool = False
+    account: Callable[[Sequence[date]], DataFrame] | None = None
 
     @classmethod
     def of_frame(cls, rows: DataFrame, dates: Iterable[date]) -> "Loads":
@@ -119,6 +121,17 @@ def newest_loads(spark: SparkSession, data_dir: str, *tables: InputTable) -> lis
     return [loads.newest() for loads in read_loads(spark, data_dir, *tables)]
 
 
+def row_counts(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The number of rows of each of ``dates``, 0 included, as ``reported_rows``.
+
+    Observing the rows as they are written would save this scan of one column, but in Spark 4.1 it
+    leaves the session unable to apply Spark ML's regression models.
+    """
+    zeros = small_frame(rows.sparkSession, [(day, 0) for day in dates], "dt date, rows int")
+    ones = rows.where(F.col("dt").isin(list(dates))).select("dt", F.lit(1))
+    return zeros.union(ones).groupBy("dt").agg(F.sum("rows").alias("reported_rows"))
+
+
 def on_other_dates(rows: DataFrame, preferred: DataFrame) -> DataFrame:
     """The ``rows`` of those dates on which ``preferred`` has none."""
     taken = [row.dt for row in preferred.select("dt").distinct().collect()]

@@ -43,11 +43,6 @@ class DatedTable:
         reader = spark.read.options(basePath=self.folder.path, mode="FAILFAST")
         return reader.load([self._day(day).path for day in stored], self.file_format, self.schema)
 
-    def files(self, dates: Iterable[date]) -> DataFrame:
-        """One row (path, dt) per data file of ``dates``."""
-        listing = "path string, modificationTime timestamp, length bigint, content binary, dt date"
-        return DatedTable(self.folder, listing, "binaryFile").read(dates).select("path", "dt")
-
     def replace(self, rows: DataFrame, dates: Iterable[date], rows_per_file: int = 0) -> None:
         """Make each of ``dates`` hold exactly its share of ``rows``, and touch no other date.
 
@@ -107,8 +102,14 @@ class VersionedTable:
         """
         return self.write_all(rows.withColumn("version", F.lit(version)), [version])[version]
 
-    def write_all(self, rows: DataFrame, versions: Sequence[Version]) -> dict[Version, DataFrame]:
-        """``write`` for several versions in one job. The column ``version`` tells them apart."""
+    def write_all(
+        self, rows: DataFrame, versions: Sequence[Version], keep_previous: bool = False
+    ) -> dict[Version, DataFrame]:
+        """``write`` for several versions in one job. The column ``version`` tells them apart.
+
+        ``keep_previous`` says that they build on the version before them, which must survive.
+        """
+        self._require_room(len(versions) + keep_previous)
         labels = self._assign_labels(versions)
         chosen = (F.when(F.col("version") == version, label) for version, label in labels.items())
         _replace_parts(rows, self.folder, "version", F.coalesce(*chosen), list(labels.values()))
@@ -171,7 +172,6 @@ class VersionedTable:
         if self.keep is None:
             held = self._slot_labels()
             return {version: held.get(version, str(version)) for version in versions}
-        self._require_room(len(versions))
         held = self._labels()
         slots = [f"{_SLOT}{number}" for number in range(self.keep)]
         free = [slot for slot in slots if slot not in held.values()]
