@@ -1,3 +1,4 @@
+import pickle
 import random
 from operator import mul
 
@@ -44,6 +45,19 @@ def test_a_winner_that_heads_no_list_is_found_among_many_copies(frame):
     assert tuples(found) == [(0, 1, 9000, 4), (0, 2, 1, 1), (0, 3, 2, 1)]
 
 
+def test_broadcasts_are_bounded_and_readable_without_the_package(spark, frame, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+
+    def recording(value):
+        sent.append(pickle.dumps(value))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recording)
+    vectors = frame([(n, [n] * 100) for n in range(40)], VECTORS)
+    assert top_inner_products(vectors, vectors, 1, broadcast_values=2020).count() == 40
+    assert sent and all(len(one) < 10_000 and b"tillhouse" not in one for one in sent)
+
+
 def test_odd_rows(frame):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [1] * 5000), (4, [1] * 5000), (5, [-1, -1])]
     unusable = [(None, [9, 9]), (6, None), (7, [9, None])]

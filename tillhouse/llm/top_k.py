@@ -104,7 +104,8 @@ def top_inner_products(
 
 def _search(candidates: DataFrame, wave: _Wave, destination: str) -> None:
     context = candidates.sparkSession.sparkContext
-    shared_wave = context.broadcast(wave)
+    # A plain tuple, because executors need not have this package to unpickle a class from.
+    shared_wave = context.broadcast(tuple(wave))
 
     unknown = context.broadcast(np.full(len(wave.ids), _NO_CUTOFF))
     heads = _ranked_entries(candidates, shared_wave, unknown, _list_heads)
@@ -139,7 +140,7 @@ def _ranked_entries(
     """Each query's k best of the entries that ``report`` marks and that reach its cutoff."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wave, best = shared_wave.value, {}
+        wave, best = _Wave(*shared_wave.value), {}
         for start, ids, lists in _local_lists(batches, wave):
             own = slice(start, start + _QUERIES_AT_ONCE)
             query_ids, cutoffs = wave.ids[own], shared_cutoffs.value[own]
@@ -154,7 +155,7 @@ def _ranked_entries(
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     entries = candidates.mapInArrow(scan, _ENTRIES)
     ranked = entries.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= shared_wave.value.k)
+    return ranked.where(F.col("rank") <= _Wave(*shared_wave.value).k)
 
 
 def _local_lists(
