@@ -6,6 +6,7 @@ from hashlib import sha256
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import tuples
 from tillhouse.llm.chat_layouts import OneTurn, TurnList, schema_catalogue, with_canonical_turns
@@ -17,6 +18,7 @@ from tillhouse.llm.chat_template import (
 )
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Yo")]
+TRUE_REPLY = ("assistant", "true")
 MESSAGES = [{"role": role, "content": text} for role, text in EXCHANGE]
 PARTS = [{"type": "text", "text": "H"}, {"type": "image"}, {"text": "i"}]
 SPEAKERS = [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yo"}]
@@ -43,6 +45,8 @@ CASES = [
     ({"messages": [*MESSAGES, {"role": "user", "content": PARTS}]}, None, None),
     ({"question": "Hi", "answer": "Yo", "system": {"text": "Be"}}, None, None),
     ({"messages[].role": "user", "messages[].content": "Hi"}, None, None),
+    ({"prompt": 1.5, "completion": True}, "prompt_completion", [("user", "1.5"), TRUE_REPLY]),
+    ({"messages": [{}, *MESSAGES, None]}, "messages", [("", ""), *EXCHANGE, ("", "")]),
     ({"prompt": "Hi"}, None, None),
     (MESSAGES, None, None),
 ]
@@ -131,3 +135,18 @@ def test_an_empty_table(frame):
 def test_ambiguous_markers_are_refused(marker):
     with pytest.raises(ValueError):
         ChatTemplate("<s>", {"user": (marker, "</s>")}, ("[r]", "[t]", "[e]"))
+
+
+def test_records_at_the_limits_of_json_parsers_keep_their_turns(frame):
+    exchange, long_reply = '"prompt": "Hi", "completion": "Hello"', "o" * 20_000_001
+    records = [
+        f'{{"seed": {"7" * 5000}, {exchange}}}',
+        f'{{"tree": {"[" * 1100}1{"]" * 1100}, {exchange}}}',
+        f'{{"{"n" * 60_000}": 1, {exchange}}}',
+        f"\N{BYTE ORDER MARK}{{{exchange}}}",
+        '{"prompt": "Hi", "completion": "Hell\\ud800"}',
+        f'{{"prompt": "Hi", "completion": "{long_reply}"}}',
+    ]
+    chats = with_canonical_turns(frame(enumerate(records), "id int, record string"))
+    lengths = chats.select("id", F.transform("turns.text", lambda text: F.length(text)))
+    assert [row[1] for row in sorted(lengths.collect())] == [*[[2, 5]] * 5, [2, len(long_reply)]]

@@ -3,22 +3,23 @@
 A record's fingerprint is a hash of its nested field paths, such as ``messages[].role``. A corpus
 has far fewer fingerprints than records, so each is matched once to a declarative ``Layout``, and
 the layouts are compiled into column expressions that yield an array of (role, text).
+
+One walk over a record finds both its paths and the texts at them. Spark's own JSON parser is not
+used, because it voids a whole record over one very long string or number anywhere in it.
 """
 
 import json
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import reduce
+from collections.abc import Container, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from tillhouse.llm.texts import or_empty, per_value, spare_name, utf8
+from tillhouse.llm.texts import per_value, spare_name, utf8
 from tillhouse.runtime import materialize
 
 _EACH = "[]"
+_FLAT = "paths array<string>, texts map<string, array<string>>"
 
 
 class OneTurn(NamedTuple):
@@ -39,9 +40,9 @@ class OneTurn(NamedTuple):
         """The paths that a record must have."""
         return [] if self.is_optional else [self.path]
 
-    def turns(self, record: Column) -> Column:
+    def turns(self, texts: Column) -> Column:
         """The turn in an array, or no turn if it is optional and empty."""
-        paragraphs = (F.nullif(_text(record, path), F.lit("")) for path in self.paths)
+        paragraphs = (F.nullif(F.array_join(texts[path], ""), F.lit("")) for path in self.paths)
         turns = F.array(_turn(F.lit(self.role), F.concat_ws("\n\n", *paragraphs)))
         return F.filter(turns, lambda turn: turn["text"] != "") if self.is_optional else turns
 
@@ -64,15 +65,14 @@ class TurnList(NamedTuple):
         """The paths that a record must have."""
         return self.paths
 
-    def turns(self, record: Column) -> Column:
+    def turns(self, texts: Column) -> Column:
         """The turns in the order of the array."""
 
-        def turn(element: Column) -> Column:
-            given = _text(element, self.role)
-            known = (F.when(given == old, new) for old, new in self.renamed.items())
-            return _turn(F.coalesce(*known, given), _text(element, self.text))
+        def turn(role: Column, text: Column) -> Column:
+            known = (F.when(role == old, new) for old, new in self.renamed.items())
+            return _turn(F.coalesce(*known, role), text)
 
-        return F.transform(_field(record, self.array), turn)
+        return F.zip_with(*(texts[path] for path in self.paths), turn)
 
 
 Layout = Sequence[OneTurn | TurnList]
@@ -110,21 +110,25 @@ def with_canonical_turns(
     Every row is returned, repeats included. A record that is null, is no JSON object or fits no
     layout gets a null layout and null turns; ``schema_catalogue`` shows what such records look
     like. Null fields count as absent, fields that no layout reads are ignored, and a message
-    without a role or text has an empty one. Of several fitting layouts the first is taken. Records
-    of any length are read whole, columns of the added names are replaced, and no rows give no rows.
+    without a role or text has an empty one. Numbers are read as they are written, and half a
+    surrogate pair as a question mark. Of several fitting layouts the first is taken. Records of
+    any length are read whole, columns of the added names are replaced, and no rows give no rows.
 
     Records are not shuffled as long as Spark finds the fingerprints few enough to broadcast.
     """
-    key, name = spare_name(records, "fingerprint"), spare_name(records, "layout")
+    flat, key, name = (spare_name(records, stem) for stem in ("flat", "fingerprint", "layout"))
     catalogue = schema_catalogue(records, record_col, layouts).where("layout IS NOT NULL")
     chosen = materialize(catalogue.select("fingerprint", "layout").toDF(key, name))
-    keyed = records.withColumn(key, F.xxhash64(field_paths(record_col)))
+    wanted = {path for layout in layouts.values() for part in layout for path in part.paths}
+    paths, texts = F.col(flat)["paths"], F.col(flat)["texts"]
+    flattened = records.withColumn(flat, _flattened(record_col, wanted))
+    matched = flattened.withColumn(key, F.xxhash64(paths)).join(chosen, key, "left")
     mapped = (
-        F.when(F.col(name) == known, _turns(F.col(record_col), layout))
+        F.when(F.col(name) == known, F.concat(*(part.turns(texts) for part in layout)))
         for known, layout in layouts.items()
     )
     results = {"fingerprint": F.col(key), "layout": F.col(name), "turns": F.coalesce(*mapped)}
-    return keyed.join(chosen, key, "left").withColumns(results).drop(key, name)
+    return matched.withColumns(results).drop(flat, key, name)
 
 
 def schema_catalogue(
@@ -143,27 +147,48 @@ def schema_catalogue(
 
 def field_paths(record: Column | str) -> Column:
     """The sorted, distinct paths of a JSON object's non-null values; none for anything else."""
-    return per_value(_sorted_paths, "array<string>", utf8(record))
+    return _flattened(record, wanted=())["paths"]
 
 
-def _sorted_paths(record: bytes) -> list[str]:
-    try:
-        parsed = json.loads(record, parse_int=str)
-        return sorted(set(_leaves(parsed, ""))) if isinstance(parsed, dict) else []
-    except (ValueError, RecursionError):
-        return []
+def _flattened(record: Column | str, wanted: Container[str]) -> Column:
+    """A record's ``paths``, and its ``texts`` at the wanted ones.
+
+    A path has one text for each element of the first array on it, or just one if there is none.
+    Texts in further arrays are put end to end.
+    """
+    return per_value(lambda value: _flatten(value, wanted), _FLAT, utf8(record))
 
 
-def _leaves(value: object, path: str) -> Iterator[str]:
-    if isinstance(value, dict):
-        for name, member in value.items():
-            step = name if name.isidentifier() else json.dumps(name)
-            yield from _leaves(member, f"{path}.{step}" if path else step)
-    elif isinstance(value, list):
-        for element in value:
-            yield from _leaves(element, path + _EACH)
-    elif value is not None:
-        yield path
+def _flatten(record: bytes, wanted: Container[str]) -> tuple[list[str], dict[str, list[bytearray]]]:
+    try:
+        parsed = json.loads(record, parse_int=str, parse_float=str)
+    except (ValueError, RecursionError):
+        parsed = None
+    paths, texts = set(), {}
+    for path, (element, n_elements), value in _leaves(parsed if isinstance(parsed, dict) else {}):
+        paths.add(path)
+        if path in wanted:
+            if path not in texts:
+                texts[path] = [bytearray() for _ in range(n_elements)]
+            text = value if isinstance(value, str) else json.dumps(value)
+            texts[path][element] += text.encode(errors="replace")
+    return sorted(paths), texts
+
+
+def _leaves(record: dict) -> Iterator[tuple[str, tuple[int, int], object]]:
+    """In order, each non-null value with its path and its first array's (index, length)."""
+    pending = [("", None, record)]
+    while pending:
+        path, place, value = pending.pop()
+        if isinstance(value, dict):
+            for name, member in reversed(value.items()):
+                step = name if name.isidentifier() else json.dumps(name)
+                pending.append((f"{path}.{step}" if path else step, place, member))
+        elif isinstance(value, list):
+            for index in reversed(range(len(value))):
+                pending.append((path + _EACH, place or (index, len(value)), value[index]))
+        elif value is not None:
+            yield path, place or (0, 1), value
 
 
 def _fits(paths: Column, layout: Layout) -> Column:
@@ -181,38 +206,5 @@ def _fits(paths: Column, layout: Layout) -> Column:
     return (F.size(F.array_except(required, paths)) == 0) & ~F.exists(paths, is_misshapen)
 
 
-def _turns(record: Column, layout: Layout) -> Column:
-    parsed = F.from_json(record, _schema(path for part in layout for path in part.paths))
-    return F.concat(*(part.turns(parsed) for part in layout))
-
-
-def _schema(paths: Iterable[str]) -> DataType:
-    """The type that has a string at each of the paths."""
-    below = defaultdict(list)
-    for path in filter(None, paths):
-        step, _, rest = path.partition(".")
-        below[step].append(rest)
-    fields = [
-        StructField(step.removesuffix(_EACH), ArrayType(_schema(rest)))
-        if step.endswith(_EACH)
-        else StructField(step, _schema(rest))
-        for step, rest in below.items()
-    ]
-    return StructType(fields) if fields else StringType()
-
-
-def _field(value: Column, path: str) -> Column:
-    return reduce(lambda parent, name: parent[name], filter(None, path.split(".")), value)
-
-
-def _text(value: Column, path: str) -> Column:
-    """The text at a path. Where it leads through an array, the texts are put end to end."""
-    head, each, rest = path.partition(_EACH)
-    found = _field(value, head)
-    if each:
-        found = F.array_join(F.transform(found, lambda element: _text(element, rest)), "")
-    return or_empty(found)
-
-
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
