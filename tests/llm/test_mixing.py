@@ -92,3 +92,19 @@ def test_an_empty_table_and_no_python(frame, plans_of):
     plans = plans_of(lambda: mix.apply(frame([(1, "a", "b")], SOURCED)))
     assert "rangepartitioning" in plans
     assert not any(word in plans for word in ("Python", "Arrow", "Pandas"))
+
+
+@pytest.mark.parametrize("ratio", [0.3, 1.7])
+def test_a_budget_may_end_among_repeated_rows(frame, many_partitions, ratio):
+    rows = [(1, "a b c d", "web")] * 500 + [(None, "e f g h", None)] * 500
+    rows += [(n, f"i j k {n}", ["web", None][n % 2]) for n in range(2, 22)]
+    docs = frame(rows, SOURCED).repartition(4)
+    mix = Mix(cycled_weights(docs, [1]), budget_ratio=ratio)
+    plan, planned = mix.plan(docs).collect(), Counter()
+    for row in plan:
+        planned[row.doc_id, row.source] += row.copies
+
+    assert len(plan) == len(rows) and {row.copies - int(ratio) for row in plan} == {0, 1}
+    for source in ("web", None):
+        assert sum(row.taken for row in plan if row.source == source) == round(ratio * 2040)
+    assert Counter(tuples(mix.apply(docs), "doc_id", "source")) == planned

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.texts import spare_name, word_count, words
+from tillhouse.llm.texts import word_count, words
 from tillhouse.operators.running import running_sum
 from tillhouse.runtime import materialize
 
@@ -33,8 +33,9 @@ class Mix:
     ``size`` defaults to the word count and ``quality`` to ``lexical_variety``. A null or negative
     size is 0. Documents whose quality is null, NaN or not positive are drawn last. Documents are
     never cut: one that straddles the end of a budget is taken if at least half of it fits. Rows
-    that agree in id and text, null or not, draw the same key and are taken or left together. Null
-    and empty texts have no words, other columns may have any name, and no rows give no rows.
+    that agree in id and text, null or not, draw the same key; if a budget ends among them, as many
+    are taken as fit, no matter which. Null and empty texts have no words, other columns may have
+    any name, and no rows give no rows.
     """
 
     weights: DataFrame
@@ -49,15 +50,14 @@ class Mix:
 
     def plan(self, docs: DataFrame) -> DataFrame:
         """Per row: id, ``size``, ``source_size``, ``target``, ``taken``, ``copies`` and source."""
-        drawn = self._drawn(docs)
-        copies = _copies(F.col("quota"), F.col("key"))
-        return drawn.join(self._quotas(drawn), "source").select(
-            F.col("id").alias(self.id_col),
+        drawn = materialize(self._drawn(docs, F.col(self.id_col)))
+        return _with_copies(drawn, self._quotas(drawn)).select(
+            F.col("row").alias(self.id_col),
             "size",
-            "quota.source_size",
-            "quota.target",
-            (copies * F.col("size")).alias("taken"),
-            copies.alias("copies"),
+            "source_size",
+            "target",
+            (F.col("copies") * F.col("size")).alias("taken"),
+            "copies",
             F.col("source.name").alias(self.source_col),
         )
 
@@ -67,11 +67,10 @@ class Mix:
         The mix comes down to one cutoff key per source, so the texts need no shuffle as long as
         Spark finds the list of sources small enough to broadcast.
         """
-        source, quota, epoch = (spare_name(docs, stem) for stem in ("source", "quota", "epoch"))
-        quotas = self._quotas(self._drawn(docs)).toDF(source, quota)
-        repeats = F.array_repeat(F.lit(0), _copies(F.col(quota), self._key()).cast("int"))
-        joined = docs.withColumn(source, self._source()).join(quotas, source)
-        return joined.withColumn(epoch, F.explode(repeats)).drop(source, quota, epoch)
+        drawn = self._drawn(docs, F.struct("*"))
+        counted = _with_copies(drawn, self._quotas(materialize(drawn.drop("row"))))
+        repeats = F.array_repeat(F.lit(0), F.col("copies").cast("int"))
+        return counted.select("row", F.explode(repeats)).select("row.*")
 
     def _source(self) -> Column:
         """The source inside a struct, where null equals null in joins."""
@@ -83,15 +82,14 @@ class Mix:
         quality = lexical_variety(self.text_col) if self.quality is None else self.quality
         return -F.log(uniform) / F.greatest(_or_zero(quality), F.lit(1e-100))
 
-    def _drawn(self, docs: DataFrame) -> DataFrame:
+    def _drawn(self, docs: DataFrame, row: Column) -> DataFrame:
+        """Each row's source, size and key, beside whatever of it is to be passed on."""
         size = word_count(self.text_col) if self.size is None else self.size
-        return materialize(
-            docs.select(
-                F.col(self.id_col).alias("id"),
-                self._source().alias("source"),
-                F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
-                self._key().alias("key"),
-            )
+        return docs.select(
+            row.alias("row"),
+            self._source().alias("source"),
+            F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
+            self._key().alias("key"),
         )
 
     def _targets(self, drawn: DataFrame) -> DataFrame:
@@ -120,22 +118,27 @@ class Mix:
         return materialize(levels.select("source", "source_size", target.alias("target")))
 
     def _quotas(self, drawn: DataFrame) -> DataFrame:
-        """Per source, a ``quota``: its target, its complete epochs and the last key drawn."""
+        """Per source: its size, target and complete ``epochs``, and the last key drawn.
+
+        If only some of the rows with that ``cutoff`` key fit, ``room`` is the tokens left for them.
+        """
         epochs = F.floor(_or_zero(F.try_divide("target", "source_size")))
         targets = self._targets(drawn).withColumns(
             {"epochs": epochs, "rest": F.col("target") - epochs * F.col("source_size")}
         )
         # Ties are added up first, and the sums run by ranges of keys: no task gets a whole source.
-        steps = drawn.groupBy("source", "key").agg(F.sum("size").alias("size"))
+        steps = drawn.groupBy("source", "key").agg(
+            F.sum("size").alias("size"), F.min("size").alias("least"), F.max("size").alias("most")
+        )
+        room = F.expr("CASE WHEN through - most / 2 > rest THEN rest - (through - size) END")
         cutoffs = (
             running_sum(steps, ["source"], ["key"], F.col("size"), "through")
             .join(targets.where("rest > 0"), "source")
-            .where("through - size / 2 <= rest")
+            .where("through - size + least / 2 <= rest")
             .groupBy("source")
-            .agg(F.max("key").alias("cutoff"))
+            .agg(F.max("key").alias("cutoff"), F.max_by(room, "key").alias("room"))
         )
-        quota = F.struct("source_size", "target", "epochs", "cutoff").alias("quota")
-        return materialize(targets.join(cutoffs, "source", "left").select("source", quota))
+        return materialize(targets.join(cutoffs, "source", "left").drop("rest"))
 
 
 def cycled_weights(
@@ -153,8 +156,23 @@ def lexical_variety(text: Column | str) -> Column:
     return F.log(distinct + 2) / F.log(word_count(text) + 2)
 
 
-def _copies(quota: Column, key: Column) -> Column:
-    return quota["epochs"] + F.when(quota["cutoff"] >= key, 1).otherwise(0)
+def _with_copies(drawn: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Add each row's quota and ``copies``: its source's epochs, and one more if it is sampled."""
+
+    def counted(rows: DataFrame, is_sampled: str) -> DataFrame:
+        return rows.withColumn("copies", F.expr(f"epochs + if({is_sampled}, 1, 0)"))
+
+    rows = drawn.join(quotas, "source")
+    by_key = counted(rows, "key <= cutoff")
+    if quotas.where("room IS NOT NULL").isEmpty():
+        return by_key
+    # Some budget ends among repeated rows. They are queued, smallest first, under numbers that are
+    # stored so that a retried task sees the same ones.
+    is_queued = F.expr("room IS NOT NULL AND key = cutoff")
+    queue = materialize(rows.where(is_queued).withColumn("number", F.monotonically_increasing_id()))
+    summed = running_sum(queue, ["source"], ["size", "number"], F.col("size"), "through")
+    in_turn = counted(summed, "through - size / 2 <= room").drop("number", "through")
+    return by_key.where(~is_queued).unionByName(in_turn)
 
 
 def _or_zero(number: Column) -> Column:
