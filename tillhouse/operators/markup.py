@@ -204,7 +204,8 @@ def extract_records(pages: DataFrame, layouts: Sequence[Layout | NumberGuess]) -
     texts = ["layout", *dict.fromkeys(name for layout in layouts for name in layout.fields), "html"]
     added = pa.schema([("row_pos", pa.int32()), *((name, pa.string()) for name in texts)])
 
-    def read(html: str, known_tags: dict) -> list[dict]:
+    def read(content: bytes | None, known_tags: dict) -> list[dict]:
+        html = None if content is None else content.decode(errors="replace")
         possible = [layout for layout in layouts if html and layout.may_fit(html)]
         page = Page(html, known_tags) if possible else None
         for layout in possible:
@@ -230,7 +231,8 @@ def extract_records(pages: DataFrame, layouts: Sequence[Layout | NumberGuess]) -
     schema = StructType([pages.schema[name] for name in kept]).add("row_pos", "integer")
     for name in texts:
         schema.add(name, "string")
-    return pages.withColumn("html", F.make_valid_utf8("html")).mapInArrow(extract, schema)
+    # Pages travel as bytes, so that decoding them is the only pass that mends broken UTF-8.
+    return pages.withColumn("html", F.col("html").cast("binary")).mapInArrow(extract, schema)
 
 
 def _bounded_runs(found: Iterator[tuple[int, dict]]) -> Iterator[tuple[list[int], list[dict]]]:
