@@ -117,3 +117,11 @@ def test_empty_tables(frame):
     entries = frame([("l", "a.example", "block", day(0), None)], ENTRIES).drop("expires_on")
     assert tuples(with_list_verdict(captures, entries.limit(0)), "blocked") == [(False,)]
     assert with_list_verdict(captures.limit(0), entries).isEmpty()
+
+
+def test_entries_dated_by_an_instant_count_from_its_day_in_utc(frame, setting):
+    setting("spark.sql.session.timeZone", "America/Los_Angeles")
+    instants = datetime(2024, 3, 2, 1, tzinfo=UTC), datetime(2024, 3, 9, 1, tzinfo=UTC)
+    schema = ENTRIES.replace(" date", " timestamp")
+    intervals = validity_intervals(frame([("spam", "a.example", "block", *instants)], schema))
+    assert tuples(intervals, "valid_from", "valid_to") == [(date(2024, 3, 2), date(2024, 3, 9))]

@@ -43,8 +43,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     pattern and day, block beats allow beats remove, and then the latest expiry wins. That leaves
     one row per day, so the calendar bounds the window that closes the intervals.
     """
-    expires_on = F.col("expires_on") if "expires_on" in entries.columns else F.lit(None)
-    expires_on = expires_on.try_cast("date")
+    never = F.lit(None).cast("date")
+    expires_on = _utc_date(entries, "expires_on") if "expires_on" in entries.columns else never
     strength = F.array_position(F.lit(_WEAKEST_FIRST), F.col("action"))
     terms = F.struct(strength, expires_on.isNull(), expires_on.alias("expires_on"), "action")
     daily = (
@@ -52,7 +52,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         .select(
             "list_name",
             location("pattern").alias("pattern"),
-            F.col("listed_on").try_cast("date").alias("valid_from"),
+            _utc_date(entries, "listed_on").alias("valid_from"),
             terms.alias("terms"),
         )
         .dropna(subset=["pattern", "valid_from"])
@@ -77,7 +77,7 @@ def with_list_verdict(
     are each returned, columns of the added names are replaced, and no captures give no rows.
     """
     visit, decided = spare_name(captures, "visit"), spare_name(captures, "decided")
-    day = F.coalesce(_utc_day(captures, time_col), F.lit(_NEVER - 1))
+    day = F.coalesce(F.unix_date(_utc_date(captures, time_col)), F.lit(_NEVER - 1))
     located = captures.withColumn(visit, F.struct(location(url_col).alias("at"), day.alias("day")))
     visits = materialize(located.select(F.col(visit).alias("visit")).distinct())
     matches = _active_entries(visits, materialize(validity_intervals(entries)))
@@ -144,8 +144,9 @@ def _covering_patterns(place: Column, intervals: DataFrame) -> Column:
     return F.array_union(cuts(host(place), ".", labels, -1), cuts(place, "/", steps, 1))
 
 
-def _utc_day(captures: DataFrame, time_col: str) -> Column:
-    """Days since 1970. Times without a zone are taken as UTC, whatever the session's zone."""
-    if isinstance(captures.select(time_col).schema[0].dataType, TimestampType):
-        return F.floor(F.unix_micros(time_col) / _MICROSECONDS_PER_DAY).cast("int")
-    return F.unix_date(F.col(time_col).try_cast("date"))
+def _utc_date(rows: DataFrame, time_col: str) -> Column:
+    """The day in UTC, whatever the session's zone. Times without a zone are taken as UTC."""
+    if isinstance(rows.select(time_col).schema[0].dataType, TimestampType):
+        days = F.floor(F.unix_micros(time_col) / _MICROSECONDS_PER_DAY)
+        return F.date_from_unix_date(days.cast("int"))
+    return F.col(time_col).try_cast("date")
