@@ -150,3 +150,8 @@ def test_records_at_the_limits_of_json_parsers_keep_their_turns(frame):
     chats = with_canonical_turns(frame(enumerate(records), "id int, record string"))
     lengths = chats.select("id", F.transform("turns.text", lambda text: F.length(text)))
     assert [row[1] for row in sorted(lengths.collect())] == [*[[2, 5]] * 5, [2, len(long_reply)]]
+
+
+def test_records_are_parsed_once_for_the_catalogue_and_once_for_their_turns(frame, plans_of):
+    records = frame([(json.dumps({"messages": MESSAGES}),)], "record string")
+    assert plans_of(lambda: with_canonical_turns(records)).count("ArrowEvalPython") == 2

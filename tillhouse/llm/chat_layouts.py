@@ -117,7 +117,8 @@ def with_canonical_turns(
     Records are not shuffled as long as Spark finds the fingerprints few enough to broadcast.
     """
     flat, key, name = (spare_name(records, stem) for stem in ("flat", "fingerprint", "layout"))
-    catalogue = schema_catalogue(records, record_col, layouts).where("layout IS NOT NULL")
+    # Spark would push a filter on the layout down to the records, and so parse them once more.
+    catalogue = schema_catalogue(records, record_col, layouts)
     chosen = materialize(catalogue.select("fingerprint", "layout").toDF(key, name))
     wanted = {path for layout in layouts.values() for part in layout for path in part.paths}
     paths, texts = F.col(flat)["paths"], F.col(flat)["texts"]
