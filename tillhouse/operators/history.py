@@ -96,11 +96,11 @@ def count_overlaps(
     """The number of ``overlapping_versions`` per ``by`` group, as ``failures``, without the pairs.
 
     Sweeps each key's borders in order: a version that starts overlaps all those then under way.
-    ``few_versions`` promises that no key has more than one per load, so that a window will do.
+    ``few_versions`` promises that no key has more than one per load, so that one shuffle will do.
     """
-    keys = [*by, key]
+    keys, spans = [*by, key], _spans(history, key, by)
     borders = (
-        _spans(history, key, by)
+        (spans.repartition(*keys) if few_versions else spans)
         .selectExpr("*", "stack(2, `from`, 1, `to`, -1) AS (at, step)", "`from` < `to` AS lasts")
         .groupBy(*keys, "at")
         .agg(

@@ -11,14 +11,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import skew_join
+from tillhouse.runtime import materialize
 
 
 def flag_key(
-    facts: DataFrame, master: DataFrame, key: str, flag: str, within: Sequence[str] = ()
+    facts: DataFrame,
+    master: DataFrame,
+    key: str,
+    flag: str,
+    within: Sequence[str] = (),
+    fact_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``flag``: whether ``key`` occurs in ``master``. It is false for a null key."""
+    """Add ``flag``: whether ``key`` occurs in ``master``. It is false for a null key.
+
+    ``fact_keys`` is a frame from which the facts' keys are cheap to read. With it, the keys that
+    the master lacks are stored first and joined in its place. Where orphans are rare, Spark can
+    broadcast them although the master is too large for that, and the facts are not shuffled.
+    """
     keys = [*within, key]
-    return _attach(facts, master.select(*keys).distinct(), keys, flag)
+    known = master.select(*keys).distinct()
+    if fact_keys is None:
+        return _attach(facts, known, keys, flag)
+    group = F.struct(*within) if within else F.lit(True)
+    # Spark would move an anti join ahead of the distinct, and so shuffle a key for every fact.
+    missing = _attach(fact_keys.select(*keys).distinct(), known, keys, flag).where(~F.col(flag))
+    orphans = materialize(
+        missing.groupBy(F.col(key).alias("_orphan")).agg(F.collect_list(group).alias("_missing_in"))
+    )
+    is_known = F.isnotnull(key) & ~F.array_contains("_missing_in", group).eqNullSafe(True)
+    joined = skew_join(facts, orphans, F.col(key) == F.col("_orphan"), "left")
+    return joined.withColumn(flag, is_known).drop(*orphans.columns)
 
 
 def resolve_key(

@@ -13,6 +13,22 @@ from pyspark.sql import functions as F
 from tillhouse.runtime import materialize, stack
 
 
+def split_by_repeats(
+    rows: DataFrame, key: str, within: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is not null and repeats in no ``within`` group, and all other rows.
+
+    Only the others need screening. Repeats are found from the keys alone and stored, so that Spark
+    can see how few they are and tell the rows apart with a broadcast if that fits.
+    """
+    has_key = F.col(key).isNotNull()
+    keyed = rows.where(has_key)
+    counted = keyed.groupBy(*within, key).agg(F.count("*").alias("_rows"))
+    repeated = materialize(counted.where("_rows > 1").select(key).distinct())
+    others = stack([rows.where(~has_key), keyed.join(repeated, key, "left_semi")])
+    return keyed.join(repeated, key, "left_anti").select(*rows.columns), materialize(others)
+
+
 def mergeable_rows(
     rows: DataFrame,
     key: str,
@@ -73,25 +89,42 @@ def upsert(
 
 
 def upsert_in_turn(
-    stored: DataFrame | None, loads: DataFrame, keys: Sequence[str], dates: Sequence[date]
+    stored: DataFrame | None,
+    loads: DataFrame,
+    keys: Sequence[str],
+    dates: Sequence[date],
+    load_keys: DataFrame | None = None,
 ) -> DataFrame:
     """The tables that ``upsert`` would leave after each load, with the load's date in ``version``.
 
     ``loads`` holds the sources of all ``dates``, told apart by ``dt``. A row stays in every version
-    up to its key's next row, so the stored table is shuffled once rather than once per load. A key
-    has at most one row per date, which bounds the window.
+    up to its key's next row. That is worked out from the keys and dates alone, which ``load_keys``
+    may supply more cheaply. A key has at most one row per date, which bounds the window. Only the
+    keys of rows that outlast their own load are stored and joined back, by broadcast if that fits.
     """
+    sightings = (loads if load_keys is None else load_keys).select(*keys, "dt")
     if stored is not None:
+        stored_keys = stored.select(*keys)
+        sightings = stack([sightings.select(*_conformed(stored_keys), "dt"), stored_keys])
         loads = stack([loads.select(*_conformed(stored), "dt"), stored])
     replaced_on = F.lead("dt").over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first("dt")))
+    own_version = F.array_compact(F.array("dt"))
 
     def is_held(day: Column) -> Column:
         return ~((day < F.col("dt")) | (day >= F.col("_replaced_on"))).eqNullSafe(True)
 
+    renamed = {name: f"_lasting_{name}" for name in sightings.columns}
+    lasting = materialize(
+        sightings.withColumn("_replaced_on", replaced_on)
+        .select(*renamed, F.filter(F.lit(list(dates)), is_held).alias("_versions"))
+        .where(F.col("_versions") != own_version)
+        .withColumnsRenamed(renamed)
+    )
+    same_keys = [F.col(key) == F.col(renamed[key]) for key in keys]
     return (
-        loads.withColumn("_replaced_on", replaced_on)
-        .withColumn("version", F.explode(F.filter(F.lit(list(dates)), is_held)))
-        .drop("dt", "_replaced_on")
+        loads.join(lasting, [*same_keys, F.col("dt").eqNullSafe(F.col(renamed["dt"]))], "left")
+        .withColumn("version", F.explode(F.coalesce("_versions", own_version)))
+        .drop("dt", *lasting.columns)
     )
 
 

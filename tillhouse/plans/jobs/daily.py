@@ -77,7 +77,7 @@ CHANGES_WITH = {
 
 # The models that have no versions of their own, being views over a raw load or another model.
 _VIEWS = {
-    STG_CUSTOMERS: (CUSTOMERS, staging.people),
+    STG_CUSTOMERS: (CUSTOMERS, staging.sifted_people),
     CUSTOMER_ID_BRIDGE: (CUSTOMERS, staging.id_bridge),
     STG_PRODUCTS: (PRODUCTS, lambda rows, within=(): staging.typed(rows, PRODUCTS)),
     FCT_ORDER_LINES: (STG_ORDER_LINES, marts.order_line_fact),
@@ -106,7 +106,7 @@ class DailyRun:
         start_over: bool = False,
         api_policy: RetryPolicy = RETRY_POLICY,
     ):
-        self.warehouse = warehouse
+        self.warehouse = warehouse.compressing_text()
         self.sources = sources
         self.dates = sorted(set(dates))
         self.chunk_rows = chunk_rows
@@ -294,8 +294,10 @@ class DailyRun:
         )
 
     def _verdicts(self, checks: TableChecks) -> list[Verdict]:
-        dates = self._new_dates(checks)
-        return checks.run_on(self._stacked(checks, *dates), "version", dates) if dates else []
+        if not (dates := self._new_dates(checks)):
+            return []
+        # A view may rest on scratch tables, which end with the run, so this frame is not kept.
+        return checks.run_on(self._stack_versions(checks, *dates), "version", dates)
 
     def _report_headlines(self) -> None:
         def headline(day: date) -> DataFrame:

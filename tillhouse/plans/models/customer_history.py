@@ -1,6 +1,6 @@
 """The type-2 history of each person's name, contact details and segment."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.history import apply_snapshot, extend_history
 from tillhouse.plans.models.declared_checks import CUSTOMER_HISTORY, HISTORY_BACKFILL
-from tillhouse.plans.models.staging import people
+from tillhouse.plans.models.staging import people, sifted_people
 from tillhouse.plans.publishing import publish
 from tillhouse.runtime import concurrently
 from tillhouse.schemas import CUSTOMERS, STORED_HISTORY
@@ -26,9 +26,13 @@ def run_time(day: Column) -> Column:
     return day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(RUN_HOUR_UTC))
 
 
-def history_after(customer_loads: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def history_after(
+    customer_loads: DataFrame,
+    stored: DataFrame | None = None,
+    deduplicate: Callable[..., DataFrame] = people,
+) -> DataFrame:
     """The history once whole customer loads, all later than ``stored``, have taken effect."""
-    known = people(customer_loads.where(F.col("cpf").isNotNull()), within=["dt"])
+    known = deduplicate(customer_loads.where(F.col("cpf").isNotNull()), within=["dt"])
     sightings = known.withColumn("valid_from", run_time(F.col("dt"))).drop("dt")
     return extend_history(stored, sightings, "cpf", TRACKED)
 
@@ -43,7 +47,7 @@ def advance_history(
     if not dates:
         return {}
     table = warehouse.model(CUSTOMER_HISTORY.model)
-    final = history_after(customers.among(dates), table.before(min(dates)))
+    final = history_after(customers.among(dates), table.before(min(dates)), sifted_people)
     then = run_time(F.col("version"))
     versions = (
         final.withColumn("version", F.explode(F.lit(list(dates))))

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.checks import TableChecks
 from tillhouse.operators.dedup import best_rows, greatest_first, smallest_first
-from tillhouse.operators.merge import mergeable_rows, unmergeable_rows, upsert, upsert_in_turn
+from tillhouse.operators.merge import (
+    mergeable_rows,
+    split_by_repeats,
+    unmergeable_rows,
+    upsert,
+    upsert_in_turn,
+)
 from tillhouse.plans.models.declared_checks import STG_API_ORDERS, STG_ORDER_LINES
 from tillhouse.plans.models.staging import staged_order_lines, staged_orders
 from tillhouse.plans.publishing import record_checks
@@ -55,12 +61,13 @@ def catch_up(
     dates: Sequence[date],
     full_refresh: bool = False,
 ) -> dict[date, DataFrame]:
-    """Store the same versions as ``merge_loads`` in one job. ``stage`` gets all loads at once."""
+    """Store the same versions as ``merge_loads`` in one write. ``stage`` gets all the loads."""
     table = warehouse.model(model)
     stored = None if full_refresh else table.before(min(dates))
-    versions = upsert_in_turn(stored, mergeable_rows(loads, key, ["dt"], stage), [key], dates)
+    accepted, doubtful = _screen(loads, key)
+    versions = upsert_in_turn(stored, stage(accepted), [key], dates, accepted)
     write = partial(table.write_all, versions, dates, keep_previous=True)
-    return _with_quarantine(write, warehouse, model, loads, key, dates)
+    return _with_quarantine(write, warehouse, model, doubtful, key, dates)
 
 
 def merged_keys(loads: Loads, key: str, ignored: Sequence[str] = ()) -> DataFrame:
@@ -160,6 +167,12 @@ def api_orders_newest_update_merge(
     return table.advance(orders.run_dates, merge)[latest_date(orders)]
 
 
+def _screen(loads: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows to merge, and those with a null or repeated key, which may need the quarantine."""
+    single, doubtful = split_by_repeats(loads, key, ["dt"])
+    return stack([single, mergeable_rows(doubtful, key, ["dt"])]), doubtful
+
+
 def _with_quarantine(
     merge: Callable[[], dict[date, DataFrame]],
     warehouse: Warehouse,

@@ -10,8 +10,10 @@ from tillhouse.functions.text import parse_boolean
 from tillhouse.functions.times import parse_timestamp, safe_date, safe_datetime
 from tillhouse.operators.dedup import best_rows, completeness_score, greatest_first, smallest_first
 from tillhouse.operators.lookup import flag_key, resolve_key
+from tillhouse.operators.merge import split_by_repeats
 from tillhouse.plans.models import declared_checks
 from tillhouse.plans.publishing import record_checks
+from tillhouse.runtime import stack
 from tillhouse.schemas import API_ORDERS, CUSTOMERS, ORDER_LINES, PRODUCTS, QUOTES, InputTable
 from tillhouse.sources.loads import latest_date, newest_loads, read_loads
 from tillhouse.sources.price_pages import FALLBACK
@@ -60,6 +62,12 @@ def people(customers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return typed(best_rows(customers, ["cpf", *within], registration_order()), CUSTOMERS)
 
 
+def sifted_people(customers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """``people`` for large loads: it first stores which cpfs repeat, and ranks only their rows."""
+    single, others = split_by_repeats(customers, "cpf", within)
+    return stack([typed(single, CUSTOMERS), people(others, within)])
+
+
 def id_bridge(customers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Every (cliente_id, cpf) on record. Sales also use the ids that deduplication discards."""
     return customers.select("cliente_id", "cpf", *within).distinct()
@@ -77,15 +85,17 @@ def with_flags(
 ) -> DataFrame:
     """Add the buyer's cpf and the three validity flags. An orphan sale still brought in money."""
     identified = with_person(sales, bridge, within)
-    flagged = flag_key(identified, products, "produto_id", "fk_produto_valido", within)
+    flagged = flag_key(identified, products, "produto_id", "fk_produto_valido", within, sales)
     return flagged.withColumn("quantidade_valida", F.col("quantidade").isNotNull())
 
 
 def staged_order_lines(
     lines: DataFrame, bridge: DataFrame, products: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Flagged and typed order lines. Typing comes last because raw rows are cheaper to shuffle."""
-    return typed(with_flags(lines, bridge, products, within), ORDER_LINES)
+    """Flagged and typed order lines. Typed times, but raw prices, are the cheaper to shuffle."""
+    columns = typed_columns(ORDER_LINES)
+    timed = lines.withColumn("data_item", columns.pop("data_item"))
+    return with_flags(timed, bridge, products, within).withColumns(columns)
 
 
 def staged_orders(orders: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ SESSION_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task writes a few dates side by side, instead of sorting and spilling its rows by date.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
 }
 
 

@@ -16,6 +16,7 @@ _COMPLETE = "_SUCCESS"
 _SLOT = "slot-"
 _HOLDS_VERSION = "_VERSION-"
 _COPY_OF = "_COPY_OF-"
+_PARQUET_CODEC = "zstd"
 
 
 @dataclass(frozen=True)
@@ -25,6 +26,7 @@ class DatedTable:
     folder: Folder
     schema: str | None = None
     file_format: str = "parquet"
+    text_codec: str = "none"
 
     def dates(self) -> list[date]:
         """The dates that hold rows, from the folder names."""
@@ -56,6 +58,11 @@ class DatedTable:
             # Unless it is a constant, Spark sorts each task's rows by the partition column.
             rows = rows.withColumn("dt", F.lit(dates[0]))
         options = {"maxRecordsPerFile": rows_per_file, "ignoreNullFields": False}
+        if self.file_format == "parquet":
+            # Loads keep their source's order, in which ids and times are shortest as differences.
+            options["parquet.writer.version"] = "v2"
+        else:
+            options["compression"] = self.text_codec
         _partition_writer(rows, "dt", "dynamic").save(self.folder.path, self.file_format, **options)
         # Spark replaces only the dates that received rows. Where an old file survived, the new
         # load was empty; a partitioned write of no rows leaves that date without data files.
@@ -224,14 +231,17 @@ def _replace_parts(
     parts = [parent / f"{column}={name}" for name in labels]
     old_files = [part.first_data_file() for part in parts]
     if old_files == [None]:
-        rows.drop(column).write.parquet(parts[0].path, "overwrite")
+        _writer(rows.drop(column)).parquet(parts[0].path)
         return
     _partition_writer(rows.withColumn(column, label), column, "dynamic").parquet(parent.path)
     for part, old_file in zip(parts, old_files):
         if part.holds(old_file) if old_file else not part.first_data_file():
-            rows.drop(column).limit(0).write.parquet(part.path, "overwrite")
+            _writer(rows.drop(column).limit(0)).parquet(part.path)
 
 
 def _partition_writer(rows: DataFrame, column: str, overwrite_mode: str) -> DataFrameWriter:
-    writer = rows.write.mode("overwrite").partitionBy(column)
-    return writer.option("partitionOverwriteMode", overwrite_mode)
+    return _writer(rows).partitionBy(column).option("partitionOverwriteMode", overwrite_mode)
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.mode("overwrite").option("compression", _PARQUET_CODEC)

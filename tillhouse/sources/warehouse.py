@@ -1,5 +1,7 @@
 """The layout of a warehouse folder."""
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 from tillhouse.filesystem import Folder
@@ -20,6 +22,13 @@ class Warehouse:
         self.spark = configure(spark)
         self.keep_versions = keep_versions
         self.root = scratch_folder(spark, "warehouse") if root is None else Folder(spark, root)
+        self._text_codec = "none"
+
+    def compressing_text(self) -> "Warehouse":
+        """The same warehouse, landing JSON lines gzipped. Either kind reads the other's files."""
+        compressing = copy(self)
+        compressing._text_codec = "gzip"
+        return compressing
 
     @property
     def raw_dir(self) -> str:
@@ -28,7 +37,8 @@ class Warehouse:
 
     def landing(self, table: InputTable) -> DatedTable:
         """A source's extracts exactly as they arrived."""
-        return DatedTable(self.root / "landing" / table.name, table.schema, table.landing_format)
+        folder = self.root / "landing" / table.name
+        return DatedTable(folder, table.schema, table.landing_format, self._text_codec)
 
     def raw(self, table: InputTable) -> DatedTable:
         """A source's loads as Parquet."""
