@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import data_files, tuples
 from tillhouse.operators.lookup import flag_key
+from tillhouse.operators.merge import upsert
 from tillhouse.plans.jobs.daily import DailyRun
 from tillhouse.plans.models.incremental import merge_order_lines
 from tillhouse.plans.models.staging import people, sifted_people
@@ -88,6 +89,20 @@ def test_catching_up_shuffles_whole_lines_only_to_find_their_customer(merge, wri
     assert shuffles_above(written_plans[1], "stg_order_lines") == 0
 
 
+def test_one_more_day_does_not_shuffle_the_stored_lines(merge, written_plans):
+    merge(DAYS[:2], at_once=True)
+    assert merge([WEDNESDAY], at_once=True) == {WEDNESDAY: MERGED[WEDNESDAY]}
+    assert shuffles_above(written_plans[1], "stg_order_lines") == 0
+
+
+def test_an_upsert_decided_by_keys_keeps_the_stored_rows_and_types(frame):
+    stored = frame([(1.5, 1), (2.5, 2), (0.5, None)], "price double, id bigint")
+    source = frame([(2, None), (3, 3)], "id int, price int")
+    merged = upsert(stored, source, ["id"], source_keys=source)
+    assert merged.dtypes == stored.dtypes
+    assert tuples(merged) == [(None, 2), (0.5, None), (1.5, 1), (3.0, 3)]
+
+
 @pytest.mark.parametrize("within", [[], ["shop"]])
 def test_flags_from_the_orphans_equal_those_from_the_master(frame, within):
     schema = "id int, shop string"

@@ -72,16 +72,30 @@ def unmergeable_rows(rows: DataFrame, key: str, within: Sequence[str] = ()) -> D
 
 
 def upsert(
-    stored: DataFrame | None, source: DataFrame, keys: Sequence[str], full_refresh: bool = False
+    stored: DataFrame | None,
+    source: DataFrame,
+    keys: Sequence[str],
+    full_refresh: bool = False,
+    source_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Replace or insert the rows of ``source``, whose keys must be unique and not null.
 
     Stored keys that the source lacks stay, and the source is converted to the stored types, so a
     change of type in a model does not reach its table. ``full_refresh`` is the way to make it:
     the table is rebuilt from the source alone. Each side is read once and joined once.
+
+    ``source_keys`` is a frame from which the source's keys are cheap to read. With it, the source
+    is not shuffled: keys alone decide which stored rows stay, and a broadcast picks those out if
+    that fits.
     """
     if stored is None or full_refresh:
         return source
+    if source_keys is not None:
+        stored_keys = stored.select(*keys)
+        absent = stored_keys.join(source_keys.select(*_conformed(stored_keys)), list(keys), "anti")
+        staying = materialize(absent)
+        kept = stored.join(staying, [stored[key].eqNullSafe(staying[key]) for key in keys], "semi")
+        return stack([source.select(*_conformed(stored)), kept])
     old = stored.select(*keys, F.struct("*").alias("_old"))
     new = source.select(*_conformed(stored)).select(*keys, F.struct("*").alias("_new"))
     merged = old.join(new, list(keys), "full").select(F.coalesce("_new", "_old").alias("_row"))

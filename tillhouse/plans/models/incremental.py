@@ -37,19 +37,20 @@ def merge_loads(
     """Upsert ``loads``, those of ``dates``, into a model, oldest first; return each version.
 
     Rows with a null or conflicting ``key`` go to the model's quarantine and change nothing.
-    ``stage`` turns the rest of one date's load into the model's rows. With ``full_refresh``, the
-    first of the dates starts from an empty table.
+    ``stage`` turns the rest of one date's load into the model's rows, one for one and under the
+    same keys. With ``full_refresh``, the first of the dates starts from an empty table.
     """
     if not dates:
         return {}
-    by_date = Loads.of_frame(loads, dates)
+    accepted, doubtful = _screen(loads, key)
+    by_date = Loads.of_frame(accepted, dates)
 
     def merge(stored: DataFrame | None, day: date) -> DataFrame:
-        source = mergeable_rows(by_date.on(day), key, prepare=lambda rows: stage(rows, day))
-        return upsert(stored, source, [key], full_refresh and day == min(dates))
+        load = by_date.on(day)
+        return upsert(stored, stage(load, day), [key], full_refresh and day == min(dates), load)
 
     advance = partial(warehouse.model(model).advance, dates, merge)
-    return _with_quarantine(advance, warehouse, model, loads, key, dates)
+    return _with_quarantine(advance, warehouse, model, doubtful, key, dates)
 
 
 def catch_up(
