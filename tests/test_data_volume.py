@@ -95,6 +95,22 @@ def test_one_more_day_does_not_shuffle_the_stored_lines(merge, written_plans):
     assert shuffles_above(written_plans[1], "stg_order_lines") == 0
 
 
+def test_merging_load_by_load_shuffles_each_line_once(merge, written_plans, warehouse):
+    assert merge(DAYS) == MERGED
+    assert [shuffles_above(plan, ORDER_LINES.name) for plan in written_plans] == [1, 1, 1]
+    assert tuples(warehouse.quarantine("stg_order_lines").read(), "dt", "quantidade", "reason") == [
+        (MONDAY, 1, "null_key"),
+        (TUESDAY, 2, "conflicting_key"),
+        (TUESDAY, 3, "conflicting_key"),
+    ]
+
+
+@pytest.mark.parametrize("at_once", [False, True])
+def test_a_merge_is_the_same_if_nothing_can_be_broadcast(merge, setting, at_once):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert merge(DAYS, at_once=at_once) == MERGED
+
+
 def test_an_upsert_decided_by_keys_keeps_the_stored_rows_and_types(frame):
     stored = frame([(1.5, 1), (2.5, 2), (0.5, None)], "price double, id bigint")
     source = frame([(2, None), (3, 3)], "id int, price int")
