@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.slow_quotes import RULES, TreeBuilder, read_page
@@ -139,3 +140,25 @@ def test_random_markup_is_read_as_the_standard_parser_reads_it():
             assert shops == [quote[3] for quote in RULES[layout.name](root)], html
             fitting[layout.name] += bool(shops)
     assert all(fitting.values())
+
+
+def test_tags_that_never_recur_do_not_pile_up():
+    known_tags = {}
+    page = Page("".join(f"<p id={number}>x</p>" for number in range(10_000)), known_tags)
+    assert [node.attributes["id"] for node in page.elements] == list(map(str, range(10_000)))
+    assert len(known_tags) <= 2_000
+
+
+def test_pages_reach_python_a_few_megabytes_at_a_time_but_whole(spark, setting, monkeypatch):
+    setting("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    # Made-up pages of 100 kB, after a first one of 5 MB.
+    pages = spark.range(0, 200, 1, 1).selectExpr("repeat('x', if(id = 0, 5000000, 100000)) html")
+    lengths = extract_records(pages, []).selectExpr("length(html)")
+    assert tuples(lengths) == [(100_000,)] * 199 + [(5_000_000,)]
+
+    def measure(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    apply = type(pages).mapInArrow
+    monkeypatch.setattr(type(pages), "mapInArrow", lambda df, *_: apply(df, measure, "size long"))
+    assert max(size for (size,) in extract_records(pages, []).collect()) < 6_000_000

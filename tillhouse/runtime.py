@@ -22,6 +22,7 @@ MAX_CONCURRENT_ACTIONS = 8
 
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 _SPLITS_PER_CORE = 3
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _intermediates: ContextVar[list[OwnFolder]] = ContextVar("intermediates")
 
 SESSION_SETTINGS = {
@@ -58,6 +59,13 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def limit_arrow_batches(spark: SparkSession, most_bytes: int) -> None:
+    """Make the session hand Python batches of about ``most_bytes``, unless they are smaller."""
+    utilities = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    if utilities.byteStringAsBytes(spark.conf.get(_ARROW_BATCH_BYTES)) > most_bytes:
+        spark.conf.set(_ARROW_BATCH_BYTES, most_bytes)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """Name a fresh folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
