@@ -111,6 +111,17 @@ def test_a_merge_is_the_same_if_nothing_can_be_broadcast(merge, setting, at_once
     assert merge(DAYS, at_once=at_once) == MERGED
 
 
+def test_exceptions_too_many_to_broadcast_cost_no_shuffle_of_all_lines(
+    merge, written_plans, setting
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert merge(DAYS) == MERGED
+    assert [shuffles_above(plan, ORDER_LINES.name) for plan in written_plans] == [1, 1, 1]
+    for plan in written_plans[1:]:
+        below_first_shuffle = plan.partition("stg_order_lines")[0].rpartition("Exchange")[2]
+        assert re.search("BroadcastHashJoin .* LeftSemi", below_first_shuffle)
+
+
 def test_an_upsert_decided_by_keys_keeps_the_stored_rows_and_types(frame):
     stored = frame([(1.5, 1), (2.5, 2), (0.5, None)], "price double, id bigint")
     source = frame([(2, None), (3, 3)], "id int, price int")

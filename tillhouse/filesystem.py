@@ -41,6 +41,10 @@ class Folder:
         """Name one file that Spark would read from the folder, if there is any."""
         return next((name for name in self.names() if not name.startswith(("_", "."))), None)
 
+    def size(self) -> int:
+        """The bytes of all files below the folder, which must exist."""
+        return self._system.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def holds(self, name: str) -> bool:
         """Tell whether the folder has an entry of that name."""
         return self._system.exists(self._hadoop_path(f"{self.path}/{name}"))

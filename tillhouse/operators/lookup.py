@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sieve import sift
 from tillhouse.operators.skew import skew_join
-from tillhouse.runtime import materialize
+from tillhouse.runtime import fits_broadcast, materialize, stack
 
 
 def flag_key(
@@ -27,19 +28,26 @@ def flag_key(
     ``fact_keys`` is a frame from which the facts' keys are cheap to read. With it, the keys that
     the master lacks are stored first and joined in its place. Where orphans are rare, Spark can
     broadcast them although the master is too large for that, and the facts are not shuffled.
+    Where they are too many, ``facts`` is read twice to sift it, and only the suspects are shuffled.
     """
     keys = [*within, key]
     known = master.select(*keys).distinct()
     if fact_keys is None:
         return _attach(facts, known, keys, flag)
     group = F.struct(*within) if within else F.lit(True)
+    used = fact_keys.select(*keys).where(F.isnotnull(key)).distinct()
     # Spark would move an anti join ahead of the distinct, and so shuffle a key for every fact.
-    missing = _attach(fact_keys.select(*keys).distinct(), known, keys, flag).where(~F.col(flag))
+    missing = _attach(used, known, keys, flag).where(~F.col(flag))
     orphans = materialize(
         missing.groupBy(F.col(key).alias("_orphan")).agg(F.collect_list(group).alias("_missing_in"))
     )
     is_known = F.isnotnull(key) & ~F.array_contains("_missing_in", group).eqNullSafe(True)
-    joined = skew_join(facts, orphans, F.col(key) == F.col("_orphan"), "left")
+    is_orphan = F.col(key) == F.col("_orphan")
+    if fits_broadcast(orphans):
+        joined = skew_join(facts, orphans, is_orphan, "left")
+    else:
+        cleared, suspects = sift(facts, orphans.select(F.col("_orphan").alias(key)))
+        joined = stack([cleared, skew_join(materialize(suspects), orphans, is_orphan, "left")])
     return joined.withColumn(flag, is_known).drop(*orphans.columns)
 
 

@@ -10,23 +10,28 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import materialize, stack
+from tillhouse.operators.sieve import sift
+from tillhouse.runtime import fits_broadcast, materialize, stack
 
 
 def split_by_repeats(
     rows: DataFrame, key: str, within: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key is not null and repeats in no ``within`` group, and all other rows.
+    """Rows whose key is not null and repeats in no ``within`` group, and all other rows.
 
     Only the others need screening. Repeats are found from the keys alone and stored, so that Spark
-    can see how few they are and tell the rows apart with a broadcast if that fits.
+    can see how few they are and tell the rows apart with a broadcast. If that does not fit, the
+    rows are sifted, which leaves some keys that do not repeat among the others.
     """
     has_key = F.col(key).isNotNull()
     keyed = rows.where(has_key)
     counted = keyed.groupBy(*within, key).agg(F.count("*").alias("_rows"))
     repeated = materialize(counted.where("_rows > 1").select(key).distinct())
-    others = stack([rows.where(~has_key), keyed.join(repeated, key, "left_semi")])
-    return keyed.join(repeated, key, "left_anti").select(*rows.columns), materialize(others)
+    if fits_broadcast(repeated):
+        single, suspects = (keyed.join(repeated, key, how) for how in ("left_anti", "left_semi"))
+    else:
+        single, suspects = sift(keyed, repeated)
+    return single.select(*rows.columns), materialize(stack([rows.where(~has_key), suspects]))
 
 
 def mergeable_rows(
@@ -86,7 +91,7 @@ def upsert(
 
     ``source_keys`` is a frame from which the source's keys are cheap to read. With it, the source
     is not shuffled: keys alone decide which stored rows stay, and a broadcast picks those out if
-    that fits.
+    that fits. Otherwise the stored rows are sifted first, and only the suspects are shuffled.
     """
     if stored is None or full_refresh:
         return source
@@ -94,7 +99,9 @@ def upsert(
         stored_keys = stored.select(*keys)
         absent = stored_keys.join(source_keys.select(*_conformed(stored_keys)), list(keys), "anti")
         staying = materialize(absent)
-        kept = stored.join(staying, [stored[key].eqNullSafe(staying[key]) for key in keys], "semi")
+        suspects = stored if fits_broadcast(staying) else sift(stored, staying)[1]
+        same_keys = [suspects[key].eqNullSafe(staying[key]) for key in keys]
+        kept = suspects.join(staying, same_keys, "semi")
         return stack([source.select(*_conformed(stored)), kept])
     old = stored.select(*keys, F.struct("*").alias("_old"))
     new = source.select(*_conformed(stored)).select(*keys, F.struct("*").alias("_new"))

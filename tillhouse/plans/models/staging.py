@@ -84,8 +84,11 @@ def with_flags(
     sales: DataFrame, bridge: DataFrame, products: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
     """Add the buyer's cpf and the three validity flags. An orphan sale still brought in money."""
-    identified = with_person(sales, bridge, within)
-    flagged = flag_key(identified, products, "produto_id", "fk_produto_valido", within, sales)
+    # Products come first: their lookup may read the sales twice, which must not repeat a shuffle.
+    flag = "fk_produto_valido"
+    matched = flag_key(sales, products, "produto_id", flag, within, sales)
+    identified = with_person(matched, bridge, within)
+    flagged = identified.select(*identified.drop(flag).columns, flag)
     return flagged.withColumn("quantidade_valida", F.col("quantidade").isNotNull())
 
 

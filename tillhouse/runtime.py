@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -23,6 +24,7 @@ MAX_CONCURRENT_ACTIONS = 8
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 _SPLITS_PER_CORE = 3
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 _intermediates: ContextVar[list[OwnFolder]] = ContextVar("intermediates")
 
 SESSION_SETTINGS = {
@@ -61,8 +63,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def limit_arrow_batches(spark: SparkSession, most_bytes: int) -> None:
     """Make the session hand Python batches of about ``most_bytes``, unless they are smaller."""
-    utilities = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
-    if utilities.byteStringAsBytes(spark.conf.get(_ARROW_BATCH_BYTES)) > most_bytes:
+    if _byte_setting(spark, _ARROW_BATCH_BYTES) > most_bytes:
         spark.conf.set(_ARROW_BATCH_BYTES, most_bytes)
 
 
@@ -104,6 +105,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a result of ``materialize`` is small enough for Spark to broadcast it unasked."""
+    spark = stored.sparkSession
+    folders = {unquote(path.rpartition("/")[0]) for path in stored.inputFiles()}
+    size = sum(Folder(spark, folder).size() for folder in folders)
+    is_allowed = not spark.conf.get(_BROADCAST_BYTES).startswith("-")
+    return is_allowed and size <= _byte_setting(spark, _BROADCAST_BYTES)
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a file scan that has fewer splits than there are cores.
 
@@ -140,3 +150,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         inheriting = (inheritable_thread_target(spark)(action) for action in actions)
         futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]
+
+
+def _byte_setting(spark: SparkSession, name: str) -> int:
+    utilities = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return utilities.byteStringAsBytes(spark.conf.get(name))
