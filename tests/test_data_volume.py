@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.support import data_files, tuples
 from tillhouse.operators.lookup import flag_key
-from tillhouse.operators.merge import upsert
+from tillhouse.operators.merge import upsert, upsert_in_turn
 from tillhouse.plans.jobs.daily import DailyRun
 from tillhouse.plans.models.incremental import merge_order_lines
 from tillhouse.plans.models.staging import people, sifted_people
+from tillhouse.runtime import materialize
 from tillhouse.schemas import API_ORDERS, CUSTOMERS, ORDER_LINES
 from tillhouse.sources.loads import Loads
 from tillhouse.sources.tables import VersionedTable
@@ -122,6 +123,18 @@ def test_exceptions_too_many_to_broadcast_cost_no_shuffle_of_all_lines(
         assert re.search("BroadcastHashJoin .* LeftSemi", below_first_shuffle)
 
 
+def test_lasting_rows_too_many_to_broadcast_cost_no_shuffle_of_all_loads(spark, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(100).withColumn("dt", F.explode(F.lit(DAYS)))
+    loads = materialize(rows.where((rows.id != 9) | (rows.dt == MONDAY)))
+    versions = upsert_in_turn(None, loads, ["id"], DAYS)
+    versions.explain()
+    *above_scans, _ = capsys.readouterr().out.split("FileScan parquet [id#")
+    steps = [re.findall("LeftAnti|LeftSemi|hashpartitioning", part) for part in above_scans]
+    assert steps == [["LeftAnti"], ["hashpartitioning", "LeftSemi"]]
+    assert tuples(versions) == tuples(rows)
+
+
 def test_an_upsert_decided_by_keys_keeps_the_stored_rows_and_types(frame):
     stored = frame([(1.5, 1), (2.5, 2), (0.5, None)], "price double, id bigint")
     source = frame([(2, None), (3, 3)], "id int, price int")

@@ -1,12 +1,20 @@
 """Sifting spares most rows a shuffle, and never changes a result. All rows are made up."""
 
+from datetime import date
+
 import pytest
 
 from tests.support import tuples
 from tillhouse.operators import sieve
 from tillhouse.operators.lookup import flag_key
-from tillhouse.operators.merge import mergeable_rows, split_by_repeats, unmergeable_rows, upsert
-from tillhouse.runtime import fits_broadcast
+from tillhouse.operators.merge import (
+    mergeable_rows,
+    split_by_repeats,
+    unmergeable_rows,
+    upsert,
+    upsert_in_turn,
+)
+from tillhouse.runtime import fits_broadcast, materialize
 
 
 @pytest.fixture
@@ -51,6 +59,17 @@ def test_stored_rows_suspected_in_vain_are_replaced(frame, crowded_sieve):
     assert tuples(sifted) == tuples(upsert(stored, source, keys))
 
 
+def test_rows_suspected_in_vain_do_not_outlast_their_load(frame, crowded_sieve):
+    days = [date(2026, 3, 2), date(2026, 3, 3)]
+    stored = frame([(key, 0) for key in range(200)], "id int, price int")
+    rows = [(key, day.day, day) for day in days for key in range(220) if key % (5 * day.day)]
+    loads = frame(rows, "id bigint, price int, dt date")
+    versions = materialize(upsert_in_turn(stored, loads, ["id"], days))
+    for day in days:
+        stored = upsert(stored, loads.where(loads.dt == day), ["id"])
+        assert tuples(versions.where(versions.version == day).drop("version")) == tuples(stored)
+
+
 @pytest.mark.parametrize("within", [[], ["shop"]])
 def test_facts_suspected_in_vain_are_no_orphans(frame, crowded_sieve, within):
     schema = "id int, shop string"
@@ -58,3 +77,23 @@ def test_facts_suspected_in_vain_are_no_orphans(frame, crowded_sieve, within):
     master = frame([(key, "a") for key in range(500) if key % 10], schema)
     lookup = facts, master, "id", "known", within
     assert tuples(flag_key(*lookup, fact_keys=facts)) == tuples(flag_key(*lookup))
+
+
+@pytest.mark.parametrize("within", [[], ["shop"]])
+def test_orphans_too_many_to_broadcast_are_flagged_in_one_scan_without_a_shuffle(
+    frame, setting, monkeypatch, capsys, within
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "16k")
+    # So small a filter mistakes many of the known keys for orphans.
+    monkeypatch.setattr(sieve, "MAX_WORDS", 512)
+    rows = [(key, shop, 1) for key in (None, *range(10_000)) for shop in ("a", "a", None)]
+    facts = materialize(frame(rows, "id bigint, shop string, price int"))
+    master = frame([(key, "a") for key in range(0, 10_000, 50)], "id int, shop string")
+    lookup = facts, master, "id", "known", within
+    flagged = flag_key(*lookup, fact_keys=facts.selectExpr("int(id) id", "shop"))
+    flagged.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" not in plan
+    assert sum("FileScan" in line and "price" in line for line in plan.splitlines()) == 1
+    expected = flag_key(*lookup)
+    assert (flagged.dtypes, tuples(flagged)) == (expected.dtypes, tuples(expected))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sieve import sift
+from tillhouse.operators.sieve import bloom_filter, typed_like
 from tillhouse.operators.skew import skew_join
 from tillhouse.runtime import fits_broadcast, materialize, stack
 
@@ -28,7 +28,7 @@ def flag_key(
     ``fact_keys`` is a frame from which the facts' keys are cheap to read. With it, the keys that
     the master lacks are stored first and joined in its place. Where orphans are rare, Spark can
     broadcast them although the master is too large for that, and the facts are not shuffled.
-    Where they are too many, ``facts`` is read twice to sift it, and only the suspects are shuffled.
+    Where they are too many, a Bloom filter of them is broadcast, and its mistakes are put right.
     """
     keys = [*within, key]
     known = master.select(*keys).distinct()
@@ -37,17 +37,17 @@ def flag_key(
     group = F.struct(*within) if within else F.lit(True)
     used = fact_keys.select(*keys).where(F.isnotnull(key)).distinct()
     # Spark would move an anti join ahead of the distinct, and so shuffle a key for every fact.
-    missing = _attach(used, known, keys, flag).where(~F.col(flag))
+    checked = _attach(used, known, keys, flag)
+    missing = checked.where(~F.col(flag))
     orphans = materialize(
         missing.groupBy(F.col(key).alias("_orphan")).agg(F.collect_list(group).alias("_missing_in"))
     )
+    if not fits_broadcast(orphans):
+        groups = [F.inline("_missing_in")] if within else []
+        listed = orphans.select(*groups, F.col("_orphan").alias(key))
+        return _flag_by_filter(facts, listed, checked.where(F.col(flag)).drop(flag), flag)
     is_known = F.isnotnull(key) & ~F.array_contains("_missing_in", group).eqNullSafe(True)
-    is_orphan = F.col(key) == F.col("_orphan")
-    if fits_broadcast(orphans):
-        joined = skew_join(facts, orphans, is_orphan, "left")
-    else:
-        cleared, suspects = sift(facts, orphans.select(F.col("_orphan").alias(key)))
-        joined = stack([cleared, skew_join(materialize(suspects), orphans, is_orphan, "left")])
+    joined = skew_join(facts, orphans, F.col(key) == F.col("_orphan"), "left")
     return joined.withColumn(flag, is_known).drop(*orphans.columns)
 
 
@@ -69,6 +69,25 @@ def resolve_key(
     return _attach(facts, master.groupBy(*keys).agg(only_value.alias(alias)), keys, flag)
 
 
+def _flag_by_filter(facts: DataFrame, orphans: DataFrame, known: DataFrame, flag: str) -> DataFrame:
+    """``flag_key`` for facts whose non-null keys have been divided into ``orphans`` and ``known``.
+
+    A filter of the orphans errs only on a few known keys, so it and a list of those decide every
+    fact exactly. If even that list is too long to broadcast, the suspects alone are shuffled.
+    """
+    keys = orphans.columns
+    has_key = F.isnotnull(keys[-1])
+    sieve, is_suspect = bloom_filter(typed_like(orphans, facts))
+    mistaken = materialize(typed_like(known, facts).join(sieve, is_suspect, "left_semi"))
+    if fits_broadcast(mistaken):
+        joined = _attach(facts.join(sieve, is_suspect, "left"), mistaken, keys, flag)
+        is_cleared = has_key & F.isnull(sieve.columns[0])
+        return joined.withColumn(flag, is_cleared | F.col(flag)).drop(*sieve.columns)
+    cleared = facts.join(sieve, is_suspect, "left_anti").withColumn(flag, has_key)
+    suspects = materialize(facts.join(sieve, is_suspect, "left_semi"))
+    return stack([cleared, _attach(suspects, mistaken, keys, flag)])
+
+
 def _attach(facts: DataFrame, unique_keys: DataFrame, keys: list[str], flag: str) -> DataFrame:
     renamed = {name: f"_known_{name}" for name in keys}
     same_keys = F.expr(" AND ".join(f"`{name}` = `{known}`" for name, known in renamed.items()))

@@ -122,6 +122,7 @@ def upsert_in_turn(
     up to its key's next row. That is worked out from the keys and dates alone, which ``load_keys``
     may supply more cheaply. A key has at most one row per date, which bounds the window. Only the
     keys of rows that outlast their own load are stored and joined back, by broadcast if that fits.
+    Otherwise the rows are sifted first, and only the suspects are shuffled.
     """
     sightings = (loads if load_keys is None else load_keys).select(*keys, "dt")
     if stored is not None:
@@ -142,11 +143,14 @@ def upsert_in_turn(
         .withColumnsRenamed(renamed)
     )
     same_keys = [F.col(key) == F.col(renamed[key]) for key in keys]
-    return (
-        loads.join(lasting, [*same_keys, F.col("dt").eqNullSafe(F.col(renamed["dt"]))], "left")
-        .withColumn("version", F.explode(F.coalesce("_versions", own_version)))
-        .drop("dt", *lasting.columns)
-    )
+    same_row = [*same_keys, F.col("dt").eqNullSafe(F.col(renamed["dt"]))]
+    if fits_broadcast(lasting):
+        joined = loads.join(lasting, same_row, "left")
+    else:
+        cleared, suspects = sift(loads, lasting.select(*renamed.values()).toDF(*renamed))
+        joined = stack([cleared, suspects.join(lasting, same_row, "left")])
+    versions = F.explode(F.coalesce("_versions", own_version))
+    return joined.withColumn("version", versions).drop("dt", *lasting.columns)
 
 
 def _conformed(stored: DataFrame) -> list[Column]:

@@ -24,14 +24,22 @@ def sift(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The key is all columns of ``listed``, with null as a value. Equal keys end on the same side.
     """
-    word, bits = _place(listed.columns)
-    # The hash of a value depends on its type.
-    fields = rows.select(*listed.columns).schema
-    keys = listed.select(*(F.col(field.name).try_cast(field.dataType) for field in fields))
+    sieve, is_suspect = bloom_filter(typed_like(listed, rows))
+    return rows.join(sieve, is_suspect, "left_anti"), rows.join(sieve, is_suspect, "left_semi")
+
+
+def bloom_filter(keys: DataFrame) -> tuple[DataFrame, Column]:
+    """The filter of ``keys`` as a table, and the condition on which a suspect joins one row."""
+    word, bits = _place(keys.columns)
     words = keys.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bits).alias("_sieve_bits"))
-    sieve = F.broadcast(materialize(words))
     is_suspect = (word == F.col("_sieve_word")) & (bits.bitwiseAND(F.col("_sieve_bits")) == bits)
-    return rows.join(sieve, is_suspect, "left_anti"), rows.join(sieve, is_suspect, "left_semi")
+    return F.broadcast(materialize(words)), is_suspect
+
+
+def typed_like(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """``keys`` in the types that ``rows`` has for them. The hash of a value depends on its type."""
+    fields = rows.select(*keys.columns).schema
+    return keys.select(*(F.col(field.name).try_cast(field.dataType) for field in fields))
 
 
 def _place(keys: Sequence[str]) -> tuple[Column, Column]:
