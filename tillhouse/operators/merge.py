Count a merge's keys once in stg_order_lines_merge

Symptom: stg_order_lines_merge read 39.9 million rows to merge 4.4 million order lines; the daily jobs use the same merge.
Evidence: Keys were scanned and shuffled to find repeats, then again with the stored keys for each later load. Null and repeated keys took a full scan each, and the repeated rows were compared anew at every use.
Fix: For up to seven loads, one count per key now shows both the repeats and the lines that left. One scan sets the doubtful rows aside, and those that agree are worked out once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1134 -> 746 s, shuffle 2.13 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.64 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 4474 -> 2594 s, shuffle 12.73 -> 10.77 GB, spill 2.11 -> 0.22 GB, read 19.68 -> 15.87 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 1175 -> 907 MB; with hot keys, at 1 GB of input CPU 1088 -> 728 s, shuffle 2.14 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.65 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -6,32 +6,66 @@ merged: ``mergeable_rows`` leaves them out and ``unmergeable_rows`` lists them.
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sieve import sift
-from tillhouse.runtime import fits_broadcast, materialize, stack
+from tillhouse.runtime import fits_broadcast, materialize, small_frame, stack
+
+
+def unsteady_keys(
+    stored: DataFrame | None, loads: DataFrame, key: str, dates: Sequence[date]
+) -> DataFrame:
+    """The keys that some load repeats or drops, with their number of ``_rows`` on every ``dt``.
+
+    Any other key is in each load exactly once from its first appearance on, so its rows need no
+    screening and none outlasts its load. This is one aggregation, with a counter per load.
+    """
+    sightings = loads.where(F.col(key).isNotNull()).select(key, "dt")
+    counts = {str(day): F.count_if(F.col("dt") == day) for day in sorted(dates)}
+    load_names = list(counts)
+    if stored is not None:
+        sightings = stack([sightings, stored.select(key)])
+        counts = {"_stored": F.count_if(F.isnull("dt"))} | counts
+    # A steady key's count never falls from one load to the next, and ends at one.
+    falls = (before > after for before, after in pairwise([*map(F.col, counts), F.lit(1)]))
+    return (
+        sightings.groupBy(key)
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .where(reduce(or_, falls))
+        .unpivot(key, load_names, "dt", "_rows")
+        .withColumn("dt", F.col("dt").cast("date"))
+    )
 
 
 def split_by_repeats(
-    rows: DataFrame, key: str, within: Sequence[str] = ()
+    rows: DataFrame, key: str, within: Sequence[str] = (), counted: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Rows whose key is not null and repeats in no ``within`` group, and all other rows.
 
     Only the others need screening. Repeats are found from the keys alone and stored, so that Spark
     can see how few they are and tell the rows apart with a broadcast. If that does not fit, the
     rows are sifted, which leaves some keys that do not repeat among the others.
+
+    ``counted`` has the ``_rows`` per group of at least the repeated keys, if the caller knows them.
     """
     has_key = F.col(key).isNotNull()
     keyed = rows.where(has_key)
-    counted = keyed.groupBy(*within, key).agg(F.count("*").alias("_rows"))
+    if counted is None:
+        counted = keyed.groupBy(*within, key).agg(F.count("*").alias("_rows"))
     repeated = materialize(counted.where("_rows > 1").select(key).distinct())
     if fits_broadcast(repeated):
-        single, suspects = (keyed.join(repeated, key, how) for how in ("left_anti", "left_semi"))
+        single = keyed.join(repeated, key, "left_anti")
+        marked = rows.join(repeated.withColumn("_repeats", F.lit(True)), key, "left")
+        others = marked.where(~has_key | F.col("_repeats"))
     else:
-        single, suspects = sift(keyed, repeated)
-    return single.select(*rows.columns), materialize(stack([rows.where(~has_key), suspects]))
+        null_key = small_frame(rows.sparkSession, [(None,)], repeated.schema)
+        single, others = sift(rows, stack([repeated, null_key]))
+    return single.select(*rows.columns), materialize(others.select(*rows.columns))
 
 
 def mergeable_rows(
@@ -82,6 +116,7 @@ def upsert(
     keys: Sequence[str],
     full_refresh: bool = False,
     source_keys: DataFrame | None = None,
+    may_stay: DataFrame | None = None,
 ) -> DataFrame:
     """Replace or insert the rows of ``source``, whose keys must be unique and not null.
 
@@ -92,11 +127,13 @@ def upsert(
     ``source_keys`` is a frame from which the source's keys are cheap to read. With it, the source
     is not shuffled: keys alone decide which stored rows stay, and a broadcast picks those out if
     that fits. Otherwise the stored rows are sifted first, and only the suspects are shuffled.
+    If the source is known to replace all stored keys but those in ``may_stay``, the stored keys are
+    not read, and ``source_keys`` need cover only those.
     """
     if stored is None or full_refresh:
         return source
     if source_keys is not None:
-        stored_keys = stored.select(*keys)
+        stored_keys = _stored_keys(stored, keys, may_stay)
         absent = stored_keys.join(source_keys.select(*_conformed(stored_keys)), list(keys), "anti")
         staying = materialize(absent)
         suspects = stored if fits_broadcast(staying) else sift(stored, staying)[1]
@@ -115,6 +152,7 @@ def upsert_in_turn(
     keys: Sequence[str],
     dates: Sequence[date],
     load_keys: DataFrame | None = None,
+    may_stay: DataFrame | None = None,
 ) -> DataFrame:
     """The tables that ``upsert`` would leave after each load, with the load's date in ``version``.
 
@@ -123,10 +161,13 @@ def upsert_in_turn(
     may supply more cheaply. A key has at most one row per date, which bounds the window. Only the
     keys of rows that outlast their own load are stored and joined back, by broadcast if that fits.
     Otherwise the rows are sifted first, and only the suspects are shuffled.
+
+    If ``may_stay`` lists, once each, the only keys whose rows can outlast a load, the stored keys
+    are not read, and ``load_keys`` need cover only those.
     """
     sightings = (loads if load_keys is None else load_keys).select(*keys, "dt")
     if stored is not None:
-        stored_keys = stored.select(*keys)
+        stored_keys = _stored_keys(stored, keys, may_stay)
         sightings = stack([sightings.select(*_conformed(stored_keys), "dt"), stored_keys])
         loads = stack([loads.select(*_conformed(stored), "dt"), stored])
     replaced_on = F.lead("dt").over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first("dt")))
@@ -153,6 +194,11 @@ def upsert_in_turn(
     return joined.withColumn("version", versions).drop("dt", *lasting.columns)
 
 
+def _stored_keys(stored: DataFrame, keys: Sequence[str], may_stay: DataFrame | None) -> DataFrame:
+    every_key = stored.select(*keys)
+    return every_key if may_stay is None else may_stay.select(*_conformed(every_key))
+
+
 def _conformed(stored: DataFrame) -> list[Column]:
     return [F.col(field.name).cast(field.dataType) for field in stored.schema]
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +14,30 @@ from tillhouse.operators.merge import (
     mergeable_rows,
     split_by_repeats,
     unmergeable_rows,
+    unsteady_keys,
     upsert,
     upsert_in_turn,
 )
 from tillhouse.plans.models.declared_checks import STG_API_ORDERS, STG_ORDER_LINES
 from tillhouse.plans.models.staging import staged_order_lines, staged_orders
 from tillhouse.plans.publishing import record_checks
-from tillhouse.runtime import concurrently, stack
+from tillhouse.runtime import concurrently, materialize, stack
 from tillhouse.schemas import API_ORDERS, CUSTOMERS, ORDER_LINES, PRODUCTS
 from tillhouse.sources.loads import Loads, latest_date, read_loads
 from tillhouse.sources.warehouse import Warehouse
 
+# Each load widens the rows of ``unsteady_keys``, so no more than a week's are counted together.
+MAX_LOADS_COUNTED_TOGETHER = 7
+
+
+class _Screened(NamedTuple):
+    """The rows to merge, those that may need the quarantine, and the keys that decide an upsert."""
+
+    accepted: DataFrame
+    doubtful: DataFrame
+    load_keys: DataFrame
+    may_stay: DataFrame | None
+
 
 def merge_loads(
     warehouse: Warehouse,
@@ -42,14 +56,16 @@ def merge_loads(
     """
     if not dates:
         return {}
-    accepted, doubtful = _screen(loads, key)
-    by_date = Loads.of_frame(accepted, dates)
+    table = warehouse.model(model)
+    start = None if full_refresh else table.before(min(dates))
+    accepted, doubtful, load_keys, may_stay = _screen(start, loads, key, dates)
+    by_date, keys_by_date = Loads.of_frame(accepted, dates), Loads.of_frame(load_keys, dates)
 
     def merge(stored: DataFrame | None, day: date) -> DataFrame:
-        load = by_date.on(day)
-        return upsert(stored, stage(load, day), [key], full_refresh and day == min(dates), load)
+        staged, afresh = stage(by_date.on(day), day), full_refresh and day == min(dates)
+        return upsert(stored, staged, [key], afresh, keys_by_date.on(day), may_stay)
 
-    advance = partial(warehouse.model(model).advance, dates, merge)
+    advance = partial(table.advance, dates, merge)
     return _with_quarantine(advance, warehouse, model, doubtful, key, dates)
 
 
@@ -65,8 +81,8 @@ def catch_up(
     """Store the same versions as ``merge_loads`` in one write. ``stage`` gets all the loads."""
     table = warehouse.model(model)
     stored = None if full_refresh else table.before(min(dates))
-    accepted, doubtful = _screen(loads, key)
-    versions = upsert_in_turn(stored, stage(accepted), [key], dates, accepted)
+    accepted, doubtful, load_keys, may_stay = _screen(stored, loads, key, dates)
+    versions = upsert_in_turn(stored, stage(accepted), [key], dates, load_keys, may_stay)
     write = partial(table.write_all, versions, dates, keep_previous=True)
     return _with_quarantine(write, warehouse, model, doubtful, key, dates)
 
@@ -168,10 +184,20 @@ def api_orders_newest_update_merge(
     return table.advance(orders.run_dates, merge)[latest_date(orders)]
 
 
-def _screen(loads: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows to merge, and those with a null or repeated key, which may need the quarantine."""
-    single, doubtful = split_by_repeats(loads, key, ["dt"])
-    return stack([single, mergeable_rows(doubtful, key, ["dt"])]), doubtful
+def _screen(
+    stored: DataFrame | None, loads: DataFrame, key: str, dates: Sequence[date]
+) -> _Screened:
+    """Prepare loads for a merge. One count of keys shows both which repeat and which may stay."""
+    unsteady = None
+    if len(dates) <= MAX_LOADS_COUNTED_TOGETHER:
+        unsteady = materialize(unsteady_keys(stored, loads, key, dates))
+    single, doubtful = split_by_repeats(loads, key, ["dt"], unsteady)
+    agreed = materialize(mergeable_rows(doubtful, key, ["dt"]))
+    accepted = stack([single, agreed])
+    if unsteady is None:
+        return _Screened(accepted, doubtful, accepted, None)
+    load_keys = stack([unsteady.where("_rows = 1"), agreed]).select(key, "dt").distinct()
+    return _Screened(accepted, doubtful, load_keys, unsteady.where(F.col("dt") == min(dates)))
 
 
 def _with_quarantine(
