@@ -7,14 +7,31 @@ from itertools import product
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import ordered, tuples
+from tests.support import ordered, tuples, write_inputs
 from tillhouse.operators import sieve
 from tillhouse.operators.merge import split_by_repeats, unsteady_keys
+from tillhouse.plans.jobs.drills import daily_run_resume
 from tillhouse.plans.models import incremental
+from tillhouse.schemas import CUSTOMERS, ORDER_LINES, PRODUCTS
 
 DAYS = MONDAY, TUESDAY, WEDNESDAY = [date(2026, 3, day) for day in (2, 3, 4)]
 SUNDAY = date(2026, 3, 1)
 NOTES = "id bigint, note string, dt date"
+# One line in twenty lacks its customer and product, which is allowed. Wednesday adds another.
+LINES = [(item, 1, 1 if item else None, 7 if item else 8, "", 1, 1.0) for item in range(20)]
+SHOP = {
+    CUSTOMERS: [
+        (number, "Ana", cpf, None, None, None, None, None, day)
+        for number, cpf in [(1, "111"), (1, "111"), (2, "111"), (None, ""), (3, None), (4, None)]
+        for day in (MONDAY, WEDNESDAY)
+    ],
+    PRODUCTS: [(7, "Pá", None, None, None, MONDAY)],
+    ORDER_LINES: [
+        *((*line, day) for line in [*LINES, LINES[0]] for day in (MONDAY, WEDNESDAY)),
+        (20, 1, 9, 7, "2026-03-01", None, None, WEDNESDAY),
+        (None, 1, 9, 8, "2026-03-01", None, None, WEDNESDAY),
+    ],
+}
 
 
 @pytest.fixture
@@ -123,3 +140,18 @@ def test_a_stored_row_without_a_key_outlasts_every_load(frame, warehouse):
     loads = frame([(None, "new", day) for day in DAYS], NOTES)
     versions = incremental.merge_loads(warehouse, "notes", loads, "id", lambda rows, _: rows, DAYS)
     assert tuples(versions[WEDNESDAY]) == [(None, "old")]
+
+
+def test_the_checks_of_a_resumed_run_reuse_its_totals_and_people(spark, warehouse, scans, tmp_path):
+    daily_run_resume(spark, write_inputs(tmp_path / "shop", SHOP), warehouse.root.path)
+    flag_scans = [one for one in scans("models/stg_order_lines") if "fk_cliente_valido" in one]
+    assert flag_scans and all("valor_unitario" in columns for columns in flag_scans)
+    assert scans("raw/raw_clientes").count(["cpf"]) == 2
+
+    def failed(model):
+        verdicts = warehouse.audit("check_results", model).read().where("NOT passed")
+        return tuples(verdicts, "dt", "check_name", "failures", "row_count")
+
+    assert failed("fct_order_lines") == [(WEDNESDAY, "check_orphan_rate", 1, 21)]
+    nulls = product([MONDAY, WEDNESDAY], ["not_null_cliente_id", "not_null_cpf"])
+    assert failed("stg_customers") == [(day, name, 1, 3) for day, name in nulls]

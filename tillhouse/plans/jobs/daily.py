@@ -36,6 +36,7 @@ from tillhouse.plans.models.declared_checks import (
     STG_CUSTOMERS,
     STG_ORDER_LINES,
     STG_PRODUCTS,
+    with_tallied_orphans,
 )
 from tillhouse.plans.publishing import CHECK_RESULTS, record_verdicts, store_report
 from tillhouse.runtime import concurrently, releasing_scratch, stack
@@ -77,7 +78,6 @@ CHANGES_WITH = {
 
 # The models that have no versions of their own, being views over a raw load or another model.
 _VIEWS = {
-    STG_CUSTOMERS: (CUSTOMERS, staging.sifted_people),
     CUSTOMER_ID_BRIDGE: (CUSTOMERS, staging.id_bridge),
     STG_PRODUCTS: (PRODUCTS, lambda rows, within=(): staging.typed(rows, PRODUCTS)),
     FCT_ORDER_LINES: (STG_ORDER_LINES, marts.order_line_fact),
@@ -187,16 +187,18 @@ class DailyRun:
 
     def _update_order_lines(self) -> None:
         self.merge_order_lines()
-        self._together(
-            partial(self._rebuild, LINE_TOTALS, marts.line_totals, FCT_ORDER_LINES),
-            partial(self._progress.step, "order-line-tests", self._test_order_lines),
-        )
+        self._rebuild(LINE_TOTALS, marts.line_totals, FCT_ORDER_LINES)
+        self._progress.step("order-line-tests", self._test_order_lines)
 
     def _update_customers(self) -> None:
-        extend = partial(advance_history, self.warehouse, self._raw(CUSTOMERS))
-        self._advance(CUSTOMER_HISTORY, extend)
+        people = _staged_people(self._raw(CUSTOMERS))
+        self._advance(CUSTOMER_HISTORY, partial(advance_history, self.warehouse, people))
         self._rebuild(DIM_CUSTOMER, marts.customer_dimension, CUSTOMER_HISTORY)
-        self._test(STG_CUSTOMERS, CUSTOMER_ID_BRIDGE, CUSTOMER_HISTORY, DIM_CUSTOMER)
+        test_people = partial(self._test_people, people)
+        self._together(
+            partial(self._progress.step, f"{STG_CUSTOMERS.model}-tests", test_people),
+            partial(self._test, CUSTOMER_ID_BRIDGE, CUSTOMER_HISTORY, DIM_CUSTOMER),
+        )
 
     def _update_products(self) -> None:
         self._rebuild(DIM_PRODUCT, lambda rows, _: marts.product_dimension(rows), STG_PRODUCTS)
@@ -278,13 +280,24 @@ class DailyRun:
 
     def _test_order_lines(self) -> None:
         """The fact has the staged lines' keys row for row, so one shuffle tests them for both."""
-        found, staged = self._verdicts(FCT_ORDER_LINES), STG_ORDER_LINES.model
+        if not (dates := self._new_dates(FCT_ORDER_LINES)):
+            return
+        checks, staged = FCT_ORDER_LINES, STG_ORDER_LINES.model
+        # A broken run may have left a version of the lines that was never added up.
+        if dates == self._new_dates(LINE_TOTALS):
+            checks = with_tallied_orphans(checks, self._stacked(LINE_TOTALS, *dates), "version")
+        found = checks.run_on(self._stacked(FCT_ORDER_LINES, *dates), "version", dates)
         of_keys = [one._replace(model=staged) for one in found if "item_id" in one.check_name]
         record = partial(record_verdicts, self.warehouse)
         self._together(
             partial(record, FCT_ORDER_LINES.model, found), partial(record, staged, of_keys)
         )
 
+    def _test_people(self, people: Loads) -> None:
+        if dates := self._new_dates(CUSTOMERS):
+            found = STG_CUSTOMERS.run_on(people.among(dates), "dt", dates)
+            record_verdicts(self.warehouse, STG_CUSTOMERS.model, found)
+
     def _test(self, *models: TableChecks) -> None:
         def test(checks: TableChecks) -> None:
             record_verdicts(self.warehouse, checks.model, self._verdicts(checks))
@@ -296,8 +309,7 @@ class DailyRun:
     def _verdicts(self, checks: TableChecks) -> list[Verdict]:
         if not (dates := self._new_dates(checks)):
             return []
-        # A view may rest on scratch tables, which end with the run, so this frame is not kept.
-        return checks.run_on(self._stack_versions(checks, *dates), "version", dates)
+        return checks.run_on(self._stacked(checks, *dates), "version", dates)
 
     def _report_headlines(self) -> None:
         def headline(day: date) -> DataFrame:
@@ -309,9 +321,9 @@ class DailyRun:
             table = self.warehouse.audit("headline", DAILY_REVENUE_MART.model)
             store_report(table, stack(map(headline, dates)), dates)
 
-    def _new_dates(self, checks: TableChecks) -> list[date]:
-        """The dates, from this run's first on, on which a model changed."""
-        source = _VIEWS[checks][0] if checks in _VIEWS else checks
+    def _new_dates(self, table: TableChecks | InputTable) -> list[date]:
+        """The dates, from this run's first on, on which a model or a raw table changed."""
+        source = _VIEWS[table][0] if table in _VIEWS else table
         if isinstance(source, InputTable):
             dates = self._raw(source).dates
         else:
@@ -341,6 +353,16 @@ class DailyRun:
         return concurrently(self.warehouse.spark, actions)
 
 
+def _staged_people(customers: Loads) -> Loads:
+    """Each load reduced to its people. Whoever asks for the same loads again shares the work."""
+
+    @cache
+    def sifted(*dates: date) -> DataFrame:
+        return staging.sifted_people(customers.among(dates), ["dt"])
+
+    return Loads(customers.dates, lambda dates: sifted(*sorted(set(dates) & set(customers.dates))))
+
+
 def open_sources(
     spark: SparkSession, data_dir: str, tables: Sequence[InputTable] = SOURCES
 ) -> dict[InputTable, Loads]:

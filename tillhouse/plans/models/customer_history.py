@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.history import apply_snapshot, extend_history
 from tillhouse.plans.models.declared_checks import CUSTOMER_HISTORY, HISTORY_BACKFILL
-from tillhouse.plans.models.staging import people, sifted_people
+from tillhouse.plans.models.staging import people
 from tillhouse.plans.publishing import publish
 from tillhouse.runtime import concurrently
 from tillhouse.schemas import CUSTOMERS, STORED_HISTORY
@@ -38,16 +38,18 @@ def history_after(
 
 
 def advance_history(
-    warehouse: Warehouse, customers: Loads, dates: Sequence[date]
+    warehouse: Warehouse, staged_people: Loads, dates: Sequence[date]
 ) -> dict[date, DataFrame]:
     """Extend the stored history by the load of each of ``dates``; return it after each.
 
-    One job serves them all: the history of a date is the final one without its later changes.
+    Each load must be reduced to ``people`` already. One job serves them all: the history of a date
+    is the final one without its later changes.
     """
     if not dates:
         return {}
     table = warehouse.model(CUSTOMER_HISTORY.model)
-    final = history_after(customers.among(dates), table.before(min(dates)), sifted_people)
+    stored = table.before(min(dates))
+    final = history_after(staged_people.among(dates), stored, deduplicate=lambda rows, within: rows)
     then = run_time(F.col("version"))
     versions = (
         final.withColumn("version", F.explode(F.lit(list(dates))))

@@ -16,17 +16,26 @@ ORDER_STATUSES = ("pago", "pendente", "cancelado", "reembolsado")
 MAX_ORPHAN_PERCENT = 5.0
 ORPHAN_METRICS = {"cliente_id": "fk_cliente_invalido", "produto_id": "fk_produto_invalido"}
 
+_TALLIED_FLAGS = {"known_customers": "fk_cliente_valido", "known_products": "fk_produto_valido"}
 
-def _excessive_orphan_rates(lines: DataFrame, run: str) -> DataFrame:
+
+def _line_tallies(lines: DataFrame) -> DataFrame:
+    known = {name: F.col(flag).cast("int") for name, flag in _TALLIED_FLAGS.items()}
+    return lines.withColumns({"sales": F.lit(1), **known})
+
+
+def _excessive_orphan_rates(tallies: DataFrame, run: str) -> DataFrame:
     rates = (
-        percent(F.count_if(~F.col(flag)), F.count("*")).alias(flag)
-        for flag in ("fk_cliente_valido", "fk_produto_valido")
+        percent(F.sum(F.col("sales") - F.col(known)), F.sum("sales")).alias(flag)
+        for known, flag in _TALLIED_FLAGS.items()
     )
-    stacked = lines.groupBy(run).agg(*rates).unpivot(run, None, "metrica", "taxa_pct")
+    stacked = tallies.groupBy(run).agg(*rates).unpivot(run, None, "metrica", "taxa_pct")
     return stacked.where(F.col("taxa_pct") > MAX_ORPHAN_PERCENT)
 
 
-ORPHAN_RATE = Rule("check_orphan_rate", _excessive_orphan_rates, WARN)
+ORPHAN_RATE = Rule(
+    "check_orphan_rate", lambda lines, run: _excessive_orphan_rates(_line_tallies(lines), run), WARN
+)
 ORDER_STATUS = Rule(
     "check_order_status",
     lambda orders, run: unaccepted_values(orders, "status", ORDER_STATUSES, [run]),
@@ -51,6 +60,17 @@ def keyed(model: str, key: str, *rules: Rule) -> TableChecks:
     return TableChecks(model, unique=key, not_null=(key,), rules=rules)
 
 
+def with_tallied_orphans(checks: TableChecks, totals: DataFrame, run_column: str) -> TableChecks:
+    """The same tests of order lines, taking the orphan rate from their ``line_totals``."""
+
+    def offenders(_lines: DataFrame, run: str) -> DataFrame:
+        return _excessive_orphan_rates(totals.withColumnRenamed(run_column, run), run)
+
+    tallied = replace(ORPHAN_RATE, offenders=offenders)
+    rules = (tallied if rule is ORPHAN_RATE else rule for rule in checks.rules)
+    return replace(checks, rules=tuple(rules))
+
+
 STG_CUSTOMERS = TableChecks("stg_customers", unique="cpf", not_null=("cpf", "cliente_id"))
 STG_PRODUCTS = keyed("stg_products", "produto_id")
 CUSTOMER_ID_BRIDGE = TableChecks("customer_id_bridge", rules=(AMBIGUOUS_IDS,))
