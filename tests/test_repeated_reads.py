@@ -7,12 +7,15 @@ from itertools import product
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import ordered, tuples, write_inputs
+from tests.support import assert_matches_sql, ordered, tuples, write_inputs
 from tillhouse.operators import sieve
 from tillhouse.operators.merge import split_by_repeats, unsteady_keys
+from tillhouse.plans.jobs.daily import daily_run
 from tillhouse.plans.jobs.drills import daily_run_resume
 from tillhouse.plans.models import incremental
-from tillhouse.schemas import CUSTOMERS, ORDER_LINES, PRODUCTS
+from tillhouse.schemas import API_ORDERS, CUSTOMERS, ORDER_LINES, PRODUCTS
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sql_text import statement
 
 DAYS = MONDAY, TUESDAY, WEDNESDAY = [date(2026, 3, day) for day in (2, 3, 4)]
 SUNDAY = date(2026, 3, 1)
@@ -26,6 +29,7 @@ SHOP = {
         for day in (MONDAY, WEDNESDAY)
     ],
     PRODUCTS: [(7, "Pá", None, None, None, MONDAY)],
+    API_ORDERS: [(key, 1, 7, "", None, None, 1, 1.0, 1, TUESDAY) for key in (1, 1, None)],
     ORDER_LINES: [
         *((*line, day) for line in [*LINES, LINES[0]] for day in (MONDAY, WEDNESDAY)),
         (20, 1, 9, 7, "2026-03-01", None, None, WEDNESDAY),
@@ -155,3 +159,24 @@ def test_the_checks_of_a_resumed_run_reuse_its_totals_and_people(spark, warehous
     assert failed("fct_order_lines") == [(WEDNESDAY, "check_orphan_rate", 1, 21)]
     nulls = product([MONDAY, WEDNESDAY], ["not_null_cliente_id", "not_null_cpf"])
     assert failed("stg_customers") == [(day, name, 1, 3) for day, name in nulls]
+
+
+def test_a_backfill_reads_the_versions_of_a_table_in_one_scan(spark, warehouse, scans, tmp_path):
+    shop = write_inputs(tmp_path / "shop", SHOP)
+    assert_matches_sql(daily_run(spark, shop, warehouse.root.path), shop, statement("daily_run"))
+    assert scans("models/stg_order_lines").count(["item_id"]) == 1
+    assert scans("models/dim_customer").count(["cpf"]) == 1
+    verdicts = warehouse.audit("check_results", "fct_order_lines").read()
+    assert tuples(verdicts.where("check_name = 'unique_item_id'"), "dt", "row_count", "passed") == [
+        (MONDAY, 20, True),
+        (WEDNESDAY, 21, True),
+    ]
+
+
+@pytest.mark.parametrize("keep", [None, 4])
+def test_versions_read_together_are_those_that_were_written(spark, frame, tmp_path, keep):
+    table = Warehouse(spark, str(tmp_path), keep).model("notes")
+    rows = [(None, None, MONDAY), (1, "", WEDNESDAY), (1, "", WEDNESDAY), (2, "a", SUNDAY)]
+    written = table.write_all(frame(rows, "id bigint, note string, version date"), [SUNDAY, *DAYS])
+    assert tuples(table.read_all(DAYS, written[MONDAY].schema)) == rows[:3]
+    assert table.read_all([TUESDAY], written[MONDAY].schema).isEmpty()

@@ -331,11 +331,27 @@ class DailyRun:
         return [day for day in dates if day >= self.dates[0]]
 
     def _stack_versions(self, source: TableChecks | InputTable, *dates: date) -> DataFrame:
-        """``_as_of`` for several dates in one frame, which has the date in ``version``."""
+        """``_as_of`` for several dates in one frame, which has the date in ``version``.
+
+        Dates with a load of their own, or a version written by this run, share one scan. Versions
+        from other runs may differ in their types, so each is read by itself.
+        """
         if source in _VIEWS:
             table, view = _VIEWS[source]
             return view(self._stacked(table, *dates), ["version"])
-        return stack(self._as_of(source, day).withColumn("version", F.lit(day)) for day in dates)
+        is_raw = isinstance(source, InputTable)
+        alike = self._raw(source).dates if is_raw else self._written.get(source, {})
+        # A single date stays a constant, which Spark drops from the keys of groups and joins.
+        shared = [day for day in dates if day in alike] if len(dates) > 1 else []
+        others = (day for day in dates if day not in shared)
+        scans = [self._as_of(source, day).withColumn("version", F.lit(day)) for day in others]
+        return stack([self._scan_together(source, shared), *scans] if shared else scans)
+
+    def _scan_together(self, source: TableChecks | InputTable, dates: list[date]) -> DataFrame:
+        if isinstance(source, InputTable):
+            return self._raw(source).among(dates).withColumnRenamed("dt", "version")
+        schema = self._written[source][dates[0]].schema
+        return self.warehouse.model(source.model).read_all(dates, schema)
 
     def _as_of(self, source: TableChecks | InputTable, day: date) -> DataFrame:
         """A raw table, a view or a stored model as it stood on a date."""

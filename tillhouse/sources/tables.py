@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.filesystem import Folder
 from tillhouse.runtime import small_frame
@@ -144,6 +145,15 @@ class VersionedTable:
             raise FileNotFoundError(f"{self.folder.path} holds no complete version")
         return self.folder.spark.read.parquet(place.path)
 
+    def read_all(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
+        """Versions that share a schema, in one scan. The column ``version`` tells them apart."""
+        labels = self._labels()
+        paths = [self._place(labels[version]).path for version in versions]
+        reader = self.folder.spark.read.schema(StructType(list(schema)).add("version", "string"))
+        rows = reader.option("basePath", self.folder.path).parquet(*paths)
+        held = (F.when(F.col("version") == labels[version], version) for version in versions)
+        return rows.withColumn("version", F.coalesce(*held))
+
     def before(self, version: Version) -> DataFrame | None:
         """The state from which that version starts, or None if it is the first."""
         place = self._newest(lambda earlier: earlier < version)
